@@ -1,0 +1,19 @@
+"""Hadoop SequenceFiles with text keys and values. Spark offers this format only through RDDs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TEXT = "org.apache.hadoop.io.Text"
+_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+
+
+def write_sequence_files(records: DataFrame, folder: str) -> None:
+    """Write the non-null strings ``record_key`` and ``record_value`` into a new folder, one file per partition."""
+    pairs = records.select("record_key", "record_value").rdd.map(tuple)
+    pairs.saveAsNewAPIHadoopFile(folder, _OUTPUT_FORMAT, keyClass=_TEXT, valueClass=_TEXT)
+
+
+def read_sequence_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of ``(record_key, record_value)`` per record. Large files are split between tasks."""
+    context = spark.sparkContext
+    pairs = context.sequenceFile(folder, _TEXT, _TEXT, minSplits=context.defaultParallelism)
+    return spark.createDataFrame(pairs, "record_key string, record_value string", verifySchema=False)
