@@ -15,8 +15,6 @@ DEFAULT_SALTS = 10
 # A right or full join would return the unmatched replicas of a lookup row as extra rows.
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-# The optimiser estimates sizes from compressed files, so its word is taken only this far below the limit.
-_COMPRESSION_MARGIN = 32
 _BYTES_PER_FIELD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 # Keys below this share are left to adaptive execution, which bounds the list of hot keys.
@@ -44,11 +42,11 @@ def lookup_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, uncompressed, take fewer bytes than ``spark.blotter.broadcastLimitBytes``."""
+    """Whether the rows take fewer bytes than ``spark.blotter.broadcastLimitBytes``.
+
+    The size is measured. The optimiser's estimate comes from compressed files and can be a hundred times too low.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate * _COMPRESSION_MARGIN < limit:
-        return True
     row_bytes = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):

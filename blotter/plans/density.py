@@ -48,7 +48,8 @@ MIN_RINGS_TO_FIT = 3
 
 def ring_counts(points: DataFrame, centre: Point, *keys: str) -> DataFrame:
     """The summed ``weight``, as ``n``, of the located points in each non-empty 1 km ring around the centre."""
-    return points.groupBy(*keys, ring_index(distance_km(centre)).alias("ring_km")).agg(F.sum("weight").alias("n"))
+    ringed = points.withColumn("ring_km", ring_index(distance_km(centre)))
+    return ringed.groupBy(*keys, "ring_km").agg(F.sum("weight").alias("n"))
 
 
 def index_density(incidents: DataFrame, codes: DataFrame, centre: Point) -> DataFrame:

@@ -13,14 +13,9 @@ from blotter.sources.tables import read_table, read_tables
 def weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents by weekday (1 is Monday) and hour, from the valid raw lines, which still have the time of day."""
     parsed = parse_incident_lines(read_table(spark, data_dir, "incident_lines").select("line_text"))
+    dated = parsed.where(is_valid() & F.isnotnull("occurred_on"))
     weekday = (F.weekday("occurred_on") + 1).alias("weekday_no")
-    counts = (
-        parsed.where(is_valid())
-        .groupBy(weekday, F.col("occurred_hour").alias("hour_of_day"))
-        .agg(F.count("occurred_on").alias("n"))
-    )
-    # Undated lines count 0. A filter on the date itself would be pushed down and split every line twice.
-    return counts.where(F.col("n") > 0)
+    return count_by(dated, weekday, F.col("occurred_hour").alias("hour_of_day"))
 
 
 def monthly_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:

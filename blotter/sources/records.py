@@ -40,7 +40,7 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
     malformed = [F.when(F.isnull(name) & F.isnotnull(texts[name]), name) for name in checked]
     complete = F.array_size(fields) >= len(INCIDENTS)
     return (
-        lines.withColumn("_fields", split_fields("line_text"))
+        lines.withColumn("_fields", _once(split_fields("line_text")))
         .withColumns({**values, "occurred_hour": parse_hour(texts["occurred_on"])})
         .withColumn("bad_fields", F.when(complete, empty_to_null(F.concat_ws(",", *malformed))))
         .withColumn("reason", _reason(complete, F.when(F.isnotnull("bad_fields"), "bad_value")))
@@ -53,7 +53,7 @@ def parse_code_lines(lines: DataFrame) -> DataFrame:
     code, group, wording, flag = (F.get("_fields", position) for position in range(len(OFFENCE_CODES)))
     values = dict(zip(OFFENCE_CODES.names, (pad_code(code), group, wording, parse_flag(flag, "I"))))
     return (
-        lines.withColumn("_fields", split_fields("line_text"))
+        lines.withColumn("_fields", _once(split_fields("line_text")))
         .withColumns(values)
         .withColumn("reason", _reason(F.array_size("_fields") >= len(OFFENCE_CODES), F.lit(None)))
         .drop("_fields")
@@ -65,9 +65,12 @@ def is_valid() -> Column:
 
 
 def _reason(complete: Column, value_fault: Column) -> Column:
-    reason = F.when(F.col("line_text") == "", "blank").when(complete, value_fault).otherwise("bad_shape")
-    # Catalyst would push a filter on a plain column below the split, and split the line again for every field.
-    return F.explode(F.array(reason))
+    return _once(F.when(F.col("line_text") == "", "blank").when(complete, value_fault).otherwise("bad_shape"))
+
+
+def _once(costly: Column) -> Column:
+    """The same value, from a generator. Catalyst would copy a plain expression into every filter that uses it."""
+    return F.explode(F.array(costly))
 
 
 def incident_line() -> Column:

@@ -1,7 +1,9 @@
 """Building small tables, running DuckDB over them and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.schemas import INCIDENTS
+from blotter.sources.commits import CommitLog
 from blotter.sources.tables import TABLE_SCHEMAS
 
 FILES_PER_TABLE = 3
@@ -122,3 +125,27 @@ def groups_of(links: list[tuple]) -> set[frozenset]:
         groups.add(frozenset(group))
         unseen -= group
     return groups
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a folder of text files, read in name order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").split("\n")[:-1]]
+
+
+class Stopped(Exception):
+    """Stands for the death of the application."""
+
+
+@contextmanager
+def stop_at_commit(label: str, after: bool = False):
+    """Stop the writer just before, or just after, it makes the commit with this label."""
+    commit = CommitLog.commit
+
+    def interrupted(log: CommitLog, folder: str, name: str) -> None:
+        if name != label or after:
+            commit(log, folder, name)
+        if name == label:
+            raise Stopped(label)
+
+    with mock.patch.object(CommitLog, "commit", interrupted):
+        yield
