@@ -4,6 +4,8 @@ Spark's CSV parser skips blank lines, repairs broken quoting and never looks at
 use, so it cannot tell whether a line is sound. These expressions can, and they also run in the JVM.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,16 +13,25 @@ from pyspark.sql import functions as F
 def split_fields(line: Column | str, delimiter: str = ",", quote: str = '"') -> Column:
     """All fields of a line, unquoted and untrimmed, or null if a quote is stray or left open.
 
-    A doubled quote inside a quoted field stands for one quote. A blank line has one empty field.
+    A doubled quote inside a quoted field stands for one quote. A blank line has one empty field. Text with a
+    line feed in it is not a line and gives null.
     """
     d, q = _literal_pattern(delimiter), _literal_pattern(quote)
-    # Possessive quantifiers keep matching linear and off the call stack, however long the line is.
-    quoted, bare = f"(?:[^{q}]++|{q}{q})*+", f"[^{d}{q}]*+"
-    field = f"(?:{q}{quoted}{q}|{bare})"
-    well_quoted = F.regexp_like(line, F.lit(rf"\A{field}(?:{d}{field})*+\z"))
-    content = rf"\G{q}?+((?<={q}){quoted}|{bare}){q}?{d}"
-    contents = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(content), 1)
-    return F.when(well_quoted, F.transform(contents, lambda text: F.replace(text, F.lit(quote * 2), F.lit(quote))))
+    # Every quoted stretch must be a whole field. Possessive quantifiers keep matching linear and off the stack.
+    unquoted = rf"[^{q}]*+"
+    well_quoted = rf"\A{unquoted}(?:(?<![^{d}])(?:{q}{unquoted}{q})++(?![^{d}]){unquoted})*+\z"
+    line_feed = F.lit("\n")
+
+    # Cut at the quotes, the odd pieces lie inside quotes. In the even ones, delimiters become line feeds to split
+    # at, and an empty one is the gap in a doubled quote. The line feed added at the end keeps the last from being
+    # empty. This is much faster than matching a pattern for each field.
+    def mark(piece: Column, place: Column) -> Column:
+        outside = F.replace(F.replace(piece, line_feed), F.lit(delimiter), line_feed)
+        return F.when(place % 2 == 1, piece).when((place > 0) & (piece == ""), quote).otherwise(outside)
+
+    pieces = F.split(F.concat(line, line_feed), re.escape(quote))
+    fields = F.split(F.array_join(F.transform(pieces, mark), ""), "\n")
+    return F.when(~F.contains(line, line_feed) & F.regexp_like(line, F.lit(well_quoted)), fields)
 
 
 def quote_field(text: Column | str) -> Column:

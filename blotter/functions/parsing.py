@@ -1,6 +1,7 @@
 """Turning the text of a field into a typed value.
 
-Every parser gives null for malformed text, whatever the session's ANSI mode, time zone or locale.
+Every parser gives null for malformed text, whatever the session's ANSI mode, time zone or locale. A pattern
+comes before each cast, because casts accept too much and a failing one is slow.
 """
 
 from pyspark.sql import Column
@@ -41,7 +42,7 @@ def parse_integer(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number; an exponent and outer spaces are allowed."""
     number = text.try_cast("double")
-    return F.when(is_finite(number) & F.regexp_like(text, F.lit(_DECIMAL)), number)
+    return F.when(F.regexp_like(text, F.lit(_DECIMAL)) & is_finite(number), number)
 
 
 def parse_flag(text: Column, prefix: str = "t") -> Column:

@@ -4,9 +4,10 @@ Points have ``latitude`` and ``longitude``. Centres have ``centre_id`` and a fin
 ``centre_longitude``.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CENTRE_POINT, ROW_POINT, chord_km, distance_km, is_located
@@ -49,28 +50,25 @@ def nearest_centre(points: DataFrame, centres: DataFrame, max_inline: int = MAX_
 
 
 def _nearest_inline(points: DataFrame, centres: list[Row]) -> DataFrame:
-    def array_of(values: list[str], kind: str) -> str:
-        return f"CAST(array({', '.join(values)}) AS ARRAY<{kind}>)"
-
-    def chosen(name: str, suffix: str, kind: str) -> str:
-        return f"get({array_of([f'{centre[name]!r}{suffix}' for centre in centres], kind)}, _nearest) AS {name}"
-
-    gaps = [
-        " + ".join(f"({axis} - {centre[axis]!r}D) * ({axis} - {centre[axis]!r}D)" for axis in AXES)
-        for centre in centres
-    ]
-    nearest = F.expr("CAST(array_position(_gaps, array_min(_gaps)) AS INT) - 1")
-    return (
-        with_position(points)
-        # Coordinates that cannot be null spare the generated code a check in each of the many terms.
-        .withColumns({axis: F.coalesce(axis, F.lit(0.0)) for axis in AXES})
-        .withColumn("_gaps", F.expr(array_of(gaps, "DOUBLE")))
-        .withColumn("_nearest", F.when(is_located(), nearest))
-        .selectExpr(
-            *(f"`{name}`" for name in points.columns),
-            chosen("centre_id", "L", "BIGINT"),
-            *(chosen(name, "D", "DOUBLE") for name in CENTRE_POINT),
-        )
+    """Compare each point with all centres in one generated expression, with no join and no shuffle."""
+
+    def array_of(values: Iterable[str], kind: str) -> Column:
+        return F.expr(f"CAST(array({', '.join(values)}) AS ARRAY<{kind}>)")
+
+    # The squared distance to a centre, less the point's own squared length, is linear in the point.
+    def remoteness(centre: Row) -> str:
+        terms = [f"{-2 * centre[axis]!r}D * {axis}" for axis in AXES]
+        return " + ".join([*terms, f"{sum(centre[axis] ** 2 for axis in AXES)!r}D"])
+
+    scores = array_of(map(remoteness, centres), "DOUBLE")
+    # Subtracting a null for points that are not located keeps the scores out of a branch, where Spark would
+    # compute them twice. Coordinates that are never null spare a check in every term.
+    nearest = F.array_position(scores, F.array_min(scores)).cast("int") - F.when(is_located(), 1)
+    placed = with_position(points).withColumns({axis: F.coalesce(axis, F.lit(0.0)) for axis in AXES})
+    return placed.withColumn("_nearest", nearest).select(
+        *points.columns,
+        F.get(array_of((f"{centre.centre_id}L" for centre in centres), "BIGINT"), "_nearest").alias("centre_id"),
+        *(F.get(array_of((f"{c[name]!r}D" for c in centres), "DOUBLE"), "_nearest").alias(name) for name in CENTRE_POINT),
     )
 
 

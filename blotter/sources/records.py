@@ -24,7 +24,11 @@ from blotter.schemas import INCIDENTS, OFFENCE_CODES
 
 # The types whose text can be malformed. Any text is a valid string or flag.
 _CHECKED_PARSERS = {DateType(): parse_date, IntegerType(): parse_integer, DoubleType(): parse_decimal}
-_PARSERS = {**_CHECKED_PARSERS, BooleanType(): parse_flag, StringType(): lambda text: text}
+_PARSERS = {
+    **_CHECKED_PARSERS,
+    BooleanType(): lambda text: parse_flag(empty_to_null(text)),
+    StringType(): empty_to_null,
+}
 
 
 def parse_incident_lines(lines: DataFrame) -> DataFrame:
@@ -34,15 +38,16 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
     ``occurred_hour``, which the incident table does not keep.
     """
     fields = F.col("_fields")
-    texts = {name: empty_to_null(F.get(fields, position)) for position, name in enumerate(INCIDENTS.names)}
+    texts = {name: F.get(fields, position) for position, name in enumerate(INCIDENTS.names)}
     values = {field.name: _PARSERS[field.dataType](texts[field.name]) for field in INCIDENTS}
     checked = [field.name for field in INCIDENTS if field.dataType in _CHECKED_PARSERS]
-    malformed = [F.when(F.isnull(name) & F.isnotnull(texts[name]), name) for name in checked]
+    malformed = [F.when(F.isnull(name) & (texts[name] != ""), name) for name in checked]
     complete = F.array_size(fields) >= len(INCIDENTS)
     return (
         lines.withColumn("_fields", _once(split_fields("line_text")))
         .withColumns({**values, "occurred_hour": parse_hour(texts["occurred_on"])})
-        .withColumn("bad_fields", F.when(complete, empty_to_null(F.concat_ws(",", *malformed))))
+        .withColumn("bad_fields", _once(F.when(complete, F.concat_ws(",", *malformed))))
+        .withColumn("bad_fields", empty_to_null(F.col("bad_fields")))
         .withColumn("reason", _reason(complete, F.when(F.isnotnull("bad_fields"), "bad_value")))
         .drop("_fields")
     )
@@ -65,7 +70,7 @@ def is_valid() -> Column:
 
 
 def _reason(complete: Column, value_fault: Column) -> Column:
-    return _once(F.when(F.col("line_text") == "", "blank").when(complete, value_fault).otherwise("bad_shape"))
+    return F.when(F.col("line_text") == "", "blank").when(complete, value_fault).otherwise("bad_shape")
 
 
 def _once(costly: Column) -> Column:
