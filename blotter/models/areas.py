@@ -67,7 +67,6 @@ def impute_community_area(spark: SparkSession, data_dir: str, train_before: date
     """
     located = read_table(spark, data_dir, "incidents").where(is_located())
     is_training = F.coalesce(F.isnotnull("community_area") & (F.col("occurred_on") < train_before), F.lit(False))
-    training, scored = (
-        located.where(part).select("id", "community_area", *ROW_POINT).distinct() for part in (is_training, ~is_training)
-    )
+    columns = ["id", "community_area", *ROW_POINT]
+    training, scored = (located.where(part).select(*columns).distinct() for part in (is_training, ~is_training))
     return predict_areas(training, scored).select("id", "community_area", "predicted_area")

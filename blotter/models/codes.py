@@ -101,8 +101,8 @@ def predict_index_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = profiles.where(F.isnotnull("is_index"))
     scored = profiles
     for name, keys in {"group": traits[:1], "class": traits[1:], "both": traits}.items():
-        peers = listed.groupBy(*keys).agg(F.count("*").alias(f"{name}_n"), F.count_if("is_index").alias(f"{name}_index"))
-        scored = lookup_join(scored, peers, keys, "left")
+        tallies = F.count("*").alias(f"{name}_n"), F.count_if("is_index").alias(f"{name}_index")
+        scored = lookup_join(scored, listed.groupBy(*keys).agg(*tallies), keys, "left")
     either = (_peer_share("group", F.lit(0.5)) + _peer_share("class", F.lit(0.5))) / 2
     return scored.select("iucr", "is_index", _peer_share("both", either).alias("index_probability"))
 

@@ -58,10 +58,11 @@ def forecast_months(history: DataFrame) -> DataFrame:
         "month int, season int, weight double, years double, season_exposure double, city_share double",
     )
     seen = history.join(calendar, "month").withColumn("seen", F.col("n") * F.col("weight"))
+    by_season = [F.sum(F.when(F.col("season") == season, F.col("seen")).otherwise(0.0)) for season in range(12)]
     districts = seen.groupBy("district").agg(
         F.sum("seen").alias("level"),
         F.sum(F.col("seen") * F.col("years")).alias("lean"),
-        F.array(*(F.sum(F.when(F.col("season") == m, F.col("seen")).otherwise(0.0)) for m in range(12))).alias("seasons"),
+        F.array(*by_season).alias("seasons"),
     )
     ahead = districts.select("*", F.posexplode("seasons").alias("month", "in_season")).join(calendar, "month")
     level = F.col("level")

@@ -51,7 +51,7 @@ class Mixture(NamedTuple):
         spread = np.array([[xx - x * x, xy - x * y], [xy - x * y, yy - y * y]]).transpose(2, 0, 1)
         variances, axes = np.linalg.eigh(spread)
         # The margin keeps the floor intact through the rounding of the product below.
-        variances = np.maximum(variances, MIN_VARIANCE + 1e-12 * (MIN_VARIANCE + variances[:, 1:]))
+        variances = np.maximum(variances, MIN_VARIANCE + 1e-3 + 1e-12 * variances[:, 1:])
         covariances = (axes * variances[:, None, :]) @ axes.transpose(0, 2, 1)
         return Mixture(mass / mass.sum(), self.means + np.column_stack([x, y]), covariances)
 

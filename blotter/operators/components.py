@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if tasks == 1:
             break
         # A vertex has at most one label per task.
-        ties = labels.groupBy("vertex").agg(F.sort_array(F.collect_set("component")).alias("labels"))
+        ties = checkpoint(labels.groupBy("vertex").agg(F.sort_array(F.collect_list("component")).alias("labels")))
         levels.append(ties.select("vertex", F.get("labels", 0).alias("parent")))
         links = ties.select(F.get("labels", 0).alias("source"), F.explode("labels").alias("target"))
         edges = checkpoint(links.where(F.col("source") != F.col("target")).distinct())
@@ -61,8 +61,10 @@ def _label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = pa.concat_arrays(edges["leader"].chunks + edges["follower"].chunks).dictionary_encode()
     left, right = np.split(ends.indices.to_numpy(), 2)
     root = np.arange(len(ends.dictionary))
-    while not np.array_equal(root[left], root[right]):
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
     yield pa.record_batch({"vertex": ends.dictionary, "component": ends.dictionary.take(root)})

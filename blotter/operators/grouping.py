@@ -17,6 +17,11 @@ def total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def weighted_mean(value: Column) -> Column:
+    """The mean of a value over counted rows, each of which stands for ``n`` rows; null if there are none."""
+    return F.try_divide(F.sum(value * F.col("n")), F.sum("n"))
+
+
 def commonest(*values: str, count: str = "n") -> Column:
     """Aggregate counted rows to the struct of ``values`` with the highest count; ties go to the first in order."""
     return F.min_by(F.struct(*values), F.struct(F.negative(count), *values))

@@ -65,11 +65,12 @@ def _nearest_inline(points: DataFrame, centres: list[Row]) -> DataFrame:
     # compute them twice. Coordinates that are never null spare a check in every term.
     nearest = F.array_position(scores, F.array_min(scores)).cast("int") - F.when(is_located(), 1)
     placed = with_position(points).withColumns({axis: F.coalesce(axis, F.lit(0.0)) for axis in AXES})
-    return placed.withColumn("_nearest", nearest).select(
-        *points.columns,
-        F.get(array_of((f"{centre.centre_id}L" for centre in centres), "BIGINT"), "_nearest").alias("centre_id"),
-        *(F.get(array_of((f"{c[name]!r}D" for c in centres), "DOUBLE"), "_nearest").alias(name) for name in CENTRE_POINT),
-    )
+    choices = {
+        "centre_id": array_of((f"{centre.centre_id}L" for centre in centres), "BIGINT"),
+        **{name: array_of((f"{centre[name]!r}D" for centre in centres), "DOUBLE") for name in CENTRE_POINT},
+    }
+    chosen = [F.get(values, "_nearest").alias(name) for name, values in choices.items()]
+    return placed.withColumn("_nearest", nearest).select(*points.columns, *chosen)
 
 
 def _nearest_on_grid(points: DataFrame, centres: DataFrame) -> DataFrame:

@@ -11,13 +11,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import chord_km
+from blotter.functions.geo import ROW_POINT, chord_km
 from blotter.operators.grid import AXES, CELL, squared_length, with_cell, with_cells_in_reach, with_position
 from blotter.operators.joins import lookup_join
-from blotter.workspace import checkpoint
+from blotter.workspace import Scratch, checkpoint
 
-_LOW = tuple(f"_low{axis}" for axis in AXES)
-_HIGH = tuple(f"_high{axis}" for axis in AXES)
+_LOW, _HIGH, _PART = ([f"_{name}{axis}" for axis in AXES] for name in ("low", "high", "part"))
+# What the members of one box share. A patch is a box without a parent.
+_ADDRESS = [*_PART, "_parent", "_box_day", "kind"]
+_NO_PARENT = -1
 
 # A power of two, so that patches nest in search cells without rounding.
 _PATCHES_PER_CELL = 8
@@ -25,74 +27,93 @@ _DIVISIONS = 6
 
 
 class NeighbourSearch:
-    """Finds, for each event, the events of the same kind within ``radius_km`` and a span of days before it.
+    """Finds the events of the same kind that lie within ``radius_km`` of an event and a span of days before it.
 
-    ``events`` has a unique ``id``, a ``kind``, an integer ``day`` and a finite ``latitude`` and ``longitude``.
-    The attribute ``events`` adds each one's ``patch``: its day and a cube small enough that all events in it
-    are within the radius of each other.
+    ``events`` has a ``kind``, an integer ``day``, a finite ``latitude`` and ``longitude``, and a ``weight`` that
+    says how many events a row stands for. The first boxes, called patches, are so small that all their events are
+    within the radius of each other. The DataFrames of a search read from ``scratch`` and last as long as it does.
     """
 
-    def __init__(self, events: DataFrame, radius_km: float):
+    def __init__(self, events: DataFrame, radius_km: float, scratch: Scratch):
         if radius_km <= 0:
             raise ValueError(f"radius_km must be positive, not {radius_km}.")
+        self._scratch = scratch
         self._reach = chord_km(radius_km)
         self._patch_side = self._reach / 2
-        patch = F.array(F.col("day").cast("long"), *(F.floor(F.col(axis) / self._patch_side) for axis in AXES))
-        self.events = checkpoint(with_position(events).select("id", "kind", "day", *AXES, patch.alias("patch")))
+        self.events = scratch.table(with_position(events).drop(*ROW_POINT))
+        cube = {part: F.floor(F.col(axis) / self._patch_side) for part, axis in zip(_PART, AXES)}
+        self._members = self.events.withColumns({**cube, "_box_day": F.col("day"), "_parent": F.lit(_NO_PARENT)})
+        self._patches = scratch.table(_summarise(self._members)).withColumn("other_patch", F.col("_box"))
 
-        spans = [(F.col(low) - F.col(axis), F.col(axis) - F.col(high)) for axis, low, high in zip(AXES, _LOW, _HIGH)]
-        nearest = squared_length([F.greatest(*span, F.lit(0.0)) for span in spans])
-        farthest = squared_length([F.least(*span) for span in spans])
-        self._wholly_in_reach = farthest <= self._reach**2
-        self._partly_in_reach = (nearest <= self._reach**2) & ~self._wholly_in_reach
+    def events_by_patch(self) -> DataFrame:
+        """The events with the number of their own ``patch``."""
+        numbers = self._patches.select(*_ADDRESS, F.col("_box").alias("patch"))
+        placed = lookup_join(self._members, numbers, _ADDRESS).select(*self.events.columns, "patch")
+        return self._scratch.table(placed)
 
-    def neighbours(self, min_days: int, max_days: int) -> DataFrame:
-        """Rows saying that event ``id`` in ``patch`` has ``n`` neighbours in ``other_patch``, ``days_before`` it.
+    def neighbours(self, events: DataFrame, min_days: int, max_days: int) -> DataFrame:
+        """Rows saying that one of this search's ``events`` has ``n`` neighbours in ``other_patch``, ``days_before``.
 
         Every neighbour between ``min_days`` and ``max_days`` earlier is in exactly one of the event's rows. With
         ``min_days`` 0, an event is its own neighbour.
         """
-        period = 2 * (max_days - min_days + 1)
-        cell_side = self._patch_side * _PATCHES_PER_CELL
-        day, box_day = F.col("day"), F.get("box", 0)
-        days_before = (day - box_day).cast("int")
-        in_span = days_before.between(min_days, max_days)
-        periods = F.sequence(F.floor((day - max_days) / period), F.floor((day - min_days) / period))
-
-        members = self.events.select("kind", *AXES, F.col("patch").alias("box"))
-        boxes = with_cell(_summarise(members), cell_side, _LOW).withColumn("period", F.floor(box_day / period))
-        probes = with_cells_in_reach(self.events, cell_side, self._reach).withColumn("period", F.explode(periods))
-        keys = [*CELL, "period", "kind"]
-        found = []
+        probes, boxes = self._in_search_cells(events, min_days, max_days)
+        members, keys, found = self._members, ["_search_cell", "kind"], []
+        days_before = F.col("day") - F.col("_box_day")
+        wholly, partly = (days_before.between(min_days, max_days) & test for test in _reach_tests(self._reach))
         while True:
-            whole = lookup_join(probes, boxes, keys).where(in_span & self._wholly_in_reach)
-            other_patch = F.slice("box", 1, 1 + len(AXES)).alias("other_patch")
-            found.append(whole.select("id", "kind", "patch", other_patch, days_before.alias("days_before"), "n"))
+            whole = lookup_join(probes, boxes, keys).where(wholly)
+            found.append(whole.select(*events.columns, "other_patch", days_before.alias("days_before"), "n"))
 
-            divisible = boxes.where(F.col("extent") > 0)
-            cut = lookup_join(probes, divisible, keys).where(in_span & self._partly_in_reach)
-            probes = checkpoint(cut.select(*self.events.columns, F.col("box").alias("parent")))
+            divisible = boxes.where(F.col("_extent") > 0)
+            cut = lookup_join(probes, divisible, keys).where(partly)
+            probes = checkpoint(cut.select(*events.columns, F.col("_box").alias("_parent")))
             if probes.isEmpty():
                 return reduce(DataFrame.unionByName, found)
-            needed = probes.select("kind", F.col("parent").alias("box")).distinct()
-            members = _divide(members, divisible.join(needed, ["kind", "box"], "left_semi"))
-            boxes = _summarise(members).withColumn("parent", F.slice("box", 1, F.size("box") - len(AXES)))
-            keys = ["parent", "kind"]
+            needed = probes.select(F.col("_parent").alias("_box")).distinct()
+            members = _divide(members, checkpoint(divisible.join(needed, "_box", "left_semi")))
+            boxes, keys = self._scratch.table(_summarise(members, "other_patch")), ["_parent", "kind"]
 
+    def _in_search_cells(self, events: DataFrame, min_days: int, max_days: int) -> tuple[DataFrame, DataFrame]:
+        """Each event in every cell of place and time that it reaches into, and each patch in its one cell."""
+        side, period = self._patch_side * _PATCHES_PER_CELL, 2 * (max_days - min_days + 1)
+        periods = F.sequence(*(F.floor((F.col("day") - days) / period) for days in (max_days, min_days)))
+        probes = with_cells_in_reach(events, side, self._reach).withColumn("_period", F.explode(periods))
+        patches = with_cell(self._patches, side, _LOW).withColumn("_period", F.floor(F.col("_box_day") / period))
+        # One number sorts much faster than five. A collision only adds candidates that the exact tests reject.
+        search_cell = F.xxhash64("kind", "_period", *CELL)
+        return probes.withColumn("_search_cell", search_cell), patches.withColumn("_search_cell", search_cell)
 
-def _summarise(members: DataFrame) -> DataFrame:
-    """Each box with its event count ``n``, its tight bounds and the ``extent`` of its longest side."""
-    boxes = members.groupBy("kind", "box").agg(
-        F.count("*").alias("n"),
+
+def _reach_tests(reach: float) -> tuple[Column, Column]:
+    """Whether a row's box is wholly within reach of its event, and whether only a part of it is."""
+    gaps = [(F.col(low) - F.col(axis), F.col(axis) - F.col(high)) for axis, low, high in zip(AXES, _LOW, _HIGH)]
+    nearest = squared_length([F.greatest(*gap, F.lit(0.0)) for gap in gaps])
+    farthest = squared_length([F.least(*gap) for gap in gaps])
+    return farthest <= reach**2, (nearest <= reach**2) & (farthest > reach**2)
+
+
+def _summarise(members: DataFrame, *shared: str) -> DataFrame:
+    """Each box with its number, its count of events ``n``, its tight bounds and the extent of its longest side.
+
+    The numbers are stable only once the result is written.
+    """
+    boxes = members.groupBy(*_ADDRESS, *shared).agg(
+        F.sum("weight").alias("n"),
         *(F.min(axis).alias(low) for axis, low in zip(AXES, _LOW)),
         *(F.max(axis).alias(high) for axis, high in zip(AXES, _HIGH)),
     )
     extent = F.greatest(*(F.col(high) - F.col(low) for low, high in zip(_LOW, _HIGH)))
-    return checkpoint(boxes.withColumn("extent", extent))
+    return boxes.withColumns({"_extent": extent, "_box": F.monotonically_increasing_id()})
 
 
 def _divide(members: DataFrame, boxes: DataFrame) -> DataFrame:
     """The members of the given boxes, each moved to one part of its box."""
-    located = lookup_join(members, boxes.select("kind", "box", *_LOW, "extent"), ["kind", "box"])
-    part = [F.floor((F.col(axis) - F.col(low)) / F.col("extent") * _DIVISIONS) for axis, low in zip(AXES, _LOW)]
-    return checkpoint(located.select("kind", *AXES, F.concat("box", F.array(*part)).alias("box")))
+    bounds = boxes.select(*_ADDRESS, *_LOW, "_extent", "_box", "other_patch")
+    parts = [
+        F.floor((F.col(axis) - F.col(low)) / F.col("_extent") * _DIVISIONS).alias(part)
+        for axis, low, part in zip(AXES, _LOW, _PART)
+    ]
+    placed = lookup_join(members.select(*_ADDRESS, *AXES, "weight"), bounds, _ADDRESS)
+    inherited = ["_box_day", "kind", "other_patch", *AXES, "weight"]
+    return checkpoint(placed.select(*parts, F.col("_box").alias("_parent"), *inherited))

@@ -49,35 +49,40 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group its size ``n`` and, under each name in ``percents``, the least value that covers that percentage.
 
-    A histogram finds the bin that holds each wanted rank, and only the rows of those bins are sorted.
+    Each wanted rank is traced to its histogram bin, then to its range partition, then to its value. Only the
+    different values in the wanted bins are shuffled, and no window is larger than a histogram or a partition.
     ``value`` must be finite. ``bin_width`` affects speed only; pick it to give a few thousand bins.
     """
     binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("_bin"))
-    bin_keys = [*keys, "_bin"]
-    wanted = checkpoint(_ranks_within_bins(binned.groupBy(*bin_keys).count(), keys, list(percents.values())))
-    candidates = lookup_join(binned, wanted, bin_keys, null_safe=True)
-    numbered = number_rows(candidates, [*keys, value])
-    targets = (
-        numbered.groupBy(*bin_keys, "n", "_ranks")
-        .agg(F.min("row_no").alias("_first"))
-        .select(*keys, "n", "_first", F.inline("_ranks"))
-        .select(*keys, "n", "percent", (F.col("_first") + F.col("rank") - 1).alias("row_no"))
+    # A struct of the keys joins on nulls too.
+    group, in_bin, in_slice = F.struct(*keys), ["_group", "_bin"], ["_group", "_bin", "_slice"]
+    ranks = ", ".join(f"named_struct('percent', {p}, 'rank', ({p} * n + 99) div 100)" for p in percents.values())
+    histogram = (
+        binned.groupBy(*keys, "_bin")
+        .count()
+        .select(group.alias("_group"), "_bin", "count")
+        .withColumn("n", F.sum("count").over(Window.partitionBy("_group")))
+        .withColumn("_ranks", F.expr(f"array({ranks})"))
     )
-    picked = numbered.select("row_no", value).join(targets, "row_no")
-    return picked.groupBy(*keys, "n").agg(
-        *(F.max(F.when(F.col("percent") == percent, F.col(value))).alias(name) for name, percent in percents.items())
-    )
-
-
-def _ranks_within_bins(histogram: DataFrame, keys: Sequence[str], percents: list[int]) -> DataFrame:
-    """The bins that hold a wanted percentile, each with an array of ``(percent, rank within the bin)``."""
-    group = Window.partitionBy(*keys)
-    running = histogram.withColumns(
-        {"n": F.sum("count").over(group), "_before": F.sum("count").over(group.orderBy("_bin")) - F.col("count")}
-    )
-    ranks = F.expr(
-        f"filter(transform(array({', '.join(map(str, percents))}), "
-        "p -> named_struct('percent', p, 'rank', (p * n + 99) div 100 - _before)), "
-        "wanted -> wanted.rank BETWEEN 1 AND count)"
-    )
-    return running.select(*keys, "_bin", "n", ranks.alias("_ranks")).where(F.size("_ranks") > 0)
+    bins = checkpoint(_parts_with_ranks(histogram, ["_group"], "_bin"))
+
+    wanted_rows = lookup_join(binned.withColumn("_group", group), bins.select(*in_bin), in_bin, "left_semi")
+    values = wanted_rows.groupBy(*in_bin, value).count().repartitionByRange(*in_bin, value)
+    values = checkpoint(values.withColumn("_slice", F.spark_partition_id()))
+    slice_sizes = values.groupBy(*in_slice).agg(F.sum("count").alias("count"))
+    slices = _parts_with_ranks(slice_sizes.join(bins, in_bin), in_bin, "_slice")
+    picked = _parts_with_ranks(values.join(slices, in_slice), in_slice, value)
+    results = [
+        F.max(F.when(F.array_contains("_ranks.percent", percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return picked.groupBy("_group", "n").agg(*results).select("_group.*", "n", *percents)
+
+
+def _parts_with_ranks(parts: DataFrame, whole: Sequence[str], order: str) -> DataFrame:
+    """Of the counted parts of each whole, those that hold one of its ``_ranks``, restated as ranks in the part."""
+    before = F.sum("count").over(Window.partitionBy(*whole).orderBy(order)) - F.col("count")
+    shifted = F.transform("_ranks", lambda wanted: wanted.withField("rank", wanted["rank"] - F.col("_before")))
+    held = F.filter(shifted, lambda wanted: wanted["rank"].between(1, F.col("count")))
+    narrowed = parts.withColumn("_before", before).withColumn("_ranks", held)
+    return narrowed.where(F.size("_ranks") > 0).drop("count", "_before")

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join
-
 # The later update wins, then the later delivery. Null sorts first, so an undated version is the oldest and a
 # stored row, which has no delivery, loses a tie.
 VERSION_ORDER = ("updated_on", "delivery_id")
@@ -24,7 +22,6 @@ def newer_versions(incoming: DataFrame, standing: DataFrame) -> DataFrame:
 
     The struct ``replaced`` is added, with the version that was beaten, or null for a new id.
     """
-    affected = lookup_join(standing, incoming.select("id"), ["id"], "left_semi")
-    replaced = affected.select("id", F.struct(*standing.columns).alias("replaced"))
+    replaced = standing.select("id", F.struct(*standing.columns).alias("replaced"))
     is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"replaced.{name}" for name in VERSION_ORDER))
     return incoming.join(replaced, "id", "left").where(F.isnull("replaced") | is_newer)

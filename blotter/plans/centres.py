@@ -1,27 +1,29 @@
 """Where incidents centre, how that centre moves, and how far they spread from it."""
 
 import math
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import ROW_POINT, Point, distance_km, is_located
 from blotter.functions.planar import geometric_median
 from blotter.functions.text import MAP_SEARCH_PREFIX, map_url, point_label
-from blotter.operators.grouping import count_by
+from blotter.operators.grouping import count_by, total, weighted_mean
 from blotter.operators.joins import lookup_join
 from blotter.operators.ordering import exact_percentiles, top_rows
-from blotter.plans.populations import centroid, find_centroid, plane_points
+from blotter.plans.populations import centroid, counted_points, find_centroid, plane_points
 from blotter.sources.tables import read_table, table_from_rows
 from blotter.sources.text_files import write_lines
-from blotter.workspace import checkpoint, new_folder
+from blotter.workspace import Scratch, checkpoint, new_folder
 
 CONTAINMENT_PERCENTS = {"r50_km": 50, "r90_km": 90, "r99_km": 99}
 
 _DISTANCE_BIN_KM = 0.05
-_FILTERS_PER_CHECKPOINT = 4
+_FILTERS_PER_REWRITE = 4
 
 # The polar grid that summarises a district for its median. Lumping a sector of this angle understates the
 # distance from the pole by under 0.002%, well inside the tolerance.
@@ -29,6 +31,10 @@ MEDIAN_TOLERANCE = 5e-5
 _SECTORS = 512
 _RINGS_PER_E_FOLD = 3
 _MAX_MEDIAN_PASSES = 40
+_GUESS_SCHEMA = (
+    "district string, centre_x double, centre_y double, "
+    "n bigint, mean_distance_ft double, next_x double, next_y double, bound double"
+)
 
 
 def incident_centroid(
@@ -85,40 +91,34 @@ def containment_radii(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_percentiles(distances, ["iucr"], "distance", CONTAINMENT_PERCENTS, _DISTANCE_BIN_KM)
 
 
-def counted_points(incidents: DataFrame) -> DataFrame:
-    """The distinct located positions, each with its number of incidents ``n``."""
-    return count_by(incidents.where(is_located()), *ROW_POINT)
-
-
-def weighted_mean(value: Column) -> Column:
-    """The mean of a value over counted rows, each of which stands for ``n`` incidents."""
-    return F.try_divide(F.sum(value * F.col("n")), F.sum("n"))
-
-
 def trimmed_centroid(spark: SparkSession, data_dir: str, cutoff: float = 3.0, max_rounds: int = 20) -> DataFrame:
     """Free the centroid of geocoding failures by dropping far points until none is left to drop.
 
     Each pass takes the mean of the points still kept and drops those beyond ``cutoff`` times their root mean
     square distance from it. There is one row per pass, and the first holds the plain centroid.
     """
-    summary = [F.sum("n"), *(weighted_mean(F.col(axis)) for axis in ROW_POINT)]
-    kept = checkpoint(counted_points(read_table(spark, data_dir, "incidents")))
-    n, *mean = kept.agg(*summary).first()
-    passes = []
-    while n and len(passes) < max_rounds:
+    with Scratch(spark) as scratch:
+        points = scratch.table(counted_points(read_table(spark, data_dir, "incidents")))
+        passes = list(islice(_trimming_passes(points, cutoff, scratch), max_rounds))
+    schema = "round_no int, n bigint, latitude double, longitude double, rms_km double, n_dropped bigint"
+    return table_from_rows(spark, passes, schema)
+
+
+def _trimming_passes(kept: DataFrame, cutoff: float, scratch: Scratch) -> Iterator[tuple]:
+    summary = [total("n"), *(weighted_mean(F.col(axis)) for axis in ROW_POINT)]
+    number, (n, *mean) = 1, kept.agg(*summary).first()
+    while n:
         distance = distance_km(Point(*mean))
         rms, farthest = kept.agg(F.sqrt(weighted_mean(distance * distance)), F.max(distance)).first()
         if farthest <= cutoff * rms:
-            passes.append((len(passes) + 1, n, *mean, rms, 0))
-            break
+            yield number, n, *mean, rms, 0
+            return
         kept = kept.where(distance <= cutoff * rms)
-        if (len(passes) + 1) % _FILTERS_PER_CHECKPOINT == 0:
-            kept = checkpoint(kept)
+        if number % _FILTERS_PER_REWRITE == 0:
+            kept = scratch.table(kept)
         n_kept, *next_mean = kept.agg(*summary).first()
-        passes.append((len(passes) + 1, n, *mean, rms, n - (n_kept or 0)))
-        n, mean = n_kept, next_mean
-    schema = "round_no int, n bigint, latitude double, longitude double, rms_km double, n_dropped bigint"
-    return table_from_rows(spark, passes, schema)
+        yield number, n, *mean, rms, n - n_kept
+        number, n, mean = number + 1, n_kept, next_mean
 
 
 def median_centre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,12 @@ def median_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     grid's own median both is the next guess and bounds the optimum from below. A district is finished when its
     guess is within 0.005% of that bound, which usually takes two or three passes.
     """
-    points = checkpoint(count_by(plane_points(read_table(spark, data_dir, "incidents"), "district"), "district", "x", "y"))
+    points = plane_points(read_table(spark, data_dir, "incidents"), "district")
+    with Scratch(spark) as scratch:
+        return _converge_on_medians(scratch.table(count_by(points, *points.columns)))
+
+
+def _converge_on_medians(points: DataFrame) -> DataFrame:
     # Clamping makes the first guess exact when all points coincide, however the sum was rounded.
     start = [
         F.greatest(F.min(axis), F.least(F.max(axis), weighted_mean(F.col(axis) * 1.0))).alias(f"centre_{axis}")
@@ -162,12 +167,6 @@ def _polar_cells(points: DataFrame) -> DataFrame:
     )
 
 
-_GUESS_SCHEMA = (
-    "district string, centre_x double, centre_y double, "
-    "n bigint, mean_distance_ft double, next_x double, next_y double, bound double"
-)
-
-
 def _improve_guess(cells: pa.Table) -> pa.Table:
     guess = cells.slice(0, 1).to_pylist()[0]
     weights = cells["n"].to_numpy()

@@ -12,7 +12,7 @@ from blotter.sources.records import is_valid, parse_incident_lines
 from blotter.sources.tables import read_table, write_table
 from blotter.sources.text_files import split_lines, spread_lines
 from blotter.sources.whole_files import read_whole_files, write_whole_files
-from blotter.workspace import checkpoint, new_folder
+from blotter.workspace import Scratch, checkpoint, new_folder
 
 FILES_PER_SUBFOLDER = 1000
 
@@ -65,20 +65,24 @@ def strict_file_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_dir or new_folder(spark, "strict-load")
     files = read_table(spark, data_dir, "incident_files")
-    staged = DELIVERY_LOAD.write(parse_deliveries(files), new_folder(spark, "staged-lines"))
-    tallies = staged.lines.groupBy("file_id").agg(
+    with Scratch(spark) as scratch:
+        staged = DELIVERY_LOAD.write(parse_deliveries(files), scratch.new_path())
+        verdicts = write_table(_verdicts(files, staged.lines), f"{output_dir}/verdicts")
+        rejected = verdicts.where(~F.col("accepted")).drop("accepted")
+        rows = lookup_join(staged.table(with_origin=True), rejected.select("file_id"), ["file_id"], "left_anti")
+        rows.write.parquet(f"{output_dir}/incidents")
+    files.join(rejected, "file_id").write.parquet(f"{output_dir}/quarantine")
+    return verdicts
+
+
+def _verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    tallies = lines.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),
         F.count("reason").alias("n_invalid"),
         F.min(F.when(~is_valid(), F.col("line_no"))).alias("first_invalid_line"),
     )
-    verdicts = files.select("file_id").join(tallies, "file_id", "left").fillna(0, ["n_lines", "n_invalid"])
-    verdicts = write_table(verdicts.withColumn("accepted", F.col("n_invalid") == 0), f"{output_dir}/verdicts")
-
-    rejected = verdicts.where(~F.col("accepted")).drop("accepted")
-    accepted_rows = lookup_join(staged.table(with_origin=True), rejected.select("file_id"), ["file_id"], "left_anti")
-    accepted_rows.write.parquet(f"{output_dir}/incidents")
-    files.join(rejected, "file_id").write.parquet(f"{output_dir}/quarantine")
-    return verdicts
+    every_file = files.select("file_id").join(tallies, "file_id", "left").fillna(0, ["n_lines", "n_invalid"])
+    return every_file.withColumn("accepted", F.col("n_invalid") == 0)
 
 
 class DeliveryLoader:

@@ -49,7 +49,8 @@ class RingCountStore:
     def record(self, deliveries: DataFrame, label: str) -> None:
         """Commit the new contributions, leaving the ring counts to ``update_rings``."""
         incoming = checkpoint(newest_versions(self._contributions_of(deliveries)))
-        winners = newer_versions(incoming, self.contributions.read().select(*incoming.columns))
+        standing = self.contributions.read_matching(incoming.select("id")).select(*incoming.columns)
+        winners = newer_versions(incoming, standing)
         taken_back = {f"replaced_{name}": F.col(f"replaced.{name}") for name in ("ring_km", "weight")}
         self.contributions.upsert(winners.withColumns(taken_back), label)
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.grouping import cogroup
+from blotter.operators.grouping import cogroup, count_by, total
+from blotter.operators.joins import lookup_join
 from blotter.operators.sets import intersect_rows, subtract_rows
 from blotter.operators.versions import VERSION_ORDER, newer_versions, newest_versions
+from blotter.plans.populations import code_flags
 from blotter.schemas import INCIDENT_VERSIONS, INCIDENTS
 from blotter.sources.commits import KeyedTable
 from blotter.sources.tables import read_tables, write_table
@@ -58,7 +60,8 @@ def merge_deliveries(table: KeyedTable, deliveries: DataFrame, label: str) -> No
     Only three columns of the table are read, and only the winning deliveries are written.
     """
     incoming = checkpoint(newest_versions(deliveries.select(*INCIDENT_VERSIONS.names)))
-    table.upsert(newer_versions(incoming, table.read().select("id", *VERSION_ORDER)), label)
+    standing = table.read_matching(incoming.select("id")).select("id", *VERSION_ORDER)
+    table.upsert(newer_versions(incoming, standing), label)
 
 
 def upsert_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,3 +102,26 @@ def incident_history(spark: SparkSession, data_dir: str, output_dir: str | None
         )
     )
     return write_table(history, output_dir or new_folder(spark, "incident-history"))
+
+
+def reclassification_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district, how many stored incidents the feed revises, recodes, and moves out of or into the index offences.
+
+    Downgrading lowers the published figures without preventing anything, so a district that stands out deserves an
+    audit. The district is the stored one, and an unknown code is no index offence.
+    """
+    incidents, feed, codes = read_tables(spark, data_dir, "incidents", "incident_updates", "offence_codes")
+    latest = checkpoint(newest_versions(feed.select("id", "iucr", *VERSION_ORDER)))
+    stored = as_versions(incidents).select("id", "district", "iucr", *VERSION_ORDER)
+    stored = lookup_join(stored, latest.select("id"), ["id"], "left_semi").distinct()
+    revised = newer_versions(latest, stored).where(F.isnotnull("replaced"))
+    moves = count_by(revised, "replaced.district", F.col("replaced.iucr").alias("old"), F.col("iucr").alias("new"))
+    for code, flag in (("old", "was_index"), ("new", "is_index")):
+        moves = moves.join(code_flags(codes).toDF(code, flag), code, "left").fillna(False, [flag])
+    kinds = {
+        "n_revised": F.lit(True),
+        "n_recoded": ~F.equal_null("old", "new"),
+        "n_downgraded": F.col("was_index") & ~F.col("is_index"),
+        "n_upgraded": F.col("is_index") & ~F.col("was_index"),
+    }
+    return moves.groupBy("district").agg(*(total(F.when(kind, F.col("n"))).alias(name) for name, kind in kinds.items()))

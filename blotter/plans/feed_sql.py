@@ -46,3 +46,17 @@ SELECT id, (row_number() OVER w)::INTEGER AS version_no, iucr, block, arrest,
        updated_on AS valid_from, lead(updated_on) OVER w AS valid_to
 FROM changes WINDOW w AS (PARTITION BY id ORDER BY updated_on)
 """
+
+RECLASSIFICATION_COUNTS = f"""
+WITH index_codes AS (SELECT code FROM offence_codes WHERE is_index)
+SELECT district, count(*) AS n_revised, count(*) FILTER (recoded) AS n_recoded,
+       count(*) FILTER (was_index AND NOT is_index) AS n_downgraded,
+       count(*) FILTER (is_index AND NOT was_index) AS n_upgraded
+FROM (
+    SELECT s.district, s.iucr IS DISTINCT FROM u.iucr AS recoded,
+           coalesce(s.iucr IN (FROM index_codes), false) AS was_index,
+           coalesce(u.iucr IN (FROM index_codes), false) AS is_index
+    FROM (SELECT DISTINCT * FROM incidents) s JOIN ({UPSERT_INCIDENTS}) u USING (id) WHERE delivery_id IS NOT NULL
+)
+GROUP BY district
+"""

@@ -1,6 +1,7 @@
 """Heat maps and hotspots on a square grid over the local plane."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from blotter.functions.geo import KM_PER_FOOT
 from blotter.operators.components import connected_components
 from blotter.operators.grouping import count_by, total
 from blotter.operators.joins import lookup_join
-from blotter.plans.populations import plane_points
-from blotter.sources.tables import read_table
+from blotter.operators.ordering import number_rows
+from blotter.plans.populations import index_weights, plane_points
+from blotter.sources.tables import read_table, read_tables
 from blotter.workspace import checkpoint
 
 # Half of a cell's eight neighbours; the other half reach it from their side.
@@ -76,3 +78,61 @@ def hotspot_clusters(spark: SparkSession, data_dir: str, side_ft: int = 1000) ->
 def _cell_number(east: int, north: int) -> Column:
     """One integer for the cell that lies the given number of steps from the row's."""
     return (F.col("cell_x").cast("long") + east) * (1 << 32) + F.col("cell_y") + north
+
+
+def hotspot_significance(spark: SparkSession, data_dir: str, side_ft: int = 1000) -> DataFrame:
+    """How far each non-empty cell and its neighbours stand out from the city, as a Getis-Ord Gi* ``z_score``.
+
+    One busy address does not make a hot area; a score above about 3 does. The non-empty cells are the study area,
+    so water and farmland do not count as calm. The score is null if the cells do not vary or are all neighbours.
+    """
+    cells = checkpoint(count_by(plane_points(read_table(spark, data_dir, "incidents")), *grid_cell(side_ft)))
+    n_cells, mean, spread = cells.agg(F.count("*"), F.avg("n"), F.stddev_pop("n")).first()
+    steps = F.sequence(F.lit(-1), F.lit(1))
+    around = (
+        cells.withColumn("east", F.explode(steps))
+        .withColumn("north", F.explode(steps))
+        .selectExpr("cell_x + east AS cell_x", "cell_y + north AS cell_y", "n", "east = 0 AND north = 0 AS is_own")
+        .groupBy("cell_x", "cell_y")
+        .agg(
+            F.max(F.when(F.col("is_own"), F.col("n"))).alias("n"),
+            F.count("*").alias("cells_around"),
+            F.sum("n").alias("n_around"),
+        )
+    )
+    size = F.col("cells_around")
+    error = F.sqrt(F.try_divide(size * (n_cells - size), F.lit(n_cells - 1))) * spread
+    return around.where(F.isnotnull("n")).withColumn("z_score", F.try_divide(F.col("n_around") - size * mean, error))
+
+
+def hotspot_backtest(
+    spark: SparkSession, data_dir: str, area_percents: Sequence[int] = (1, 5, 10), side_ft: int = 1000
+) -> DataFrame:
+    """How many of each year's index offences fell in the cells that had been busiest the year before.
+
+    This tests whether patrolling last year's hotspots would have paid. ``area_percent`` is the budget, as a share
+    of the cells that ever had an index offence. ``accuracy_index`` is the share of offences caught over the share
+    of cells patrolled, so 1 is no better than chance.
+    """
+    incidents, codes = read_tables(spark, data_dir, "incidents", "offence_codes")
+    dated = plane_points(incidents.where(F.isnotnull("occurred_on")), "iucr", "occurred_on")
+    offences = lookup_join(dated, index_weights(codes), ["iucr"], "left_semi")
+    cells = checkpoint(count_by(offences, F.year("occurred_on").alias("calendar_year"), *grid_cell(side_ft)))
+    area = cells.select("cell_x", "cell_y").distinct().count()
+
+    year_before = cells.withColumn("calendar_year", F.col("calendar_year") + 1)
+    ranked = number_rows(year_before, ["calendar_year", F.desc("n"), "cell_x", "cell_y"]).drop("n")
+    years = ranked.groupBy("calendar_year").agg(F.min("row_no").alias("first_row_no"))
+    years = years.join(cells.groupBy("calendar_year").agg(F.sum("n").alias("n_offences")), "calendar_year")
+    patrolled = (
+        lookup_join(ranked, checkpoint(years), ["calendar_year"])
+        .withColumn("area_percent", F.explode(F.lit(list(area_percents))))
+        .where((F.col("row_no") - F.col("first_row_no")) * 100 < F.col("area_percent").cast("long") * area)
+    )
+    outcome = (
+        patrolled.join(cells, ["calendar_year", "cell_x", "cell_y"], "left")
+        .groupBy("calendar_year", "area_percent", "n_offences")
+        .agg(F.count("*").alias("n_cells"), total("n").alias("n_caught"))
+    )
+    hit_rate = F.col("n_caught") / F.col("n_offences")
+    return outcome.withColumns({"hit_rate": hit_rate, "accuracy_index": hit_rate * area / F.col("n_cells")})

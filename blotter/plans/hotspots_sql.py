@@ -1,4 +1,4 @@
-"""A DuckDB statement of the heat map."""
+"""DuckDB statements of the heat map and hotspot jobs' results."""
 
 from blotter.plans.populations_sql import PLANE_POINTS
 
@@ -12,3 +12,40 @@ SELECT cx::INTEGER AS cell_x, cy::INTEGER AS cell_y, count(*) AS n_near,
 FROM (SELECT cx, cy, pow(500 * cx + 250 - x, 2) + pow(500 * cy + 250 - y, 2) AS squared FROM around)
 WHERE squared < 1e6 GROUP BY cx, cy
 """
+
+HOTSPOT_SIGNIFICANCE = f"""
+WITH cells AS (
+    SELECT *, count(*) OVER () AS n_cells, avg(n) OVER () AS mean, stddev_pop(n) OVER () AS spread
+    FROM (
+        SELECT floor(x / 1000)::INTEGER AS cell_x, floor(y / 1000)::INTEGER AS cell_y, count(*) AS n
+        FROM {PLANE_POINTS} GROUP BY ALL
+    )
+)
+SELECT a.cell_x, a.cell_y, a.n, count(*) AS cells_around, sum(b.n)::BIGINT AS n_around,
+       (n_around - cells_around * a.mean)
+           / nullif(a.spread * sqrt(cells_around * (a.n_cells - cells_around) / nullif(a.n_cells - 1, 0)), 0) AS z_score
+FROM cells a JOIN cells b
+    ON b.cell_x BETWEEN a.cell_x - 1 AND a.cell_x + 1 AND b.cell_y BETWEEN a.cell_y - 1 AND a.cell_y + 1
+GROUP BY a.cell_x, a.cell_y, a.n, a.n_cells, a.mean, a.spread
+"""
+
+HOTSPOT_BACKTEST = """
+WITH cells AS (
+    SELECT year(occurred_on)::INTEGER AS calendar_year,
+           [floor(x_coordinate / 1000), floor(y_coordinate / 1000)] AS cell, count(*) AS n
+    FROM incidents SEMI JOIN offence_codes ON code = iucr AND is_index
+    WHERE occurred_on IS NOT NULL AND abs(x_coordinate::BIGINT) + abs(y_coordinate::BIGINT) > 0 GROUP BY ALL
+),
+patrolled AS (
+    SELECT * FROM (
+        SELECT calendar_year + 1 AS calendar_year, cell, (SELECT count(DISTINCT cell) FROM cells) AS area,
+               row_number() OVER (PARTITION BY calendar_year ORDER BY n DESC, cell) AS place
+        FROM cells
+    ) JOIN (VALUES (1), (5), (10)) budgets(area_percent) ON place <= ceil(area * area_percent / 100)
+)
+SELECT calendar_year, area_percent, n_offences, count(*) AS n_cells, coalesce(sum(n), 0)::BIGINT AS n_caught,
+       n_caught / n_offences AS hit_rate, hit_rate / (n_cells / area) AS accuracy_index
+FROM patrolled LEFT JOIN cells USING (calendar_year, cell)
+JOIN (SELECT calendar_year, sum(n)::BIGINT AS n_offences FROM cells GROUP BY ALL) USING (calendar_year)
+GROUP BY calendar_year, area_percent, n_offences, area
+"""

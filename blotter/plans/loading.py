@@ -10,7 +10,7 @@ from blotter.functions.delimited import split_fields
 from blotter.sources.loads import load_code_csv, load_incident_csv
 from blotter.sources.records import is_valid, parse_incident_lines
 from blotter.sources.tables import read_table, write_table
-from blotter.sources.text_files import read_lines, write_text_file
+from blotter.sources.text_files import read_lines, spread_over_cores, write_text_file
 from blotter.workspace import new_folder
 
 
@@ -41,7 +41,8 @@ def load_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def validate_incident_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say what is wrong with each raw line that would not load, and write those lines unchanged to a quarantine."""
-    invalid = parse_incident_lines(read_table(spark, data_dir, "incident_lines")).where(~is_valid())
+    lines = spread_over_cores(read_table(spark, data_dir, "incident_lines"))
+    invalid = parse_incident_lines(lines).where(~is_valid())
     quarantine = invalid.select("line_id", "export_id", "reason", "bad_fields", "line_text")
     return write_table(quarantine, output_dir or new_folder(spark, "quarantine")).drop("line_text")
 

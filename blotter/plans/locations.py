@@ -13,8 +13,7 @@ from blotter.functions.planar import Corner, convex_hull, polygon_area
 from blotter.functions.text import MAP_SEARCH_PREFIX, map_url, point_label
 from blotter.operators.custom import Fold, fold_by_key, map_partitions
 from blotter.operators.joins import lookup_join
-from blotter.plans.centres import counted_points
-from blotter.plans.populations import plane_points
+from blotter.plans.populations import counted_points, plane_points
 from blotter.sources.tables import read_table, read_tables
 
 MIDPOINT = Point("block_latitude", "block_longitude")
@@ -33,10 +32,10 @@ def repair_locations(spark: SparkSession, data_dir: str, max_offset_km: float =
     joined = lookup_join(incidents.select("id", "block", *ROW_POINT), midpoints, ["block"], "left")
     has_midpoint = F.isnotnull(MIDPOINT.latitude)
     plausible = is_located() & (~has_midpoint | (distance_km(MIDPOINT) <= max_offset_km))
-    judged = joined.withColumn("location_source", F.when(plausible, "own").when(has_midpoint, "block").otherwise("none"))
+    source = F.when(plausible, "own").when(has_midpoint, "block").otherwise("none")
     keeps_own = F.col("location_source") == "own"
     position = [F.when(keeps_own, F.col(own)).otherwise(F.col(mid)).alias(own) for own, mid in zip(ROW_POINT, MIDPOINT)]
-    return judged.select("id", *position, "location_source").distinct()
+    return joined.withColumn("location_source", source).select("id", *position, "location_source").distinct()
 
 
 def format_location(spark: SparkSession, data_dir: str, map_prefix: str = MAP_SEARCH_PREFIX) -> DataFrame:

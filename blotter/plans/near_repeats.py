@@ -1,6 +1,6 @@
 """Offences of one code that recur close by within days, a common sign of a single offender at work."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import ROW_POINT, is_located
@@ -9,7 +9,7 @@ from blotter.operators.grouping import total
 from blotter.operators.joins import lookup_join
 from blotter.operators.neighbours import NeighbourSearch
 from blotter.sources.tables import read_table
-from blotter.workspace import checkpoint
+from blotter.workspace import Scratch, checkpoint
 
 NEAR_KM = 0.2
 NEAR_DAYS = 7
@@ -18,7 +18,8 @@ NEAR_DAYS = 7
 def offence_events(incidents: DataFrame) -> DataFrame:
     """Each located, dated and coded incident once, in the form that ``NeighbourSearch`` takes."""
     usable = incidents.where(is_located() & F.isnotnull("iucr") & F.isnotnull("occurred_on"))
-    return usable.selectExpr("id", "iucr AS kind", "unix_date(occurred_on) AS day", *ROW_POINT).distinct()
+    once = usable.selectExpr("id", "iucr AS kind", "unix_date(occurred_on) AS day", *ROW_POINT).distinct()
+    return once.withColumn("weight", F.lit(1))
 
 
 def near_repeat_counts(
@@ -28,10 +29,12 @@ def near_repeat_counts(
 
     The same day does not count, because the order within a day is unknown.
     """
-    search = NeighbourSearch(offence_events(read_table(spark, data_dir, "incidents")), radius_km)
-    forerunners = search.neighbours(1, days).select("id", "n", "days_before")
-    everyone = forerunners.unionByName(search.events.select("id"), allowMissingColumns=True)
-    return everyone.groupBy("id").agg(total("n").alias("n_forerunners"), F.min("days_before").alias("days_since_last"))
+    with Scratch(spark) as scratch:
+        search = NeighbourSearch(offence_events(read_table(spark, data_dir, "incidents")), radius_km, scratch)
+        forerunners = search.neighbours(search.events, 1, days).select("id", "n", "days_before")
+        everyone = forerunners.unionByName(search.events.select("id"), allowMissingColumns=True)
+        counts = total("n").alias("n_forerunners"), F.min("days_before").alias("days_since_last")
+        return checkpoint(everyone.groupBy("id").agg(*counts))
 
 
 def near_repeat_series(
@@ -42,14 +45,13 @@ def near_repeat_series(
     A series has at least two incidents and is named after its earliest. All incidents in a patch are linked by
     construction, so the graph is built on patches, where no vertex has more than a few hundred links.
     """
-    search = NeighbourSearch(offence_events(read_table(spark, data_dir, "incidents")), radius_km)
-    links = search.neighbours(0, days).where(F.col("patch") > F.col("other_patch"))
-    components = connected_components(
-        links.select(_patch_name("patch").alias("source"), _patch_name("other_patch").alias("target"))
-    )
-    events = search.events.select("id", "day", _patch_name("patch").alias("vertex"))
-    labelled = lookup_join(events, components, ["vertex"], "left")
-    members = checkpoint(labelled.select("id", "day", F.coalesce("component", "vertex").alias("series")))
+    with Scratch(spark) as scratch:
+        search = NeighbourSearch(offence_events(read_table(spark, data_dir, "incidents")), radius_km, scratch)
+        events = search.events_by_patch()
+        links = search.neighbours(events, 0, days).selectExpr("patch AS source", "other_patch AS target")
+        components = connected_components(links.where("source != target")).withColumnRenamed("vertex", "patch")
+        labelled = lookup_join(events.select("id", "day", "patch"), components, ["patch"], "left")
+        members = checkpoint(labelled.select("id", "day", F.coalesce("component", "patch").alias("series")))
     series = members.groupBy("series").agg(
         F.min_by("id", F.struct("day", "id")).alias("series_id"), F.count("*").alias("series_size")
     )
@@ -57,5 +59,47 @@ def near_repeat_series(
     return lookup_join(members, proper, ["series"]).select("id", "series_id", "series_size")
 
 
-def _patch_name(patch: str) -> Column:
-    return F.concat_ws(" ", F.col(patch).cast("array<string>"), "kind")
+def near_repeat_significance(
+    spark: SparkSession, data_dir: str, radius_km: float = NEAR_KM, days: int = NEAR_DAYS
+) -> DataFrame:
+    """For each offence code, whether near repeats are more common than its busy places and busy weeks explain.
+
+    This is the Knox test. If place and time were independent, the pairs that are close in space would be close in
+    time as often as any pair. ``knox_ratio`` is the number of pairs close in both over that expectation, and
+    ``z_score`` is the excess in Poisson standard errors. Pairs are counted, never listed.
+    """
+    with Scratch(spark) as scratch:
+        events = scratch.table(offence_events(read_table(spark, data_dir, "incidents")).drop("id"))
+        timeless = events.withColumn("day", F.lit(0))
+        in_both = _close_pairs(events, radius_km, days, scratch).withColumnRenamed("pairs", "close_in_both")
+        in_space = _close_pairs(timeless, radius_km, 0, scratch).withColumnRenamed("pairs", "close_in_space")
+        pairs = checkpoint(_pairs_in_time(events, days).join(in_space, "kind").join(in_both, "kind"))
+    n, observed = F.col("n"), F.col("close_in_both")
+    expected = F.try_divide(F.col("close_in_space") * F.col("close_in_time"), n / 2 * (n - 1))
+    return pairs.withColumnRenamed("kind", "iucr").withColumns(
+        {
+            "expected_in_both": expected,
+            "knox_ratio": F.try_divide(observed, expected),
+            "z_score": F.try_divide(observed - expected, F.sqrt(expected)),
+        }
+    )
+
+
+def _close_pairs(events: DataFrame, radius_km: float, days: int, scratch: Scratch) -> DataFrame:
+    """The number of close ``pairs`` of each kind, as a double because it can outgrow 64 bits."""
+    sites = events.groupBy("kind", "day", *ROW_POINT).agg(F.sum("weight").alias("weight"))
+    search = NeighbourSearch(sites, radius_km, scratch)
+    met = search.neighbours(search.events, 0, days).selectExpr(
+        "kind", "weight * if(days_before = 0, 0.5D, 1D) * n AS pairs"
+    )
+    # Within a day each pair is met from both ends, and each event meets itself.
+    themselves = search.events.selectExpr("kind", "-0.5D * weight AS pairs")
+    return met.unionByName(themselves).groupBy("kind").agg(F.sum("pairs").alias("pairs"))
+
+
+def _pairs_in_time(events: DataFrame, days: int) -> DataFrame:
+    daily = events.groupBy("kind", "day").agg(F.sum("weight").alias("n"))
+    n, earlier = F.col("n"), F.sum("n").over(Window.partitionBy("kind").orderBy("day").rangeBetween(-days, 0))
+    # The window includes the day itself, whose n events make n(n - 1)/2 pairs and not n squared.
+    paired = daily.withColumn("pairs", n * (earlier - (n + 1) / 2))
+    return paired.groupBy("kind").agg(F.sum("n").alias("n"), F.sum("pairs").alias("close_in_time"))

@@ -6,6 +6,7 @@ _EVENTS = f"""
 SELECT DISTINCT id, iucr, occurred_on, latitude, longitude FROM {LOCATED}
 WHERE iucr IS NOT NULL AND occurred_on IS NOT NULL
 """
+_APART_KM = distance_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")
 
 
 def _pairs_sql(min_days: int, max_days: int) -> str:
@@ -13,7 +14,7 @@ def _pairs_sql(min_days: int, max_days: int) -> str:
     SELECT a.id, b.id AS other, gap
     FROM (SELECT *, unnest(range({min_days}, {max_days + 1}))::INTEGER AS gap FROM taken) a
     JOIN taken b ON b.iucr = a.iucr AND b.occurred_on = a.occurred_on - gap
-    WHERE b.id <> a.id AND {distance_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 0.2
+    WHERE b.id <> a.id AND {_APART_KM} <= 0.2
     """
 
 
@@ -34,3 +35,19 @@ reached(id, other) AS (
 SELECT reached.id, first(other ORDER BY occurred_on, other) AS series_id, count(*) AS series_size
 FROM reached JOIN taken ON taken.id = other GROUP BY reached.id
 """
+
+NEAR_REPEAT_SIGNIFICANCE = f"""
+WITH taken AS ({_EVENTS}),
+compared AS (
+    SELECT a.iucr, a.id, b.id AS other, abs(a.occurred_on - b.occurred_on) <= 7 AS in_time,
+           other IS NOT NULL AND {_APART_KM} <= 0.2 AS in_space
+    FROM taken a LEFT JOIN taken b ON b.iucr = a.iucr AND b.id < a.id
+)
+SELECT iucr, count(DISTINCT id) AS n, (count(*) FILTER (in_time))::DOUBLE AS close_in_time,
+       (count(*) FILTER (in_space))::DOUBLE AS close_in_space,
+       (count(*) FILTER (in_space AND in_time))::DOUBLE AS close_in_both,
+       close_in_time * close_in_space / nullif(count(other), 0) AS expected_in_both,
+       close_in_both / nullif(expected_in_both, 0) AS knox_ratio,
+       (close_in_both - expected_in_both) / sqrt(nullif(expected_in_both, 0)) AS z_score
+FROM compared GROUP BY iucr
+"""

@@ -8,7 +8,8 @@ before they meet the incidents, so a join never multiplies rows that are only go
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import Point, is_located, is_on_plane
+from blotter.functions.geo import ROW_POINT, Point, is_located, is_on_plane
+from blotter.operators.grouping import count_by
 from blotter.operators.joins import lookup_join
 
 
@@ -35,10 +36,15 @@ def unmatched(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 def index_offences(incidents: DataFrame, codes: DataFrame, *columns: str) -> DataFrame:
     """The located incidents with an index code: their position, ``weight`` and any further ``columns``."""
-    located = incidents.where(is_located()).select("iucr", "latitude", "longitude", *columns)
+    located = incidents.where(is_located()).select("iucr", *ROW_POINT, *columns)
     return lookup_join(located, index_weights(codes), ["iucr"]).drop("iucr")
 
 
+def counted_points(incidents: DataFrame) -> DataFrame:
+    """The distinct located positions, each with its number of incidents ``n``."""
+    return count_by(incidents.where(is_located()), *ROW_POINT)
+
+
 def plane_points(incidents: DataFrame, *columns: str) -> DataFrame:
     """The geocoded incidents as ``x`` and ``y`` in feet, widened so that arithmetic on them cannot overflow."""
     x, y = (F.col(f"{axis}_coordinate").cast("long").alias(axis) for axis in "xy")

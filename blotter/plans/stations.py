@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CENTRE_POINT, ROW_POINT, distance_km, is_located, ring_density, ring_index
-from blotter.operators.grouping import total
+from blotter.operators.grouping import total, weighted_mean
 from blotter.operators.nearest import centres_within, nearest_centre
-from blotter.plans.centres import counted_points, weighted_mean
-from blotter.plans.populations import index_offences
+from blotter.plans.populations import counted_points, index_offences
 from blotter.sources.tables import read_tables
-from blotter.workspace import checkpoint
+from blotter.workspace import Scratch, checkpoint
 
 
 def station_centres(stations: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def station_radial_density(
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident's nearest station and the distance to it; null if the incident, or every station, has no position."""
+    """Each incident's nearest station and the distance to it; null if either side has no position."""
     incidents, stations = read_tables(spark, data_dir, "incidents", "stations")
     assigned = nearest_centre(incidents.select("id", *ROW_POINT).distinct(), station_centres(stations))
     return assigned.select("id", F.col("centre_id").alias("station_id"), distance_km(CENTRE_POINT).alias("distance_km"))
@@ -44,20 +43,24 @@ def relocate_stations(spark: SparkSession, data_dir: str, iterations: int = 10)
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}.")
     incidents, stations = read_tables(spark, data_dir, "incidents", "stations")
-    points = checkpoint(counted_points(incidents))
-    # A point row carries its centre's position too, so any row of the group can supply the old one.
-    new_position = [
-        F.coalesce(weighted_mean(F.col(axis)), F.max(old)).alias(old) for axis, old in zip(ROW_POINT, CENTRE_POINT)
-    ]
     centres = station_centres(stations)
-    for _ in range(iterations):
-        centres = centres.drop("n")
-        members = nearest_centre(points, centres).unionByName(centres, allowMissingColumns=True)
-        centres = checkpoint(members.groupBy("centre_id").agg(*new_position, total("n").alias("n")))
-        centres = centres.where(F.isnotnull("centre_id"))
+    with Scratch(spark) as scratch:
+        points = scratch.table(counted_points(incidents))
+        for _ in range(iterations):
+            centres = _move_centres(points, centres.select("centre_id", *CENTRE_POINT))
     return centres.join(stations, F.col("centre_id") == F.col("station_id")).select(
         "station_id",
         *(F.col(moved).alias(axis) for moved, axis in zip(CENTRE_POINT, ROW_POINT)),
         "n",
         distance_km(CENTRE_POINT).alias("moved_km"),
     )
+
+
+def _move_centres(points: DataFrame, centres: DataFrame) -> DataFrame:
+    # Adding the centres as rows without a count keeps those that have no points, at their old position.
+    members = nearest_centre(points, centres).unionByName(centres, allowMissingColumns=True)
+    position = [
+        F.coalesce(weighted_mean(F.col(axis)), F.max(old)).alias(old) for axis, old in zip(ROW_POINT, CENTRE_POINT)
+    ]
+    moved = checkpoint(members.groupBy("centre_id").agg(*position, total("n").alias("n")))
+    return moved.where(F.isnotnull("centre_id"))

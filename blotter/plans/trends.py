@@ -8,11 +8,12 @@ from blotter.operators.ordering import top_rows_per_group
 from blotter.plans.populations import index_weights
 from blotter.sources.records import is_valid, parse_incident_lines
 from blotter.sources.tables import read_table, read_tables
+from blotter.sources.text_files import spread_over_cores
 
 
 def weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents by weekday (1 is Monday) and hour, from the valid raw lines, which still have the time of day."""
-    parsed = parse_incident_lines(read_table(spark, data_dir, "incident_lines").select("line_text"))
+    parsed = parse_incident_lines(spread_over_cores(read_table(spark, data_dir, "incident_lines").select("line_text")))
     dated = parsed.where(is_valid() & F.isnotnull("occurred_on"))
     weekday = (F.weekday("occurred_on") + 1).alias("weekday_no")
     return count_by(dated, weekday, F.col("occurred_hour").alias("hour_of_day"))
@@ -47,3 +48,27 @@ def top_blocks_per_district(spark: SparkSession, data_dir: str, k: int = 10) ->
     districts = blocks.groupBy("district").agg(F.sum("n").alias("district_n"))
     top = top_rows_per_group(blocks, ["district"], [F.desc("n"), "block"], k).join(districts, "district")
     return top.select("district", "row_no", "block", "n", (F.col("n") / F.col("district_n")).alias("district_share"))
+
+
+def block_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each year's incidents are: the fewest blocks that hold half of them, and their Gini index.
+
+    Only blocks with an incident in the year take part. Both figures come from a histogram of block totals, which
+    has at most about sqrt(2N) rows for N incidents, so the blocks themselves are never sorted.
+    """
+    placed = read_table(spark, data_dir, "incidents").where(F.isnotnull("occurred_on") & F.isnotnull("block"))
+    per_block = count_by(placed, F.year("occurred_on").alias("calendar_year"), "block")
+    histogram = per_block.groupBy("calendar_year", F.col("n").alias("size")).agg(F.count("*").alias("blocks"))
+
+    year, size, blocks = Window.partitionBy("calendar_year"), F.col("size"), F.col("blocks")
+    held = size * blocks
+    running = histogram.withColumns(
+        {"n": F.sum(held).over(year), "in_busier": F.sum(held).over(year.orderBy(F.desc("size"))) - held}
+    )
+    short_of_half = F.greatest(F.ceil((F.col("n") / 2 - F.col("in_busier")) / size), F.lit(0))
+    under_curve = F.sum(blocks * (F.col("in_busier") + held / 2)) / F.sum(blocks) / F.col("n")
+    return running.groupBy("calendar_year", "n").agg(
+        F.sum(blocks).alias("n_blocks"),
+        F.sum(F.least(blocks, short_of_half)).alias("blocks_with_half"),
+        (under_curve * 2 - 1).alias("gini"),
+    )

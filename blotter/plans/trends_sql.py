@@ -26,3 +26,16 @@ FROM (SELECT district, block, count(*) AS n FROM incidents GROUP BY ALL)
 WHERE district IS NOT NULL AND block IS NOT NULL
 QUALIFY row_no <= 10
 """
+
+BLOCK_CONCENTRATION = """
+WITH ranked AS (
+    SELECT *, row_number() OVER busiest AS place, sum(size) OVER busiest - size AS in_busier,
+           sum(size) OVER (PARTITION BY calendar_year)::BIGINT AS n
+    FROM (SELECT year(occurred_on)::INTEGER AS calendar_year, block, count(*) AS size FROM incidents GROUP BY ALL)
+    WHERE calendar_year IS NOT NULL AND block IS NOT NULL
+    WINDOW busiest AS (PARTITION BY calendar_year ORDER BY size DESC, block)
+)
+SELECT calendar_year, n, count(*) AS n_blocks, count(*) FILTER (2 * in_busier < n) AS blocks_with_half,
+       (n_blocks + 1 - 2 * sum(place * size) / n) / n_blocks AS gini
+FROM ranked GROUP BY calendar_year, n
+"""

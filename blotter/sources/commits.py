@@ -71,31 +71,29 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows.select(*self.schema.names), SNAPSHOT)
+        self._write(rows, SNAPSHOT)
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key; a row whose optional ``_deleted`` is true removes its key."""
         if label == SNAPSHOT:
             raise ValueError(f"The label {SNAPSHOT!r} is reserved for whole snapshots.")
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        number = F.lit(len(self.log.commits())).cast("long")
-        self._write(changes.select(*self.schema.names, deleted.alias(DELETED), number.alias(_COMMIT)), label)
+        self._write(changes, label)
 
     def read(self) -> DataFrame:
         snapshot, pending = self._live_commits()
-        if not pending:
-            return self.rows_of(snapshot)
-        changes = self._scan(pending)
-        if len(pending) > 1:
-            # A key has at most one row per commit, so these groups are small.
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        current = changes.where(~F.col(DELETED)).select(*self.schema.names)
-        if not snapshot:
-            return current
+        if not (snapshot and pending):
+            return self._latest(snapshot + pending)
         changed_keys = self._scan(pending).select(*self.keys)
         unchanged = lookup_join(self.rows_of(snapshot), changed_keys, self.keys, "left_anti", null_safe=True)
-        return unchanged.unionByName(current)
+        return unchanged.unionByName(self._latest(pending))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``wanted``, which has some of the key columns and no nulls.
+
+        The other rows are dropped where they are read, so this is much cheaper than filtering ``read``.
+        """
+        snapshot, pending = self._live_commits()
+        return self._latest(snapshot + pending, wanted)
 
     def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given commits wrote."""
@@ -117,11 +115,23 @@ class KeyedTable:
         snapshot = [commit for commit in commits if commit.label == SNAPSHOT][-1:]
         return snapshot, commits[snapshot[0].number + 1 :] if snapshot else commits
 
+    def _latest(self, commits: Sequence[Commit], wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(commits)
+        if commits and wanted is not None:
+            rows = lookup_join(rows, wanted, wanted.columns, "left_semi")
+        if len(commits) > 1:
+            # A key has at most one row per commit, so these groups are small.
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType([*self.schema, *fields(**{DELETED: BooleanType(), _COMMIT: LongType()})])
         return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
 
     def _write(self, rows: DataFrame, label: str) -> None:
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        number = F.lit(len(self.log.commits())).cast("long")
         folder = self.log.new_folder()
-        rows.write.parquet(folder)
+        rows.select(*self.schema.names, deleted.alias(DELETED), number.alias(_COMMIT)).write.parquet(folder)
         self.log.commit(folder, label)

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from blotter.schemas import INCIDENTS, OFFENCE_CODES, fields
 from blotter.sources.records import is_valid, parse_code_lines, parse_incident_lines
-from blotter.sources.text_files import read_lines
+from blotter.sources.text_files import read_lines, spread_over_cores
 
 OUTCOME = "outcome"
 LOADED = "loaded"
@@ -82,7 +82,7 @@ def load_incident_csv(spark: SparkSession, source: str, target: str, strict: boo
     Every field of every line is validated. A strict load raises ``InvalidLineError`` at the first invalid line
     and stores nothing.
     """
-    return _load(INCIDENT_LOAD, parse_incident_lines(read_lines(spark, source)), target, strict)
+    return _load(INCIDENT_LOAD, parse_incident_lines(spread_over_cores(read_lines(spark, source))), target, strict)
 
 
 def load_code_csv(spark: SparkSession, source: str, target: str, strict: bool = False) -> Load:

@@ -2,13 +2,14 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
-    filesystem, path = _locate(spark, folder)
+    filesystem, path = locate(spark, folder)
     names = [status.getPath().getName() for status in filesystem.listStatus(path)] if filesystem.exists(path) else []
     return sorted(name for name in names if not is_hidden(name))
 
@@ -19,34 +20,34 @@ def is_hidden(name: str) -> bool:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     return filesystem.exists(path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    filesystem, path = _locate(spark, folder)
+    filesystem, path = locate(spark, folder)
     filesystem.mkdirs(path)
 
 
 def create_empty_file(spark: SparkSession, file: str) -> None:
     """Create a file that must not exist yet. Having no content, it appears in one step."""
-    filesystem, path = _locate(spark, file)
+    filesystem, path = locate(spark, file)
     filesystem.create(path, False).close()
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
-    filesystem, path = _locate(spark, target)
+    filesystem, path = locate(spark, target)
     if filesystem.exists(path):
         raise FileExistsError(target)
     filesystem.mkdirs(path.getParent())
-    if not filesystem.rename(_locate(spark, staged)[1], path):
+    if not filesystem.rename(locate(spark, staged)[1], path):
         raise OSError(f"Could not rename {staged} to {target}.")
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
     """The location with its scheme, so that a task resolves it to the same place as Spark does."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
@@ -55,6 +56,7 @@ def task_filesystem(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location, configured as Spark's own readers are."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -51,5 +51,14 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition("file_id", F.floor(F.col("line_no") / LINES_PER_PIECE))
 
 
+def spread_over_cores(lines: DataFrame) -> DataFrame:
+    """Shuffle lines that a scan would hand to less than half of the cores, as a few compressed files do.
+
+    Parsing costs many times more than that shuffle. A scan with enough splits is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() < cores else lines
+
+
 def _without_cr(line: str) -> Column:
     return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(F.col(line))

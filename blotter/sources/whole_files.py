@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.custom import deliver
-from blotter.sources.storage import full_uri, is_hidden, make_folder, task_filesystem
+from blotter.sources.storage import exists, full_uri, is_hidden, make_folder, task_filesystem
 
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
-    """Write each row's binary ``content``, with nothing added, to its relative ``path`` under the folder.
+    """Write each row's binary ``content``, with nothing added, to its relative ``path`` under a new folder.
 
     A file gets its name only when it is complete, so a task that dies or runs twice leaves no torn file.
     """
+    if exists(files.sparkSession, folder):
+        raise FileExistsError(folder)
     make_folder(files.sparkSession, folder)
     uri = full_uri(files.sparkSession, folder)
 
@@ -25,6 +27,8 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
         prepared = set()
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                if not all(part and not is_hidden(part) for part in path.split("/")):
+                    raise ValueError(f"{path!r} is not a relative path of visible names.")
                 parent = f"{root}/{path}".rpartition("/")[0]
                 if parent not in prepared:
                     filesystem.create_dir(parent)

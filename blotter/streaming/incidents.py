@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY_CENTRE, ROW_POINT, Point, is_located
 from blotter.operators.grouping import count_by
-from blotter.operators.joins import lookup_join
 from blotter.plans.density import index_density
 from blotter.sources.commits import DELETED, KeyedTable
 from blotter.sources.tables import read_table, read_tables
@@ -78,7 +77,7 @@ def extend_runs(table: KeyedTable, reports: DataFrame, label: str) -> None:
     days = checkpoint(count_by(reports, "block", F.col("occurred_on").alias("first_day")))
     if label in table.log.labels():
         return
-    stored = lookup_join(table.read(), days.select("block").distinct(), ["block"], "left_semi")
+    stored = table.read_matching(days.select("block").distinct())
     pieces = stored.withColumn("is_new", F.lit(False)).unionByName(
         days.withColumns({"last_day": F.col("first_day"), "is_new": F.lit(True)})
     )

@@ -1,11 +1,14 @@
 """The shared folder that holds checkpoints and intermediate tables, so that they outlive any executor."""
 
 import tempfile
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.session import is_local
+from blotter.sources import storage
+from blotter.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,3 +38,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them without their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Scratch:
+    """Room for tables that are needed only inside a ``with`` block.
+
+    Entering makes a folder under a new random name, and leaving removes that folder and nothing else. A result
+    that outlives the block must be checkpointed or written inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
+    def __enter__(self) -> Self:
+        self._own_folder = new_folder(self._spark, "scratch")
+        storage.make_folder(self._spark, self._own_folder)
+        return self
+
+    def __exit__(self, *error) -> None:
+        filesystem, own_folder = storage.locate(self._spark, self._own_folder)
+        filesystem.delete(own_folder, True)
+
+    def new_path(self) -> str:
+        return f"{self._own_folder}/{uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``checkpoint``, but as Parquet, which is smaller and faster for many rows read many times."""
+        return write_table(rows, self.new_path())

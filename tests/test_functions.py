@@ -118,7 +118,8 @@ def test_distances(spark):
 
 def test_distances_all_over_the_globe(spark):
     points = [(41.85, -87.7), (-41.85, 92.3), (89.999, 10.0), (89.999, -170.0), (0.0, 179.999), (0.0, -179.999)]
-    pairs = table_from_rows(spark, [(*a, *b) for a, b in product(points, points)], "a double, b double, c double, d double")
+    schema = "a double, b double, c double, d double"
+    pairs = table_from_rows(spark, [(*start, *end) for start, end in product(points, points)], schema)
     ends = Point("a", "b"), Point("c", "d")
     for row in pairs.select("*", distance_km(*ends), *(F.array(*local_position(end)) for end in ends)).collect():
         assert row[4] == pytest.approx(great_circle_km(row[:2], row[2:4]), rel=1e-7, abs=1e-9)

@@ -96,7 +96,7 @@ def least_value(function, low, high):
 def assert_median_centres(spark, data_dir):
     districts = district_points(data_dir)
     rows = median_centre(spark, data_dir).collect()
-    assert sorted((repr(row.district), row.n) for row in rows) == sorted((repr(d), len(p)) for d, p in districts.items())
+    assert_same_rows([row[:2] for row in rows], [(district, len(points)) for district, points in districts.items()])
     for row in rows:
         points = np.array(districts[row.district], dtype=float)
         (west, south), (east, north) = points.min(axis=0), points.max(axis=0)

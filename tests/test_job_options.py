@@ -9,6 +9,7 @@ from blotter.functions.geo import Point
 from blotter.plans.density import Band, density_decay_fit, distance_band_density, radial_density
 from blotter.plans.enrichment import extract_index_incidents
 from blotter.plans.hotspots import kernel_density_grid
+from blotter.plans.quality import match_miskeyed_blocks
 from tests.support import KM_PER_DEGREE, assert_same_rows, code, store_tables
 
 
@@ -48,3 +49,24 @@ def test_a_fine_heat_map_adds_up_to_its_incidents(spark, tmp_path):
     data_dir = store_tables(tmp_path, incidents=[{"id": "1", "x_coordinate": -17, "y_coordinate": 4}] * 3)
     cells = kernel_density_grid(spark, data_dir, side_ft=35, bandwidth_ft=600).collect()
     assert sum(cell.density_per_km2 for cell in cells) * (35 * 0.0003048) ** 2 == pytest.approx(3, rel=1e-3)
+
+
+def test_each_kind_of_miskeyed_block(spark, tmp_path):
+    main, oak = "001XX N MAIN ST", "002XX W OAK AVENUE"
+    # The misspellings are made up for the test.
+    expected = {
+        " 001xx n  Main St": ("case or spaces", main),
+        "001XX N MÄIN ST": ("one typo", main),
+        "001XX N MAN ST": ("one typo", main),
+        "001XX N MAIN STT": ("one typo", main),
+        "001XX N MIAN ST": ("one typo", main),
+        "002XX W OAK AV": ("cut short", oak),
+        "001XX E MAIN ST": ("one typo", None),
+        "003XX N MAIN ST": (None, None),
+        "002XX W": (None, None),
+        "long " * 5000: (None, None),
+    }
+    incidents = [{"id": str(number), "block": block} for number, block in enumerate([main, *expected])]
+    register = [{"block": block} for block in (main, oak, "001XX S MAIN ST")]
+    matches = match_miskeyed_blocks(spark, store_tables(tmp_path, incidents=incidents, street_blocks=register))
+    assert_same_rows(matches, [(block, 1, *match) for block, match in expected.items()])

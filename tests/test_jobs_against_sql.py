@@ -11,7 +11,9 @@ from tests.support import assert_matches_sql
 
 def _sql_of(job) -> str | None:
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 each_job_with_sql = pytest.mark.parametrize(

@@ -16,7 +16,7 @@ from blotter.operators.joins import (
 from blotter.plans.enrichment import salted_code_join
 from blotter.session import scoped_settings
 from blotter.sources.tables import table_from_rows, write_table
-from tests.support import assert_same_rows, code, physical_plan, query, store_tables
+from tests.support import assert_matches_sql, assert_same_rows, code, physical_plan, store_tables
 
 
 @pytest.fixture
@@ -68,16 +68,11 @@ def test_the_size_check_sees_through_compression(spark, tmp_path):
             assert fits_broadcast(padding) == fits
 
 
-@pytest.mark.parametrize(
-    "how, sql",
-    [
-        ("inner", "SELECT id, iucr, secondary_description, is_index FROM incidents JOIN offence_codes ON code = iucr"),
-        ("left", "SELECT id, iucr, secondary_description, is_index FROM incidents LEFT JOIN offence_codes ON code=iucr"),
-        ("left_anti", "SELECT id, iucr FROM incidents ANTI JOIN offence_codes ON code = iucr"),
-    ],
-)
-def test_salted_code_join_gives_the_plain_rows(spark, data_dir, how, sql):
-    assert_same_rows(salted_code_join(spark, data_dir, how).drop("salt"), query(data_dir, sql))
+@pytest.mark.parametrize("how, join", [("inner", "INNER"), ("left", "LEFT"), ("left_anti", "ANTI")])
+def test_salted_code_join_gives_the_plain_rows(spark, data_dir, how, join):
+    joined = salted_code_join(spark, data_dir, how).drop("salt")
+    columns = "id, iucr" if how == "left_anti" else "id, iucr, secondary_description, is_index"
+    assert_matches_sql(joined, data_dir, f"SELECT {columns} FROM incidents {join} JOIN offence_codes ON code = iucr")
 
 
 def test_salts_are_even_and_do_not_depend_on_row_order(spark, tmp_path):

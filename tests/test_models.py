@@ -225,16 +225,15 @@ def offences(rng, n, x_range, y_range, days):
 
 def quiet_city(rng):
     """A city with one always busy corner and a recent rise everywhere, neither of which is an emerging cluster."""
-    city = (1, 30_000)
-    corner = (5000, 6000)
-    return offences(rng, 6000, city, city, 2000) + offences(rng, 1500, corner, corner, 2000) + offences(
-        rng, 400, city, city, 30
-    ) + offences(rng, 100, corner, corner, 30)
+    city, corner = (1, 30_000), (5000, 6000)
+    parts = [(6000, city, 2000), (1500, corner, 2000), (400, city, 30), (100, corner, 30)]
+    return [offence for n, area, days in parts for offence in offences(rng, n, area, area, days)]
 
 
 def test_cluster_scan_finds_planted_outbreaks_and_nothing_else(spark, tmp_path):
     rng = random.Random(3)
-    outbreaks = offences(rng, 40, (20_000, 21_000), (8000, 9000), 10) + offences(rng, 25, (2000, 3000), (25_000, 26_000), 50)
+    outbreaks = offences(rng, 40, (20_000, 21_000), (8000, 9000), 10)
+    outbreaks += offences(rng, 25, (2000, 3000), (25_000, 26_000), 50)
     minor = [{**row, "iucr": "0486"} for row in offences(rng, 80, (12_000, 13_000), (12_000, 13_000), 10)]
     incidents = numbered(quiet_city(rng) + outbreaks + minor)
     data_dir = store_tables(tmp_path, incidents=incidents, offence_codes=[code("0110"), code("0486", False)])

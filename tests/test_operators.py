@@ -94,7 +94,9 @@ def graphs():
     }
 
 
-@pytest.mark.parametrize("shape, kind", [("chain", "bigint"), ("star", "bigint"), ("random", "string"), ("none", "string")])
+@pytest.mark.parametrize(
+    "shape, kind", [("chain", "bigint"), ("star", "bigint"), ("random", "string"), ("none", "string")]
+)
 def test_connected_components_across_many_tasks(spark, shape, kind):
     edges = table_from_rows(spark, graphs()[shape], "source bigint, target bigint")
     labels = connected_components(edges.select(*(F.col(end).cast(kind) for end in edges.columns)), 100).collect()

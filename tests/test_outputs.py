@@ -70,7 +70,8 @@ def test_rebalancing_gives_even_files(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("damaged", [[("a", None)], [("a", None), ("a", None)], [(None, "a"), ("b", "c")]])
 def test_verification_notices_a_lost_doubled_or_changed_row(spark, tmp_path, damaged):
-    original, copy = (table_from_rows(spark, rows, "x string, y string") for rows in ([("a", None), ("b", "c")], damaged))
+    original = table_from_rows(spark, [("a", None), ("b", "c")], "x string, y string")
+    copy = table_from_rows(spark, damaged, "x string, y string")
     with pytest.raises(layout.RewriteError):
         layout.verified_files(write_table(copy, f"{tmp_path}/copy"), layout.fingerprint(original))
 
@@ -79,11 +80,20 @@ def test_whole_files_round_trip_even_when_empty(spark, tmp_path):
     folder = tmp_path / "drop folder é"
     files = [("empty", b""), ("a b.txt", b"\xef\xbb\xbf\r\n\xff"), ("deep/er/empty", b""), ("deep/full.gz", b"x")]
     rows = table_from_rows(spark, files, "path string, content binary")
-    for _ in range(2):
-        write_whole_files(rows, str(folder))
+    # Sending every row twice does what a retried task does.
+    write_whole_files(rows.union(rows), str(folder))
     (folder / "_SUCCESS").touch()
     assert all((folder / path).read_bytes() == content for path, content in files)
     assert_same_rows(read_whole_files(spark, str(folder)), files)
+    with pytest.raises(FileExistsError):
+        write_whole_files(rows, str(folder))
+
+
+def test_a_file_cannot_be_written_outside_its_folder(spark, tmp_path):
+    rows = table_from_rows(spark, [("../outside", b"x")], "path string, content binary")
+    with pytest.raises(PythonException, match="not a relative path"):
+        write_whole_files(rows, f"{tmp_path}/folder")
+    assert not (tmp_path / "outside").exists()
 
 
 def test_failed_and_repeated_deliveries_do_not_change_the_sink(spark, awkward_dir, tmp_path):

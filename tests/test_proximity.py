@@ -7,9 +7,10 @@ import pytest
 
 from blotter.operators.nearest import centres_within, nearest_centre
 from blotter.operators.neighbours import NeighbourSearch
-from blotter.plans.near_repeats import near_repeat_counts, near_repeat_series
-from blotter.plans.near_repeats_sql import NEAR_REPEAT_COUNTS, NEAR_REPEAT_SERIES
+from blotter.plans.near_repeats import near_repeat_counts, near_repeat_series, near_repeat_significance
+from blotter.plans.near_repeats_sql import NEAR_REPEAT_COUNTS, NEAR_REPEAT_SERIES, NEAR_REPEAT_SIGNIFICANCE
 from blotter.sources.tables import table_from_rows
+from blotter.workspace import Scratch
 from tests.support import KM_PER_DEGREE, assert_matches_sql, assert_same_rows, great_circle_km, store_tables
 
 # The city, the antimeridian, the pole and the city's antipode.
@@ -51,11 +52,17 @@ def test_near_repeat_series_in_crowds(spark, crowded_dir):
     assert_matches_sql(near_repeat_series(spark, crowded_dir), crowded_dir, NEAR_REPEAT_SERIES)
 
 
+def test_near_repeat_significance_in_crowds(spark, crowded_dir):
+    assert_matches_sql(near_repeat_significance(spark, crowded_dir), crowded_dir, NEAR_REPEAT_SIGNIFICANCE)
+
+
 def test_a_busy_spot_is_counted_without_listing_its_pairs(spark):
     events = spark.range(200_000).selectExpr(
         "id", "'0110' AS kind", "CAST(id % 2 AS INT) AS day", "41.86 + id / 1e10 AS latitude", "-87.71D AS longitude"
     )
-    rows, pairs = NeighbourSearch(events, 0.2).neighbours(1, 7).selectExpr("count(*)", "sum(n)").first()
+    with Scratch(spark) as scratch:
+        search = NeighbourSearch(events.selectExpr("*", "1 AS weight"), 0.2, scratch)
+        rows, pairs = search.neighbours(search.events, 1, 7).selectExpr("count(*)", "sum(n)").first()
     assert pairs == 100_000**2
     assert rows <= 200_000
 

@@ -1,10 +1,12 @@
 """Intermediate data goes where the cluster says, and never to one machine's disk on a cluster."""
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
-from blotter.workspace import new_folder, shared_folder
+from blotter.workspace import Scratch, new_folder, shared_folder
 
 
 def session(master, configured):
@@ -31,3 +33,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 def test_a_local_session_gets_a_temporary_folder(tmp_path):
     with mock.patch("tempfile.tempdir", str(tmp_path)):
         assert shared_folder(session("local[4]", None)).startswith(str(tmp_path))
+
+
+def test_scratch_tables_are_removed_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
+        table_file = Path(urlparse(scratch.table(spark.range(3)).inputFiles()[0]).path)
+        assert table_file.exists()
+        raise ZeroDivisionError
+    own_folder = table_file.parents[1]
+    assert not own_folder.exists() and own_folder.parent.exists()
