@@ -1,6 +1,7 @@
 """Starting streaming queries that keep a stored table current and resume after a stop."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,7 @@ _LARGE_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 def start_query(
@@ -33,7 +35,7 @@ def start_query(
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
-    with scoped_settings(spark, settings):
+    with _starting, scoped_settings(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from blotter.operators.joins import BROADCAST_LIMIT_SETTING
 from blotter.session import build_session, scoped_settings
 from tests import awkward
-from tests.support import store_tables
+from tests.support import AS_IF_LARGE, store_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +14,9 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Let all tests and sessions share the code that Spark generates.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that a result that depends on the zone shows up.
         "spark.sql.session.timeZone": "America/Chicago",
@@ -49,11 +51,5 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcast, and shuffles that stay in several partitions."""
-    settings = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, AS_IF_LARGE):
         yield

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from blotter.operators.joins import BROADCAST_LIMIT_SETTING
 from blotter.schemas import INCIDENTS
 from blotter.sources.commits import CommitLog
 from blotter.sources.tables import TABLE_SCHEMAS
@@ -19,6 +20,13 @@ from blotter.sources.tables import TABLE_SCHEMAS
 FILES_PER_TABLE = 3
 KM_PER_DEGREE = 6368.607 * math.pi / 180
 
+# Make small tables take the paths of large ones: no broadcast, and shuffles that stay in several partitions.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",

@@ -2,30 +2,50 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from blotter import catalog
-from tests.support import assert_matches_sql
+from blotter.session import scoped_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
+# The tables and the session settings of each comparison.
+SETUPS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "awkward_as_if_large": ("awkward_dir", AS_IF_LARGE),
+    "empty": ("empty_dir", {}),
+}
 
-def _sql_of(job) -> str | None:
+
+def sql_of(job) -> str | None:
     module = f"{job.__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-each_job_with_sql = pytest.mark.parametrize(
-    "job", [job for job in catalog.jobs().values() if _sql_of(job)], ids=lambda job: job.__name__
-)
+def compare(session, job, data_dir, settings):
+    with scoped_settings(session, settings):
+        assert_matches_sql(job(session, data_dir), data_dir, sql_of(job))
 
 
-@each_job_with_sql
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, _sql_of(job))
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running a few at a time, since a job on small tables leaves most cores idle."""
+    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            job, setup = item.callspec.params["job"], item.callspec.params["setup"]
+            tables, settings = SETUPS[setup]
+            data_dir = request.getfixturevalue(tables)
+            running[job, setup] = pool.submit(compare, spark.newSession(), job, data_dir, settings)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job_with_sql
-def test_job_matches_its_sql_without_broadcasts(spark, awkward_dir, as_if_large, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, _sql_of(job))
+@pytest.mark.parametrize("setup", SETUPS)
+@pytest.mark.parametrize("job", [job for job in catalog.jobs().values() if sql_of(job)])
+def test_job_matches_its_sql(comparisons, job, setup):
+    comparisons[job, setup].result()

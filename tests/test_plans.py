@@ -41,11 +41,16 @@ def test_no_cross_join_and_no_python(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", [trends.weekday_hour_counts, code_audit.code_edition_impact, profile.description_word_counts]
+    "job, splitter",
+    [
+        (trends.weekday_hour_counts, "split(array_join("),
+        (code_audit.code_edition_impact, "split(array_join("),
+        (profile.description_word_counts, "regexp_extract_all("),
+    ],
 )
-def test_text_is_split_only_once(spark, sample_dir, job):
+def test_text_is_split_only_once(spark, sample_dir, job, splitter):
     plan = job(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count(splitter) == 1
 
 
 @pytest.mark.parametrize("job", [profile.column_profile, profile.key_skew_report, trends.top_blocks_per_district])
