@@ -66,14 +66,17 @@ def salted_join(
     """Shuffle join in which every key is cut into ``salts`` groups; adds the group as the column ``salt``.
 
     Each lookup row is present in every group. A fact row's group is a hash of ``spread_by``, typically its
-    id, so a retried task sends it where the first attempt did.
+    id, so a retried task sends it where the first attempt did. In a batch, a group that is still too large for
+    one task, because the cluster is huge or its rows are copies, is spread further by ``hot_key_join``.
     """
     _check_join_type(how)
     if salts < 1:
         raise ValueError(f"salts must be at least 1, not {salts}.")
     salted = facts.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
     replicas = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(replicas.hint("merge"), [*on, "salt"], how)
+    if facts.isStreaming:
+        return salted.join(replicas.hint("merge"), [*on, "salt"], how)
+    return hot_key_join(salted, replicas, [*on, "salt"], how)
 
 
 def hot_key_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

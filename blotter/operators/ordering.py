@@ -13,13 +13,16 @@ from blotter.workspace import checkpoint
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
     """Sort the rows and add ``row_no``, from 1 without gaps. The partitions of the result are in that order.
 
     Each range partition numbers its own rows and adds the sizes of the partitions before it. Ties are broken
-    by source partition, so that a long run of equal rows is split like any other range.
+    by source partition, so that a long run of equal rows is split like any other range. Spark sizes the ranges by
+    compressed bytes unless ``partitions`` asks for that many of equal row count.
     """
-    ranged = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
+    tagged, keys = rows.withColumn("_source", F.spark_partition_id()), [*order, "_source"]
+    ranged = tagged.repartitionByRange(partitions, *keys) if partitions else tagged.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     # Range bounds are sampled anew on every evaluation; the checkpoint fixes them.
     placed = checkpoint(ranged.select(*rows.columns, F.monotonically_increasing_id().alias("_place")))
     partition = F.shiftright("_place", _POSITION_BITS).cast("int")

@@ -17,7 +17,9 @@ def distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_incidents_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort and number all incidents by code, date and id, nulls first. A hot code is sorted by many tasks."""
     order = ["iucr", "occurred_on", "id"]
-    return number_rows(read_table(spark, data_dir, "incidents").select(*order), order).select("row_no", *order)
+    incidents = read_table(spark, data_dir, "incidents").select(*order)
+    partitions = max(incidents.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return number_rows(incidents, order, partitions).select("row_no", *order)
 
 
 def earliest_incidents(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

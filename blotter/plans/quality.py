@@ -42,16 +42,18 @@ def incident_consistency_audit(
 
     All rules are evaluated in one scan, so this is cheap enough to run after every load.
     """
+    rules = consistency_rules(centre, city_radius_km)
+    verdicts = read_table(spark, data_dir, "incidents").withColumns(rules)
     tallies = [
         F.struct(
-            F.lit(name).alias("rule"),
-            F.count(kept).alias("n_checked"),
-            F.count_if(~kept).alias("n_broken"),
-            F.min(F.when(~kept, F.col("id"))).alias("example_id"),
-        )
-        for name, kept in consistency_rules(centre, city_radius_km).items()
+            F.lit(rule).alias("rule"),
+            F.count(rule).alias("n_checked"),
+            F.count_if(~F.col(rule)).alias("n_broken"),
+            F.min(F.when(~F.col(rule), F.col("id"))).alias("example_id"),
+        ).alias(rule)
+        for rule in rules
     ]
-    return read_table(spark, data_dir, "incidents").agg(F.array(*tallies).alias("rules")).select(F.inline("rules"))
+    return verdicts.agg(*tallies).select(F.inline(F.array(*rules)))
 
 
 def match_miskeyed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +71,11 @@ def match_miskeyed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     register = _tidied(register.select("block"))
     # A longer name cannot match, and the size of its patterns grows with the square of its length.
     longest = register.agg(F.max(F.length("name")) + 1).scalar()
-    sought = checkpoint(unknown.where(F.length("name") <= longest).select("block", "digits", F.inline(_variants())))
+    sought = checkpoint(_variants(unknown.where(F.length("name") <= longest)).dropna())
 
-    offered = register.select(F.col("block").alias("meant"), "digits", F.explode(_patterns()).alias("pattern"))
     keys, span = ["pattern", "digits"], [F.min("first").alias("first"), F.max("last").alias("last")]
-    hits = lookup_join(offered, sought.select(*keys).distinct(), keys, "left_semi")
-    hits = hits.selectExpr(*keys, "meant AS first", "meant AS last").groupBy(*keys).agg(*span)
+    hits = lookup_join(_patterns(register).dropna(), sought.select(*keys).distinct(), keys, "left_semi")
+    hits = hits.selectExpr(*keys, "block AS first", "block AS last").groupBy(*keys).agg(*span)
     best = (
         lookup_join(sought, checkpoint(hits), keys)
         .groupBy("block", "kind")
@@ -96,29 +97,33 @@ def _tidied(blocks: DataFrame) -> DataFrame:
 
 
 # Tidied names have no lower-case ASCII, so patterns can use "x" for any one character and "z" for any ending.
-def _patterns() -> Column:
-    """The patterns that a registered ``name`` fits."""
-    return F.expr(
-        f"""flatten(transform(sequence(0, length(name)), i -> array_compact(array(
-            if(i = 0, name, overlay(name, 'x', i, 1)),
+def _patterns(register: DataFrame) -> DataFrame:
+    """One row for each ``pattern`` that a registered name fits."""
+    return _each_position(register).selectExpr(
+        "block",
+        "digits",
+        f"""stack(2,
+            if(i > length(name), name, overlay(name, 'x', i, 1)),
             if(i BETWEEN {MIN_CUT_LENGTH} AND length(name) - 1, concat(left(name, i), 'z'), NULL)
-        ))))"""
+        ) AS pattern""",
     )
 
 
-def _variants() -> Column:
-    """The patterns that a keyed ``name`` may stand for, each with the index of its kind of match."""
-    return F.expr(
-        """concat(
-            array(named_struct('kind', 0, 'pattern', name), named_struct('kind', 2, 'pattern', concat(name, 'z'))),
-            flatten(transform(sequence(1, length(name) + 1), i -> transform(
-                array(
-                    overlay(name, 'x', i, 1),
-                    overlay(name, 'x', i, 0),
-                    overlay(name, '', i, 1),
-                    overlay(name, reverse(substring(name, i, 2)), i, 2)
-                ),
-                pattern -> named_struct('kind', 1, 'pattern', pattern)
-            )))
-        )"""
+def _variants(keyed: DataFrame) -> DataFrame:
+    """One row for each ``pattern`` that a keyed name may stand for, with the index of its ``kind`` of match."""
+    return _each_position(keyed).selectExpr(
+        "block",
+        "digits",
+        """stack(6,
+            0, if(i = 1, name, NULL),
+            1, overlay(name, 'x', i, 1),
+            1, overlay(name, 'x', i, 0),
+            1, overlay(name, '', i, 1),
+            1, overlay(name, reverse(substring(name, i, 2)), i, 2),
+            2, if(i = 1, concat(name, 'z'), NULL)
+        ) AS (kind, pattern)""",
     )
+
+
+def _each_position(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("i", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from blotter.operators.custom import deliver
 from blotter.sources.storage import exists, full_uri, is_hidden, make_folder, task_filesystem
 
+# Spark budgets 4 MB for opening a file, so a split holds only 32 files however small they are.
+_SPLITS_PER_TASK = 32
+
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
     """Write each row's binary ``content``, with nothing added, to its relative ``path`` under a new folder.
@@ -50,7 +53,9 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     depth = len([part for part in uri.split("/") if part])
     relative = F.regexp_replace("path", rf"\A(?:[^/]++/++){{{depth}}}", "").alias("path")
     filled = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return filled.select(relative, "content").unionByName(_empty_files(spark, uri).withColumn("content", F.lit(b"")))
+    tasks = max(spark.sparkContext.defaultParallelism, filled.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    empty = _empty_files(spark, uri).withColumn("content", F.lit(b""))
+    return filled.coalesce(tasks).select(relative, "content").unionByName(empty)
 
 
 def _empty_files(spark: SparkSession, uri: str) -> DataFrame:
