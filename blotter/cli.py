@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from blotter import catalog
 from blotter.plans.report import CODE_FILE, INCIDENT_FOLDER, run_report
 from blotter.session import build_session
+from blotter.sources.layout import ROWS_PER_FILE, compact
 from blotter.sources.loads import InvalidLineError, load_code_csv, load_incident_csv
 from blotter.workspace import new_folder
 
@@ -46,6 +47,12 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--strict", action="store_true", help=_STRICT_HELP)
         load.set_defaults(run=_load, loader=loader)
 
+    merge = commands.add_parser("compact", help="rewrite a Parquet table of many small files into a few large ones")
+    merge.add_argument("source", help="the table to read, which is left as it is")
+    merge.add_argument("target", help="a new folder for the verified copy")
+    merge.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="default: %(default)s")
+    merge.set_defaults(run=_compact)
+
     run = commands.add_parser("run", help="run one job on the stored tables")
     run.add_argument("job", choices=catalog.jobs(), metavar="job", help="a name from the list command")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")
@@ -72,6 +79,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Loaded {load.table().count()} lines and quarantined {load.quarantine().count()} in {options.target}")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    compact(spark.read.parquet(options.source), options.target, options.rows_per_file)
+    print(f"{options.target} holds exactly the rows of {options.source}")
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
     if options.output and "output_dir" not in inspect.signature(job).parameters:

@@ -26,6 +26,8 @@ RADII_FT = (500, 1000, 2000, 3000)
 PERIOD_DAYS = (14, 30, 60, 90, 180)
 
 _CIRCLE = ("cell_x", "cell_y", "radius_ft")
+# Without offences the scan finds nothing, whichever day it ends on.
+_NO_OFFENCES_DAY = date(2000, 1, 1)
 
 
 def emerging_cluster_scan(
@@ -40,7 +42,7 @@ def emerging_cluster_scan(
     incidents, codes = read_tables(spark, data_dir, "incidents", "offence_codes")
     dated = plane_points(incidents.where(F.isnotnull("occurred_on")), "id", "iucr", "occurred_on")
     offences = lookup_join(dated, index_weights(codes), ["iucr"], "left_semi")
-    as_of = as_of or offences.agg(F.max("occurred_on")).first()[0] or date.today()
+    as_of = as_of or offences.agg(F.max("occurred_on")).first()[0] or _NO_OFFENCES_DAY
     return scan_clusters(offences.where(F.col("occurred_on") <= as_of).distinct(), as_of, significance)
 
 

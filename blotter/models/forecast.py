@@ -12,6 +12,8 @@ from blotter.workspace import checkpoint
 
 # A month's weight halves with every this many months of age.
 HALF_LIFE_MONTHS = 72
+# Trends tend to fade, so the year ahead gets only this share of the usual yearly change.
+TREND_DAMPING = 0.75
 
 # How far a district is expected to differ from the city: in yearly trend, and in a calendar month's factor.
 _TREND_SPREAD = 0.01
@@ -84,7 +86,8 @@ def city_curve(months: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.n
     slope = np.median(np.concatenate(slopes)) if slopes else 0.0
     extended = np.append(months, months[-1] + 1 + np.arange(12))
     trend = np.zeros(len(extended))
-    np.exp(slope * extended, out=trend, where=np.append(recorded, np.ones(12, dtype=bool)))
+    elapsed = np.where(extended < 0, extended, extended - 12 * (1 - TREND_DAMPING))
+    np.exp(slope * elapsed, out=trend, where=np.append(recorded, np.ones(12, dtype=bool)))
 
     kept = np.where(recorded, totals, 0.0)
     factors = np.full(12, kept.sum() / (trend[:-12].sum() or 1.0))

@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     A component is named after one of its vertices. Each task merges what its share of the edges connects.
     A vertex that several tasks saw ties their results together, and those ties form the next, smaller graph.
-    Vertices are ranked by a new hash at each level, which shrinks even a single long chain geometrically.
+    Vertices are ranked by a new hash at each level, which shrinks even a single long chain geometrically. The
+    levels end when the edges that are left make up one share.
     """
     vertex_type = edges.schema["source"].dataType.simpleString()
     edges = checkpoint(edges.select("source", "target").distinct())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from blotter.operators.sketches import frequent_values
+from blotter.operators.sketches import frequent_values, limit_fan_in
 
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -89,7 +89,7 @@ def hot_key_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(1 / partitions, _MIN_HOT_SHARE)
     key_hash = F.xxhash64(*on)
-    hot = facts.select(key_hash.alias("key")).agg(frequent_values("key", share, share / 2)).first()[0]
+    hot = limit_fan_in(facts.select(key_hash.alias("key"))).agg(frequent_values("key", share, share / 2)).first()[0]
     if not hot:
         return facts.join(lookup.hint("merge"), list(on), how)
     salts = F.when(key_hash.isin([key["item"] for key in hot]), partitions).otherwise(1)

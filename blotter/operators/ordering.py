@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
+from blotter.operators.sketches import limit_fan_in
 from blotter.workspace import checkpoint
 
 # monotonically_increasing_id holds the partition above this many bits of position within it.
@@ -35,7 +36,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], partitions: int
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows with their place as ``row_no``. Each task keeps a heap; only k rows are ranked."""
-    return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+    first = limit_fan_in(rows).orderBy(*order).limit(k)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
 def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

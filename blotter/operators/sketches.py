@@ -2,11 +2,21 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A frequent-items sketch with m counters miscounts by at most 3.5 / m of all rows.
 _MISCOUNT_FACTOR = 3.5
+# A cluster that allocates executors on demand may report few cores at first.
+_MIN_PARTITIONS = 1024
+
+
+def limit_fan_in(rows: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, ahead of a summary of the whole table.
+
+    One task combines the summaries of all partitions. Their number should follow the cluster and not the data.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_PARTITIONS))
 
 
 def frequent_values(column: str, min_share: float, max_error: float) -> Column:

@@ -78,9 +78,16 @@ def incident_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def farthest_points(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` distinct positions farthest from the centroid, which are the likeliest geocoding failures."""
+    """The ``k`` distinct positions farthest from the centroid, which are the likeliest geocoding failures.
+
+    The k outermost distance bins that are in use hold at least k positions, so only their rows are shuffled.
+    """
     incidents = read_table(spark, data_dir, "incidents")
-    points = counted_points(incidents).withColumn("distance_km", distance_km(find_centroid(incidents)))
+    distance = distance_km(find_centroid(incidents))
+    distance_bin = F.floor(distance / _DISTANCE_BIN_KM)
+    bins = incidents.where(is_located()).select(distance_bin.alias("bin")).distinct()
+    innermost = bins.orderBy(F.desc("bin")).limit(k).agg(F.min("bin")).scalar()
+    points = counted_points(incidents.where(distance_bin >= innermost)).withColumn("distance_km", distance)
     return top_rows(points, [F.desc("distance_km"), *ROW_POINT], k)
 
 

@@ -127,18 +127,11 @@ class DeliveryLoader:
         return Load(DELIVERY_LOAD, reader.parquet(*folders))
 
 
-def resumable_file_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, backlog_before: str = "2020-01-01"
-) -> DataFrame:
-    """Load the delivered files as a recovery drill, and return the typed table, which equals one clean load.
+def resumable_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the delivered files that are not loaded yet to the typed table in ``output_dir``, and return the table.
 
-    The backlog is loaded first. A run over all files is then abandoned just before its commit, the worst moment
-    to stop, and a last run recovers. For an everyday load, call ``DeliveryLoader.run``.
+    Invalid lines keep their numbers but go to the quarantine. After a stop, just run the job again.
     """
-    path = output_dir or new_folder(spark, "delivered-incidents")
-    files = read_table(spark, data_dir, "incident_files")
-    DeliveryLoader(spark, path).run(files.where(F.col("delivered_at") < F.lit(backlog_before).cast("timestamp_ntz")))
-    DeliveryLoader(spark, path).stage(files)
-    restarted = DeliveryLoader(spark, path)
-    restarted.run(files)
-    return restarted.read().table(with_origin=True)
+    loader = DeliveryLoader(spark, output_dir or new_folder(spark, "delivered-incidents"))
+    loader.run(read_table(spark, data_dir, "incident_files"))
+    return loader.read().table(with_origin=True)

@@ -1,4 +1,4 @@
-"""Handing incidents to other systems, and rewriting tables into a better file layout."""
+"""Handing incidents to other systems, and rewriting them into even files."""
 
 from collections.abc import Callable
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from blotter.operators.custom import Batches, deliver
 from blotter.sources import layout
 from blotter.sources.folder_sink import FolderSink
+from blotter.sources.hadoop_files import read_key_values, write_key_values
 from blotter.sources.records import incident_line
-from blotter.sources.sequence_files import read_sequence_files, write_sequence_files
 from blotter.sources.tables import read_table
 from blotter.sources.text_files import read_lines, write_lines
 from blotter.workspace import new_folder
@@ -30,8 +30,8 @@ def sequence_file_round_trip(spark: SparkSession, data_dir: str, output_dir: str
     offence = ["iucr", "primary_type", "description"]
     incidents = read_table(spark, data_dir, "incidents").fillna("", offence)
     records = incidents.select(F.col("id").alias("record_key"), F.concat_ws("\t", *offence).alias("record_value"))
-    write_sequence_files(records, folder)
-    return read_sequence_files(spark, folder)
+    write_key_values(records, folder)
+    return read_key_values(spark, folder)
 
 
 def send_incidents(incidents: DataFrame, sink: Callable[[Batches], None]) -> None:
@@ -47,21 +47,6 @@ def send_incidents_to_sink(spark: SparkSession, data_dir: str, output_dir: str |
     return sink.read(spark)
 
 
-def store_by_day(feed: DataFrame, folder: str) -> DataFrame:
-    """Store the feed as it lands, with separate files for each day of ``received_at``, and return it as stored."""
-    daily = feed.withColumn("received_on", F.col("received_at").cast("date"))
-    daily.hint("rebalance", "received_on").write.partitionBy("received_on").parquet(folder)
-    return feed.sparkSession.read.schema(daily.schema).parquet(folder).drop("received_on")
-
-
-def compact_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows_per_file: int = 1_000_000
-) -> DataFrame:
-    """Rewrite the feed's many small daily files into a few large ones, verified against the original."""
-    daily = store_by_day(read_table(spark, data_dir, "incident_updates"), new_folder(spark, "daily-feed"))
-    return layout.compact(daily, output_dir or new_folder(spark, "compacted-feed"), rows_per_file)
-
-
 def rebalance_table(spark: SparkSession, data_dir: str, output_dir: str | None = None, files: int = 30) -> DataFrame:
     """Rewrite the incidents into files of about equal row count, verify them, and say where each incident went."""
     incidents = read_table(spark, data_dir, "incidents")

@@ -7,12 +7,14 @@ from blotter.operators.grouping import total
 from blotter.operators.joins import lookup_join
 from blotter.operators.ordering import number_rows
 
+ROWS_PER_FILE = 1_000_000
+
 
 class RewriteError(RuntimeError):
     """A rewritten table does not hold the rows of the original."""
 
 
-def compact(rows: DataFrame, target: str, rows_per_file: int) -> DataFrame:
+def compact(rows: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Merge small files, without a shuffle, into as few as give ``rows_per_file`` on average.
 
     Returns the verified new table with each row's ``file_no``.

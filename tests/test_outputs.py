@@ -11,11 +11,12 @@ from blotter.plans.centres import incident_centroid
 from blotter.plans.code_audit import unmatched_incident_audit
 from blotter.plans.code_audit_sql import MISSING_CODE_CANDIDATES, MISSING_CODE_COUNTS
 from blotter.plans.density import radial_density
-from blotter.plans.exports import SINK_COLUMNS, compact_table, rebalance_table, send_incidents
+from blotter.plans.exports import SINK_COLUMNS, rebalance_table, send_incidents
 from blotter.plans.exports_sql import SEND_INCIDENTS_TO_SINK
 from blotter.plans.profile import code_frequencies
 from blotter.sources import layout
 from blotter.sources.folder_sink import FolderSink
+from blotter.sources.hadoop_files import read_key_values, write_key_values
 from blotter.sources.tables import read_table, table_from_rows, write_table
 from blotter.sources.whole_files import read_whole_files, write_whole_files
 from tests.support import assert_matches_sql, assert_same_rows, written_lines
@@ -52,7 +53,8 @@ def test_the_audit_writes_both_reports(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("rows_per_file", [1_000_000, 100])
 def test_compaction_keeps_the_rows_in_few_files(spark, data_dir, tmp_path, rows_per_file):
-    compacted = compact_table(spark, data_dir, f"{tmp_path}/table", rows_per_file)
+    scattered = write_table(read_table(spark, data_dir, "incident_updates").repartition(24), f"{tmp_path}/small")
+    compacted = layout.compact(scattered, f"{tmp_path}/table", rows_per_file)
     assert_matches_sql(compacted.drop("file_no"), data_dir, "FROM incident_updates")
     sizes = Counter(row.file_no for row in compacted.collect())
     assert sorted(sizes) == list(range(1, len(sizes) + 1))
@@ -76,6 +78,17 @@ def test_verification_notices_a_lost_doubled_or_changed_row(spark, tmp_path, dam
         layout.verified_files(write_table(copy, f"{tmp_path}/copy"), layout.fingerprint(original))
 
 
+def test_key_values_in_two_hadoop_formats(spark, tmp_path):
+    records = table_from_rows(spark, [("1", "a\tb"), ("é", "")], "record_key string, record_value string")
+    write_key_values(records, f"{tmp_path}/sequence")
+    assert {part.read_bytes()[:3] for part in tmp_path.glob("sequence/part-*")} == {b"SEQ"}
+
+    formats = "org.apache.hadoop.mapreduce.lib"
+    write_key_values(records, f"{tmp_path}/text", f"{formats}.output.TextOutputFormat")
+    assert written_lines(tmp_path / "text") == ["1\ta\tb", "é\t"]
+    assert_same_rows(read_key_values(spark, f"{tmp_path}/text", f"{formats}.input.KeyValueTextInputFormat"), records)
+
+
 def test_whole_files_round_trip_even_when_empty(spark, tmp_path):
     folder = tmp_path / "drop folder é"
     files = [("empty", b""), ("a b.txt", b"\xef\xbb\xbf\r\n\xff"), ("deep/er/empty", b""), ("deep/full.gz", b"x")]

@@ -7,7 +7,7 @@ import pytest
 from blotter.cli import main
 from blotter.plans.report import run_report
 from blotter.sources.loads import INCIDENT_LOAD
-from tests.support import csv_line, written_lines
+from tests.support import assert_matches_sql, csv_line, written_lines
 
 CODES = """\
 110,HOMICIDE,FIRST DEGREE,I
@@ -87,6 +87,12 @@ def test_command_line_load(spark, prefix, capsys):
     assert "Loaded 9 lines and quarantined 1" in capsys.readouterr().out
 
 
+def test_command_line_compaction(spark, awkward_dir, tmp_path):
+    main(["compact", f"{awkward_dir}/stations.parquet", f"{tmp_path}/stations"])
+    (file,) = tmp_path.glob("stations/*.parquet")
+    assert_matches_sql(spark.read.parquet(str(file)), awkward_dir, "FROM stations")
+
+
 def test_command_line_jobs(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert "radial_density " in capsys.readouterr().out
