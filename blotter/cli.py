@@ -2,19 +2,28 @@
 
 import argparse
 import inspect
+import json
+import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from blotter import catalog
+from blotter.functions.geo import Point
 from blotter.plans.report import CODE_FILE, INCIDENT_FOLDER, run_report
 from blotter.session import build_session
 from blotter.sources.layout import ROWS_PER_FILE, compact
 from blotter.sources.loads import InvalidLineError, load_code_csv, load_incident_csv
+from blotter.streaming.inputs import line_stream
+from blotter.streaming.loading import append_records, new_records
 from blotter.workspace import new_folder
 
 _STRICT_HELP = "fail on an invalid line instead of quarantining it"
 
+# How the text of --set becomes a parameter of each declared type. Any other type is read as JSON.
+_READERS = {str: str, date: date.fromisoformat, Point: lambda text: Point(*map(float, text.split(",")))}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -23,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in catalog.jobs().items():
             print(f"{name:32}{catalog.summary(job)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("blotter").setLevel(logging.INFO)
     try:
         options.run(build_session(f"blotter {options.command}"), options)
     except InvalidLineError as error:
@@ -47,6 +58,12 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--strict", action="store_true", help=_STRICT_HELP)
         load.set_defaults(run=_load, loader=loader)
 
+    watch = commands.add_parser("watch", help="load incident CSV files as they arrive, dropping repeated records")
+    watch.add_argument("inbox", help="the folder into which finished files are moved")
+    watch.add_argument("target", help="the folder of the table and its checkpoint; give it again to resume")
+    watch.add_argument("--every", help='keep running at this interval, such as "1 minute" (default: catch up and stop)')
+    watch.set_defaults(run=_watch)
+
     merge = commands.add_parser("compact", help="rewrite a Parquet table of many small files into a few large ones")
     merge.add_argument("source", help="the table to read, which is left as it is")
     merge.add_argument("target", help="a new folder for the verified copy")
@@ -58,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")
     run.add_argument("--output", help="a folder for the files that the job itself writes, if it writes any")
     run.add_argument("--result", help="a new folder for the returned rows as Parquet (default: show the first rows)")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.set_defaults(run=_run_job)
     return parser
 
@@ -79,6 +97,10 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Loaded {load.table().count()} lines and quarantined {load.quarantine().count()} in {options.target}")
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    append_records(new_records(line_stream(spark, options.inbox)), options.target, options.every).awaitTermination()
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact(spark.read.parquet(options.source), options.target, options.rows_per_file)
     print(f"{options.target} holds exactly the rows of {options.source}")
@@ -86,10 +108,22 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
-    if options.output and "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes no files of its own; use --result to store its rows.")
-    result = job(spark, options.data_dir, **({"output_dir": options.output} if options.output else {}))
+    settings = [*options.set, f"output_dir={options.output}"] if options.output else options.set
+    result = job(spark, options.data_dir, **dict(_parameter(job, setting) for setting in settings))
     if options.result:
         result.write.parquet(options.result)
     else:
         result.show(truncate=False)
+
+
+def _parameter(job: catalog.Job, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    if name not in parameters:
+        raise SystemExit(f"{job.__name__} has no parameter {name}. It takes: {', '.join(parameters) or 'none'}.")
+    declared = parameters[name].annotation
+    reader = next((read for kind, read in _READERS.items() if declared in (kind, kind | None)), json.loads)
+    try:
+        return name, reader(text)
+    except (TypeError, ValueError) as error:
+        raise SystemExit(f"Cannot read {setting}: {error}") from error

@@ -18,8 +18,11 @@ TREND_DAMPING = 0.75
 # How far a district is expected to differ from the city: in yearly trend, and in a calendar month's factor.
 _TREND_SPREAD = 0.01
 _SEASON_SPREAD = 0.03
-# A month's city total is held to within this share, plus three standard errors, of the usual.
+# A month is a freak if the city's total is off the usual by more than this share plus three standard errors.
 _OUTLIER_SHARE = 0.15
+# The records begin with the first month whose total exceeds this share of a recent month's.
+_RECORDED_SHARE = 0.1
+_LONGEST_LAG_MONTHS = 240
 
 
 def forecast_district_counts(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
@@ -41,24 +44,12 @@ def forecast_district_counts(spark: SparkSession, data_dir: str, year: int = 202
 
 
 def forecast_months(history: DataFrame) -> DataFrame:
-    """``(district, month, n_forecast)`` for months 0 to 11, from ``(district, month, n)`` for months below 0."""
-    city = dict(history.groupBy("month").agg(F.sum("n")).collect())
-    months = np.arange(min(city, default=-1), 12)
-    past = months < 0
-    totals = np.array([city.get(month, 0) for month in months], dtype=float)
-    curve, kept = city_curve(months[past], totals[past])
-    recency = np.where(past, 0.5 ** (-months / HALF_LIFE_MONTHS), 0.0)
-    exposure = recency * curve
-    exposure = exposure / (exposure.sum() or 1.0)
-    years = (months - exposure @ months) / 12
-    season_exposure = np.bincount(months % 12, exposure)[months % 12]
-    weight = recency * np.append(kept / np.maximum(totals[past], 1), np.zeros(12))
+    """``(district, month, n_forecast)`` for months 0 to 11, from ``(district, month, n)`` for months below 0.
 
-    calendar = table_from_rows(
-        history.sparkSession,
-        zip(months, months % 12, weight, years, season_exposure, curve / (recency @ curve or 1.0)),
-        "month int, season int, weight double, years double, season_exposure double, city_share double",
-    )
+    A district's weighted counts are summed in three ways: in all, which is its level; by time, which shows whether
+    it grows faster than the city; and by calendar month. Each deviation is shrunk by its expected spread.
+    """
+    calendar, time_variance = _calendar(history)
     seen = history.join(calendar, "month").withColumn("seen", F.col("n") * F.col("weight"))
     by_season = [F.sum(F.when(F.col("season") == season, F.col("seen")).otherwise(0.0)) for season in range(12)]
     districts = seen.groupBy("district").agg(
@@ -68,21 +59,48 @@ def forecast_months(history: DataFrame) -> DataFrame:
     )
     ahead = districts.select("*", F.posexplode("seasons").alias("month", "in_season")).join(calendar, "month")
     level = F.col("level")
-    trend = F.col("lean") / (level * float(exposure @ years**2) + _TREND_SPREAD**-2)
-    season = (F.col("in_season") + _SEASON_SPREAD**-2) / (level * F.col("season_exposure") + _SEASON_SPREAD**-2)
+    trend = F.col("lean") / (level * time_variance + _TREND_SPREAD**-2)
+    season = (F.col("in_season") + _SEASON_SPREAD**-2) / (level * F.col("season_share") + _SEASON_SPREAD**-2)
     drift = F.greatest(1 + trend * F.col("years"), F.lit(0.0))
-    return ahead.select("district", "month", (level * F.col("city_share") * season * drift).alias("n_forecast"))
+    return ahead.select("district", "month", (level * F.col("per_level") * season * drift).alias("n_forecast"))
+
+
+def _calendar(history: DataFrame) -> tuple[DataFrame, float]:
+    """What the city's monthly totals say about each month, and the variance of ``years`` over the history.
+
+    ``weight`` discounts old and freak months, and ``years`` is the time from the history's weighted middle. For a
+    district that behaves like the city, ``season_share`` is the part of its level that falls in this calendar
+    month, and ``per_level`` is its count in this month for each unit of level.
+    """
+    city = dict(history.groupBy("month").agg(F.sum("n")).collect())
+    past = np.arange(min(city, default=-1), 0)
+    totals = np.array([city.get(month, 0) for month in past], dtype=float)
+    curve, kept = city_curve(past, totals)
+
+    months, seasons = np.append(past, range(12)), np.append(past % 12, range(12))
+    recency = np.append(0.5 ** (-past / HALF_LIFE_MONTHS), np.zeros(12))
+    weight = recency * np.append(kept / np.maximum(totals, 1), np.zeros(12))
+    per_level = curve / (recency @ curve or 1.0)
+    share = recency * per_level
+    years = (months - share @ months) / 12
+    calendar = table_from_rows(
+        history.sparkSession,
+        zip(months, seasons, weight, years, np.bincount(seasons, share)[seasons], per_level),
+        "month int, season int, weight double, years double, season_share double, per_level double",
+    )
+    return calendar, float(share @ years**2)
 
 
 def city_curve(months: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fit an exponential trend times monthly factors to consecutive monthly totals, ignoring freak months.
 
-    Returns the curve over those months and twelve more, and the totals with freak months reined in.
+    Returns the curve over those months and twelve more, and the totals with each freak month set to its usual.
     """
     # Months before the records really begin, which a few misdated incidents can add, say nothing about the curve.
-    recorded = np.maximum.accumulate(totals >= np.median(totals[-24:]) / 10) & np.maximum.accumulate(totals > 0)
+    recorded = np.maximum.accumulate(totals > np.median(totals[-24:]) * _RECORDED_SHARE)
+    # The slope is the median of those between the same calendar month of different years.
     logs = np.log(totals[recorded] + 0.5)
-    slopes = [(logs[lag:] - logs[:-lag]) / lag for lag in range(12, min(len(logs), 12 * 20), 12)]
+    slopes = [(logs[lag:] - logs[:-lag]) / lag for lag in range(12, min(len(logs), _LONGEST_LAG_MONTHS), 12)]
     slope = np.median(np.concatenate(slopes)) if slopes else 0.0
     extended = np.append(months, months[-1] + 1 + np.arange(12))
     trend = np.zeros(len(extended))
@@ -96,6 +114,6 @@ def city_curve(months: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.n
         scale = trend[:-12][same]
         usual = np.median(totals[same] / scale) * scale
         leeway = _OUTLIER_SHARE * usual + 3 * np.sqrt(usual + 1)
-        kept[same] = np.minimum(totals[same], usual + leeway)
+        kept[same] = np.where(np.abs(totals[same] - usual) > leeway, usual, totals[same])
         factors[season] = kept[same].sum() / scale.sum()
     return trend * factors[extended % 12], kept

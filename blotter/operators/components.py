@@ -1,5 +1,6 @@
 """Connected components of a graph of any size and diameter, by merging vertices level after level."""
 
+import logging
 import math
 from collections.abc import Iterator
 from itertools import count
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import lookup_join
 from blotter.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 EDGES_PER_TASK = 500_000
 
 
@@ -28,6 +31,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     levels = []
     for seed in count():
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        logger.info("Merging level %d of the graph in %d tasks", seed, tasks)
         shares = _orient(edges, seed).repartitionByRange(tasks, "follower", "leader")
         labels = checkpoint(shares.mapInArrow(_label_share, f"vertex {vertex_type}, component {vertex_type}"))
         if tasks == 1:

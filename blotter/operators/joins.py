@@ -1,5 +1,6 @@
 """Equi-joins of a large fact table to a lookup table that keep hot keys out of single tasks."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from blotter.operators.sketches import frequent_values, limit_fan_in
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 DEFAULT_SALTS = 10
@@ -90,6 +93,7 @@ def hot_key_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     share = max(1 / partitions, _MIN_HOT_SHARE)
     key_hash = F.xxhash64(*on)
     hot = limit_fan_in(facts.select(key_hash.alias("key"))).agg(frequent_values("key", share, share / 2)).first()[0]
+    logger.info("Joining on %s by shuffle, with %d hot keys", ", ".join(on), len(hot))
     if not hot:
         return facts.join(lookup.hint("merge"), list(on), how)
     salts = F.when(key_hash.isin([key["item"] for key in hot]), partitions).otherwise(1)

@@ -181,7 +181,9 @@ def _improve_guess(cells: pa.Table) -> pa.Table:
     step, bound = geometric_median(offsets, weights, MEDIAN_TOLERANCE / 10)
     return pa.table(
         {
-            **{name: cells[name].slice(0, 1) for name in ("district", "centre_x", "centre_y")},
+            "district": pa.array([guess["district"]], pa.string()),
+            "centre_x": [guess["centre_x"]],
+            "centre_y": [guess["centre_y"]],
             "n": [int(weights.sum())],
             "mean_distance_ft": [np.average(cells["distance"].to_numpy(), weights=weights)],
             "next_x": [guess["centre_x"] + step[0]],

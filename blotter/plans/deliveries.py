@@ -92,7 +92,8 @@ class DeliveryLoader:
     that folder. The record of loaded files therefore can never disagree with the rows.
     """
 
-    _LEDGER = "_files"
+    # Spark's readers pass over a folder whose name starts with an underscore.
+    _LEDGER = "_files/ids"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -106,17 +107,17 @@ class DeliveryLoader:
 
     def stage(self, files: DataFrame) -> str | None:
         """Write the new files' rows where readers do not look yet. Returns the folder, or None if nothing is new."""
+        folder = self.log.new_folder()
         new = lookup_join(files, self.loaded_files(), ["file_id"], "left_anti")
         if new.isEmpty():
             return None
-        folder = self.log.new_folder()
         DELIVERY_LOAD.sort_out(parse_deliveries(new)).write.partitionBy(OUTCOME).parquet(folder)
-        new.select("file_id").write.parquet(f"{folder}/{self._LEDGER}/ids")
+        new.select("file_id").write.parquet(f"{folder}/{self._LEDGER}")
         return folder
 
     def loaded_files(self) -> DataFrame:
         """The ``file_id`` of every loaded file, empty files too."""
-        ledgers = [f"{commit.folder}/{self._LEDGER}/ids" for commit in self.log.commits()]
+        ledgers = [f"{commit.folder}/{self._LEDGER}" for commit in self.log.commits()]
         return self.spark.read.schema("file_id bigint").parquet(*ledgers)
 
     def read(self) -> Load:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.grouping import count_by, ordered_lists
 from blotter.operators.ordering import number_rows, top_rows
+from blotter.session import shuffle_width
 from blotter.sources.tables import read_table
 
 
@@ -18,8 +19,7 @@ def sort_incidents_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort and number all incidents by code, date and id, nulls first. A hot code is sorted by many tasks."""
     order = ["iucr", "occurred_on", "id"]
     incidents = read_table(spark, data_dir, "incidents").select(*order)
-    partitions = max(incidents.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return number_rows(incidents, order, partitions).select("row_no", *order)
+    return number_rows(incidents, order, shuffle_width(spark)).select("row_no", *order)
 
 
 def earliest_incidents(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

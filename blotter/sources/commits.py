@@ -2,9 +2,10 @@
 
 Each step writes a new folder and then creates an empty marker file that names it. Readers follow the markers,
 so a writer that stops half way leaves the table as it was. Nothing is renamed, overwritten or deleted, which
-also suits object stores. A table takes one writer at a time.
+also suits object stores. A table takes one writer at a time; overlapping writes are noticed, but not locked out.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,11 +19,17 @@ from blotter.operators.joins import lookup_join
 from blotter.schemas import fields
 from blotter.sources import storage
 
+logger = logging.getLogger(__name__)
+
 SNAPSHOT = "snapshot"
 DELETED = "_deleted"
 _COMMIT = "_commit"
 
 
+class OverlappingWriteError(RuntimeError):
+    """Two runs wrote to one table at the same time. The slower one is refused and can be run again."""
+
+
 class Commit(NamedTuple):
     number: int
     label: str
@@ -41,19 +48,27 @@ class CommitLog:
         return f"{self.path}/data"
 
     def commits(self) -> list[Commit]:
-        markers = (name.split(".", 2) for name in storage.list_names(self.spark, f"{self.path}/commits"))
-        return [Commit(int(number), label, f"{self.data_path}/{folder}") for number, folder, label in markers]
+        markers = (name.split(".", 1) for name in storage.list_names(self.spark, f"{self.path}/commits"))
+        return [Commit(commit_number(name), label, f"{self.data_path}/{name}") for name, label in markers]
 
     def labels(self) -> set[str]:
         return {commit.label for commit in self.commits()}
 
     def new_folder(self) -> str:
-        """A place to write to, which readers ignore until it is committed."""
-        return f"{self.data_path}/attempt=a{uuid4().hex}"
+        """A place to write the next commit to, which readers ignore until it is committed."""
+        return f"{self.data_path}/attempt={len(self.commits()):010d}_{uuid4().hex}"
 
     def commit(self, folder: str, label: str) -> None:
-        marker = f"{len(self.commits()):010d}.{folder.rpartition('/')[2]}.{label}"
-        storage.create_empty_file(self.spark, f"{self.path}/commits/{marker}")
+        """Make a written folder part of the table, unless the table has changed since the folder was taken."""
+        if commit_number(folder) != len(self.commits()):
+            raise OverlappingWriteError(f"Another writer changed {self.path} while {folder} was being written.")
+        storage.create_empty_file(self.spark, f"{self.path}/commits/{folder.rpartition('/')[2]}.{label}")
+        logger.info("Committed %s as %s", folder, label)
+
+
+def commit_number(folder: str) -> int:
+    """The place in its log that a folder was written for."""
+    return int(folder.rpartition("=")[2].partition("_")[0])
 
 
 class KeyedTable:
@@ -131,7 +146,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        number = F.lit(len(self.log.commits())).cast("long")
         folder = self.log.new_folder()
+        number = F.lit(commit_number(folder)).cast("long")
         rows.select(*self.schema.names, deleted.alias(DELETED), number.alias(_COMMIT)).write.parquet(folder)
         self.log.commit(folder, label)

@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     filesystem, path = locate(spark, folder)
-    names = [status.getPath().getName() for status in filesystem.listStatus(path)] if filesystem.exists(path) else []
+    if not filesystem.exists(path):
+        return []
+    # Joining the paths in the JVM fetches them in one call instead of three for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (line.rpartition("/")[2] for line in listing.splitlines())
     return sorted(name for name in names if not is_hidden(name))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import shuffle_width
 from blotter.sources import storage
 
 LINES_PER_PIECE = 1024
@@ -47,8 +48,11 @@ def split_lines(files: DataFrame, crlf: bool = False) -> DataFrame:
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """Deal numbered lines out in short runs, so that a huge file is not parsed by the one task that split it."""
-    return lines.repartition("file_id", F.floor(F.col("line_no") / LINES_PER_PIECE))
+    """Deal numbered lines out in short runs, so that a huge file is not parsed by the one task that split it.
+
+    The number of partitions is fixed, because Spark would size them by compressed bytes and not by work.
+    """
+    return lines.repartition(shuffle_width(lines.sparkSession), "file_id", F.floor(F.col("line_no") / LINES_PER_PIECE))
 
 
 def spread_over_cores(lines: DataFrame) -> DataFrame:

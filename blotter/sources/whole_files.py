@@ -1,6 +1,7 @@
 """Folders of many small files, each written from and read into one row."""
 
 from collections.abc import Iterator
+from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.custom import deliver
+from blotter.session import shuffle_width
 from blotter.sources.storage import exists, full_uri, is_hidden, make_folder, task_filesystem
+from blotter.sources.tables import table_from_rows
 
 # Spark budgets 4 MB for opening a file, so a split holds only 32 files however small they are.
 _SPLITS_PER_TASK = 32
@@ -60,31 +63,28 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _empty_files(spark: SparkSession, uri: str) -> DataFrame:
     """One task lists the top folder; its subfolders are then shared out and listed in parallel."""
-    entries = pa.schema({"path": pa.string(), "is_file": pa.bool_()})
-
-    def open_folders(recursive: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = task_filesystem(uri)
-            for batch in batches:
-                yield batch.filter(batch["is_file"])
-                for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
-                    listing = filesystem.get_file_info(FileSelector(f"{root}/{folder}", recursive=recursive))
-                    found = [
-                        {"path": info.path[len(root) :].lstrip("/"), "is_file": info.is_file}
-                        for info in listing
-                        if not info.size
-                    ]
-                    visible = [entry for entry in found if not any(map(is_hidden, entry["path"].split("/")))]
-                    yield pa.RecordBatch.from_pylist(visible, entries)
-
-        return run
-
     schema = "path string, is_file boolean"
-    top = spark.createDataFrame(pa.Table.from_pylist([{"path": "", "is_file": False}], entries))
     return (
-        top.mapInArrow(open_folders(recursive=False), schema)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(open_folders(recursive=True), schema)
+        table_from_rows(spark, [("", False)], schema)
+        .mapInArrow(partial(_open_folders, uri, False), schema)
+        .repartition(shuffle_width(spark), "path")
+        .mapInArrow(partial(_open_folders, uri, True), schema)
         .where("is_file")
         .select("path")
     )
+
+
+def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by the empty files and the folders in it."""
+    filesystem, root = task_filesystem(uri)
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
+            listing = filesystem.get_file_info(FileSelector(f"{root}/{folder}", recursive=recursive))
+            found = [
+                {"path": info.path[len(root) :].lstrip("/"), "is_file": info.is_file}
+                for info in listing
+                if not info.size
+            ]
+            visible = [entry for entry in found if not any(map(is_hidden, entry["path"].split("/")))]
+            yield pa.RecordBatch.from_pylist(visible, batch.schema)

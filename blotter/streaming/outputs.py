@@ -6,7 +6,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from blotter.session import is_local, scoped_settings
+from blotter.session import scoped_settings, shuffle_width
 from blotter.sources.commits import KeyedTable
 
 UPSERTS_PER_SNAPSHOT = 50
@@ -28,11 +28,9 @@ def start_query(
 
     With an interval such as ``every="1 minute"`` it keeps running; without, it stops once it has caught up.
     """
-    settings = dict(_LARGE_STATE_SETTINGS) if large_state else {}
-    if is_local(spark):
-        # State partitions are never coalesced, and on one machine more of them than cores only cost time.
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    if large_state:
+        settings |= _LARGE_STATE_SETTINGS
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
     with _starting, scoped_settings(spark, settings):
@@ -45,15 +43,17 @@ def apply_batches(
     apply: Callable[[KeyedTable, DataFrame, str], None],
     every: str | None = None,
     large_state: bool = False,
+    upserts_per_snapshot: int = UPSERTS_PER_SNAPSHOT,
 ) -> StreamingQuery:
     """Call ``apply(table, rows, label)`` for the new or updated rows of each batch, and compact now and then.
 
-    After a stop the last batch may come again, under the same label, and must then change nothing.
+    After a stop the last batch may come again, under the same label, and must then change nothing. Compacting
+    rewrites the table, so raise ``upserts_per_snapshot`` for one that is far larger than its batches.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         apply(table, rows, f"batch-{batch_id}")
-        table.compact(UPSERTS_PER_SNAPSHOT)
+        table.compact(upserts_per_snapshot)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return start_query(stream.sparkSession, writer, table.log.path, every, large_state)

@@ -9,9 +9,12 @@ from blotter.plans.deliveries import DeliveryLoader, strict_file_load
 from blotter.plans.deliveries_sql import RESUMABLE_FILE_LOAD, STRICT_FILE_LOAD
 from blotter.plans.exports import export_incidents_csv
 from blotter.plans.loading import validate_incident_lines
+from blotter.session import scoped_settings
+from blotter.sources.commits import OverlappingWriteError
 from blotter.sources.loads import InvalidLineError, load_code_csv, load_incident_csv
 from blotter.sources.records import parse_incident_lines
 from blotter.sources.tables import read_table, table_from_rows
+from blotter.sources.text_files import read_lines
 from tests.awkward import MALFORMED_FIELDS, MISSHAPEN_LINES, VALID_FIELDS
 from tests.support import assert_matches_sql, assert_same_rows, csv_line, query
 
@@ -88,3 +91,21 @@ def test_deliveries_load_once_despite_stops_and_reruns(spark, awkward_dir, tmp_p
     assert_matches_sql(loader.read().table(with_origin=True), awkward_dir, RESUMABLE_FILE_LOAD)
     ((n_invalid,),) = query(awkward_dir, f"SELECT sum(n_invalid) FROM ({STRICT_FILE_LOAD})")
     assert loader.read().quarantine().count() == n_invalid
+
+
+def test_of_two_overlapping_loads_only_one_commits(spark, awkward_dir, tmp_path):
+    files = read_table(spark, awkward_dir, "incident_files")
+    slow, fast = DeliveryLoader(spark, str(tmp_path)), DeliveryLoader(spark, str(tmp_path))
+    staged = slow.stage(files)
+    fast.run(files)
+    with pytest.raises(OverlappingWriteError):
+        slow.log.commit(staged, "load")
+    assert_same_rows(slow.loaded_files(), files.select("file_id"))
+
+
+def test_no_line_is_lost_or_doubled_where_a_file_is_split(spark, tmp_path):
+    lines = ["é" * (number % 5) + "\r." * (number % 3 == 0) for number in range(200)]
+    text = "".join(line + ("\r\n" if number % 2 else "\n") for number, line in enumerate(lines))
+    (tmp_path / "lines.txt").write_bytes(text.encode())
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "11"}):
+        assert_same_rows(read_lines(spark, str(tmp_path)).select("line_text"), list(zip(lines)))

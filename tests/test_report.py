@@ -5,8 +5,10 @@ import math
 import pytest
 
 from blotter.cli import main
+from blotter.plans.populations_sql import INDEX_OFFENCES
 from blotter.plans.report import run_report
 from blotter.sources.loads import INCIDENT_LOAD
+from blotter.streaming.loading import read_stream_load
 from tests.support import assert_matches_sql, csv_line, written_lines
 
 CODES = """\
@@ -98,3 +100,19 @@ def test_command_line_jobs(spark, awkward_dir, tmp_path, capsys):
     assert "radial_density " in capsys.readouterr().out
     main(["run", "code_frequencies", awkward_dir, "--output", f"{tmp_path}/text", "--result", f"{tmp_path}/rows"])
     assert len(written_lines(tmp_path / "text")) == spark.read.parquet(f"{tmp_path}/rows").count() > 0
+
+
+def test_command_line_job_parameters(spark, awkward_dir, tmp_path):
+    bands = 'bands=[["everywhere", 0, 20010]]'
+    main(["run", "distance_band_density", awkward_dir, "--set", bands, "--set=centre=0,0", f"--result={tmp_path}/rows"])
+    counted = spark.read.parquet(f"{tmp_path}/rows").select("n")
+    assert_matches_sql(counted, awkward_dir, f"SELECT count(*) AS n FROM {INDEX_OFFENCES}")
+    for setting in ("radius=1", "centre=here"):
+        with pytest.raises(SystemExit, match="It takes: bands, centre|Cannot read"):
+            main(["run", "distance_band_density", awkward_dir, "--set", setting])
+
+
+def test_command_line_watch_resumes(spark, prefix):
+    for _ in range(2):
+        main(["watch", str(prefix / "data" / "crimes"), str(prefix / "live")])
+    assert read_stream_load(spark, str(prefix / "live")).table().count() == 9
