@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    report = commands.add_parser("report", help="run the whole investigation on CSV files")
+    report = commands.add_parser("report", help="run the whole analysis on CSV files")
     report.add_argument("prefix", type=_non_blank, help=f"the folder that holds {CODE_FILE} and {INCIDENT_FOLDER}/")
     report.add_argument("--output", help="a new folder for the results (default: one in the shared workspace)")
     report.add_argument("--strict", action="store_true", help=_STRICT_HELP)

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_finite
 
+# The conventions of the source files: the width of an offence code, and how a true flag and an index flag begin.
 CODE_WIDTH = 4
+TRUE_PREFIX = "t"
+INDEX_PREFIX = "I"
 
 # The text forms of the exports. A date and time reads MM/dd/yyyy hh:mm:ss a.
 _DATE_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
@@ -45,7 +48,7 @@ def parse_decimal(text: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(_DECIMAL)) & is_finite(number), number)
 
 
-def parse_flag(text: Column, prefix: str = "t") -> Column:
+def parse_flag(text: Column, prefix: str = TRUE_PREFIX) -> Column:
     """Whether the text starts with ``prefix``. Case matters, so ``TRUE`` is false."""
     return F.startswith(text, F.lit(prefix))
 

@@ -13,6 +13,7 @@ logger = logging.getLogger(__name__)
 
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+# The number of groups that a salted join cuts each key into.
 DEFAULT_SALTS = 10
 
 # A right or full join would return the unmatched replicas of a lookup row as extra rows.

@@ -1,4 +1,4 @@
-"""The whole investigation: from raw CSV files to the profile, the join audit, the centroid and the density."""
+"""The whole analysis: from raw CSV files to the profile, the join audit, the centroid and the density."""
 
 from functools import reduce
 from typing import NamedTuple
@@ -115,7 +115,7 @@ def _entry_text() -> Column:
 def full_incident_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived exports and code file under a prefix, and run the whole report on them."""
     incident_lines, code_lines = read_tables(spark, data_dir, "incident_lines", "code_lines")
-    prefix = new_folder(spark, "investigation")
+    prefix = new_folder(spark, "report-input")
     restore_code_file(code_lines, f"{prefix}/{CODE_FILE}")
     restore_exports(incident_lines, f"{prefix}/{INCIDENT_FOLDER}")
     return run_report(spark, prefix, output_dir)

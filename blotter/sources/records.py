@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, St
 from blotter.functions.delimited import join_fields, quote_field, split_fields
 from blotter.functions.geo import is_finite
 from blotter.functions.parsing import (
+    INDEX_PREFIX,
     empty_to_null,
     pad_code,
     parse_date,
@@ -56,7 +57,7 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
 def parse_code_lines(lines: DataFrame) -> DataFrame:
     """Type and validate each ``line_text`` as an offence code. No field of a valid line is null."""
     code, group, wording, flag = (F.get("_fields", position) for position in range(len(OFFENCE_CODES)))
-    values = dict(zip(OFFENCE_CODES.names, (pad_code(code), group, wording, parse_flag(flag, "I"))))
+    values = dict(zip(OFFENCE_CODES.names, (pad_code(code), group, wording, parse_flag(flag, INDEX_PREFIX))))
     return (
         lines.withColumn("_fields", _once(split_fields("line_text")))
         .withColumns(values)

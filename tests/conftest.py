@@ -19,7 +19,7 @@ def spark():
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that a result that depends on the zone shows up.
-        "spark.sql.session.timeZone": "America/Chicago",
+        "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("blotter tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,4 +1,4 @@
-"""The whole investigation on nine incidents, small enough to check by hand."""
+"""The whole analysis on nine incidents, small enough to check by hand."""
 
 import math
 
