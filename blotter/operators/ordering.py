@@ -56,7 +56,7 @@ def exact_percentiles(
 
     Each wanted rank is traced to its histogram bin, then to its range partition, then to its value. Only the
     different values in the wanted bins are shuffled, and no window is larger than a histogram or a partition.
-    ``value`` must be finite. ``bin_width`` affects speed only; pick it to give a few thousand bins.
+    ``value`` must be finite. ``bin_width`` affects speed only; pick it to give a few hundred bins.
     """
     binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("_bin"))
     # A struct of the keys joins on nulls too.

@@ -22,7 +22,9 @@ from blotter.workspace import Scratch, checkpoint, new_folder
 
 CONTAINMENT_PERCENTS = {"r50_km": 50, "r90_km": 90, "r99_km": 99}
 
+# These three affect speed only.
 _DISTANCE_BIN_KM = 0.05
+_PERCENTILE_BIN_KM = 0.25
 _FILTERS_PER_REWRITE = 4
 
 # The polar grid that summarises a district for its median. Lumping a sector of this angle understates the
@@ -95,7 +97,7 @@ def containment_radii(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offence code, the exact radii around the centroid that hold half, 90% and 99% of its incidents."""
     incidents = read_table(spark, data_dir, "incidents")
     distances = incidents.where(is_located()).select("iucr", distance_km(find_centroid(incidents)).alias("distance"))
-    return exact_percentiles(distances, ["iucr"], "distance", CONTAINMENT_PERCENTS, _DISTANCE_BIN_KM)
+    return exact_percentiles(distances, ["iucr"], "distance", CONTAINMENT_PERCENTS, _PERCENTILE_BIN_KM)
 
 
 def trimmed_centroid(spark: SparkSession, data_dir: str, cutoff: float = 3.0, max_rounds: int = 20) -> DataFrame:

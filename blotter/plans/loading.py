@@ -10,16 +10,17 @@ from blotter.functions.delimited import split_fields
 from blotter.sources.loads import load_code_csv, load_incident_csv
 from blotter.sources.records import is_valid, parse_incident_lines
 from blotter.sources.tables import read_table, write_table
-from blotter.sources.text_files import read_lines, spread_over_cores, write_text_file
+from blotter.sources.text_files import read_lines, spread_over_cores, write_lines_by_key, write_text_file
 from blotter.workspace import new_folder
 
 
 def restore_exports(lines: DataFrame, folder: str) -> None:
     """Write archived incident lines as text, in one subfolder per export. A large export gets several files."""
-    lines.select("export_id", "line_text").hint("rebalance", "export_id").write.partitionBy("export_id").text(folder)
+    write_lines_by_key(lines.hint("rebalance", "export_id"), "line_text", "export_id", folder)
 
 
 def restore_code_file(lines: DataFrame, file: str) -> None:
+    """Write the archived code lines as the one file they came from."""
     write_text_file(lines, "line_text", "line_no", file)
 
 

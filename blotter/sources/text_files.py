@@ -7,6 +7,7 @@ from blotter.session import shuffle_width
 from blotter.sources import storage
 
 LINES_PER_PIECE = 1024
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,6 +28,19 @@ def write_lines(rows: DataFrame, line: Column | str, folder: str) -> None:
     rows.select(line).write.text(folder)
 
 
+def write_lines_by_key(rows: DataFrame, line: str, key: str, folder: str) -> None:
+    """Write lines into one subfolder per key, so that ``read_lines`` returns them exactly.
+
+    A line that itself begins with a byte order mark would lose it at the start of a file, so it gets a file of its
+    own, with a real mark before it.
+    """
+    mark = F.lit(_BYTE_ORDER_MARK)
+    is_marked = F.startswith(line, mark)
+    rows.where(~is_marked).select(key, line).write.partitionBy(key).text(folder)
+    marked = rows.where(is_marked).select(key, F.concat(mark, line))
+    marked.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(key).text(folder)
+
+
 def write_text_file(rows: DataFrame, line: str, order: str, file: str) -> None:
     """Write the lines as exactly one file, for a small list such as the code file whose format demands it."""
     folder, _, name = file.rpartition("/")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from blotter.sources import storage
-from blotter.sources.text_files import as_lines
+from blotter.sources.text_files import as_lines, write_lines_by_key
 
 # A backlog larger than this is worked off in several batches.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -37,20 +37,26 @@ class Replay:
     and stops when it has caught up, just as a scheduled job would. An interrupted replay can be run again.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, file_format: str = "parquet", waves: int = REPLAY_WAVES):
+    def __init__(self, rows: DataFrame, folder: str, as_text: bool = False, waves: int = REPLAY_WAVES):
         self.spark = rows.sparkSession
         self.schema = rows.schema
         self.inbox = f"{folder}/inbox"
+        self._as_text = as_text
         self._waiting = f"{folder}/waiting"
         storage.make_folder(self.spark, self.inbox)
         if not storage.exists(self.spark, self._waiting):
             staged = f"{folder}/staging-{uuid4().hex}"
             dealt = rows.withColumn("wave", F.pmod(F.monotonically_increasing_id(), F.lit(waves)))
-            dealt.write.format(file_format).partitionBy("wave").save(staged)
+            if as_text:
+                write_lines_by_key(dealt, "line_text", "wave", staged)
+            else:
+                dealt.write.partitionBy("wave").parquet(staged)
             storage.publish(self.spark, staged, self._waiting)
 
     def stream(self) -> DataFrame:
-        """The replayed rows, if they were written as Parquet."""
+        """The replayed rows; with ``as_text``, their ``line_text`` as the lines of text files."""
+        if self._as_text:
+            return line_stream(self.spark, self.inbox)
         return table_stream(self.spark, self.inbox, self.schema)
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:

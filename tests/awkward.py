@@ -88,6 +88,7 @@ def tables() -> dict[str, list[dict]]:
     hot = {**stored[0], "id": "hot", "iucr": "0110", "occurred_on": date(2020, 1, 5), "block": "001XX MAIN ST"}
     hot |= {"latitude": 41.86, "longitude": -87.71, "x_coordinate": 820_000, "y_coordinate": 1_310_000}
     incidents = stored + stored[:20] + [hot] * HOT_COPIES + [{"id": "bare"}, {"id": ""}]
+    incidents += [{**hot, "id": f"misdated{year}", "occurred_on": date(year, 1, 1)} for year in (1900, 2999)]
     rng.shuffle(incidents)
     lines = _lines(rng)
     return {
@@ -218,6 +219,7 @@ def _lines(rng: random.Random) -> list[str]:
         csv_line(),
     ]
     lines = sound + sound[:1] * 50 + odd + same_record + MISSHAPEN_LINES + ["", "", ",".join(INCIDENTS.names)]
+    lines += [csv_line(id=f"\ufeffmarked{number}") for number in range(40)]
     rng.shuffle(lines)
     return lines
 

@@ -6,7 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from blotter.plans import listings, listings_sql, near_repeats, near_repeats_sql
 from blotter.workspace import Scratch, new_folder, shared_folder
+from tests.support import assert_matches_sql
 
 
 def session(master, configured):
@@ -42,3 +44,21 @@ def test_scratch_tables_are_removed_even_after_a_failure(spark):
         raise ZeroDivisionError
     own_folder = table_file.parents[1]
     assert not own_folder.exists() and own_folder.parent.exists()
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (listings.sort_incidents_by_code, listings_sql.SORT_INCIDENTS_BY_CODE),
+        (near_repeats.near_repeat_series, near_repeats_sql.NEAR_REPEAT_SERIES),
+    ],
+    ids=["numbering", "series"],
+)
+def test_results_outlive_everything_that_an_executor_holds(spark, awkward_dir, as_if_large, job, sql):
+    result = job(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, sql)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert_matches_sql(result, awkward_dir, sql)
