@@ -72,6 +72,7 @@ def _calendar(history: DataFrame) -> tuple[DataFrame, float]:
     district that behaves like the city, ``season_share`` is the part of its level that falls in this calendar
     month, and ``per_level`` is its count in this month for each unit of level.
     """
+    # One row per calendar month, however many incidents there are.
     city = dict(history.groupBy("month").agg(F.sum("n")).collect())
     past = np.arange(min(city, default=-1), 0)
     totals = np.array([city.get(month, 0) for month in past], dtype=float)

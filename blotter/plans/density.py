@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import (
     CENTRE_POINT,
     CITY_CENTRE,
+    EARTH_RADIUS_KM,
     ROW_POINT,
     Point,
     distance_km,
@@ -42,6 +43,7 @@ DEFAULT_BANDS = (
     Band("fringe", 20, 50),
     Band("remote", 50, 100),
 )
+OUTERMOST_RING = math.floor(math.pi * EARTH_RADIUS_KM)
 STUDY_AREA_KM = 30
 MIN_RINGS_TO_FIT = 3
 
@@ -135,7 +137,8 @@ def distance_band_density(
     incidents, codes = read_tables(spark, data_dir, "incidents", "offence_codes")
     # Bands end on whole kilometres, so each is a run of rings and the incidents are counted only once.
     band_rings = table_from_rows(spark, dict.fromkeys(map(tuple, bands)), "band string, from_km int, to_km int")
-    band_rings = band_rings.withColumn("ring_km", F.explode(F.sequence("from_km", F.col("to_km") - 1)))
+    last_ring = F.greatest("from_km", F.least(F.col("to_km") - 1, F.lit(OUTERMOST_RING)))
+    band_rings = band_rings.withColumn("ring_km", F.explode(F.sequence("from_km", last_ring)))
     counts = (
         band_rings.join(ring_counts(index_offences(incidents, codes), centre), "ring_km", "left")
         .groupBy("band", "from_km", "to_km")

@@ -50,8 +50,9 @@ def validate_incident_lines(spark: SparkSession, data_dir: str, output_dir: str
 
 def parse_csv_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every raw line into its fields, however many there are; both results are null if its quoting is broken."""
-    lines = read_table(spark, data_dir, "incident_lines").withColumn("field_values", split_fields("line_text"))
-    return lines.select("line_id", F.array_size("field_values").alias("n_fields"), "field_values")
+    lines = spread_over_cores(read_table(spark, data_dir, "incident_lines"))
+    split = lines.withColumn("field_values", split_fields("line_text"))
+    return split.select("line_id", F.array_size("field_values").alias("n_fields"), "field_values")
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -103,7 +103,7 @@ def test_command_line_jobs(spark, awkward_dir, tmp_path, capsys):
 
 
 def test_command_line_job_parameters(spark, awkward_dir, tmp_path):
-    bands = 'bands=[["everywhere", 0, 20010]]'
+    bands = 'bands=[["everywhere", 0, 2000000000]]'
     main(["run", "distance_band_density", awkward_dir, "--set", bands, "--set=centre=0,0", f"--result={tmp_path}/rows"])
     counted = spark.read.parquet(f"{tmp_path}/rows").select("n")
     assert_matches_sql(counted, awkward_dir, f"SELECT count(*) AS n FROM {INDEX_OFFENCES}")
