@@ -16,22 +16,28 @@ def split_fields(line: Column | str, delimiter: str = ",", quote: str = '"') ->
     A doubled quote inside a quoted field stands for one quote. A blank line has one empty field. Text with a
     line feed in it is not a line and gives null.
     """
-    d, q = _literal_pattern(delimiter), _literal_pattern(quote)
-    # Every quoted stretch must be a whole field. Possessive quantifiers keep matching linear and off the stack.
-    unquoted = rf"[^{q}]*+"
-    well_quoted = rf"\A{unquoted}(?:(?<![^{d}])(?:{q}{unquoted}{q})++(?![^{d}]){unquoted})*+\z"
-    line_feed = F.lit("\n")
-
-    # Cut at the quotes, the odd pieces lie inside quotes. In the even ones, delimiters become line feeds to split
-    # at, and an empty one is the gap in a doubled quote. The line feed added at the end keeps the last from being
-    # empty. This is much faster than matching a pattern for each field.
-    def mark(piece: Column, place: Column) -> Column:
-        outside = F.replace(F.replace(piece, line_feed), F.lit(delimiter), line_feed)
-        return F.when(place % 2 == 1, piece).when((place > 0) & (piece == ""), quote).otherwise(outside)
+    if len(delimiter) != 1 or len(quote) != 1:
+        raise ValueError(f"The delimiter and the quote must be one character each, not {delimiter!r} and {quote!r}.")
+    # The line is cut at its quotes and put together again without them, with a line feed for each real delimiter.
+    # This is much faster than matching a pattern for each field. A line feed is appended to mark the last piece.
+    separator, line_feed = F.lit(delimiter), F.lit("\n")
+
+    def rewrite(piece: Column, place: Column) -> Column:
+        """The piece's new text in an array, or null if it breaks the quoting, which ``flatten`` passes on."""
+        is_first, is_last = place == 0, F.endswith(piece, line_feed)
+        starts_well = is_first | F.startswith(piece, separator) | (piece == line_feed)
+        ends_well = is_last | F.endswith(piece, separator)
+        unmarked = F.when(is_last, F.replace(piece, line_feed)).otherwise(piece)
+        return (
+            # Odd pieces lie inside quotes, and an empty even one after them is the gap in a doubled quote.
+            F.when(place % 2 == 1, F.when(~is_last, F.array(piece)))
+            .when(piece == "", F.array(F.when(is_first, "").otherwise(quote)))
+            .when(starts_well & ends_well, F.array(F.replace(unmarked, separator, line_feed)))
+        )
 
     pieces = F.split(F.concat(line, line_feed), re.escape(quote))
-    fields = F.split(F.array_join(F.transform(pieces, mark), ""), "\n")
-    return F.when(~F.contains(line, line_feed) & F.regexp_like(line, F.lit(well_quoted)), fields)
+    fields = F.split(F.array_join(F.flatten(F.transform(pieces, rewrite)), ""), "\n")
+    return F.when(~F.contains(line, line_feed), fields)
 
 
 def quote_field(text: Column | str) -> Column:
@@ -46,9 +52,3 @@ def join_fields(*fields: Column) -> Column:
     """One comma-separated line, in which a null is an empty field."""
     empty = F.lit("")
     return F.concat_ws(",", *(F.coalesce(field, empty) for field in fields))
-
-
-def _literal_pattern(character: str) -> str:
-    if len(character) != 1:
-        raise ValueError(f"A delimiter or quote must be one character, not {character!r}.")
-    return rf"\x{{{ord(character):x}}}"
