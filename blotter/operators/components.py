@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for seed in count():
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
         logger.info("Merging level %d of the graph in %d tasks", seed, tasks)
-        shares = _orient(edges, seed).repartitionByRange(tasks, "follower", "leader")
+        oriented = _orient(edges, seed)
+        shares = oriented.repartitionByRange(tasks, "follower", "leader") if tasks > 1 else oriented.coalesce(1)
         labels = checkpoint(shares.mapInArrow(_label_share, f"vertex {vertex_type}, component {vertex_type}"))
         if tasks == 1:
             break
@@ -48,6 +49,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the lowest index that each index is connected to, the same after linking ``left[i]`` to ``right[i]``."""
+    while (apart := root[left] != root[right]).any():
+        left, right, root = root[left[apart]], root[right[apart]], root.copy()
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+    return root
+
+
 def _orient(edges: DataFrame, seed: int) -> DataFrame:
     """Call the end with the lower hash the leader. Sorting by follower then brings neighbourhoods together."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in edges.columns]
@@ -65,11 +76,5 @@ def _label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges = pa.Table.from_batches(held).sort_by("rank")
     ends = pa.concat_arrays(edges["leader"].chunks + edges["follower"].chunks).dictionary_encode()
     left, right = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
+    root = merge_roots(np.arange(len(ends.dictionary)), left, right)
     yield pa.record_batch({"vertex": ends.dictionary, "component": ends.dictionary.take(root)})

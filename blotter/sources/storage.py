@@ -29,6 +29,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    filesystem, path = locate(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem, path = locate(spark, folder)
     filesystem.mkdirs(path)

@@ -6,12 +6,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.session import is_local
+from blotter.session import is_local, scoped_settings
 from blotter.sources import storage
 from blotter.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing needs the shuffles that led to it. Spark would keep them until garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -64,4 +67,5 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Like ``checkpoint``, but as Parquet, which is smaller and faster for many rows read many times."""
-        return write_table(rows, self.new_path())
+        with scoped_settings(self._spark, _FREE_SHUFFLES):
+            return write_table(rows, self.new_path())
