@@ -19,8 +19,8 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def hash_grams(symbols: str, length: int) -> Column:
-    """The hash of every run of ``length`` elements of the column ``symbols``, by its first position."""
+def hash_grams(symbols: Column | str, length: int) -> Column:
+    """The hash of every run of ``length`` elements of ``symbols``, by its first position."""
     return F.transform(
         positions(F.size(symbols) - length + 1),
         lambda first: F.xxhash64(*(F.get(symbols, first + offset) for offset in range(length))),

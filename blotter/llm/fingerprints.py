@@ -32,13 +32,14 @@ def with_anchors(
     """
     if not 0 < s < k:
         raise ValueError(f"s must lie between 0 and k, not {s} and {k}.")
-    for result, text in texts.items():
-        symbols = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(symbol_pattern), 0)
-        split = rows.select(F.struct("*").alias("row"), symbols.alias("symbols"))
-        hashed = split.withColumn("smers", hash_grams("symbols", s))
-        kept = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() != result.lower())
-        rows = hashed.select(*kept, _closed_syncmers(k - s).alias(result))
-    return rows
+
+    def anchors_of(text: str) -> Column:
+        return _let(
+            F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(symbol_pattern), 0),
+            lambda symbols: _let(hash_grams(symbols, s), lambda smers: _closed_syncmers(symbols, smers, k - s)),
+        )
+
+    return rows.withColumns({result: anchors_of(text) for result, text in texts.items()})
 
 
 def fingerprint(anchors: str) -> Column:
@@ -78,25 +79,25 @@ def matching_positions(anchors: str, other: str) -> Column:
     return _let(F.sort_array(F.concat(first_occurrences(anchors, 0), first_occurrences(other, 1))), pair_up)
 
 
-def _closed_syncmers(last: int) -> Column:
+def _closed_syncmers(symbols: Column, smers: Column, last: int) -> Column:
     """The anchors of ``symbols``, given ``smers``, of which a k-mer holds those from its position to ``last`` on."""
 
     def inner(position: Column) -> list[Column]:
-        return [F.get("smers", position + offset) for offset in range(last + 1)]
+        return [F.get(smers, position + offset) for offset in range(last + 1)]
 
     def is_closed(position: Column) -> Column:
-        smers = inner(position)
-        return F.least(smers[0], smers[-1]) == F.least(*smers)
+        held = inner(position)
+        return F.least(held[0], held[-1]) == F.least(*held)
 
     def anchor(position: Column, value: Column) -> Column:
         return F.struct(position.alias("position"), value.alias("hash"))
 
     def anchors_at(chosen: Column) -> Column:
-        whole = F.array(anchor(F.lit(0), F.xxhash64("symbols")))
+        whole = F.array(anchor(F.lit(0), F.xxhash64(symbols)))
         syncmers = F.transform(chosen, lambda position: anchor(position, F.xxhash64(*inner(position))))
-        return F.when((F.size(chosen) == 0) & (F.size("symbols") > 0), whole).otherwise(syncmers)
+        return F.when((F.size(chosen) == 0) & (F.size(symbols) > 0), whole).otherwise(syncmers)
 
-    return _let(F.filter(positions(F.size("smers") - last), is_closed), anchors_at)
+    return _let(F.filter(positions(F.size(smers) - last), is_closed), anchors_at)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
