@@ -32,15 +32,11 @@ def ordered_lists(
 ) -> DataFrame:
     """One row per key with all its values, nulls and repeats included, listed by two ``order`` columns.
 
-    A hot key is sorted in pieces, one for each value of the first order column, with copies held as counts.
-    The last step only strings the pieces together, so no task holds much more than the list it returns.
+    A hot key is sorted in pieces, one for each value of the first order column. The last step only strings the
+    pieces together, so it holds little more than the list it returns.
     """
     major, minor = order
-    pieces = (
-        count_by(rows, *keys, major, minor, value)
-        .groupBy(*keys, major)
-        .agg(_expand_runs(F.collect_list(F.struct(minor, value, "n")), value).alias("piece"))
-    )
+    pieces = rows.groupBy(*keys, major).agg(F.sort_array(F.collect_list(F.struct(minor, value)))[value].alias("piece"))
     in_order = F.sort_array(F.collect_list(F.struct(major, "piece")))
     return pieces.groupBy(*keys).agg(F.flatten(in_order["piece"]).alias(name))
 

@@ -23,6 +23,8 @@ _BYTES_PER_FIELD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 # Keys below this share are left to adaptive execution, which bounds the list of hot keys.
 _MIN_HOT_SHARE = 0.0005
+# A sieve has at most this many words of 64 bits, which bounds its broadcast at 24 MB of rows.
+_SIEVE_WORDS = 1 << 20
 
 
 def lookup_join(
@@ -48,9 +50,12 @@ def lookup_join(
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows take fewer bytes than ``spark.blotter.broadcastLimitBytes``.
 
-    The size is measured. The optimiser's estimate comes from compressed files and can be a hundred times too low.
+    The size is measured. The optimiser's estimate comes from compressed files and can be a hundred times too low,
+    so it serves only to refuse a plain table without reading it.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if _stored_bytes(rows) >= limit:
+        return False
     row_bytes = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
@@ -58,6 +63,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] < limit
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The share of its files that some columns of a stored table take; 0 if the rows are anything else."""
+    execution = rows._jdf.queryExecution()
+    source = execution.analyzed()
+    while source.nodeName() == "Project":
+        source = source.child()
+    return execution.optimizedPlan().stats().sizeInBytes() if source.nodeName() == "LogicalRelation" else 0
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -103,6 +117,19 @@ def hot_key_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     return salted.join(replicas.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Without shuffling ``rows``, drop most of those that equal no ``wanted`` row in columns of the same types.
+
+    The wanted hashes set bits in a sieve of fixed size. It never loses a match, and lets more others through as it
+    fills: a seventh at ten million wanted keys. An exact join or aggregate must follow.
+    """
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, F.lit(64)).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def complete_grid(counts: DataFrame, rows: DataFrame, columns: DataFrame, tiles: int = 16) -> DataFrame:
     """Fill a sparse table of ``counts`` with zeros, so that it has a cell for every row and column label.
 

@@ -1,12 +1,15 @@
 """Set operations on whole rows, where null equals null and NaN equals NaN.
 
 Both inputs are counted in one aggregate instead of being joined, so copies of a row collapse before the
-shuffle and no hot row can overload a task.
+shuffle and no hot row can overload a task. Rows of ``right`` that cannot be in ``left`` are dropped where they are
+read, so of two tables of very different size, give the smaller as ``left``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import sift
+
 COPIES_PER_PIECE = 100_000
 
 
@@ -18,20 +21,24 @@ def intersect_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 def subtract_rows(left: DataFrame, right: DataFrame, copies_per_piece: int = COPIES_PER_PIECE) -> DataFrame:
     """The rows of ``left`` that equal no row of ``right``, with all their copies.
 
-    ``DataFrame.subtract`` would drop the copies, and ``exceptAll`` would remove only one for each match.
+    ``DataFrame.subtract`` would drop the copies, and ``exceptAll`` would remove only one for each match. Only a
+    row with more than ``copies_per_piece`` copies is shuffled again, to be written out by several tasks.
     """
     survivors = _tally(left, right).where(F.col("_right") == 0)
     starts = F.sequence(F.lit(0), F.col("_left") - 1, F.lit(copies_per_piece))
-    pieces = survivors.withColumn("_start", F.explode(starts)).repartition(*left.columns, "_start")
+    pieces, is_hot = survivors.withColumn("_start", F.explode(starts)), F.col("_left") > copies_per_piece
+    pieces = pieces.where(~is_hot).union(pieces.where(is_hot).repartition(*left.columns, "_start"))
     copies = F.least(F.col("_left") - F.col("_start"), F.lit(copies_per_piece)).cast("int")
     return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*left.columns)
 
 
 def _tally(left: DataFrame, right: DataFrame) -> DataFrame:
     columns = left.columns
-    stacked = left.withColumn("_is_left", F.lit(True)).unionByName(
-        right.select(*columns, F.lit(False).alias("_is_left"))
-    )
+    # Equal values hash alike only if they have the same type.
+    common = [F.col(field.name).cast(field.dataType) for field in left.union(right.select(*columns)).schema]
+    left, right = left.select(*common), right.select(*common)
+    right = sift(right, left, columns)
+    stacked = left.withColumn("_is_left", F.lit(True)).union(right.withColumn("_is_left", F.lit(False)))
     return stacked.groupBy(*columns).agg(
         F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
     )
