@@ -143,7 +143,7 @@ class StoredCodeTable:
 
     def create(self, codes: DataFrame) -> None:
         """Store the official codes, unless an earlier run did."""
-        if not self.log.commits():
+        if not self.log.count():
             self._append(codes, added=False)
 
     def insert_missing(self, candidates: DataFrame) -> bool:

@@ -9,7 +9,7 @@ from blotter.operators.joins import lookup_join
 from blotter.operators.versions import VERSION_ORDER, newer_versions, newest_versions
 from blotter.plans.feed import as_versions
 from blotter.plans.populations import index_weights
-from blotter.sources.commits import SNAPSHOT, KeyedTable
+from blotter.sources.keyed_table import SNAPSHOT, UPSERTS_PER_PART, KeyedTable
 from blotter.sources.tables import read_tables
 from blotter.workspace import checkpoint, new_folder
 
@@ -36,15 +36,18 @@ class RingCountStore:
 
     def create(self, incidents: DataFrame) -> None:
         """Count the stored incidents, each id once, unless an earlier run did."""
-        if not self.contributions.log.commits():
+        if not self.contributions.log.count():
             nothing = {"replaced_ring_km": F.lit(None).cast("int"), "replaced_weight": F.lit(None).cast("long")}
-            self.contributions.replace(self._contributions_of(as_versions(incidents)).distinct().withColumns(nothing))
+            counted = self._contributions_of(as_versions(incidents)).distinct()
+            self.contributions.replace(counted.withColumns(nothing), incidents.count())
         self.update_rings()
 
     def apply(self, deliveries: DataFrame, label: str) -> None:
         """Count the deliveries that are newer than the standing versions. Applying them again changes nothing."""
         self.record(deliveries, label)
         self.update_rings()
+        for table in (self.contributions, self.rings):
+            table.compact(UPSERTS_PER_PART)
 
     def record(self, deliveries: DataFrame, label: str) -> None:
         """Commit the new contributions, leaving the ring counts to ``update_rings``."""
@@ -56,13 +59,13 @@ class RingCountStore:
 
     def update_rings(self) -> None:
         """Bring the ring counts up to date with the committed contributions."""
-        followed = self.rings.log.labels()
-        for commit in self.contributions.log.commits():
+        followed = self.rings.last_label()
+        for commit in self.contributions.log.commits(int(followed.partition("-")[2]) + 1 if followed else 0):
             label, is_first = f"contributions-{commit.number}", commit.number == 0
             # A later snapshot only restates contributions that were already counted.
-            if label in followed or (commit.label == SNAPSHOT and not is_first):
+            if commit.label == SNAPSHOT and not is_first:
                 continue
-            moves = self.contributions.rows_of([commit]).selectExpr(
+            moves = self.contributions.rows_of(commit).selectExpr(
                 "stack(2, ring_km, weight, replaced_ring_km, -replaced_weight) AS (ring_km, n_after)"
             )
             moves = moves.where(F.isnotnull("ring_km")).withColumn("n_before", F.col("n_after") * int(is_first))

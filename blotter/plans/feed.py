@@ -9,7 +9,7 @@ from blotter.operators.sets import intersect_rows, subtract_rows
 from blotter.operators.versions import VERSION_ORDER, newer_versions, newest_versions
 from blotter.plans.populations import code_flags
 from blotter.schemas import INCIDENT_VERSIONS, INCIDENTS
-from blotter.sources.commits import KeyedTable
+from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.tables import read_tables, write_table
 from blotter.workspace import checkpoint, new_folder
 
@@ -29,7 +29,8 @@ def union_incident_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intersect_incident_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the feed sent although they were already stored unchanged, each once."""
-    return intersect_rows(*_stored_and_feed_records(spark, data_dir))
+    stored, feed = _stored_and_feed_records(spark, data_dir)
+    return intersect_rows(feed, stored)
 
 
 def subtract_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def incident_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_deliveries(table: KeyedTable, deliveries: DataFrame, label: str) -> None:
     """Upsert the deliveries that are new or newer than the table's version. Repeating a merge changes nothing.
 
-    Only three columns of the table are read, and only the winning deliveries are written.
+    Only three columns of the parts that hold their ids are read, and only the winning deliveries are written.
     """
     incoming = checkpoint(newest_versions(deliveries.select(*INCIDENT_VERSIONS.names)))
     standing = table.read_matching(incoming.select("id")).select("id", *VERSION_ORDER)
@@ -71,8 +72,8 @@ def upsert_incidents(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     incidents, feed = read_tables(spark, data_dir, "incidents", "incident_updates")
     table = incident_table(spark, output_dir or new_folder(spark, "incident-table"))
-    if not table.log.commits():
-        table.replace(as_versions(incidents.distinct()))
+    if not table.log.count():
+        table.replace(as_versions(incidents.distinct()), incidents.count())
     merge_deliveries(table, feed, "feed")
     return table.read()
 

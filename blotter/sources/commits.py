@@ -1,29 +1,23 @@
-"""Parquet tables that change in all-or-nothing steps.
+"""A log of finished folders, by which a Parquet table changes in all-or-nothing steps.
 
-Each step writes a new folder and then creates an empty marker file that names it. Readers follow the markers,
-so a writer that stops half way leaves the table as it was. Nothing is renamed, overwritten or deleted, which
-also suits object stores. A table takes one writer at a time; overlapping writes are noticed, but not locked out.
+Each step writes a new folder and then a numbered marker that names it. Readers follow the markers, so a writer that
+stops half way leaves the table as it was. No data is renamed, overwritten or deleted. Of two writers that take the
+same number, one is refused wherever renaming is atomic; on an object store, keep to one writer at a time.
 """
 
+import json
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from contextlib import suppress
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql import SparkSession
 
-from blotter.operators.joins import lookup_join
-from blotter.schemas import fields
 from blotter.sources import storage
 
 logger = logging.getLogger(__name__)
 
-SNAPSHOT = "snapshot"
-DELETED = "_deleted"
-_COMMIT = "_commit"
+_ENTRY = "commit.json"
 
 
 class OverlappingWriteError(RuntimeError):
@@ -34,119 +28,60 @@ class Commit(NamedTuple):
     number: int
     label: str
     folder: str
+    state: Any
 
 
-@dataclass(frozen=True)
 class CommitLog:
     """The ordered list of the finished folders under ``path``."""
 
-    spark: SparkSession
-    path: str
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
-    def commits(self) -> list[Commit]:
-        markers = (name.split(".", 1) for name in storage.list_names(self.spark, f"{self.path}/commits"))
-        return [Commit(commit_number(name), label, f"{self.data_path}/{name}") for name, label in markers]
-
-    def labels(self) -> set[str]:
-        return {commit.label for commit in self.commits()}
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.data_path = f"{path}/data"
+        self._known = 0
+
+    def count(self) -> int:
+        """The number of commits. Markers are probed in doubling steps from the last one seen, and never listed."""
+        step = 1
+        while step:
+            if storage.exists(self.spark, f"{self._marker(self._known + step - 1)}/{_ENTRY}"):
+                self._known += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known
+
+    def commits(self, first: int = 0) -> list[Commit]:
+        return [self._read(number) for number in range(first, self.count())]
+
+    def last(self) -> Commit | None:
+        count = self.count()
+        return self._read(count - 1) if count else None
 
     def new_folder(self) -> str:
         """A place to write the next commit to, which readers ignore until it is committed."""
-        return f"{self.data_path}/attempt={len(self.commits()):010d}_{uuid4().hex}"
+        return f"{self.data_path}/attempt={self.count():010d}_{uuid4().hex}"
 
-    def commit(self, folder: str, label: str) -> None:
+    def commit(self, folder: str, label: str, state: Any = None) -> None:
         """Make a written folder part of the table, unless the table has changed since the folder was taken."""
-        if commit_number(folder) != len(self.commits()):
+        name, number = folder.rpartition("/")[2], commit_number(folder)
+        entry = {"folder": name, "label": label, "state": state}
+        storage.write_text(self.spark, f"{folder}/_marker/{_ENTRY}", json.dumps(entry))
+        # A marker is a folder, because renaming never replaces one that has content. It may nest it, so read back.
+        with suppress(FileExistsError):
+            storage.publish(self.spark, f"{folder}/_marker", self._marker(number))
+        if self._read(number).folder != folder:
             raise OverlappingWriteError(f"Another writer changed {self.path} while {folder} was being written.")
-        storage.create_empty_file(self.spark, f"{self.path}/commits/{folder.rpartition('/')[2]}.{label}")
         logger.info("Committed %s as %s", folder, label)
 
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}"
+
+    def _read(self, number: int) -> Commit:
+        entry = json.loads(storage.read_text(self.spark, f"{self._marker(number)}/{_ENTRY}"))
+        return Commit(number, entry["label"], f"{self.data_path}/{entry['folder']}", entry["state"])
+
 
 def commit_number(folder: str) -> int:
     """The place in its log that a folder was written for."""
     return int(folder.rpartition("=")[2].partition("_")[0])
-
-
-class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes since. Null is a key like any other.
-
-    An upsert writes only the changed rows, and reading lays them over the snapshot. ``compact`` folds them into
-    a new snapshot.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
-        self.spark = spark
-        self.log = CommitLog(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        self._write(rows, SNAPSHOT)
-
-    def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace one row per key; a row whose optional ``_deleted`` is true removes its key."""
-        if label == SNAPSHOT:
-            raise ValueError(f"The label {SNAPSHOT!r} is reserved for whole snapshots.")
-        self._write(changes, label)
-
-    def read(self) -> DataFrame:
-        snapshot, pending = self._live_commits()
-        if not (snapshot and pending):
-            return self._latest(snapshot + pending)
-        changed_keys = self._scan(pending).select(*self.keys)
-        unchanged = lookup_join(self.rows_of(snapshot), changed_keys, self.keys, "left_anti", null_safe=True)
-        return unchanged.unionByName(self._latest(pending))
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``wanted``, which has some of the key columns and no nulls.
-
-        The other rows are dropped where they are read, so this is much cheaper than filtering ``read``.
-        """
-        snapshot, pending = self._live_commits()
-        return self._latest(snapshot + pending, wanted)
-
-    def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given commits wrote."""
-        return self._scan(commits).select(*self.schema.names)
-
-    def compact(self, min_changes: int = 1) -> None:
-        """Write a new snapshot if at least ``min_changes`` upserts lie on top of the last one."""
-        if len(self._live_commits()[1]) >= min_changes:
-            self.replace(self.read())
-
-    def obsolete_folders(self) -> list[str]:
-        """Committed folders that a later snapshot has replaced, for a retention job to remove."""
-        snapshot, pending = self._live_commits()
-        return [commit.folder for commit in self.log.commits() if commit not in snapshot + pending]
-
-    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The last snapshot, if there is one, and the upserts after it."""
-        commits = self.log.commits()
-        snapshot = [commit for commit in commits if commit.label == SNAPSHOT][-1:]
-        return snapshot, commits[snapshot[0].number + 1 :] if snapshot else commits
-
-    def _latest(self, commits: Sequence[Commit], wanted: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(commits)
-        if commits and wanted is not None:
-            rows = lookup_join(rows, wanted, wanted.columns, "left_semi")
-        if len(commits) > 1:
-            # A key has at most one row per commit, so these groups are small.
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col(DELETED)).select(*self.schema.names)
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType([*self.schema, *fields(**{DELETED: BooleanType(), _COMMIT: LongType()})])
-        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        folder = self.log.new_folder()
-        number = F.lit(commit_number(folder)).cast("long")
-        rows.select(*self.schema.names, deleted.alias(DELETED), number.alias(_COMMIT)).write.parquet(folder)
-        self.log.commit(folder, label)

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer. None of them deletes anything."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
@@ -40,10 +41,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
-def create_empty_file(spark: SparkSession, file: str) -> None:
-    """Create a file that must not exist yet. Having no content, it appears in one step."""
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
     filesystem, path = locate(spark, file)
-    filesystem.create(path, False).close()
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    filesystem, path = locate(spark, file)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:

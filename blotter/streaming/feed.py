@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import lookup_join
 from blotter.plans.feed import incident_table, merge_deliveries
 from blotter.plans.populations import code_flags, unmatched
-from blotter.sources.commits import KeyedTable
+from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.tables import read_table, read_tables
 from blotter.streaming.inputs import Replay
 from blotter.streaming.outputs import apply_batches, keep_current

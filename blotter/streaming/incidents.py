@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import CITY_CENTRE, ROW_POINT, Point, is_located
 from blotter.operators.grouping import count_by
 from blotter.plans.density import index_density
-from blotter.sources.commits import DELETED, KeyedTable
+from blotter.sources.keyed_table import DELETED, KeyedTable
 from blotter.sources.tables import read_table, read_tables
 from blotter.streaming.inputs import Replay
 from blotter.streaming.outputs import apply_batches, keep_current
@@ -75,7 +75,7 @@ def extend_runs(table: KeyedTable, reports: DataFrame, label: str) -> None:
     """
     # Done even for a repeated batch, since the deduplication upstream commits its state only when it is read.
     days = checkpoint(count_by(reports, "block", F.col("occurred_on").alias("first_day")))
-    if label in table.log.labels():
+    if label == table.last_label():
         return
     stored = table.read_matching(days.select("block").distinct())
     pieces = stored.withColumn("is_new", F.lit(False)).unionByName(

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.session import scoped_settings, shuffle_width
-from blotter.sources.commits import KeyedTable
-
-UPSERTS_PER_SNAPSHOT = 50
+from blotter.sources.keyed_table import UPSERTS_PER_PART, KeyedTable
 
 # State that grows with the data is kept on disk, and only its changes are copied to the checkpoint.
 _LARGE_STATE_SETTINGS = {
@@ -44,17 +42,17 @@ def apply_batches(
     apply: Callable[[KeyedTable, DataFrame, str], None],
     every: str | None = None,
     large_state: bool = False,
-    upserts_per_snapshot: int = UPSERTS_PER_SNAPSHOT,
+    upserts_per_part: int = UPSERTS_PER_PART,
 ) -> StreamingQuery:
     """Call ``apply(table, rows, label)`` for the new or updated rows of each batch, and compact now and then.
 
-    After a stop the last batch may come again, under the same label, and must then change nothing. Compacting
-    rewrites the table, so raise ``upserts_per_snapshot`` for one that is far larger than its batches.
+    After a stop the last batch may come again, under the same label, and must then change nothing. A part of the
+    table is rewritten once much of it has changed, or ``upserts_per_part`` batches have touched it.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         apply(table, rows, f"batch-{batch_id}")
-        table.compact(upserts_per_snapshot)
+        table.compact(upserts_per_part)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return start_query(stream.sparkSession, writer, table.log.path, every, large_state)

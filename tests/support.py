@@ -54,6 +54,10 @@ def code(code: str, is_index: bool = True, group: str = "GROUP", wording: str =
     return {"code": code, "primary_description": group, "secondary_description": wording, "is_index": is_index}
 
 
+def numbered(incidents) -> list[dict]:
+    return [{"id": str(number), **incident} for number, incident in enumerate(incidents)]
+
+
 def csv_line(**texts: str) -> str:
     """An incident line with the given raw field texts; the other fields are empty."""
     return ",".join(texts.get(name, "") for name in INCIDENTS.names)
@@ -109,6 +113,19 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> list[tuple[int, int]]:
+    """The columns and rows that each shuffle of the result wrote."""
+    result.collect()
+    shuffles, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            shuffles.append((node.output().size(), node.metrics().apply("shuffleRecordsWritten").value()))
+        below = [node.children().apply(index) for index in range(node.children().size())]
+        waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else below
+    return shuffles
+
+
 def great_circle_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     """By the chord between two unit vectors, which shares no step with the haversine formula under test."""
     vectors = [
@@ -149,9 +166,9 @@ def stop_at_commit(label: str, after: bool = False):
     """Stop the writer just before, or just after, it makes the commit with this label."""
     commit = CommitLog.commit
 
-    def interrupted(log: CommitLog, folder: str, name: str) -> None:
+    def interrupted(log: CommitLog, folder: str, name: str, state=None) -> None:
         if name != label or after:
-            commit(log, folder, name)
+            commit(log, folder, name, state)
         if name == label:
             raise Stopped(label)
 

@@ -1,13 +1,16 @@
 """The physical plans have the shape that lets them scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from blotter.functions.geo import CITY_CENTRE
+from blotter.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast
 from blotter.plans import code_audit, density, enrichment, feed, listings, profile, stations, trends
+from blotter.session import scoped_settings
 from blotter.sources.tables import read_tables
-from tests.support import physical_plan
+from tests.support import physical_plan, shuffled_rows
 
 
 def shuffle_keys(plan):
@@ -63,5 +66,18 @@ def test_a_preview_sorts_nothing(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
-def test_the_intersection_needs_one_shuffle(spark, sample_dir):
-    assert len(shuffle_keys(physical_plan(feed.intersect_incident_sources(spark, sample_dir)))) == 1
+@pytest.mark.parametrize("job", [feed.intersect_incident_sources, feed.subtract_known_records])
+def test_set_operations_shuffle_whole_records_once_and_few_of_the_stored_ones(spark, sample_dir, job):
+    stored, delivered = (table.count() for table in read_tables(spark, sample_dir, "incidents", "incident_updates"))
+    shuffles = shuffled_rows(job(spark, sample_dir))
+    (whole_records,) = [rows for columns, rows in shuffles if columns > 2 and rows]
+    assert whole_records < delivered + stored / 10
+
+
+@pytest.mark.parametrize("shrunk", [False, True])
+def test_a_large_stored_lookup_is_refused_without_being_read(spark, sample_dir, shrunk):
+    (incidents,) = read_tables(spark, sample_dir, "incidents")
+    lookup = incidents.where("id = '1'") if shrunk else incidents.drop("description")
+    with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        with mock.patch.object(lookup, "agg", wraps=lookup.agg) as measure:
+            assert fits_broadcast(lookup) == shrunk == measure.called

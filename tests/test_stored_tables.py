@@ -1,5 +1,7 @@
 """Tables that change: every step is all or nothing, and repeating one does no harm."""
 
+from unittest import mock
+
 import pytest
 
 from blotter.plans.code_audit import repair_code_table
@@ -9,7 +11,9 @@ from blotter.plans.density_refresh_sql import INCREMENTAL_DENSITY_REFRESH
 from blotter.plans.feed import incident_table, merge_deliveries, upsert_incidents
 from blotter.plans.feed_sql import UPSERT_INCIDENTS
 from blotter.plans.populations import unmatched
-from blotter.sources.commits import DELETED, CommitLog, KeyedTable
+from blotter.sources import storage
+from blotter.sources.commits import CommitLog, OverlappingWriteError
+from blotter.sources.keyed_table import DELETED, KeyedTable
 from blotter.sources.tables import read_table, read_tables, table_from_rows
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, stop_at_commit
 
@@ -34,6 +38,66 @@ def test_upserts_deletions_and_compaction(spark, tmp_path):
     assert_same_rows(table.read(), expected)
 
 
+def numbers(spark, start, stop, value):
+    return spark.range(start, stop).selectExpr("id", f"{value} AS value")
+
+
+def test_a_small_merge_reads_and_compacts_a_small_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.replace(numbers(spark, 0, 400_000, 0))
+    before = set(table.read().inputFiles())
+    table.upsert(numbers(spark, 7, 8, 1), "one row")
+    standing = table.read_matching(spark.range(7, 8))
+    assert_same_rows(standing, [(7, 1)])
+    assert spark.read.parquet(*standing.inputFiles()).count() < 25_000
+
+    table.compact()
+    after = set(table.read().inputFiles())
+    assert len(before) == 20 and len(before - after) == len(after - before) == 1
+    assert table.last_label() == "one row"
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 399_999), (1, 1)])
+
+
+def test_a_table_is_dealt_anew_as_it_grows_and_compacted_as_it_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    files = []
+    for value, stop in enumerate([10, 2_000_000, 100_000]):
+        table.upsert(numbers(spark, 0, stop, value).coalesce(1), f"batch-{value}")
+        table.compact(min_changes=50)
+        files.append(len(table.read().inputFiles()))
+    assert files == [1, 44, 88]
+    with mock.patch("blotter.sources.keyed_table._NEGLIGIBLE_ROWS", 0):
+        table.upsert(numbers(spark, 1_000_000, 2_000_000, 3), "half")
+        table.compact(min_changes=50)
+    assert len(table.read().inputFiles()) == 44
+    assert_same_rows(table.read().groupBy("value").count(), [(1, 900_000), (2, 100_000), (3, 1_000_000)])
+
+
+def test_a_commit_costs_the_same_however_long_the_history(spark, tmp_path):
+    log, probes = CommitLog(spark, str(tmp_path)), []
+    with mock.patch.object(storage, "exists", wraps=storage.exists) as exists, mock.patch.object(storage, "list_names"):
+        for number in range(100):
+            exists.reset_mock()
+            log.commit(log.new_folder(), f"step-{number}")
+            probes.append(exists.call_count)
+        assert len(set(probes[1:])) == 1 and not storage.list_names.called
+        assert CommitLog(spark, str(tmp_path)).last().label == "step-99" and exists.call_count < 30
+
+
+def test_of_two_writers_that_both_find_a_number_free_only_one_commits(spark, tmp_path):
+    fast, slow = CommitLog(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
+    slow_folder = slow.new_folder()
+    fast.commit(fast.new_folder(), "fast")
+
+    def publish_after_a_stale_check(spark, staged, target):
+        filesystem, path = storage.locate(spark, target)
+        filesystem.rename(storage.locate(spark, staged)[1], path)
+
+    with mock.patch.object(storage, "publish", publish_after_a_stale_check), pytest.raises(OverlappingWriteError):
+        slow.commit(slow_folder, "slow")
+    assert [commit.label for commit in slow.commits()] == ["fast"]
+
+
 def test_a_stopped_merge_leaves_the_table_as_it_was(spark, awkward_dir, tmp_path):
     incidents, feed = read_tables(spark, awkward_dir, "incidents", "incident_updates")
     with stop_at_commit("feed"), pytest.raises(Stopped):
