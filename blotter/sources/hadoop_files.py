@@ -1,19 +1,72 @@
-"""Text keys and values in Hadoop file formats, SequenceFiles by default. Spark offers these only through RDDs."""
+"""Keys and values in Hadoop file formats, SequenceFiles by default.
 
+Spark offers these only through RDDs, and PySpark's would pickle every record through a Python worker. The same
+converters are therefore applied to the JVM's own RDD, so that no record leaves the JVM.
+"""
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SEQUENCE_FILE_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 SEQUENCE_FILE_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-_TEXT = "org.apache.hadoop.io.Text"
+TEXT_RECORDS = "record_key string, record_value string"
+
+# For each column type, the Hadoop class that stores it and the name of Spark's encoder.
+_TYPES = {
+    "string": ("Text", "STRING"),
+    "binary": ("BytesWritable", "BINARY"),
+    "boolean": ("BooleanWritable", "BOOLEAN"),
+    "int": ("IntWritable", "INT"),
+    "bigint": ("LongWritable", "LONG"),
+    "float": ("FloatWritable", "FLOAT"),
+    "double": ("DoubleWritable", "DOUBLE"),
+}
 
 
 def write_key_values(records: DataFrame, folder: str, output_format: str = SEQUENCE_FILE_OUTPUT) -> None:
-    """Write the non-null strings ``record_key`` and ``record_value`` into a new folder, one file per partition."""
-    pairs = records.select("record_key", "record_value").rdd.map(tuple)
-    pairs.saveAsNewAPIHadoopFile(folder, output_format, keyClass=_TEXT, valueClass=_TEXT)
+    """Write two columns without nulls, the key and the value, into a new folder, one file per partition.
+
+    Their types choose the Hadoop classes: ``bigint`` is stored as ``LongWritable``, ``binary`` as ``BytesWritable``.
+    """
+    spark = records.sparkSession
+    encoder, key_class, value_class = _java_types(spark, records.schema)
+    converters = spark._jvm.org.apache.spark.api.python
+    converter = converters.JavaToWritableConverter()
+    pairs = converters.PythonHadoopUtil.convertRDD(getattr(records._jdf, "as")(encoder).rdd(), converter, converter)
+    spark._jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(pairs.toJavaRDD()).saveAsNewAPIHadoopFile(
+        folder, key_class, value_class, _java_class(spark, output_format)
+    )
+
+
+def read_key_values(
+    spark: SparkSession, folder: str, input_format: str = SEQUENCE_FILE_INPUT, schema: str = TEXT_RECORDS
+) -> DataFrame:
+    """One row per record, with the key and the value that ``schema`` declares. Large files are split between tasks.
+
+    Nothing is converted: if the files hold other types than those, reading their records fails.
+    """
+    columns = StructType.fromDDL(schema)
+    encoder, key_class, value_class = _java_types(spark, columns)
+    settings = spark._jsc.hadoopConfiguration()
+    stored = spark._jsc.newAPIHadoopFile(folder, _java_class(spark, input_format), key_class, value_class, settings)
+    converters = spark._jvm.org.apache.spark.api.python
+    converter = converters.WritableToJavaConverter(
+        spark._jsc.broadcast(spark._jvm.org.apache.spark.util.SerializableConfiguration(settings))
+    )
+    pairs = converters.PythonHadoopUtil.convertRDD(stored.rdd(), converter, converter)
+    return DataFrame(spark._jsparkSession.createDataset(pairs, encoder).toDF(), spark).toDF(*columns.names)
+
+
+def _java_types(spark: SparkSession, columns: StructType) -> tuple[JavaObject, ...]:
+    """The encoder of a pair of the two columns, and their Hadoop classes."""
+    names = [column.dataType.simpleString() for column in columns]
+    if len(names) != 2 or not _TYPES.keys() >= set(names):
+        raise ValueError(f"A record is a key and a value, each one of {', '.join(_TYPES)}; not {', '.join(names)}.")
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    encoder = encoders.tuple(*(getattr(encoders, _TYPES[name][1])() for name in names))
+    return encoder, *(_java_class(spark, f"org.apache.hadoop.io.{_TYPES[name][0]}") for name in names)
 
 
-def read_key_values(spark: SparkSession, folder: str, input_format: str = SEQUENCE_FILE_INPUT) -> DataFrame:
-    """One row of ``(record_key, record_value)`` per record. Large files are split between tasks."""
-    pairs = spark.sparkContext.newAPIHadoopFile(folder, input_format, keyClass=_TEXT, valueClass=_TEXT)
-    return spark.createDataFrame(pairs, "record_key string, record_value string", verifySchema=False)
+def _java_class(spark: SparkSession, name: str) -> JavaObject:
+    return spark._jvm.py4j.reflection.ReflectionUtil.classForName(name)

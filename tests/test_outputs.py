@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
@@ -89,6 +90,25 @@ def test_key_values_in_two_hadoop_formats(spark, tmp_path):
     assert_same_rows(read_key_values(spark, f"{tmp_path}/text", f"{formats}.input.KeyValueTextInputFormat"), records)
 
 
+@pytest.mark.parametrize(
+    "schema, rows, classes",
+    [
+        ("key int, value binary", [(1, b"\xff\x00long"), (-2, b"")], (b"IntWritable", b"BytesWritable")),
+        ("key bigint, value double", [(1 << 40, 0.5)], (b"LongWritable", b"DoubleWritable")),
+        ("key boolean, value float", [(True, 0.25)], (b"BooleanWritable", b"FloatWritable")),
+    ],
+)
+def test_key_values_keep_their_types_and_cannot_be_read_as_others(spark, tmp_path, schema, rows, classes):
+    records = table_from_rows(spark, rows, schema)
+    write_key_values(records.coalesce(1), f"{tmp_path}/typed")
+    assert all(name in (tmp_path / "typed/part-r-00000").read_bytes() for name in classes)
+    assert_same_rows(read_key_values(spark, f"{tmp_path}/typed", schema=schema), records)
+    key, value = schema.split(", ")
+    for other in (f"{key}, value string", f"key double, {value}"):
+        with pytest.raises(Py4JJavaError, match="ClassCastException"):
+            read_key_values(spark, f"{tmp_path}/typed", schema=other).collect()
+
+
 def test_whole_files_round_trip_even_when_empty(spark, tmp_path):
     folder = tmp_path / "drop folder é"
     files = [("empty", b""), ("a b.txt", b"\xef\xbb\xbf\r\n\xff"), ("deep/er/empty", b""), ("deep/full.gz", b"x")]
