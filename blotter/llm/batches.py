@@ -7,11 +7,24 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few batches at a time, unless the session has a size of its own for that.
+
+    At the default of 64 MB, the copies on the way take a task several hundred megabytes outside the heap. Results
+    are lazy, so the setting stays.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, 4 * BATCH_BYTES)
+
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and the bounds of a string or binary column. Null is empty."""
@@ -33,6 +46,15 @@ def strings(column: pa.Array) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in column.cast(pa.large_binary()).to_pylist()]
 
 
+def valid_utf8(column: pa.Array) -> pa.Array:
+    """The same texts, with U+FFFD for any bytes that are not UTF-8. Spark does not check its strings."""
+    try:
+        column.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array(strings(column), pa.string())
+    return column
+
+
 def bounds_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

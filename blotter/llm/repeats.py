@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import Batches, binary_column, bounds_of, by_bytes, flat_bytes, ranges
+from blotter.llm.batches import Batches, binary_column, bounds_of, by_bytes, flat_bytes, limit_transfers, ranges
 from blotter.llm.expressions import common_prefix, covered, merge_spans, span
 from blotter.llm.tables import KEY_TYPE, keyed_rows, keyed_texts, read_corpus_table
 from blotter.llm.words import Words, gram_hashes, word_offsets
@@ -79,6 +79,7 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """``(key, spans)`` for the documents that have any."""
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}.")
+    limit_transfers(docs.sparkSession)
     gram = (window + 1) // 2
     with Scratch(docs.sparkSession) as scratch:
         seeds = scratch.table(_seeds(keyed_texts(docs), window, gram, scratch))
