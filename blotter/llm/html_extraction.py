@@ -3,7 +3,7 @@
 The paragraphs of an article share a path from the root, and that path has long, punctuated blocks. Per page:
 
 1. Add up the characters and the punctuation outside links for each path, and divide by its blocks.
-2. Fuse the two ratios with the amount of text and with what the markup says about the path.
+2. Fuse the two ratios with the amount of text, its nearness to the title, and what the markup declares it to be.
 3. Smooth the scores along the tree, so that headings, lists and quotes share that of the paragraphs beside them.
 4. Keep the text of the paths that reach a share of the page's best score.
 """
@@ -41,6 +41,8 @@ _HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
 # The share of a score that passes from one region of the layout to another, and into a region nested in the text.
 _ACROSS_REGIONS = 0.1
 _INTO_REGION = 0.5
+# What text counts for at least, however many regions lie between it and the title.
+_FAR_FROM_TITLE = 0.01
 
 
 @dataclass
@@ -85,7 +87,9 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     paths, nodes = read_page(html)
     tallies = _tally(paths, nodes)
     weights = _markup_weights(paths, tallies)
-    scores = _smooth(paths, {path: weights[path] * _fuse(tallies[path]) for path in paths})
+    nearness = _smooth(paths, {path: weights[path] * (path.tag == "h1") for path in paths})
+    fused = {path: weights[path] * max(nearness[path], _FAR_FROM_TITLE) * _fuse(tallies[path]) for path in paths}
+    scores = _smooth(paths, fused)
     floor = threshold * max(scores.values())
     content: dict[TagPath, bool] = {}
     for path in paths:
