@@ -33,9 +33,9 @@ class LanguageIdentifier:
 
 
 def train_identifier(
-    docs: DataFrame, order: int = 4, max_ngrams: int = 250_000, false_rejections: float = 0.005, margin: float = 1.5
+    docs: DataFrame, order: int = 4, max_ngrams: int = 1 << 20, false_rejections: float = 0.005, margin: float = 1.5
 ) -> LanguageIdentifier:
-    """Learn from all rows of ``(text, lang)``; ``max_ngrams`` is the size of each language's model.
+    """Learn from all rows of ``(text, lang)``; the languages share ``max_ngrams``, the size of all models.
 
     To calibrate, models of nine tenths of the texts score the other tenth. A language's limit is the cross-entropy
     that all but ``false_rejections`` of those texts stay within, and at least ``margin`` times their median, so that
@@ -50,15 +50,16 @@ def train_identifier(
     labelled = labelled.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_STRIDE)) == 0)
     counts = count_ngrams(labelled.select(F.struct("lang", "calibrates").alias("label"), "text"), order)
     counts = checkpoint(counts.select("label.*", "gram", "n"))
+    model_size = max_ngrams // max(counts.select("lang").distinct().count(), 1)
 
-    trial = LanguageIdentifier(order, estimate_models(counts.where("NOT calibrates"), order, max_ngrams), {})
+    trial = LanguageIdentifier(order, estimate_models(counts.where("NOT calibrates"), order, model_size), {})
     scored = labelled.where("calibrates").select("lang", _prediction(docs.sparkSession, trial).alias("found"))
     recognised = scored.where(F.col("found.lang_pred") == F.col("lang")).where("found.cross_entropy IS NOT NULL")
     # Rounding leaves few different values, so the exact percentiles need little memory.
     levels = F.percentile(F.round("found.cross_entropy", 2), [0.5, 1 - false_rejections])
     calibrated = recognised.groupBy("lang").agg(levels).collect()
     limits = {language: max(margin * median, high) for language, (median, high) in calibrated}
-    return LanguageIdentifier(order, estimate_models(counts, order, max_ngrams), limits)
+    return LanguageIdentifier(order, estimate_models(counts, order, model_size), limits)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
