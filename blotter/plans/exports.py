@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from blotter.operators.custom import Batches, deliver
 from blotter.sources import layout
 from blotter.sources.folder_sink import FolderSink
-from blotter.sources.hadoop_files import read_key_values, write_key_values
+from blotter.sources.hadoop_files import SEQUENCE_FILE_INPUT, SEQUENCE_FILE_OUTPUT, read_key_values, write_key_values
 from blotter.sources.records import incident_line
 from blotter.sources.tables import read_table
-from blotter.sources.text_files import read_lines, write_lines
+from blotter.sources.text_files import read_lines, write_exact_lines
 from blotter.workspace import new_folder
 
 SINK_COLUMNS = ("id", "iucr", "occurred_on", "description")
@@ -20,7 +20,7 @@ SINK_COLUMNS = ("id", "iucr", "occurred_on", "description")
 def export_incidents_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the incidents as headerless CSV in the layout that the loader reads, and return the written lines."""
     folder = output_dir or new_folder(spark, "incident-csv")
-    write_lines(read_table(spark, data_dir, "incidents"), incident_line(), folder)
+    write_exact_lines(read_table(spark, data_dir, "incidents"), incident_line(), folder, beginning="id")
     return read_lines(spark, folder).select("line_text")
 
 
@@ -34,6 +34,30 @@ def sequence_file_round_trip(spark: SparkSession, data_dir: str, output_dir: str
     return read_key_values(spark, folder)
 
 
+def archive_delivered_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key_type: str = "bigint",
+    value_type: str = "binary",
+    output_format: str = SEQUENCE_FILE_OUTPUT,
+    input_format: str = SEQUENCE_FILE_INPUT,
+) -> DataFrame:
+    """Pack the many small delivered files into a few key-value files, and list each one's size and digest as read back.
+
+    The key is the ``file_id`` and the value the file's bytes. The two formats are Hadoop class names.
+    """
+    folder = output_dir or new_folder(spark, "delivery-archive")
+    files = read_table(spark, data_dir, "incident_files")
+    records = files.select(F.col("file_id").cast(key_type), F.col("file_text").cast(value_type))
+    write_key_values(records, folder, output_format)
+    return read_key_values(spark, folder, input_format, f"file_id {key_type}, content {value_type}").select(
+        F.col("file_id").cast("long"),
+        F.octet_length("content").cast("long").alias("n_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+    )
+
+
 def send_incidents(incidents: DataFrame, sink: Callable[[Batches], None]) -> None:
     """Hand every incident to the caller's sink from the executors. The sink should treat ``id`` as the record's key."""
     deliver(incidents.select(*SINK_COLUMNS), sink)

@@ -23,3 +23,7 @@ SELECT id AS record_key, concat(iucr, chr(9), primary_type, chr(9), description)
 """
 
 SEND_INCIDENTS_TO_SINK = "SELECT DISTINCT id, iucr, occurred_on, description FROM incidents"
+
+ARCHIVE_DELIVERED_FILES = """
+SELECT file_id, strlen(file_text) AS n_bytes, sha256(file_text) AS sha256 FROM incident_files
+"""

@@ -10,13 +10,13 @@ from blotter.functions.delimited import split_fields
 from blotter.sources.loads import load_code_csv, load_incident_csv
 from blotter.sources.records import is_valid, parse_incident_lines
 from blotter.sources.tables import read_table, write_table
-from blotter.sources.text_files import read_lines, spread_over_cores, write_lines_by_key, write_text_file
-from blotter.workspace import new_folder
+from blotter.sources.text_files import read_lines, spread_over_cores, write_exact_lines, write_text_file
+from blotter.workspace import Scratch, new_folder
 
 
 def restore_exports(lines: DataFrame, folder: str) -> None:
     """Write archived incident lines as text, in one subfolder per export. A large export gets several files."""
-    write_lines_by_key(lines.hint("rebalance", "export_id"), "line_text", "export_id", folder)
+    write_exact_lines(lines.hint("rebalance", "export_id"), "line_text", folder, ["export_id"])
 
 
 def restore_code_file(lines: DataFrame, file: str) -> None:
@@ -28,16 +28,18 @@ def load_incidents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the exported incident CSV files into the typed table, quarantining invalid lines unless ``strict``."""
-    exports = new_folder(spark, "exports")
-    restore_exports(read_table(spark, data_dir, "incident_lines"), exports)
-    return load_incident_csv(spark, exports, output_dir or new_folder(spark, "incidents"), strict).table()
+    with Scratch(spark) as scratch:
+        exports = scratch.new_path()
+        restore_exports(read_table(spark, data_dir, "incident_lines"), exports)
+        return load_incident_csv(spark, exports, output_dir or new_folder(spark, "incidents"), strict).table()
 
 
 def load_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Load the code file into the code table, with padded codes, quarantining invalid lines unless ``strict``."""
-    file = f"{new_folder(spark, 'code-file')}/iucr.csv"
-    restore_code_file(read_table(spark, data_dir, "code_lines"), file)
-    return load_code_csv(spark, file, output_dir or new_folder(spark, "codes"), strict).table()
+    with Scratch(spark) as scratch:
+        file = f"{scratch.new_path()}/iucr.csv"
+        restore_code_file(read_table(spark, data_dir, "code_lines"), file)
+        return load_code_csv(spark, file, output_dir or new_folder(spark, "codes"), strict).table()
 
 
 def validate_incident_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

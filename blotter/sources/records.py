@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, StringType, StructField
 
 from blotter.functions.delimited import join_fields, quote_field, split_fields
-from blotter.functions.geo import is_finite
+from blotter.functions.geo import ROW_POINT, is_finite
 from blotter.functions.parsing import (
     INDEX_PREFIX,
     empty_to_null,
@@ -70,6 +70,13 @@ def is_valid() -> Column:
     return F.isnull("reason")
 
 
+def record_text() -> Column:
+    """A text that two incidents share exactly if they are equal in all fields, null to null and NaN to NaN."""
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    values = [(F.col(name) + 0.0).alias(name) if name in ROW_POINT else name for name in INCIDENTS.names]
+    return F.to_json(F.struct(*values))
+
+
 def _reason(complete: Column, value_fault: Column) -> Column:
     return F.when(F.col("line_text") == "", "blank").when(complete, value_fault).otherwise("bad_shape")
 

@@ -1,5 +1,7 @@
 """Text files as rows of lines, and file contents split into lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +30,19 @@ def write_lines(rows: DataFrame, line: Column | str, folder: str) -> None:
     rows.select(line).write.text(folder)
 
 
-def write_lines_by_key(rows: DataFrame, line: str, key: str, folder: str) -> None:
-    """Write lines into one subfolder per key, so that ``read_lines`` returns them exactly.
+def write_exact_lines(
+    rows: DataFrame, line: Column | str, folder: str, keys: Sequence[str] = (), beginning: str | None = None
+) -> None:
+    """Write lines in any order, with subfolders for any ``keys``, so that ``read_lines`` returns them exactly.
 
     A line that itself begins with a byte order mark would lose it at the start of a file, so it gets a file of its
-    own, with a real mark before it.
+    own, with a real mark before it. If lines are costly to make, name the column that is their ``beginning``.
     """
     mark = F.lit(_BYTE_ORDER_MARK)
-    is_marked = F.startswith(line, mark)
-    rows.where(~is_marked).select(key, line).write.partitionBy(key).text(folder)
-    marked = rows.where(is_marked).select(key, F.concat(mark, line))
-    marked.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(key).text(folder)
+    is_marked = F.startswith(beginning or line, mark).eqNullSafe(True)
+    rows.where(~is_marked).select(*keys, line).write.partitionBy(*keys).text(folder)
+    marked = rows.where(is_marked).select(*keys, F.concat(mark, line))
+    marked.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*keys).text(folder)
 
 
 def write_text_file(rows: DataFrame, line: str, order: str, file: str) -> None:

@@ -9,12 +9,20 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from blotter.sources import storage
-from blotter.sources.text_files import as_lines, write_lines_by_key
+from blotter.sources.layout import fingerprint
+from blotter.sources.text_files import as_lines, write_exact_lines
 
 # A backlog larger than this is worked off in several batches.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 REPLAY_WAVES = 3
 
+# By default Spark passes over a file that is a week older than the newest it has seen, and moved files keep their age.
+_ANY_AGE = "1000000d"
+
+
+class ChangedSourceError(RuntimeError):
+    """A replay was asked to resume on other rows than it began with."""
+
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive under a folder."""
@@ -27,14 +35,17 @@ def line_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=_ANY_AGE
+    )
 
 
 class Replay:
     """Feeds a stored table to a streaming job through the folder ``inbox``, to backfill the job's result.
 
     The rows arrive in waves and in no particular order. The job is started from its checkpoint for each wave
-    and stops when it has caught up, just as a scheduled job would. An interrupted replay can be run again.
+    and stops when it has caught up, just as a scheduled job would. An interrupted replay can be run again, but only
+    on the same rows: what is added later must arrive as files in ``inbox``.
     """
 
     def __init__(self, rows: DataFrame, folder: str, as_text: bool = False, waves: int = REPLAY_WAVES):
@@ -44,14 +55,18 @@ class Replay:
         self._as_text = as_text
         self._waiting = f"{folder}/waiting"
         storage.make_folder(self.spark, self.inbox)
+        source = " ".join(map(str, fingerprint(rows)))
         if not storage.exists(self.spark, self._waiting):
             staged = f"{folder}/staging-{uuid4().hex}"
             dealt = rows.withColumn("wave", F.pmod(F.monotonically_increasing_id(), F.lit(waves)))
             if as_text:
-                write_lines_by_key(dealt, "line_text", "wave", staged)
+                write_exact_lines(dealt, "line_text", staged, ["wave"])
             else:
                 dealt.write.partitionBy("wave").parquet(staged)
+            storage.write_text(self.spark, f"{staged}/_source", source)
             storage.publish(self.spark, staged, self._waiting)
+        elif storage.read_text(self.spark, f"{self._waiting}/_source") != source:
+            raise ChangedSourceError(f"The source has changed since it was replayed into {folder}. Use a new folder.")
 
     def stream(self) -> DataFrame:
         """The replayed rows; with ``as_text``, their ``line_text`` as the lines of text files."""

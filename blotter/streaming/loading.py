@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.geo import ROW_POINT
-from blotter.schemas import INCIDENTS
 from blotter.sources.loads import INCIDENT_LOAD, OUTCOME, Load
-from blotter.sources.records import is_valid, parse_incident_lines
+from blotter.sources.records import is_valid, parse_incident_lines, record_text
 from blotter.sources.tables import read_table
 from blotter.streaming.inputs import Replay
 from blotter.streaming.outputs import start_query
@@ -16,16 +14,14 @@ from blotter.workspace import new_folder
 
 
 def new_records(lines: DataFrame) -> DataFrame:
-    """The rows of a load for a stream of lines: each typed record once, and each invalid line once per file.
+    """The rows of a load for a stream of lines: each typed record once, and every invalid line, repeated or not.
 
     Records are compared by a SHA-256 of their typed values, so quoting, the time of day and extra fields make no
     difference, and the state holds 32 bytes per record.
     """
-    # Adding zero turns -0.0 into the 0.0 that it equals.
-    values = [(F.col(name) + 0.0).alias(name) if name in ROW_POINT else name for name in INCIDENTS.names]
-    identity = F.when(is_valid(), F.to_json(F.struct(*values))).otherwise(F.concat_ws("\n", "source_file", "line_text"))
+    identity = F.when(is_valid(), record_text()).otherwise(F.col("source_file"))
     rows = INCIDENT_LOAD.sort_out(parse_incident_lines(lines)).withColumn("digest", F.unhex(F.sha2(identity, 256)))
-    return drop_repeats(rows, "digest").drop("digest")
+    return drop_repeats(rows, "digest", exempt=~is_valid()).drop("digest")
 
 
 def append_records(records: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

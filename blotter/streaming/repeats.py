@@ -2,20 +2,34 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+# A place holds the partition above this many bits of position within it.
+_POSITION_BITS = 33
 
-def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """The first row for each ``key``. The state holds only the keys, and no watermark ever expires them.
+
+def drop_repeats(stream: DataFrame, key: str, exempt: Column | None = None) -> DataFrame:
+    """The first row for each ``key``, and all ``exempt`` rows. The state holds only keys, and none ever expires.
 
     Streaming deduplication shuffles every row, since it has no partial step. Copies are therefore thinned out
-    within each Arrow batch first, so that a record resent millions of times does not swamp one task.
+    within each Arrow batch first, so that a record resent millions of times does not swamp one task. Exempt rows
+    are told apart by their place in the micro-batch, so their key must not occur in any other micro-batch.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = (TaskContext.get().partitionId() << _POSITION_BITS) + 1
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            is_exempt = batch["_place"].to_numpy() != 0
+            stays = is_exempt.copy()
+            stays[pc.index_in(pc.unique(batch[key]), batch[key]).to_numpy()] = True
+            places = np.where(is_exempt, place + np.arange(len(batch)), 0)
+            yield batch.drop_columns("_place").append_column("_place", pa.array(places)).filter(stays)
+            place += len(batch)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    flagged = stream.withColumn("_place", F.lit(False if exempt is None else exempt).cast("long"))
+    return flagged.mapInArrow(thin_out, flagged.schema).dropDuplicates([key, "_place"]).drop("_place")

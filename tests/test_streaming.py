@@ -1,17 +1,20 @@
 """Streams keep their tables right after every batch, and through a stop in the middle of one."""
 
+import os
+import time
 from datetime import date
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blotter.plans.loading import validate_incident_lines
 from blotter.sources.tables import table_from_rows
 from blotter.streaming import feed, feed_sql, incidents, incidents_sql
-from blotter.streaming.inputs import line_stream, table_stream
-from blotter.streaming.loading import append_records, new_records, read_stream_load
+from blotter.streaming.inputs import ChangedSourceError, line_stream, table_stream
+from blotter.streaming.loading import append_records, new_records, read_stream_load, stream_load_incidents
 from blotter.streaming.outputs import apply_batches, keep_current
-from tests.support import assert_matches_sql, assert_same_rows, csv_line, stop_at_commit
+from tests.support import assert_matches_sql, assert_same_rows, csv_line, stop_at_commit, store_tables
 
 
 @pytest.mark.parametrize(
@@ -80,3 +83,31 @@ def test_the_continuous_load_drops_late_repeats_and_quarantines(spark, tmp_path)
     assert sorted(row.id for row in load.table().collect()) == ["1", "2"]
     quarantined = load.quarantine().select("line_text", "reason")
     assert_same_rows(quarantined, [("cut,short", "bad_shape"), ("cut,short", "bad_shape"), ("", "blank")])
+
+
+def test_a_file_dated_a_year_back_is_read_after_a_fresh_one(spark, tmp_path):
+    lines, rows = tmp_path / "lines", tmp_path / "rows"
+    lines.mkdir()
+    table = incidents.centroid_table(spark, f"{tmp_path}/centroids")
+    for name, age_days in (("fresh", 0), ("old", 365)):
+        earlier = set(rows.glob("*"))
+        (lines / name).write_text(csv_line(id=name))
+        stream = arrive(spark, rows, [(name, 1.0, 1.0)], "district string, latitude double, longitude double")
+        for file in {lines / name, *rows.glob("*")} - earlier:
+            os.utime(file, (0, time.time() - age_days * 86_400))
+        append_records(new_records(line_stream(spark, str(lines))), f"{tmp_path}/load").awaitTermination()
+        keep_current(incidents.district_centroids(stream), table).awaitTermination()
+    assert_same_rows(read_stream_load(spark, f"{tmp_path}/load").table().select("id"), [("fresh",), ("old",)])
+    assert_same_rows(table.read().select("district"), [("fresh",), ("old",)])
+
+
+def test_the_stream_quarantines_every_copy_and_refuses_a_grown_source(spark, tmp_path):
+    texts = ["cut,short", "", csv_line(id="1"), csv_line(ward="x")] * 20
+    lines = [{"line_id": number, "export_id": 1, "line_text": text} for number, text in enumerate(texts)]
+    data_dir, folder = store_tables(tmp_path / "first", incident_lines=lines[1:]), f"{tmp_path}/live"
+    assert stream_load_incidents(spark, data_dir, folder).count() == 1
+    validate_incident_lines(spark, data_dir, f"{tmp_path}/batch")
+    quarantines = read_stream_load(spark, folder).quarantine(), spark.read.parquet(f"{tmp_path}/batch")
+    assert_same_rows(*(quarantine.select("line_text", "reason", "bad_fields") for quarantine in quarantines))
+    with pytest.raises(ChangedSourceError):
+        stream_load_incidents(spark, store_tables(tmp_path / "grown", incident_lines=lines), folder)
