@@ -12,10 +12,10 @@ KM_PER_FOOT = 0.0003048
 
 
 class Point(NamedTuple):
-    """A position in degrees. Each coordinate is a number, or the name of the column that holds it."""
+    """A position in degrees. Each coordinate is a number, an expression or the name of a column."""
 
-    latitude: float | str | None
-    longitude: float | str | None
+    latitude: float | str | Column | None
+    longitude: float | str | Column | None
 
     def columns(self) -> tuple[Column, ...]:
         return tuple(F.col(value) if isinstance(value, str) else F.lit(value) for value in self)

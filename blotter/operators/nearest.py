@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import CENTRE_POINT, ROW_POINT, chord_km, distance_km, is_located
+from blotter.functions.geo import CENTRE_POINT, ROW_POINT, Point, chord_km, distance_km, is_located
 from blotter.operators.grid import AXES, CELL, SLACK_KM, squared_length, with_cell, with_cells_in_reach, with_position
 from blotter.operators.joins import lookup_join
 from blotter.workspace import checkpoint
@@ -20,6 +20,9 @@ MAX_INLINE_CENTRES = 64
 
 _FIRST_SEARCH_KM = 0.25
 _SEARCH_GROWTH = 4
+# Far more than rounding can add to a squared distance anywhere on the globe.
+_SCORE_ROUNDING_KM2 = 1e-5
+_SITE = "STRUCT<centre_id: BIGINT, centre_latitude: DOUBLE, centre_longitude: DOUBLE>"
 
 
 def centres_within(points: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
@@ -50,7 +53,11 @@ def nearest_centre(points: DataFrame, centres: DataFrame, max_inline: int = MAX_
 
 
 def _nearest_inline(points: DataFrame, centres: list[Row]) -> DataFrame:
-    """Compare each point with all centres in one generated expression, with no join and no shuffle."""
+    """Compare each point with all centres in one generated expression, with no join and no shuffle.
+
+    A cheap score finds a clear winner. If it has a rival within rounding, true distances and ids decide, exactly
+    as they do on the grid.
+    """
 
     def array_of(values: Iterable[str], kind: str) -> Column:
         return F.expr(f"CAST(array({', '.join(values)}) AS ARRAY<{kind}>)")
@@ -60,17 +67,20 @@ def _nearest_inline(points: DataFrame, centres: list[Row]) -> DataFrame:
         terms = [f"{-2 * centre[axis]!r}D * {axis}" for axis in AXES]
         return " + ".join([*terms, f"{sum(centre[axis] ** 2 for axis in AXES)!r}D"])
 
-    scores = array_of(map(remoteness, centres), "DOUBLE")
-    # Subtracting a null for points that are not located keeps the scores out of a branch, where Spark would
-    # compute them twice. Coordinates that are never null spare a check in every term.
-    nearest = F.array_position(scores, F.array_min(scores)).cast("int") - F.when(is_located(), 1)
+    def measured(site: Column) -> Column:
+        return F.struct(distance_km(Point(*(site[name] for name in CENTRE_POINT))), site.alias("site"))
+
+    by_place = {(centre.centre_latitude, centre.centre_longitude): centre for centre in reversed(centres)}
+    sites = array_of((f"struct({c.centre_id}L, {y!r}D, {x!r}D)" for (y, x), c in by_place.items()), _SITE)
+    best, others = F.col("_best"), F.col("_others")
+    is_close = (F.size(others) < len(by_place) - 1) | (F.array_min(others) - best < _SCORE_ROUNDING_KM2)
+    clear_winner = F.get(sites, F.array_position("_scores", best).cast("int") - 1)
+    nearest = F.when(is_close, F.array_min(F.transform(sites, measured))["site"]).otherwise(clear_winner)
+    # Coordinates that are never null spare a check in every term.
     placed = with_position(points).withColumns({axis: F.coalesce(axis, F.lit(0.0)) for axis in AXES})
-    choices = {
-        "centre_id": array_of((f"{centre.centre_id}L" for centre in centres), "BIGINT"),
-        **{name: array_of((f"{centre[name]!r}D" for centre in centres), "DOUBLE") for name in CENTRE_POINT},
-    }
-    chosen = [F.get(values, "_nearest").alias(name) for name, values in choices.items()]
-    return placed.withColumn("_nearest", nearest).select(*points.columns, *chosen)
+    scored = placed.withColumn("_scores", array_of(map(remoteness, by_place.values()), "DOUBLE"))
+    ranked = scored.withColumn("_best", F.array_min("_scores")).withColumn("_others", F.array_remove("_scores", best))
+    return ranked.withColumn("_nearest", F.when(is_located(), nearest)).select(*points.columns, "_nearest.*")
 
 
 def _nearest_on_grid(points: DataFrame, centres: DataFrame) -> DataFrame:

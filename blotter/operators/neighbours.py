@@ -60,18 +60,18 @@ class NeighbourSearch:
         probes, boxes = self._in_search_cells(events, min_days, max_days)
         members, keys, found = self._members, ["_search_cell", "kind"], []
         days_before = F.col("day") - F.col("_box_day")
-        wholly, partly = (days_before.between(min_days, max_days) & test for test in _reach_tests(self._reach))
+        touched, wholly = _reach_tests(self._reach)
         while True:
-            whole = lookup_join(probes, boxes, keys).where(wholly)
-            found.append(whole.select(*events.columns, "other_patch", days_before.alias("days_before"), "n"))
+            met = lookup_join(probes, boxes, keys).where(days_before.between(min_days, max_days) & touched)
+            details = [days_before.alias("days_before"), "n", F.when(~wholly, F.col("_box")).alias("_cut")]
+            met = self._scratch.table(met.select(*events.columns, "other_patch", *details))
+            found.append(met.where(F.isnull("_cut")).drop("_cut"))
 
-            divisible = boxes.where(F.col("_extent") > 0)
-            cut = lookup_join(probes, divisible, keys).where(partly)
-            probes = checkpoint(cut.select(*events.columns, F.col("_box").alias("_parent")))
+            probes = met.where(F.isnotnull("_cut")).select(*events.columns, F.col("_cut").alias("_parent"))
             if probes.isEmpty():
                 return reduce(DataFrame.unionByName, found)
             needed = probes.select(F.col("_parent").alias("_box")).distinct()
-            members = _divide(members, checkpoint(divisible.join(needed, "_box", "left_semi")))
+            members = _divide(members, checkpoint(boxes.join(needed, "_box", "left_semi")))
             boxes, keys = self._scratch.table(_summarise(members, "other_patch")), ["_parent", "kind"]
 
     def _in_search_cells(self, events: DataFrame, min_days: int, max_days: int) -> tuple[DataFrame, DataFrame]:
@@ -86,11 +86,11 @@ class NeighbourSearch:
 
 
 def _reach_tests(reach: float) -> tuple[Column, Column]:
-    """Whether a row's box is wholly within reach of its event, and whether only a part of it is."""
+    """Whether a row's box is within reach of its event at least in part, and whether all of it is."""
     gaps = [(F.col(low) - F.col(axis), F.col(axis) - F.col(high)) for axis, low, high in zip(AXES, _LOW, _HIGH)]
     nearest = squared_length([F.greatest(*gap, F.lit(0.0)) for gap in gaps])
     farthest = squared_length([F.least(*gap) for gap in gaps])
-    return farthest <= reach**2, (nearest <= reach**2) & (farthest > reach**2)
+    return nearest <= reach**2, farthest <= reach**2
 
 
 def _summarise(members: DataFrame, *shared: str) -> DataFrame:

@@ -2,16 +2,19 @@
 
 import random
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
 
+from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import centres_within, nearest_centre
 from blotter.operators.neighbours import NeighbourSearch
 from blotter.plans.near_repeats import near_repeat_counts, near_repeat_series, near_repeat_significance
 from blotter.plans.near_repeats_sql import NEAR_REPEAT_COUNTS, NEAR_REPEAT_SERIES, NEAR_REPEAT_SIGNIFICANCE
+from blotter.plans.stations import nearest_station, relocate_stations
 from blotter.sources.tables import table_from_rows
 from blotter.workspace import Scratch
-from tests.support import KM_PER_DEGREE, assert_matches_sql, assert_same_rows, great_circle_km, store_tables
+from tests.support import KM_PER_DEGREE, assert_matches_sql, assert_same_rows, great_circle_km, numbered, store_tables
 
 # The city, the antimeridian, the pole and the city's antipode.
 PLACES = [(41.85, -87.70), (0.0, 180.0), (89.999, 0.0), (-41.85, 92.30)]
@@ -67,6 +70,17 @@ def test_a_busy_spot_is_counted_without_listing_its_pairs(spark):
     assert rows <= 200_000
 
 
+def test_events_meet_the_boxes_of_a_level_in_one_join(spark):
+    # The edge of the first event's circle runs between the other two, whose box is divided once.
+    placed = [(1, 1, 0.05), (2, 0, 0.24), (3, 0, 0.26)]
+    rows = [(number, "0110", day, 41.85 + km / KM_PER_DEGREE, -87.7, 1) for number, day, km in placed]
+    events = table_from_rows(spark, rows, "id int, kind string, day int, latitude double, longitude double, weight int")
+    with Scratch(spark) as scratch, mock.patch("blotter.operators.neighbours.lookup_join", wraps=lookup_join) as join:
+        search = NeighbourSearch(events, 0.2, scratch)
+        assert_same_rows(search.neighbours(search.events, 1, 7).select("id", "n"), [(1, 1)])
+    assert sum("id" in call.args[0].columns for call in join.call_args_list) == 2
+
+
 @pytest.fixture
 def points_and_centres():
     rng = random.Random(6)
@@ -91,6 +105,17 @@ def test_nearest_centre(spark, points_and_centres, max_inline):
     assert_same_rows(found, expected + [(*point, None, None, None) for point in nowhere])
 
 
+@pytest.mark.parametrize("far_stations", [0, 63])
+@pytest.mark.parametrize("longitudes", [(-87.75, -87.25), (-87.25, -87.75)])
+def test_mirrored_stations_tie_to_the_lowest_id_however_many_there_are(spark, tmp_path, far_stations, longitudes):
+    places = [(41.8, longitude) for longitude in longitudes] + [(10.0, float(far)) for far in range(far_stations)]
+    stations = [{"station_id": n, "latitude": y, "longitude": x} for n, (y, x) in enumerate(places, start=1)]
+    incidents = numbered({"latitude": 41.7 + step / 1000, "longitude": -87.5} for step in range(200))
+    data_dir = store_tables(tmp_path, incidents=incidents, stations=stations)
+    assert {row.station_id for row in nearest_station(spark, data_dir).collect()} == {1}
+    assert_same_rows(relocate_stations(spark, data_dir, 1).where("n > 0").select("station_id", "n"), [(1, 200)])
+
+
 def test_centres_within(spark, points_and_centres):
     points, centres = points_and_centres
     pairs = [(*point, *centre, great_circle_km(point[1:], centre[1:])) for point in points for centre in centres]
