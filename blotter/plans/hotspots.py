@@ -80,29 +80,47 @@ def _cell_number(east: int, north: int) -> Column:
     return (F.col("cell_x").cast("long") + east) * (1 << 32) + F.col("cell_y") + north
 
 
-def hotspot_significance(spark: SparkSession, data_dir: str, side_ft: int = 1000) -> DataFrame:
-    """How far each non-empty cell and its neighbours stand out from the city, as a Getis-Ord Gi* ``z_score``.
+def hotspot_significance(spark: SparkSession, data_dir: str, side_ft: int = 1000, hot_z: float = 3.0) -> DataFrame:
+    """How far each non-empty cell and its neighbours stand out from the city, and whether an area or an address is hot.
 
-    One busy address does not make a hot area; a score above about 3 does. The non-empty cells are the study area,
-    so water and farmland do not count as calm. The score is null if the cells do not vary or are all neighbours.
+    ``z_score`` is the Getis-Ord Gi*, which one busy address raises for all nine cells around it. ``area_z_score`` is
+    the same statistic after every cell has been lowered to the busiest of its neighbours, which removes such spikes
+    and leaves plateaus standing. ``hot`` is ``area`` if that score reaches ``hot_z``, ``address`` if only the first
+    does, and otherwise null.
+
+    The non-empty cells are the study area, so water and farmland do not count as calm. A score is null if the cells
+    do not vary or are all neighbours.
     """
-    cells = checkpoint(count_by(plane_points(read_table(spark, data_dir, "incidents")), *grid_cell(side_ft)))
-    n_cells, mean, spread = cells.agg(F.count("*"), F.avg("n"), F.stddev_pop("n")).first()
+    cells = count_by(plane_points(read_table(spark, data_dir, "incidents")), *grid_cell(side_ft))
+    busiest_neighbour = F.coalesce(F.max(F.when(~F.col("is_own"), F.col("n"))), F.lit(1))
+    cells = checkpoint(_neighbourhoods(cells, busiest_neighbour.alias("cap")).withColumn("level", F.least("n", "cap")))
+    moments = [F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in ("n", "level")]
+    city = cells.agg(F.count("*").alias("cells"), *moments).first()
+    sums = [F.sum(name).alias(f"{name}_around") for name in ("n", "level")]
+    around = _neighbourhoods(cells, F.count("*").alias("cells_around"), *sums)
+
+    def getis_ord(name: str) -> Column:
+        size, (mean, spread) = F.col("cells_around"), city[name]
+        error = F.sqrt(F.try_divide(size * (city.cells - size), F.lit(city.cells - 1))) * spread
+        return F.try_divide(F.col(f"{name}_around") - size * mean, error)
+
+    scored = around.withColumns({"z_score": getis_ord("n"), "area_z_score": getis_ord("level")})
+    hot = F.when(F.col("area_z_score") >= hot_z, "area").when(F.col("z_score") >= hot_z, "address")
+    return scored.withColumn("hot", hot).drop("level_around")
+
+
+def _neighbourhoods(cells: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each cell with its ``n`` and aggregates over itself, for which ``is_own`` is true, and the cells around it."""
     steps = F.sequence(F.lit(-1), F.lit(1))
-    around = (
+    moved = {"cell_x": F.expr("cell_x + east"), "cell_y": F.expr("cell_y + north")}
+    return (
         cells.withColumn("east", F.explode(steps))
         .withColumn("north", F.explode(steps))
-        .selectExpr("cell_x + east AS cell_x", "cell_y + north AS cell_y", "n", "east = 0 AND north = 0 AS is_own")
+        .withColumns({**moved, "is_own": F.expr("east = 0 AND north = 0")})
         .groupBy("cell_x", "cell_y")
-        .agg(
-            F.max(F.when(F.col("is_own"), F.col("n"))).alias("n"),
-            F.count("*").alias("cells_around"),
-            F.sum("n").alias("n_around"),
-        )
+        .agg(F.max(F.when(F.col("is_own"), F.col("n"))).alias("n"), *aggregates)
+        .where(F.isnotnull("n"))
     )
-    size = F.col("cells_around")
-    error = F.sqrt(F.try_divide(size * (n_cells - size), F.lit(n_cells - 1))) * spread
-    return around.where(F.isnotnull("n")).withColumn("z_score", F.try_divide(F.col("n_around") - size * mean, error))
 
 
 def hotspot_backtest(

@@ -13,20 +13,29 @@ FROM (SELECT cx, cy, pow(500 * cx + 250 - x, 2) + pow(500 * cy + 250 - y, 2) AS
 WHERE squared < 1e6 GROUP BY cx, cy
 """
 
+_BESIDE = "b.cell_x BETWEEN a.cell_x - 1 AND a.cell_x + 1 AND b.cell_y BETWEEN a.cell_y - 1 AND a.cell_y + 1"
+
 HOTSPOT_SIGNIFICANCE = f"""
-WITH cells AS (
-    SELECT *, count(*) OVER () AS n_cells, avg(n) OVER () AS mean, stddev_pop(n) OVER () AS spread
-    FROM (
-        SELECT floor(x / 1000)::INTEGER AS cell_x, floor(y / 1000)::INTEGER AS cell_y, count(*) AS n
-        FROM {PLANE_POINTS} GROUP BY ALL
-    )
-)
-SELECT a.cell_x, a.cell_y, a.n, count(*) AS cells_around, sum(b.n)::BIGINT AS n_around,
-       (n_around - cells_around * a.mean)
-           / nullif(a.spread * sqrt(cells_around * (a.n_cells - cells_around) / nullif(a.n_cells - 1, 0)), 0) AS z_score
-FROM cells a JOIN cells b
-    ON b.cell_x BETWEEN a.cell_x - 1 AND a.cell_x + 1 AND b.cell_y BETWEEN a.cell_y - 1 AND a.cell_y + 1
-GROUP BY a.cell_x, a.cell_y, a.n, a.n_cells, a.mean, a.spread
+WITH counted AS (
+    SELECT floor(x / 1000)::INTEGER AS cell_x, floor(y / 1000)::INTEGER AS cell_y, count(*) AS n
+    FROM {PLANE_POINTS} GROUP BY ALL
+),
+cells AS (
+    SELECT a.*, least(a.n, coalesce(max(b.n) FILTER (a.cell_x <> b.cell_x OR a.cell_y <> b.cell_y), 1)) AS level
+    FROM counted a JOIN counted b ON {_BESIDE} GROUP BY a.cell_x, a.cell_y, a.n
+),
+around AS (
+    SELECT a.cell_x, a.cell_y, a.n, a.level, count(*) AS cells_around, sum(b.n)::BIGINT AS n_around,
+           sum(b.level) AS level_around, (SELECT count(*) FROM cells) AS n_cells
+    FROM cells a JOIN cells b ON {_BESIDE} GROUP BY a.cell_x, a.cell_y, a.n, a.level
+),
+scaled AS (SELECT *, sqrt(cells_around * (n_cells - cells_around) / nullif(n_cells - 1, 0)) AS scale FROM around)
+SELECT cell_x, cell_y, n, cells_around, n_around,
+       (n_around - cells_around * avg(n) OVER ()) / nullif(scale * stddev_pop(n) OVER (), 0) AS z_score,
+       (level_around - cells_around * avg(level) OVER ()) / nullif(scale * stddev_pop(level) OVER (), 0)
+           AS area_z_score,
+       CASE WHEN area_z_score >= 3 THEN 'area' WHEN z_score >= 3 THEN 'address' END AS hot
+FROM scaled
 """
 
 HOTSPOT_BACKTEST = """

@@ -1,6 +1,6 @@
 """Offences of one code that recur close by within days, a common sign of a single offender at work."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import ROW_POINT, is_located
@@ -64,42 +64,88 @@ def near_repeat_significance(
 ) -> DataFrame:
     """For each offence code, whether near repeats are more common than its busy places and busy weeks explain.
 
-    This is the Knox test. If place and time were independent, the pairs that are close in space would be close in
-    time as often as any pair. ``knox_ratio`` is the number of pairs close in both over that expectation, and
-    ``z_score`` is the excess in Poisson standard errors. Pairs are counted, never listed.
+    This is the Knox test. If the dates were dealt out to the places at random, the pairs that are close in both
+    would have the mean ``expected_in_both`` and the variance ``variance_in_both``. That variance is far above the
+    mean if a place and a week are busy, because their pairs share incidents. ``knox_ratio`` is the number of such
+    pairs over the mean. ``z_score`` is the normal deviate that is about as unlikely as that number, so a lone pair
+    does not raise an alarm however small the mean. Pairs are counted, never listed.
     """
     with Scratch(spark) as scratch:
         events = scratch.table(offence_events(read_table(spark, data_dir, "incidents")).drop("id"))
-        timeless = events.withColumn("day", F.lit(0))
-        in_both = _close_pairs(events, radius_km, days, scratch).withColumnRenamed("pairs", "close_in_both")
-        in_space = _close_pairs(timeless, radius_km, 0, scratch).withColumnRenamed("pairs", "close_in_space")
-        pairs = checkpoint(_pairs_in_time(events, days).join(in_space, "kind").join(in_both, "kind"))
-    n, observed = F.col("n"), F.col("close_in_both")
-    expected = F.try_divide(F.col("close_in_space") * F.col("close_in_time"), n / 2 * (n - 1))
-    return pairs.withColumnRenamed("kind", "iucr").withColumns(
-        {
-            "expected_in_both": expected,
-            "knox_ratio": F.try_divide(observed, expected),
-            "z_score": F.try_divide(observed - expected, F.sqrt(expected)),
-        }
+        in_time = _closeness(_neighbours_in_time(events, days), "time")
+        in_space = _closeness(_neighbours_in_space(events, radius_km, scratch), "space").drop("n")
+        pairs = checkpoint(in_time.join(in_space, "kind").join(_close_pairs(events, radius_km, days, scratch), "kind"))
+    n, observed = F.col("n").cast("double"), F.col("close_in_both")
+    expected, variance = F.col("expected_in_both"), F.col("variance_in_both")
+    moments = pairs.select(
+        F.col("kind").alias("iucr"),
+        "n",
+        "close_in_time",
+        "close_in_space",
+        "close_in_both",
+        F.try_divide(F.col("close_in_space") * F.col("close_in_time"), n * (n - 1) / 2).alias("expected_in_both"),
+        _permutation_variance(n).alias("variance_in_both"),
     )
+    z_score = F.when(expected > 0, _tail_deviate(observed, expected, variance))
+    return moments.withColumns({"knox_ratio": F.try_divide(observed, expected), "z_score": z_score})
+
+
+def _permutation_variance(n: Column) -> Column:
+    """Mantel's variance, as the part that busy incidents cause plus the rest, so that no huge terms cancel."""
+
+    def rest(sense: str) -> Column:
+        close = F.col(f"close_in_{sense}")
+        return close * (1 - close / (n * (n - 1) / 2)) - F.col(f"unevenness_in_{sense}") / (n - 2)
+
+    of_incidents = F.col("unevenness_in_space") * F.col("unevenness_in_time") / ((n - 2) * (n - 2) * (n - 1))
+    of_pairs = rest("space") * rest("time") / (n * (n - 3) / 2)
+    return F.when(n > 2, of_incidents).otherwise(0.0) + F.when(n > 3, of_pairs).otherwise(0.0)
+
+
+def _tail_deviate(observed: Column, mean: Column, variance: Column) -> Column:
+    """The signed root of the deviance of a negative binomial count, taken half a pair nearer to its mean."""
+    excess = F.signum(observed - mean) * F.greatest(F.abs(observed - mean) - 0.5, F.lit(0.0))
+    # A count that varies no more than its mean is taken to be Poisson, the limit of a huge size.
+    size = mean / F.greatest(variance / mean - 1, F.lit(1e-9))
+    deviance = (mean + excess) * F.log1p(excess / mean) - (mean + excess + size) * F.log1p(excess / (mean + size))
+    return F.signum(excess) * F.sqrt(2 * F.greatest(deviance, F.lit(0.0)))
+
+
+def _closeness(groups: DataFrame, sense: str) -> DataFrame:
+    """Per kind its close pairs, and the sum of squares by which its events differ in their number of ``neighbours``.
+
+    Counts of pairs are doubles, because they can outgrow 64 bits.
+    """
+    weight, neighbours = F.col("weight"), F.col("neighbours").cast("double")
+    n, ends = F.sum(weight), F.sum(weight * neighbours)
+    unevenness = F.sum(weight * neighbours * neighbours) - ends * ends / n
+    return groups.groupBy("kind").agg(
+        n.alias("n"), (ends / 2).alias(f"close_in_{sense}"), unevenness.alias(f"unevenness_in_{sense}")
+    )
+
+
+def _neighbours_in_time(events: DataFrame, days: int) -> DataFrame:
+    daily = events.groupBy("kind", "day").agg(F.sum("weight").alias("weight"))
+    around = Window.partitionBy("kind").orderBy("day").rangeBetween(-days, days)
+    return daily.withColumn("neighbours", F.sum("weight").over(around) - 1)
+
+
+def _neighbours_in_space(events: DataFrame, radius_km: float, scratch: Scratch) -> DataFrame:
+    search = _search_sites(events.withColumn("day", F.lit(0)), radius_km, scratch)
+    met = search.neighbours(search.events, 0, 0)
+    return met.groupBy(*search.events.columns).agg((F.sum("n") - 1).alias("neighbours"))
 
 
 def _close_pairs(events: DataFrame, radius_km: float, days: int, scratch: Scratch) -> DataFrame:
-    """The number of close ``pairs`` of each kind, as a double because it can outgrow 64 bits."""
-    sites = events.groupBy("kind", "day", *ROW_POINT).agg(F.sum("weight").alias("weight"))
-    search = NeighbourSearch(sites, radius_km, scratch)
+    search = _search_sites(events, radius_km, scratch)
     met = search.neighbours(search.events, 0, days).selectExpr(
         "kind", "weight * if(days_before = 0, 0.5D, 1D) * n AS pairs"
     )
     # Within a day each pair is met from both ends, and each event meets itself.
     themselves = search.events.selectExpr("kind", "-0.5D * weight AS pairs")
-    return met.unionByName(themselves).groupBy("kind").agg(F.sum("pairs").alias("pairs"))
+    return met.unionByName(themselves).groupBy("kind").agg(F.sum("pairs").alias("close_in_both"))
 
 
-def _pairs_in_time(events: DataFrame, days: int) -> DataFrame:
-    daily = events.groupBy("kind", "day").agg(F.sum("weight").alias("n"))
-    n, earlier = F.col("n"), F.sum("n").over(Window.partitionBy("kind").orderBy("day").rangeBetween(-days, 0))
-    # The window includes the day itself, whose n events make n(n - 1)/2 pairs and not n squared.
-    paired = daily.withColumn("pairs", n * (earlier - (n + 1) / 2))
-    return paired.groupBy("kind").agg(F.sum("n").alias("n"), F.sum("pairs").alias("close_in_time"))
+def _search_sites(events: DataFrame, radius_km: float, scratch: Scratch) -> NeighbourSearch:
+    sites = events.groupBy("kind", "day", *ROW_POINT).agg(F.sum("weight").alias("weight"))
+    return NeighbourSearch(sites, radius_km, scratch)

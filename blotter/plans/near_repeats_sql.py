@@ -36,18 +36,36 @@ SELECT reached.id, first(other ORDER BY occurred_on, other) AS series_id, count(
 FROM reached JOIN taken ON taken.id = other GROUP BY reached.id
 """
 
+# The variance is in Barton and David's form, from the pairs of close pairs with and without a shared incident.
 NEAR_REPEAT_SIGNIFICANCE = f"""
 WITH taken AS ({_EVENTS}),
 compared AS (
-    SELECT a.iucr, a.id, b.id AS other, abs(a.occurred_on - b.occurred_on) <= 7 AS in_time,
-           other IS NOT NULL AND {_APART_KM} <= 0.2 AS in_space
-    FROM taken a LEFT JOIN taken b ON b.iucr = a.iucr AND b.id < a.id
+    SELECT a.iucr, a.id, abs(a.occurred_on - b.occurred_on) <= 7 AS in_time,
+           b.id IS NOT NULL AND {_APART_KM} <= 0.2 AS in_space
+    FROM taken a LEFT JOIN taken b ON b.iucr = a.iucr AND b.id <> a.id
+),
+degrees AS (
+    SELECT iucr, count(*) FILTER (in_time) AS t, count(*) FILTER (in_space) AS s,
+           count(*) FILTER (in_space AND in_time) AS x
+    FROM compared GROUP BY iucr, id
+),
+moments AS (
+    SELECT iucr, count(*) AS n, sum(t) / 2 AS close_in_time, sum(s) / 2 AS close_in_space, sum(x) / 2 AS close_in_both,
+           2 * close_in_time * close_in_space / nullif(n * (n - 1), 0) AS expected_in_both,
+           coalesce(expected_in_both - expected_in_both ** 2, 0)
+           + coalesce(sum(s * (s - 1)) * sum(t * (t - 1)) / nullif(n * (n - 1) * (n - 2), 0), 0)
+           + coalesce(4 * (close_in_space * (close_in_space - 1) - sum(s * (s - 1)))
+                        * (close_in_time * (close_in_time - 1) - sum(t * (t - 1)))
+                        / nullif(n * (n - 1) * (n - 2) * (n - 3), 0), 0) AS variance_in_both
+    FROM degrees GROUP BY iucr
+),
+fitted AS (
+    SELECT *, nullif(expected_in_both, 0) AS m, least(greatest(m, close_in_both - 0.5), close_in_both + 0.5) AS k,
+           m / greatest(variance_in_both / m - 1, 1e-9) AS r, (k - m) / (m + r) AS u
+    FROM moments
 )
-SELECT iucr, count(DISTINCT id) AS n, (count(*) FILTER (in_time))::DOUBLE AS close_in_time,
-       (count(*) FILTER (in_space))::DOUBLE AS close_in_space,
-       (count(*) FILTER (in_space AND in_time))::DOUBLE AS close_in_both,
-       close_in_time * close_in_space / nullif(count(other), 0) AS expected_in_both,
-       close_in_both / nullif(expected_in_both, 0) AS knox_ratio,
-       (close_in_both - expected_in_both) / sqrt(nullif(expected_in_both, 0)) AS z_score
-FROM compared GROUP BY iucr
+SELECT * EXCLUDE (m, k, r, u), close_in_both / m AS knox_ratio,
+       sign(k - m) * sqrt(2 * greatest(k * ln(k / m) - (k + r) * if(abs(u) < 1e-5, u - u * u / 2, ln(1 + u)), 0))
+           AS z_score
+FROM fitted
 """
