@@ -1,5 +1,6 @@
 """How likely an incident is to end in an arrest."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,20 +13,25 @@ from blotter.operators.grouping import count_by, total
 from blotter.sources.tables import read_table
 from blotter.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ("primary_type", "iucr", "location_description", "district", "domestic")
+MAX_ITERATIONS = 200
 
 # Hashing fixes the size of the model however many spellings the columns hold.
 _HASHED_FEATURES = 1 << 15
 # The inverse variance of the prior on each coefficient, so that its pull fades as the data grows.
 _PRIOR_PRECISION = 2.0
-_MAX_ITERATIONS = 25
 _LEAST_PROBABILITY = 1e-6
+# The fit has converged when its loss changes by less than this share.
+_TOLERANCE = 1e-4
 
 
-def arrest_probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
+def arrest_probabilities(training: DataFrame, scored: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Add ``arrest_probability`` to ``scored``, by logistic regression on the ``FEATURES`` of ``training``.
 
-    Incidents that agree in all features and the outcome are trained on as one weighted row.
+    Incidents that agree in all features and the outcome are trained on as one weighted row. The fit runs until it
+    converges, and logs a warning if ``max_iterations`` ends it first.
     """
     examples = checkpoint(count_by(training, *FEATURES, F.col("arrest").cast("double").alias("label")))
     n, arrests = examples.agg(total("n"), total(F.when(F.col("label") == 1, F.col("n")))).first()
@@ -33,17 +39,22 @@ def arrest_probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
         return scored.withColumn("arrest_probability", F.lit((arrests + 1) / (n + 2)))
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
-        weightCol="n", regParam=_PRIOR_PRECISION / n, standardization=False, maxIter=_MAX_ITERATIONS
+        weightCol="n", regParam=_PRIOR_PRECISION / n, standardization=False, maxIter=max_iterations, tol=_TOLERANCE
     )
-    predictions = regression.fit(hasher.transform(examples)).transform(hasher.transform(scored))
+    model = regression.fit(hasher.transform(examples))
+    if model.summary.totalIterations >= max_iterations:
+        logger.warning("The arrest model had not converged after %d iterations", max_iterations)
+    predictions = model.transform(hasher.transform(scored))
     probability = F.get(vector_to_array("probability"), 1) * (1 - 2 * _LEAST_PROBABILITY) + _LEAST_PROBABILITY
     return predictions.select(*scored.columns, probability.alias("arrest_probability"))
 
 
-def predict_arrest(spark: SparkSession, data_dir: str, train_before: date = date(2023, 1, 1)) -> DataFrame:
+def predict_arrest(
+    spark: SparkSession, data_dir: str, train_before: date = date(2023, 1, 1), max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Learn from the incidents before ``train_before`` how likely an arrest is, and score the later ones."""
     incidents = read_table(spark, data_dir, "incidents")
     is_early, columns = F.col("occurred_on") < train_before, ["id", "arrest", *FEATURES]
     training = incidents.where(is_early & F.isnotnull("arrest")).select(*columns).distinct()
     scored = incidents.where(~is_early).select(*columns).distinct()
-    return arrest_probabilities(training, scored).select("id", "arrest", "arrest_probability")
+    return arrest_probabilities(training, scored, max_iterations).select("id", "arrest", "arrest_probability")

@@ -8,17 +8,19 @@ A place that is always busy, or a month that is busy everywhere, therefore raise
 import math
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.grouping import total
+from blotter.operators.grouping import count_by, total
 from blotter.operators.joins import lookup_join
 from blotter.operators.ordering import number_rows
 from blotter.plans.hotspots import grid_cell
 from blotter.plans.populations import index_weights, plane_points
-from blotter.sources.tables import read_tables
+from blotter.sources.tables import read_table, read_tables
 from blotter.workspace import checkpoint
 
 CELL_SIDE_FT = 1000
@@ -26,24 +28,55 @@ RADII_FT = (500, 1000, 2000, 3000)
 PERIOD_DAYS = (14, 30, 60, 90, 180)
 
 _CIRCLE = ("cell_x", "cell_y", "radius_ft")
-# Without offences the scan finds nothing, whichever day it ends on.
-_NO_OFFENCES_DAY = date(2000, 1, 1)
+_EPOCH = date(1970, 1, 1)
+# The pace on a day is measured back over this many earlier days with offences, and must reach this share of the usual.
+_PACE_DAYS = 5
+_LEAST_PACE = 0.25
 
 
 def emerging_cluster_scan(
-    spark: SparkSession, data_dir: str, as_of: date | None = None, significance: float = 0.05
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    significance: float = 0.05,
+    radii_ft: Sequence[int] = RADII_FT,
+    period_days: Sequence[int] = PERIOD_DAYS,
+    include_pending: bool = False,
 ) -> DataFrame:
     """Circles with more index offences lately than their place and time lead one to expect, strongest first.
 
-    Every period ends on ``as_of``, by default the day of the last offence. All significant clusters that overlap
-    no stronger one are returned. So is the single most likely cluster, with ``significant`` false if it could be
-    chance. Centres are in feet on the local plane.
+    Circles of all ``radii_ft`` are tried with all ``period_days``. Every period ends on ``as_of``, by default the
+    last day of the records, whatever stray dates follow it. All significant clusters that overlap no stronger
+    reported one are returned. So is the single most likely cluster, with ``significant`` false if it could be chance.
+    Centres are in feet on the local plane. With ``include_pending``, the reports that await entry count too.
     """
     incidents, codes = read_tables(spark, data_dir, "incidents", "offence_codes")
-    dated = plane_points(incidents.where(F.isnotnull("occurred_on")), "id", "iucr", "occurred_on")
-    offences = lookup_join(dated, index_weights(codes), ["iucr"], "left_semi")
-    as_of = as_of or offences.agg(F.max("occurred_on")).first()[0] or _NO_OFFENCES_DAY
-    return scan_clusters(offences.where(F.col("occurred_on") <= as_of).distinct(), as_of, significance)
+    identity = ["id"]
+    if include_pending:
+        incidents = incidents.unionByName(read_table(spark, data_dir, "pending_reports"), allowMissingColumns=True)
+        identity.append("report_id")
+    dated = plane_points(incidents.where(F.isnotnull("occurred_on")), *identity, "iucr", "occurred_on")
+    offences = checkpoint(lookup_join(dated, index_weights(codes), ["iucr"], "left_semi").distinct())
+    as_of = as_of or last_recorded_day(offences)
+    return scan_clusters(offences.where(F.col("occurred_on") <= as_of), as_of, significance, radii_ft, period_days)
+
+
+def last_recorded_day(offences: DataFrame) -> date:
+    """The last ``occurred_on`` up to which offences still came at a fair share of their usual pace.
+
+    Mistyped years lie far apart, or hold far fewer offences than real days do.
+    """
+    # One row per calendar day, however many offences there are.
+    daily = sorted(count_by(offences, F.unix_date("occurred_on")).collect())
+    if not daily:
+        return _EPOCH
+    days, counts = np.array(daily).T
+    first = np.maximum(np.arange(len(days)) - _PACE_DAYS, 0)
+    usual = partial(np.quantile, q=0.5, weights=counts, method="inverted_cdf")
+    # A rush at the very end must not vouch for a stray date long after it.
+    so_far = np.append(0, np.cumsum(np.minimum(counts, usual(counts))))
+    pace = (so_far[1:] - so_far[first]) / (days - days[first] + 1)
+    return _EPOCH + timedelta(int(days[pace >= _LEAST_PACE * usual(pace)][-1]))
 
 
 def scan_clusters(
@@ -83,7 +116,7 @@ def scan_clusters(
         .withColumn("rank", F.struct(F.negative("surprise"), "radius_ft", "cell_x", "cell_y", "first_day"))
     )
     shortlist = candidates.where("significant").unionByName(candidates.orderBy("rank").limit(1)).distinct()
-    clusters = number_rows(_unrivalled(checkpoint(shortlist), radii_ft), ["rank"])
+    clusters = number_rows(_strongest_apart(checkpoint(shortlist), radii_ft), ["rank"])
     return clusters.select(
         F.col("row_no").cast("int").alias("cluster_no"),
         *(((F.col(f"cell_{axis}") + 0.5) * CELL_SIDE_FT).alias(f"centre_{axis}") for axis in "xy"),
@@ -123,10 +156,19 @@ def _step_around(cells: DataFrame, stencil: Column) -> DataFrame:
     return cells.select(*(name for name in cells.columns if name != "radius_ft"), F.inline(stencil)).withColumns(moved)
 
 
-def _unrivalled(shortlist: DataFrame, radii_ft: Sequence[int]) -> DataFrame:
-    """The candidates that are the strongest in every cell they cover, found without comparing them in pairs."""
+def _strongest_apart(waiting: DataFrame, radii_ft: Sequence[int]) -> DataFrame:
+    """What taking the candidates strongest first gives, if each that overlaps one already taken is passed over.
+
+    Each step takes all that are the strongest in every cell they cover, and drops those that share a cell with
+    them. Candidates are never compared in pairs.
+    """
     own_steps = F.filter(_stencil(radii_ft), lambda step: step["radius_ft"] == F.col("radius_ft"))
-    claims = _step_around(shortlist.select(*_CIRCLE, "rank", F.size(own_steps).alias("size")), own_steps)
-    best = claims.groupBy("cell_x", "cell_y").agg(F.min(F.struct("rank", "size")).alias("best")).select("best.*")
-    winners = best.groupBy("rank", "size").count().where(F.col("count") == F.col("size"))
-    return shortlist.join(winners, "rank", "left_semi")
+    taken, cell = waiting.limit(0), ["cell_x", "cell_y"]
+    while not waiting.isEmpty():
+        claims = _step_around(waiting.select(*_CIRCLE, "rank", F.size(own_steps).alias("size")), own_steps)
+        best = claims.groupBy(*cell).agg(F.min(F.struct("rank", "size")).alias("best")).select(*cell, "best.*")
+        won = best.withColumn("cells_won", F.count("*").over(Window.partitionBy("rank")))
+        occupied = checkpoint(won.where("cells_won = size"))
+        taken = taken.unionByName(waiting.join(occupied, "rank", "left_semi"))
+        waiting = checkpoint(waiting.join(claims.join(occupied, cell, "left_semi"), "rank", "left_anti"))
+    return taken

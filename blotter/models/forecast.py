@@ -1,40 +1,62 @@
 """Forecasting monthly incident counts per district."""
 
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.grouping import count_by
-from blotter.sources.tables import read_table, table_from_rows
+from blotter.sources.tables import read_table
 from blotter.workspace import checkpoint
 
 # A month's weight halves with every this many months of age.
 HALF_LIFE_MONTHS = 72
 # Trends tend to fade, so the year ahead gets only this share of the usual yearly change.
 TREND_DAMPING = 0.75
+RECORDED_SHARE = 0.1
 
 # How far a district is expected to differ from the city: in yearly trend, and in a calendar month's factor.
 _TREND_SPREAD = 0.01
 _SEASON_SPREAD = 0.03
 # A month is a freak if the city's total is off the usual by more than this share plus three standard errors.
 _OUTLIER_SHARE = 0.15
-# The records begin with the first month whose total exceeds this share of a recent month's.
-_RECORDED_SHARE = 0.1
-_LONGEST_LAG_MONTHS = 240
+# A district has changed for good if its count moved by this factor, and that is this likely, as a log, against chance.
+_BREAK_FACTOR = 1.3
+_BREAK_EVIDENCE = 9
+# It takes this many months at a new level, and this share of the months since, to tell a change from a freak.
+_BREAK_MONTHS = 3
+_BREAK_AGREEMENT = 0.75
+# One month is enough if the lower level is under this share of the higher: the district opened or closed.
+_CLOSED_SHARE = 0.01
 
 
-def forecast_district_counts(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+class _City(NamedTuple):
+    """For the months of the history and twelve more, the city's ``curve``; for the history, how far each is trusted."""
+
+    first_month: int
+    curve: np.ndarray
+    trust: np.ndarray
+
+
+def forecast_district_counts(
+    spark: SparkSession, data_dir: str, year: int = 2024, recorded_share: float = RECORDED_SHARE
+) -> DataFrame:
     """Forecast each district's incidents in every month of ``year`` from the years before, beside the true count.
 
     The city's totals give a common trend and seasons. Each district gets its own level, and its own trend and
-    seasons as far as its counts are large enough to show a difference from the city's.
+    seasons as far as its counts are large enough to show a difference from the city's. A district that was opened,
+    closed, renamed or redrawn is forecast from its months since then.
+
+    The history begins with the first month whose total exceeds ``recorded_share`` of a recent month's, so that a
+    few misdated incidents do not add empty decades. With 0, it begins with the first incident.
     """
     incidents = read_table(spark, data_dir, "incidents").select("id", "district", "occurred_on").dropna().distinct()
     month = ((F.year("occurred_on") - year) * 12 + F.month("occurred_on") - 1).alias("month")
     counts = checkpoint(count_by(incidents, "district", month))
-    forecast = forecast_months(counts.where(F.col("month") < 0))
+    forecast = forecast_months(counts.where(F.col("month") < 0), recorded_share)
     return forecast.join(counts, ["district", "month"], "left").select(
         "district",
         F.add_months(F.lit(date(year, 1, 1)), F.col("month")).alias("month_start"),
@@ -43,65 +65,75 @@ def forecast_district_counts(spark: SparkSession, data_dir: str, year: int = 202
     )
 
 
-def forecast_months(history: DataFrame) -> DataFrame:
+def forecast_months(history: DataFrame, recorded_share: float = RECORDED_SHARE) -> DataFrame:
     """``(district, month, n_forecast)`` for months 0 to 11, from ``(district, month, n)`` for months below 0.
 
-    A district's weighted counts are summed in three ways: in all, which is its level; by time, which shows whether
-    it grows faster than the city; and by calendar month. Each deviation is shrunk by its expected spread.
+    The calendar bounds the rows of the city and of each district, however many incidents there are.
     """
-    calendar, time_variance = _calendar(history)
-    seen = history.join(calendar, "month").withColumn("seen", F.col("n") * F.col("weight"))
-    by_season = [F.sum(F.when(F.col("season") == season, F.col("seen")).otherwise(0.0)) for season in range(12)]
-    districts = seen.groupBy("district").agg(
-        F.sum("seen").alias("level"),
-        F.sum(F.col("seen") * F.col("years")).alias("lean"),
-        F.array(*by_season).alias("seasons"),
-    )
-    ahead = districts.select("*", F.posexplode("seasons").alias("month", "in_season")).join(calendar, "month")
-    level = F.col("level")
-    trend = F.col("lean") / (level * time_variance + _TREND_SPREAD**-2)
-    season = (F.col("in_season") + _SEASON_SPREAD**-2) / (level * F.col("season_share") + _SEASON_SPREAD**-2)
-    drift = F.greatest(1 + trend * F.col("years"), F.lit(0.0))
-    return ahead.select("district", "month", (level * F.col("per_level") * season * drift).alias("n_forecast"))
+    monthly = dict(history.groupBy("month").agg(F.sum("n")).collect())
+    past = np.arange(min(monthly, default=-1), 0)
+    totals = np.array([monthly.get(month, 0) for month in past], dtype=float)
+    curve, kept = city_curve(past, totals, recorded_share)
+    city = _City(past[0], curve, kept / np.maximum(totals, 1))
 
+    def forecast(counts: pa.Table) -> pa.Table:
+        seen = np.bincount(counts["month"].to_numpy() - city.first_month, counts["n"].to_numpy(), len(city.trust))
+        district, months = pa.repeat(counts["district"][0], 12), np.arange(12, dtype=np.int32)
+        return pa.table({"district": district, "month": months, "n_forecast": _year_ahead(seen, city)})
 
-def _calendar(history: DataFrame) -> tuple[DataFrame, float]:
-    """What the city's monthly totals say about each month, and the variance of ``years`` over the history.
+    return history.groupBy("district").applyInArrow(forecast, "district string, month int, n_forecast double")
 
-    ``weight`` discounts old and freak months, and ``years`` is the time from the history's weighted middle. For a
-    district that behaves like the city, ``season_share`` is the part of its level that falls in this calendar
-    month, and ``per_level`` is its count in this month for each unit of level.
-    """
-    # One row per calendar month, however many incidents there are.
-    city = dict(history.groupBy("month").agg(F.sum("n")).collect())
-    past = np.arange(min(city, default=-1), 0)
-    totals = np.array([city.get(month, 0) for month in past], dtype=float)
-    curve, kept = city_curve(past, totals)
-
-    months, seasons = np.append(past, range(12)), np.append(past % 12, range(12))
-    recency = np.append(0.5 ** (-past / HALF_LIFE_MONTHS), np.zeros(12))
-    weight = recency * np.append(kept / np.maximum(totals, 1), np.zeros(12))
-    per_level = curve / (recency @ curve or 1.0)
-    share = recency * per_level
-    years = (months - share @ months) / 12
-    calendar = table_from_rows(
-        history.sparkSession,
-        zip(months, seasons, weight, years, np.bincount(seasons, share)[seasons], per_level),
-        "month int, season int, weight double, years double, season_share double, per_level double",
-    )
-    return calendar, float(share @ years**2)
 
+def _year_ahead(counts: np.ndarray, city: _City) -> np.ndarray:
+    """The next twelve months of a district with the given monthly counts.
 
-def city_curve(months: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    The weighted counts are summed in three ways: in all, which is its level; by time, which shows whether it grows
+    faster than the city; and by calendar month. Each deviation is shrunk by its expected spread.
+    """
+    months, counts = np.arange(city.first_month, 12), counts * city.trust
+    recency = 0.5 ** (-months[:-12] / HALF_LIFE_MONTHS)
+    recency[: _last_break(counts, city.curve[:-12])] = 0
+    per_level = city.curve / (recency @ city.curve[:-12] or 1.0)
+    seen, share = recency * counts, recency * per_level[:-12]
+    level, years = seen.sum(), (months - share @ months[:-12]) / 12
+    trend = seen @ years[:-12] / (level * (share @ years[:-12] ** 2) + _TREND_SPREAD**-2)
+    in_season, season_share = (np.bincount(months[:-12] % 12, values, 12) for values in (seen, share))
+    season = (in_season + _SEASON_SPREAD**-2) / (level * season_share + _SEASON_SPREAD**-2)
+    return level * per_level[-12:] * season * np.maximum(1 + trend * years[-12:], 0)
+
+
+def _last_break(counts: np.ndarray, curve: np.ndarray) -> int:
+    """The month since which a district's share of the city has been steady, by splitting where it moved most."""
+    months = np.flatnonzero(curve > 0)
+    while len(months) > 1 and (whole := counts[months].sum()):
+        seen, expected = counts[months], curve[months] * (whole / curve[months].sum())
+        before = np.cumsum(seen)[:-1], np.cumsum(expected)[:-1]
+        after = np.cumsum(seen[:0:-1])[::-1], np.cumsum(expected[:0:-1])[::-1]
+        old, new = before[0] / before[1], after[0] / after[1]
+        evidence = sum(n * np.log(np.where(n > 0, n / mean, 1)) for n, mean in (before, after))
+        moved = (evidence > _BREAK_EVIDENCE) & (np.maximum(old, new) > _BREAK_FACTOR * np.minimum(old, new))
+        for split in sorted(np.flatnonzero(moved), key=lambda split: -evidence[split]):
+            since = (seen / expected)[split + 1 :]
+            agreement = np.mean(np.abs(since - new[split]) < np.abs(since - old[split]))
+            opens_or_closes = min(old[split], new[split]) < _CLOSED_SHARE * max(old[split], new[split])
+            if agreement >= _BREAK_AGREEMENT and (len(since) >= _BREAK_MONTHS or opens_or_closes):
+                months = months[split + 1 :]
+                break
+        else:
+            break
+    return months[0] if len(months) else 0
+
+
+def city_curve(months: np.ndarray, totals: np.ndarray, recorded_share: float) -> tuple[np.ndarray, np.ndarray]:
     """Fit an exponential trend times monthly factors to consecutive monthly totals, ignoring freak months.
 
     Returns the curve over those months and twelve more, and the totals with each freak month set to its usual.
     """
     # Months before the records really begin, which a few misdated incidents can add, say nothing about the curve.
-    recorded = np.maximum.accumulate(totals > np.median(totals[-24:]) * _RECORDED_SHARE)
+    recorded = np.maximum.accumulate(totals > np.median(totals[-24:]) * recorded_share)
     # The slope is the median of those between the same calendar month of different years.
     logs = np.log(totals[recorded] + 0.5)
-    slopes = [(logs[lag:] - logs[:-lag]) / lag for lag in range(12, min(len(logs), _LONGEST_LAG_MONTHS), 12)]
+    slopes = [(logs[lag:] - logs[:-lag]) / lag for lag in range(12, len(logs), 12)]
     slope = np.median(np.concatenate(slopes)) if slopes else 0.0
     extended = np.append(months, months[-1] + 1 + np.arange(12))
     trend = np.zeros(len(extended))

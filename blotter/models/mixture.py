@@ -1,5 +1,6 @@
 """Where incidents happen, as a mixture of Gaussian centres fitted by expectation-maximisation."""
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -8,20 +9,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.grouping import count_by
+from blotter.operators.grouping import count_by, total
+from blotter.operators.ordering import number_rows
 from blotter.plans.populations import plane_points
 from blotter.sources.tables import read_table, table_from_rows
 from blotter.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 # No centre is narrower than 100 feet. Without a floor, one busy address would draw a centre into a spike; the
 # lack of one is why Spark's own GaussianMixture is not used.
 MIN_VARIANCE = 10_000.0
-
-_START_POINTS = 8192
-_START_STEPS = 150
-_MAX_PASSES = 30
+MAX_PASSES = 100
 # The least gain in mean log density that is worth another pass over all points.
-_MIN_GAIN = 5e-4
+MIN_GAIN = 5e-4
+
 # The sums that one step needs for each component: weight, first and second moments, and log density.
 _SUMS = ("w", "x", "y", "xx", "yy", "xy", "log_density")
 _RESULT = "component_no int, weight double, mean_x double, mean_y double, var_x double, var_y double, cov_xy double"
@@ -42,7 +44,8 @@ class Mixture(NamedTuple):
         peak = logs.max(axis=0)
         odds = np.exp(logs - peak)
         shares = odds * (counts / odds.sum(axis=0))
-        return _moment_sums(shares, dx, dy, peak + np.log(odds.sum(axis=0)))
+        terms = (1.0, dx, dy, dx * dx, dy * dy, dx * dy, peak + np.log(odds.sum(axis=0)))
+        return np.column_stack([(shares * term).sum(axis=1) for term in terms])
 
     def refit(self, sums: np.ndarray) -> "Mixture":
         """The maximisation step. Raising small eigenvalues to the floor is its exact constrained solution."""
@@ -56,53 +59,36 @@ class Mixture(NamedTuple):
         return Mixture(mass / mass.sum(), self.means + np.column_stack([x, y]), covariances)
 
 
-def _moment_sums(shares: np.ndarray, dx: np.ndarray, dy: np.ndarray, log_density: np.ndarray | float) -> np.ndarray:
-    terms = (1.0, dx, dy, dx * dx, dy * dy, dx * dy, log_density)
-    return np.column_stack([(shares * term).sum(axis=1) for term in terms])
-
+def fit_mixture(
+    points: DataFrame, components: int, max_passes: int = MAX_PASSES, min_gain: float = MIN_GAIN
+) -> Mixture | None:
+    """Fit points ``(x, y)``; None if there are fewer of them than components.
 
-def fit_mixture(points: DataFrame, components: int) -> Mixture | None:
-    """Fit counted points ``(x, y, n)``; None if they stand for fewer points than there are components.
-
-    A small weighted sample supplies a good start. Every pass after that covers all points and brings back only
-    a few sums per component.
+    The start and every step cover all points, and bring back only a few sums per component. The fit ends when a pass
+    gains less than ``min_gain``, and logs a warning if ``max_passes`` ends it first.
     """
-    sample, weights = _priority_sample(points, _START_POINTS)
-    if weights.sum() < components:
+    counted = checkpoint(count_by(points, "x", "y"))
+    n = counted.agg(total("n")).first()[0]
+    if n < components:
         return None
-    mixture = _strips(sample, weights, components)
-    for _ in range(_START_STEPS):
-        mixture = mixture.refit(mixture.sums(sample, weights))
-
-    reached = -np.inf
-    for _ in range(_MAX_PASSES):
-        sums = _sums_over(points, mixture)
+    mixture, reached = _strips(points, n, components), -np.inf
+    for _ in range(max_passes):
+        sums = _sums_over(counted, mixture)
         mixture = mixture.refit(sums)
         previous, reached = reached, sums[:, -1].sum() / sums[:, 0].sum()
-        if reached - previous < _MIN_GAIN:
-            break
+        if reached - previous < min_gain:
+            return mixture
+    logger.warning("The mixture had not converged after %d passes", max_passes)
     return mixture
 
 
-def _priority_sample(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` points with unbiased weights. Busy points are certain to be in, and the draw is repeatable."""
-    lot = (F.pmod(F.xxhash64("x", "y"), F.lit(1 << 52)) + 1) / (1 << 52)
-    top = points.withColumn("priority", F.col("n") / lot).orderBy(F.desc("priority"), "x", "y").limit(size + 1)
-    x, y, n, priority = (column.to_numpy().astype(float) for column in top.toArrow().columns)
-    threshold = priority[size] if len(priority) > size else 0.0
-    return np.column_stack([x, y])[:size], np.maximum(n, threshold)[:size]
-
-
-def _strips(points: np.ndarray, weights: np.ndarray, components: int) -> Mixture:
-    """One component for each of equally heavy strips from south to north; a point on a cut is shared."""
-    order = np.lexsort(points.T)
-    points, weights = points[order], weights[order]
-    ends = np.cumsum(weights)
-    cuts = np.linspace(0, ends[-1], components + 1)[:, None]
-    shares = np.maximum(np.minimum(ends, cuts[1:]) - np.maximum(ends - weights, cuts[:-1]), 0)
-    means = shares @ points / shares.sum(axis=1, keepdims=True)
-    dx, dy = (points[:, axis] - means[:, axis, None] for axis in (0, 1))
-    return Mixture(np.empty(0), means, np.empty(0)).refit(_moment_sums(shares, dx, dy, 0.0))
+def _strips(points: DataFrame, n: int, components: int) -> Mixture:
+    """One component for each of equally heavy strips from south to north."""
+    strip = F.expr(f"(row_no - 1) * {components} div {n}").alias("strip")
+    moments = [F.count("*"), F.avg("x"), F.avg("y"), F.var_pop("x"), F.var_pop("y"), F.covar_pop("x", "y")]
+    strips = np.array(sorted(number_rows(points, ["y", "x"]).groupBy(strip).agg(*moments).collect()))
+    counts, means, spreads = strips[:, 1:2], strips[:, 2:4], strips[:, 4:]
+    return Mixture(np.empty(0), means, np.empty(0)).refit(np.hstack([counts, np.zeros_like(means), counts * spreads]))
 
 
 def _sums_over(points: DataFrame, mixture: Mixture) -> np.ndarray:
@@ -118,10 +104,12 @@ def _sums_over(points: DataFrame, mixture: Mixture) -> np.ndarray:
     return np.array(sorted(totals.collect()))[:, 1:]
 
 
-def location_mixture(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+def location_mixture(
+    spark: SparkSession, data_dir: str, components: int = 8, max_passes: int = MAX_PASSES, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """Model where incidents happen as overlapping Gaussian centres, in feet on the local plane, heaviest first."""
-    points = checkpoint(count_by(plane_points(read_table(spark, data_dir, "incidents")), "x", "y"))
-    fitted = zip(*(fit_mixture(points, components) or ()))
+    points = plane_points(read_table(spark, data_dir, "incidents"))
+    fitted = zip(*(fit_mixture(points, components, max_passes, min_gain) or ()))
     rows = [
         (number, weight, *mean, *covariance.diagonal(), covariance[0, 1])
         for number, (weight, mean, covariance) in enumerate(sorted(fitted, key=lambda part: -part[0]), start=1)

@@ -70,3 +70,6 @@ STREET_BLOCKS = StructType(
 STATIONS = StructType(
     fields(station_id=LongType(), station_name=StringType(), latitude=DoubleType(), longitude=DoubleType())
 )
+PENDING_REPORTS = StructType(
+    fields(report_id=LongType()) + [INCIDENTS[name] for name in ("occurred_on", "iucr", "x_coordinate", "y_coordinate")]
+)

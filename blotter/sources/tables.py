@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "incident_updates": schemas.INCIDENT_UPDATES,
     "street_blocks": schemas.STREET_BLOCKS,
     "stations": schemas.STATIONS,
+    "pending_reports": schemas.PENDING_REPORTS,
 }
 
 

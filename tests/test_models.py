@@ -14,11 +14,11 @@ from blotter.models.arrests import predict_arrest
 from blotter.models.cluster_scan import emerging_cluster_scan
 from blotter.models.codes import predict_index_flag, suggest_missing_codes
 from blotter.models.forecast import forecast_district_counts, forecast_months
-from blotter.models.mixture import location_mixture
+from blotter.models.mixture import MIN_VARIANCE, location_mixture
 from blotter.plans.populations_sql import LOCATED, PLANE_POINTS
 from blotter.sources.tables import table_from_rows
 from tests import awkward
-from tests.support import assert_same_rows, code, query, store_tables
+from tests.support import assert_same_rows, code, numbered, query, store_tables
 
 # Accuracy is only demanded where there is enough to learn from.
 ENOUGH = 5000
@@ -31,10 +31,6 @@ def commonest_by(pairs):
     return {key: min(tally, key=lambda value: (-tally[value], value)) for key, tally in tallies.items()}
 
 
-def numbered(incidents):
-    return [{"id": str(number), **incident} for number, incident in enumerate(incidents)]
-
-
 def test_arrest_probabilities_beat_the_rate_per_offence_group(spark, data_dir):
     rows = query(data_dir, "SELECT DISTINCT id, arrest, primary_type, year(occurred_on) FROM incidents")
     training = [row for row in rows if row[3] and row[3] < 2023 and row[1] is not None]
@@ -166,6 +162,23 @@ def test_forecast_follows_trend_and_seasons_despite_freak_months(spark):
         assert forecast == pytest.approx(truth(sizes[district], month), rel=0.04)
 
 
+@pytest.mark.parametrize("change", [-60, -24, -12, -7, -2])
+def test_forecast_survives_districts_that_open_close_or_are_renamed(spark, change):
+    rng, counts = np.random.default_rng(-change), Counter()
+    for month in range(-108, 12):
+        changing = ["closed", "old name"] if month < change else ["opened", "new name", "also opened"]
+        for district in [*"abcdefghijkl", *changing]:
+            counts[district, month] = int(rng.poisson(40 * (1 + 0.2 * math.sin(month * math.tau / 12))))
+    counts["a", -1] *= 2
+    rows = table_from_rows(spark, [(*key, n) for key, n in counts.items()], "district string, month int, n bigint")
+    errors, naive_errors = Counter(), Counter()
+    for district, month, n in forecast_months(rows.where("month < 0")).collect():
+        errors[district] += (n - counts[district, month]) ** 2
+        naive_errors[district] += (counts[district, month - 12] - counts[district, month]) ** 2
+    assert errors.total() < naive_errors.total()
+    assert errors["closed"] == errors["old name"] == 0 and max(errors.values()) < 12 * 4 * 40
+
+
 def test_forecast_ignores_the_forecast_year(spark, awkward_dir, tmp_path):
     earlier = [row for row in awkward.tables()["incidents"] if row.get("occurred_on", date.max).year < 2024]
     other_dir = store_tables(tmp_path, incidents=earlier)
@@ -211,6 +224,22 @@ def test_mixture_with_a_busy_address(spark, tmp_path, scattered, at_one_address)
     assert_good_mixture(spark, store_tables(tmp_path, incidents=incidents))
 
 
+def test_a_mixture_step_covers_every_point_and_an_early_end_is_reported(spark, tmp_path, caplog):
+    points = np.random.default_rng(1).normal(800_000, 20_000, (16_000, 2)).astype(int)
+    incidents = numbered({"x_coordinate": x, "y_coordinate": y} for x, y in points.tolist())
+    found = location_mixture(spark, store_tables(tmp_path, incidents=incidents), max_passes=1).collect()
+    assert "had not converged after 1 passes" in caplog.text
+
+    odds = []
+    for strip in np.split(points[np.lexsort(points.T)], 8):
+        offsets, covariance = points - strip.mean(axis=0), np.cov(strip.T, bias=True)
+        assert np.linalg.eigvalsh(covariance)[0] > MIN_VARIANCE
+        squared = np.einsum("ij,ij->i", offsets @ np.linalg.inv(covariance), offsets)
+        odds.append(np.exp(-squared / 2) / math.sqrt(np.linalg.det(covariance)))
+    weights = (odds / np.sum(odds, axis=0)).mean(axis=1)
+    assert [row.weight for row in found] == pytest.approx(sorted(weights, reverse=True))
+
+
 def offences(rng, n, x_range, y_range, days):
     return [
         {
@@ -242,6 +271,30 @@ def test_cluster_scan_finds_planted_outbreaks_and_nothing_else(spark, tmp_path):
     assert found == [(20_500, 8500, 14, True), (2500, 25_500, 60, True)]
 
 
+def test_cluster_scan_reports_close_outbreaks_whatever_stray_dates_there_are(spark, tmp_path):
+    rng = random.Random(5)
+    outbreaks = [offences(rng, n, (x, x + 1000), (20_000, 21_000), 10) for n, x in ((150, 15_000), (25, 20_000))]
+    incidents = quiet_city(rng) + outbreaks[0] + outbreaks[1]
+    strays = [{**incidents[0], "occurred_on": date(year, 6, 1)} for year in (2025, 2042, 2042, 9999)]
+    found = []
+    for name, rows in (("clean", incidents), ("misdated", incidents + strays)):
+        data_dir = store_tables(tmp_path / name, incidents=numbered(rows), offence_codes=[code("0110")])
+        found.append(sorted(emerging_cluster_scan(spark, data_dir).collect()))
+    assert [row[1:4] for row in found[0]] == [(15_500, 20_500, 500), (20_500, 20_500, 500)]
+    assert found[1] == found[0]
+
+
+def test_cluster_scan_takes_other_circles_and_periods_and_pending_reports(spark, tmp_path):
+    rng = random.Random(6)
+    wide = offences(rng, 900, (17_000, 25_000), (17_000, 25_000), 365)
+    pending = [{"report_id": number, **report} for number, report in enumerate(wide)]
+    tables = {"incidents": numbered(quiet_city(rng)), "pending_reports": pending * 2, "offence_codes": [code("0110")]}
+    options = {"radii_ft": [1000, 5000], "period_days": [30, 365], "include_pending": True}
+    strongest = min(emerging_cluster_scan(spark, store_tables(tmp_path, **tables), **options).collect())
+    assert (strongest.radius_ft, strongest.first_day, strongest.significant) == (5000, date(2024, 1, 2), True)
+    assert strongest.n_observed < 1200
+
+
 def test_cluster_scan_raises_no_alarm_for_copies_or_chance(spark, tmp_path):
     incidents = numbered(quiet_city(random.Random(4)))
     data_dir = store_tables(tmp_path, incidents=incidents + incidents[-150:-149] * 50, offence_codes=[code("0110")] * 3)
