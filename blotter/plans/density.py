@@ -48,27 +48,47 @@ STUDY_AREA_KM = 30
 MIN_RINGS_TO_FIT = 3
 
 
-def ring_counts(points: DataFrame, centre: Point, *keys: str) -> DataFrame:
-    """The summed ``weight``, as ``n``, of the located points in each non-empty 1 km ring around the centre."""
-    ringed = points.withColumn("ring_km", ring_index(distance_km(centre)))
+def ring_counts(
+    points: DataFrame, centre: Point, *keys: str, ring_width_km: float = 1.0, earth_radius_km: float = EARTH_RADIUS_KM
+) -> DataFrame:
+    """The summed ``weight``, as ``n``, of the located points in each non-empty ring around the centre."""
+    if not (ring_width_km > 0 and earth_radius_km > 0):
+        raise ValueError(f"The ring width and the radius must be positive, not {ring_width_km} and {earth_radius_km}.")
+    ringed = points.withColumn("ring_km", ring_index(distance_km(centre, radius_km=earth_radius_km), ring_width_km))
     return ringed.groupBy(*keys, "ring_km").agg(F.sum("weight").alias("n"))
 
 
-def index_density(incidents: DataFrame, codes: DataFrame, centre: Point) -> DataFrame:
+def index_density(
+    incidents: DataFrame,
+    codes: DataFrame,
+    centre: Point,
+    ring_width_km: float = 1.0,
+    earth_radius_km: float = EARTH_RADIUS_KM,
+) -> DataFrame:
     """``(ring_km, n, density_per_km2)`` of the index offences. ``incidents`` may be a stream."""
-    return ring_counts(index_offences(incidents, codes), centre).select("*", ring_density())
+    offences = index_offences(incidents, codes)
+    rings = ring_counts(offences, centre, ring_width_km=ring_width_km, earth_radius_km=earth_radius_km)
+    return rings.select("*", ring_density(width_km=ring_width_km))
 
 
 def radial_density(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, centre: Point | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    centre: Point | None = None,
+    ring_width_km: float = 1.0,
+    earth_radius_km: float = EARTH_RADIUS_KM,
 ) -> DataFrame:
     """Index offences per square kilometre in each 1 km ring around the centroid of all incidents.
 
     All located incidents place the centroid, but only index offences fill the rings. Passing a known ``centre``
     saves one of the two scans. The result is also written as ``(ring,density)`` lines, innermost ring first.
+    With another ``ring_width_km``, ``ring_km`` counts rings of that width. Give ``earth_radius_km`` for a city at
+    another latitude.
     """
     incidents, codes = read_tables(spark, data_dir, "incidents", "offence_codes")
-    density = checkpoint(index_density(incidents, codes, centre or find_centroid(incidents)).orderBy("ring_km"))
+    rings = index_density(incidents, codes, centre or find_centroid(incidents), ring_width_km, earth_radius_km)
+    density = checkpoint(rings.orderBy("ring_km"))
     write_lines(density, density_line(), output_dir or new_folder(spark, "radial-density"))
     return density
 

@@ -11,7 +11,6 @@ from blotter.sources.tables import read_table, read_tables
 from blotter.workspace import checkpoint
 
 DISTRICT_WIDTH = 3
-MIN_CUT_LENGTH = 12
 # The ways in which a keyed name can differ from the registered one, most convincing first.
 MATCH_KINDS = ("case or spaces", "one typo", "cut short")
 
@@ -102,9 +101,9 @@ def _patterns(register: DataFrame) -> DataFrame:
     return _each_position(register).selectExpr(
         "block",
         "digits",
-        f"""stack(2,
+        """stack(2,
             if(i > length(name), name, overlay(name, 'x', i, 1)),
-            if(i BETWEEN {MIN_CUT_LENGTH} AND length(name) - 1, concat(left(name, i), 'z'), NULL)
+            if(i < length(name), concat(left(name, i), 'z'), NULL)
         ) AS pattern""",
     )
 

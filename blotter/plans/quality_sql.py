@@ -41,7 +41,7 @@ compared AS (
     SELECT k.block, r.block AS meant,
            CASE WHEN k.name = r.name THEN 1 WHEN damerau_levenshtein(k.name, r.name) = 1 THEN 2
                 WHEN length(k.name) + length(r.name) = 1 THEN 2
-                WHEN length(k.name) >= 12 AND starts_with(r.name, k.name) THEN 3 END AS kind
+                WHEN length(k.name) > 0 AND starts_with(r.name, k.name) THEN 3 END AS kind
     FROM keyed k JOIN (SELECT block, {_TIDIED} FROM street_blocks) r USING (digits)
 )
 SELECT block, n, ['case or spaces', 'one typo', 'cut short'][min(kind)] AS match_kind,

@@ -30,6 +30,19 @@ def test_bands_may_overlap_and_be_empty(spark, tmp_path):
         distance_band_density(spark, data_dir, [Band("backwards", 3, 1)])
 
 
+def test_density_with_other_rings_on_another_globe(spark, tmp_path):
+    data_dir, twice = on_a_meridian(tmp_path, [0.1, 0.6, 0.7]), 2 * KM_PER_DEGREE * 180 / math.pi
+    density = radial_density(spark, data_dir, centre=Point(0, 0), ring_width_km=0.5, earth_radius_km=twice)
+    assert_same_rows(density, [(0, 1, 1 / (0.25 * math.pi)), (2, 2, 2 / (1.25 * math.pi))])
+
+
+def test_a_name_cut_very_short_matches_if_it_is_unique(spark, tmp_path):
+    register = [{"block": name} for name in ("12 N OAK STREET", "12 N ELM STREET")]
+    data_dir = store_tables(tmp_path, incidents=[{"block": "12 N O"}, {"block": "12 N"}], street_blocks=register)
+    expected = [("12 N O", 1, "cut short", "12 N OAK STREET"), ("12 N", 1, "cut short", None)]
+    assert_same_rows(match_miskeyed_blocks(spark, data_dir), expected)
+
+
 def test_density_around_a_known_centre(spark, tmp_path):
     density = radial_density(spark, on_a_meridian(tmp_path, [0.5, -0.5, 2.5]), centre=Point(0, 0))
     assert_same_rows(density, [(0, 2, 2 / math.pi), (2, 1, 1 / (5 * math.pi))])
@@ -63,7 +76,7 @@ def test_each_kind_of_miskeyed_block(spark, tmp_path):
         "002XX W OAK AV": ("cut short", oak),
         "001XX E MAIN ST": ("one typo", None),
         "003XX N MAIN ST": (None, None),
-        "002XX W": (None, None),
+        "002XX W": ("cut short", "002XX W OAK AVENUE"),
         "long " * 5000: (None, None),
     }
     incidents = [{"id": str(number), "block": block} for number, block in enumerate([main, *expected])]
