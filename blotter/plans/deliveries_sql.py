@@ -11,7 +11,7 @@ def _lines_sql(text: str) -> str:
     """
 
 
-_PARSED = parsed_lines_sql(f"({_lines_sql('replace(file_text, chr(13) || chr(10), chr(10))')})")
+PARSED_FILES = parsed_lines_sql(f"({_lines_sql('replace(file_text, chr(13) || chr(10), chr(10))')})")
 
 SPLIT_FILE_LINES = _lines_sql("file_text")
 
@@ -24,7 +24,7 @@ FROM incident_files
 STRICT_FILE_LOAD = f"""
 SELECT file_id, count(line_no) AS n_lines, count(reason) AS n_invalid,
        min(line_no) FILTER (reason IS NOT NULL) AS first_invalid_line, count(reason) = 0 AS accepted
-FROM incident_files LEFT JOIN {_PARSED} USING (file_id) GROUP BY file_id
+FROM incident_files LEFT JOIN {PARSED_FILES} USING (file_id) GROUP BY file_id
 """
 
-RESUMABLE_FILE_LOAD = f"SELECT file_id, line_no, {INCIDENT_COLUMNS} FROM {_PARSED} WHERE reason IS NULL"
+RESUMABLE_FILE_LOAD = f"SELECT file_id, line_no, {INCIDENT_COLUMNS} FROM {PARSED_FILES} WHERE reason IS NULL"

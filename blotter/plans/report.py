@@ -7,18 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.delimited import join_fields, quote_field
-from blotter.functions.geo import Point
+from blotter.functions.geo import ROW_POINT, Point, is_located
 from blotter.functions.text import count_line, density_line, map_url, point_label
-from blotter.operators.grouping import count_by
+from blotter.operators.grouping import total
 from blotter.plans.code_audit import WORDING, code_candidates, coverage
 from blotter.plans.density import index_density
 from blotter.plans.loading import restore_code_file, restore_exports
-from blotter.plans.populations import centroid, unmatched
-from blotter.plans.profile import table_sizes
+from blotter.plans.populations import unmatched
 from blotter.sources.loads import load_code_csv, load_incident_csv
 from blotter.sources.tables import read_tables, table_from_rows, write_table
 from blotter.sources.text_files import write_lines
-from blotter.workspace import checkpoint, new_folder
+from blotter.workspace import Scratch, checkpoint, new_folder
 
 # Where the inputs lie under the path prefix.
 CODE_FILE = "data/iucr.csv"
@@ -68,20 +67,25 @@ def run_report(spark: SparkSession, prefix: str, output_dir: str | None = None,
 def report_entries(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per entry of the report, named by ``section``; the columns that a section does not use are null."""
     spark = incidents.sparkSession
-    wordings = checkpoint(count_by(incidents, *WORDING))
+    located = [F.sum(F.when(is_located(), F.col(axis))).alias(axis) for axis in ROW_POINT]
+    tallies = [F.count("*").alias("n"), F.count_if(is_located()).alias("n_located"), *located]
+    wordings = checkpoint(incidents.groupBy(*WORDING).agg(*tallies))
     unknown = checkpoint(unmatched(wordings, codes))
     per_code, per_unknown_code = (rows.groupBy("iucr").agg(F.sum("n").alias("n")) for rows in (wordings, unknown))
-    mean = centroid(incidents).first()
+    means = [F.try_divide(F.sum(axis), F.sum("n_located")) for axis in ROW_POINT]
+    *centre, n_located, n_incidents = wordings.agg(*means, total("n_located"), total("n")).first()
     sections = {
+        "incidents": table_from_rows(spark, [(n_incidents,)], "n bigint"),
         "per_code": per_code.withColumnRenamed("iucr", "code"),
         "index_list": codes.where("is_index"),
         "joined": coverage(per_code, codes).select(F.col("n_joined").alias("n")),
         "missing": per_unknown_code.withColumnRenamed("iucr", "code"),
         "candidates": code_candidates(unknown),
-        "centroid": table_from_rows(spark, [mean], "latitude double, longitude double, n bigint"),
-        "density": index_density(incidents, codes, Point(mean.latitude, mean.longitude)),
+        "centroid": table_from_rows(spark, [(*centre, n_located)], "latitude double, longitude double, n bigint"),
+        "density": index_density(incidents, codes, Point(*centre)),
     }
-    sizes = table_sizes(incidents, codes).toDF("incidents", "codes", "index_codes").unpivot([], None, "section", "n")
+    sizes = codes.agg(F.count("*").alias("codes"), F.count_if("is_index").alias("index_codes"))
+    sizes = sizes.unpivot([], None, "section", "n")
     parts = [sizes, *(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).select(*_REPORT_COLUMNS)
 
@@ -115,7 +119,8 @@ def _entry_text() -> Column:
 def full_incident_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived exports and code file under a prefix, and run the whole report on them."""
     incident_lines, code_lines = read_tables(spark, data_dir, "incident_lines", "code_lines")
-    prefix = new_folder(spark, "report-input")
-    restore_code_file(code_lines, f"{prefix}/{CODE_FILE}")
-    restore_exports(incident_lines, f"{prefix}/{INCIDENT_FOLDER}")
-    return run_report(spark, prefix, output_dir)
+    with Scratch(spark) as scratch:
+        prefix = scratch.new_path()
+        restore_code_file(code_lines, f"{prefix}/{CODE_FILE}")
+        restore_exports(incident_lines, f"{prefix}/{INCIDENT_FOLDER}")
+        return run_report(spark, prefix, output_dir)

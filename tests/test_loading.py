@@ -8,15 +8,19 @@ import pytest
 from blotter.plans.deliveries import DeliveryLoader, strict_file_load
 from blotter.plans.deliveries_sql import RESUMABLE_FILE_LOAD, STRICT_FILE_LOAD
 from blotter.plans.exports import export_incidents_csv
-from blotter.plans.loading import validate_incident_lines
+from blotter.plans.intake import reconcile_incident_sources
+from blotter.plans.loading import load_codes, load_incidents, validate_incident_lines
+from blotter.plans.report import full_incident_report
 from blotter.session import scoped_settings
+from blotter.sources import storage
 from blotter.sources.commits import OverlappingWriteError
 from blotter.sources.loads import InvalidLineError, load_code_csv, load_incident_csv
 from blotter.sources.records import parse_incident_lines
 from blotter.sources.tables import read_table, table_from_rows
 from blotter.sources.text_files import read_lines
+from blotter.workspace import shared_folder
 from tests.awkward import MALFORMED_FIELDS, MISSHAPEN_LINES, VALID_FIELDS
-from tests.support import assert_matches_sql, assert_same_rows, csv_line, query
+from tests.support import assert_matches_sql, assert_same_rows, csv_line, query, store_tables
 
 
 def test_each_kind_of_line_gets_its_reason(spark):
@@ -109,3 +113,41 @@ def test_no_line_is_lost_or_doubled_where_a_file_is_split(spark, tmp_path):
     (tmp_path / "lines.txt").write_bytes(text.encode())
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "11"}):
         assert_same_rows(read_lines(spark, str(tmp_path)).select("line_text"), list(zip(lines)))
+
+
+def test_a_leading_byte_order_mark_survives_the_export(spark, tmp_path):
+    ids = ["\ufeff1", "\ufeff\ufeff2", "3"]
+    exported = export_incidents_csv(spark, store_tables(tmp_path, incidents=[{"id": text} for text in ids]))
+    assert_same_rows(exported, [(csv_line(id=text),) for text in ids])
+
+
+@pytest.mark.parametrize("job", [load_incidents, load_codes, full_incident_report])
+def test_a_load_leaves_no_staging_folder(spark, awkward_dir, tmp_path, job):
+    before = storage.list_names(spark, shared_folder(spark))
+    assert not job(spark, awkward_dir, f"{tmp_path}/loaded").isEmpty()
+    assert storage.list_names(spark, shared_folder(spark)) == before
+
+
+def test_the_intake_accounts_for_every_record_by_hand(spark, tmp_path):
+    day, written = date(2020, 1, 2), "01/02/2020 01:00:00 AM"
+    exported = [csv_line(id="a", updated_on=written), csv_line(id="b", iucr="old"), "cut,short", csv_line(iucr="0110")]
+    delivered = f"{csv_line(id='b', iucr='first')}\r\n{csv_line(id='b', iucr='second')}\r\n"
+    data_dir = store_tables(
+        tmp_path / "tables",
+        incidents=[{"id": "a", "updated_on": day}] * 2,
+        incident_lines=[{"line_id": n, "export_id": 9, "line_text": text} for n, text in enumerate(exported)],
+        incident_files=[{"file_id": 5, "file_text": delivered}],
+        incident_updates=[{"delivery_id": 1, "id": "a"}, *[{"delivery_id": 2, "id": "c"}] * 2],
+    )
+    account = reconcile_incident_sources(spark, data_dir, f"{tmp_path}/intake")
+    outcomes = {
+        "stored": {"repeat": 2},
+        "export": {"kept": 1, "superseded": 1, "invalid": 1, "no_id": 1},
+        "files": {"kept": 1, "superseded": 1},
+        "feed": {"kept": 1, "repeat": 1, "superseded": 1},
+    }
+    assert_same_rows(account, [(source, *count) for source, counts in outcomes.items() for count in counts.items()])
+    table, quarantine = (spark.read.parquet(f"{tmp_path}/intake/{name}") for name in ("incidents", "quarantine"))
+    kept = [("a", None, "export"), ("b", "second", "files"), ("c", None, "feed")]
+    assert_same_rows(table.select("id", "iucr", "source"), kept)
+    assert_same_rows(quarantine.select("export_id", "line_id", "line_text"), [(9, n, exported[n]) for n in (2, 3)])
