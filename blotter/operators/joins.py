@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from blotter.operators.sketches import frequent_values, limit_fan_in
+from blotter.operators.sketches import frequent_values
 
 logger = logging.getLogger(__name__)
 
@@ -107,7 +107,7 @@ def hot_key_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(1 / partitions, _MIN_HOT_SHARE)
     key_hash = F.xxhash64(*on)
-    hot = limit_fan_in(facts.select(key_hash.alias("key"))).agg(frequent_values("key", share, share / 2)).first()[0]
+    hot = frequent_values(facts.select(key_hash.alias("key")), share, share / 2).select(F.inline("key")).collect()
     logger.info("Joining on %s by shuffle, with %d hot keys", ", ".join(on), len(hot))
     if not hot:
         return facts.join(lookup.hint("merge"), list(on), how)

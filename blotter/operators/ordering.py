@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.operators.sketches import limit_fan_in
+from blotter.operators.sketches import FAN_IN
 from blotter.workspace import checkpoint
 
 # monotonically_increasing_id holds the partition above this many bits of position within it.
@@ -34,9 +34,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], partitions: int
     return placed.select(*rows.columns, (first_row_no + position).alias("row_no"))
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows with their place as ``row_no``. Each task keeps a heap; only k rows are ranked."""
-    first = limit_fan_in(rows).orderBy(*order).limit(k)
+def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, fan_in: int = FAN_IN) -> DataFrame:
+    """The first ``k`` rows with their place as ``row_no``. Each task keeps a heap; only k rows are ranked.
+
+    One task merges all the heaps, so a table of many files is first reduced within each run of ``fan_in`` partitions.
+    """
+    if len(rows.inputFiles()) > fan_in:
+        branches = rows.withColumn("_branch", F.floor(F.spark_partition_id() / fan_in))
+        rows = top_rows_per_group(branches, ["_branch"], order, k).select(*rows.columns)
+    first = rows.orderBy(*order).limit(k)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 

@@ -1,36 +1,42 @@
 """Aggregates that answer from a mergeable summary of fixed size instead of shuffling every value."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The summaries of this many partitions are merged in one task.
+FAN_IN = 1024
+
 # A frequent-items sketch with m counters miscounts by at most 3.5 / m of all rows.
 _MISCOUNT_FACTOR = 3.5
-# A cluster that allocates executors on demand may report few cores at first.
-_MIN_PARTITIONS = 1024
-
-
-def limit_fan_in(rows: DataFrame) -> DataFrame:
-    """Merge partitions, without a shuffle, ahead of a summary of the whole table.
-
-    One task combines the summaries of all partitions. Their number should follow the cluster and not the data.
-    """
-    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_PARTITIONS))
+# A KLL sketch of size k is all but surely within this over k of the true rank.
+_RANK_ERROR_FACTOR = 4
 
 
-def frequent_values(column: str, min_share: float, max_error: float) -> Column:
-    """Aggregate to an array of ``(item, count)`` for the values whose estimate reaches ``min_share`` of the rows.
+def frequent_values(rows: DataFrame, min_share: float, max_error: float) -> DataFrame:
+    """One row with, for each column, the ``(item, count)`` of the values whose estimate reaches ``min_share``.
 
-    Null is a value too. Estimates are off by at most ``max_error`` of the rows, and the array cannot be
-    longer than ``1 / (min_share - max_error)``.
+    Null is a value too. Estimates are off by at most ``max_error`` of the rows, and an array cannot be
+    longer than ``1 / (min_share - max_error)``. No rows give no row.
     """
     if not 0 < max_error < min_share:
         raise ValueError("max_error must lie between 0 and min_share.")
     most = math.ceil(1 / (min_share - max_error))
     counters = max(most, math.ceil(_MISCOUNT_FACTOR / max_error))
-    floor = F.count("*") * min_share
-    return F.filter(F.expr(f"approx_top_k(`{column}`, {most}, {counters})"), lambda top: top["count"] >= floor)
+    merged = _in_two_levels(rows, "approx_top_k_accumulate", "approx_top_k_combine", counters)
+    tops = {name: F.expr(f"approx_top_k_estimate(`{name}`, {most})") for name in rows.columns}
+    floor = F.col("_n") * min_share
+    return merged.select(*(F.filter(tops[name], lambda top: top["count"] >= floor).alias(name) for name in tops))
+
+
+def quantiles(values: DataFrame, shares: Sequence[float], rank_error: float) -> DataFrame:
+    """One row with the number ``n`` of one column's doubles and the ``estimates`` of its quantiles; none if empty."""
+    size = math.ceil(_RANK_ERROR_FACTOR / rank_error)
+    merged = _in_two_levels(values.toDF("value"), "kll_sketch_agg_double", "kll_merge_agg_double", size)
+    ranks = ", ".join(f"{share}D" for share in shares)
+    return merged.selectExpr("_n AS n", f"kll_sketch_get_quantile_double(value, array({ranks})) AS estimates")
 
 
 def distinct_estimate(column: str, precision: int = 14) -> Column:
@@ -38,3 +44,14 @@ def distinct_estimate(column: str, precision: int = 14) -> Column:
     # Hashing first makes the empty string count, which the sketch would skip.
     hashed = F.when(F.isnotnull(column), F.xxhash64(column))
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision))
+
+
+def _in_two_levels(rows: DataFrame, build: str, merge: str, size: int) -> DataFrame:
+    """The row count ``_n`` and a sketch of each column, merged first within runs of partitions and then across them."""
+    sketches = rows.groupBy(F.floor(F.spark_partition_id() / FAN_IN)).agg(
+        F.count("*").alias("_n"), *(F.expr(f"{build}(`{name}`, {size})").alias(name) for name in rows.columns)
+    )
+    # With a key, a task that has no rows passes on no empty sketch.
+    return sketches.groupBy(F.lit(True)).agg(
+        F.sum("_n").alias("_n"), *(F.expr(f"{merge}(`{name}`, {size})").alias(name) for name in rows.columns)
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY_CENTRE, Point, distance_km, is_located, ring_area_km2
-from blotter.operators.sketches import distinct_estimate, frequent_values, limit_fan_in
+from blotter.operators.sketches import distinct_estimate, frequent_values, quantiles
 from blotter.plans.density import ring_counts
 from blotter.plans.populations import find_centroid, index_offences
 from blotter.sources.tables import read_table, read_tables
@@ -30,11 +30,9 @@ def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0004) -> DataFrame:
     """Estimate the percentiles 1 to 99 of the distance from the centroid, to within ``rank_error`` of the rows."""
     incidents = read_table(spark, data_dir, "incidents")
-    shares = F.expr(f"array({', '.join(f'{percent / 100}D' for percent in range(1, 100))})")
-    estimates = F.percentile_approx(distance_km(find_centroid(incidents)), shares, round(1 / rank_error))
+    distances = incidents.where(is_located()).select(distance_km(find_centroid(incidents)))
     return (
-        limit_fan_in(incidents.where(is_located()))
-        .agg(F.count("*").alias("n"), estimates.alias("estimates"))
+        quantiles(distances, [percent / 100 for percent in range(1, 100)], rank_error)
         .select("n", F.posexplode("estimates").alias("position", "distance_km"))
         .select((F.col("position") + 1).alias("percent_no"), "n", "distance_km")
     )
@@ -48,11 +46,9 @@ def approx_hot_keys(
     max_error: float = 0.0005,
 ) -> DataFrame:
     """Spot the values that hold at least about ``min_share`` of the rows, in one scan and without a shuffle by key."""
-    hot = (F.struct(F.lit(name), frequent_values(name, min_share, max_error)) for name in key_columns)
     return (
-        limit_fan_in(read_table(spark, data_dir, "incidents"))
-        .agg(F.map_from_entries(F.array(*hot)).alias("hot"))
-        .select(F.explode("hot").alias("key_column", "values"))
+        frequent_values(read_table(spark, data_dir, "incidents").select(*key_columns), min_share, max_error)
+        .unpivot([], None, "key_column", "values")
         .select("key_column", F.inline("values").alias("key_value", "approx_rows"))
         .where(F.isnotnull("key_value"))
     )

@@ -4,6 +4,7 @@ import math
 import operator
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 from uuid import uuid4
 
 import pyarrow as pa
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from blotter.operators.components import connected_components
 from blotter.operators.custom import Fold, fold_by_key, map_partitions, row_by_row
 from blotter.operators.grouping import cogroup
-from blotter.operators.ordering import exact_percentiles, number_rows, top_rows_per_group
+from blotter.operators.ordering import exact_percentiles, number_rows, top_rows, top_rows_per_group
 from blotter.operators.sets import intersect_rows, subtract_rows
-from blotter.sources.tables import table_from_rows
+from blotter.operators.sketches import frequent_values, quantiles
+from blotter.sources.tables import table_from_rows, write_table
 from tests.support import assert_same_rows, groups_of, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -105,3 +107,12 @@ def test_connected_components_across_many_tasks(spark, shape, kind):
         found[int(component)].append(int(vertex))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_of(graphs()[shape])))
     assert all(name in members for name, members in found.items())
+
+
+def test_summaries_of_many_partitions_are_merged_in_two_levels(spark, tmp_path):
+    numbers = write_table(spark.range(0, 1000, 1, 8), f"{tmp_path}/numbers")
+    assert_same_rows(top_rows(numbers, [F.desc("id")], 2, fan_in=3), [(1, 999), (2, 998)])
+    with mock.patch("blotter.operators.sketches.FAN_IN", 3):
+        hot = frequent_values(numbers.selectExpr("if(id % 4 = 0, -1, id) AS key"), 0.1, 0.001)
+        assert_same_rows(hot.select(F.inline("key")), [(-1, 250)])
+        assert_same_rows(quantiles(numbers.selectExpr("double(id + 1)"), [0.25, 0.5], 0.001), [(1000, [250.0, 500.0])])
