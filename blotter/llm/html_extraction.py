@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import columns_by_bytes, strings
+from blotter.llm.batches import columns_by_bytes, limit_transfers, strings
 from blotter.llm.html_blocks import TagPath, TextNode, is_inline, read_page
 from blotter.llm.tables import read_corpus_table
 
@@ -67,6 +67,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     whole, also if they are cut off. Paths that tie are all kept. Null ids and addresses and repeated rows each keep
     their row, other columns are ignored, and no rows give no rows.
     """
+    limit_transfers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import Batches, bounds_of, by_bytes, strings
+from blotter.llm.batches import Batches, bounds_of, by_bytes, limit_transfers, strings
 from blotter.workspace import checkpoint
 
 DISCOUNT = 0.75
@@ -87,6 +87,7 @@ class CharacterModel:
 
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     """``(label, gram, n)`` over all rows of ``(label, text)``. Each batch is counted before anything is shuffled."""
+    limit_transfers(texts.sparkSession)
 
     def count(batches: Batches) -> Batches:
         for batch in batches:

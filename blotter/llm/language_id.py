@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import columns_by_bytes, strings
+from blotter.llm.batches import columns_by_bytes, limit_transfers, strings
 from blotter.llm.kneser_ney import CharacterModel, NGrams, count_ngrams, estimate_models
 from blotter.llm.tables import read_corpus_table, texts_of
 from blotter.workspace import checkpoint
@@ -90,6 +90,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prediction(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
+    limit_transfers(spark)
     order, languages = identifier.order, np.array(list(identifier.models), object)
     limits = np.array([identifier.limits.get(language, math.inf) for language in languages])
     # Bare arrays, because a broadcast can only hold what executors can import.

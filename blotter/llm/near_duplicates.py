@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import Batches, binary_column, by_bytes, columns_by_bytes, flat_bytes
+from blotter.llm.batches import Batches, binary_column, by_bytes, columns_by_bytes, flat_bytes, limit_transfers
 from blotter.llm.linking import PairTest, link_alike
 from blotter.llm.minhash import Resemblance, estimate_similarity, minima_of, pack_signatures
 from blotter.llm.tables import KEY_TYPE, keyed_rows, keyed_texts, read_corpus_table
@@ -67,6 +67,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _memberships(docs: DataFrame, resemblance: Resemblance, block_nodes: int) -> DataFrame:
     """``(key, n_shingles, component_id, kept, is_chosen)`` for each row; one key of each group is chosen."""
+    limit_transfers(docs.sparkSession)
     texts = keyed_texts(docs)
     # Documents are ranked by id, with null ids last.
     rank = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")

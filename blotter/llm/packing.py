@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from blotter.llm.batches import Batches, binary_column, by_bytes, ranges
+from blotter.llm.batches import Batches, binary_column, by_bytes, limit_transfers, ranges
 from blotter.llm.tables import read_corpus_table, texts_of
 from blotter.llm.tokenizer import ID_TYPE, ship_tokenizer
 
@@ -46,6 +46,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}.")
+    limit_transfers(docs.sparkSession)
     texts = texts_of(docs)
     total_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES)).first()[0]
     groups = math.ceil((total_bytes or 1) / group_bytes)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import columns_by_bytes
+from blotter.llm.batches import columns_by_bytes, limit_transfers
 from blotter.llm.tables import read_corpus_table, texts_of
 from blotter.llm.tokenizer import ship_tokenizer
 
@@ -20,6 +20,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, limit: int
     A null text is empty, with no bytes and no tokens. A text of any length is counted whole. Null ids and repeated
     rows each keep their row, other columns are ignored, and no rows give no rows.
     """
+    limit_transfers(docs.sparkSession)
     open_encoder = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
     @F.arrow_udf("long")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import stream_vbyte
-from blotter.llm.batches import Batches, binary_column, bounds_of, by_bytes, flat_bytes
+from blotter.llm.batches import Batches, binary_column, bounds_of, by_bytes, flat_bytes, limit_transfers
 from blotter.llm.tables import read_corpus_table, texts_of
 from blotter.llm.tokenizer import ID_TYPE, ship_tokenizer
 from blotter.session import shuffle_width
@@ -53,6 +53,7 @@ def write_token_files(
     spark = docs.sparkSession
     if storage.exists(spark, folder):
         raise FileExistsError(folder)
+    limit_transfers(spark)
     storage.make_folder(spark, f"{folder}/shards")
     uri = storage.full_uri(spark, folder)
     with Scratch(spark) as scratch:

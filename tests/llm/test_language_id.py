@@ -14,7 +14,10 @@ from tests.llm.corpus import documents, odd_rows, prose, store_corpus, stored_ro
 from tests.support import assert_same_rows
 
 # Made-up languages.
-SYLLABLES = {"xa": "th er on an re he in ed nd ha at en es of or nt ea ti", "xb": "sch ung ei ge ver ä ö ch en er te be"}
+SYLLABLES = {
+    "xa": "th er on an re he in ed nd ha at en es of or nt ea ti",
+    "xb": "sch ung ei ge ver ä ö ch en er te be",
+}
 
 
 def labelled(spark, rows):
@@ -76,7 +79,8 @@ def test_odd_rows(spark, identifier):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_identifier(labelled(spark, [("same text", "xb"), ("same text", "xa")]))
-    assert_same_rows(identify_languages(documents(spark, [(1, "same")]), twins).select("lang_pred", "score"), [("xa", 0.5)])
+    found = identify_languages(documents(spark, [(1, "same")]), twins)
+    assert_same_rows(found.select("lang_pred", "score"), [("xa", 0.5)])
 
 
 def test_without_training_only_letterless_texts_are_rejected(spark):
