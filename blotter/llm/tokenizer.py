@@ -4,15 +4,18 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from blotter.llm.batches import BATCH_BYTES, binary_column, bounds_of, flat_bytes, runs
+from blotter.llm.batches import BATCH_BYTES, binary_column, bounds_of, flat_bytes, runs, strings, valid_utf8
 from blotter.llm.words import is_space
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -22,8 +25,7 @@ ID_TYPE = np.dtype("<u4")
 # What a task may spend on remembered segments, and what Python adds to the bytes of each.
 _MEMO_BYTES = 96 << 20
 _ENTRY_BYTES = 130
-# The library keeps about a kilobyte for each string of a call.
-_SEGMENTS_PER_CALL = 8192
+_SEGMENTS_PER_STRING = 64
 
 
 def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], "Encoder"]:
@@ -49,7 +51,9 @@ class Encoder:
 
     def __init__(self, definition: bytes, is_sentencepiece: bool = False):
         self._encode = _open_sentencepiece(definition) if is_sentencepiece else _open_tokenizers(definition)
-        self._may_cut = not is_sentencepiece and _is_plain_byte_level(json.loads(definition))
+        settings = {} if is_sentencepiece else json.loads(definition)
+        self._may_cut = _is_plain_byte_level(settings)
+        self._token_bytes = _token_bytes(settings) if self._may_cut else None
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
@@ -63,13 +67,13 @@ class Encoder:
         """The ids of all texts, with ``end_id`` after each, and the bounds of each text among them."""
         data, cuts, first_segments = self._cut(texts)
         parts = [ids.take(order) for ids, order in self._encode_segments(data, cuts)]
-        flat, segment_bounds = flat_bytes(pa.chunked_array(parts, pa.large_binary()).combine_chunks())
+        flat, segment_bounds = flat_bytes(pa.chunked_array(parts, pa.binary()).combine_chunks())
         bounds = segment_bounds[first_segments] // ID_TYPE.itemsize
         return np.insert(flat.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes of the texts, the bounds of the segments, and the bounds of each text among the segments."""
-        data, bounds = flat_bytes(texts)
+        data, bounds = flat_bytes(valid_utf8(texts))
         is_cut = _safe_boundaries(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -79,20 +83,31 @@ class Encoder:
         """Per ``BATCH_BYTES`` of segments, the ids of the different ones and the order in which they occur."""
         for run in runs(cuts, BATCH_BYTES):
             segments = binary_column(data, cuts[run.start : run.stop + 1]).dictionary_encode()
-            yield self._look_up(segments.dictionary.to_numpy(zero_copy_only=False)), segments.indices.to_numpy()
+            yield self._look_up(segments.dictionary), segments.indices.to_numpy()
 
-    def _look_up(self, segments: np.ndarray) -> pa.Array:
+    def _look_up(self, segments: pa.Array) -> pa.Array:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, segments))
-        unknown = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), _SEGMENTS_PER_CALL):
-            wanted = unknown[first : first + _SEGMENTS_PER_CALL]
-            encoded = self._encode([segment.decode(errors="replace") for segment in segments[wanted]])
-            for index, ids in zip(wanted, encoded):
-                found[index] = self._memo[segments[index]] = np.array(ids, ID_TYPE).tobytes()
-                self._memo_bytes += _ENTRY_BYTES + len(segments[index]) + len(found[index])
-        return pa.array(found, pa.large_binary())
+        keys = segments.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._memo.get, keys)), pa.binary())
+        is_new = found.is_null().to_numpy(zero_copy_only=False)
+        new = segments.filter(is_new)
+        ids = self._encode_new(new)
+        self._memo.update(zip(keys[is_new], ids.to_numpy(zero_copy_only=False)))
+        self._memo_bytes += _ENTRY_BYTES * len(new) + new.nbytes + ids.nbytes
+        return pc.replace_with_mask(found, pa.array(is_new), ids)
+
+    def _encode_new(self, segments: pa.Array) -> pa.Array:
+        if not self._may_cut:
+            encoded = self._encode(strings(segments))
+            return binary_column(np.fromiter(chain(*encoded), ID_TYPE), bounds_of([len(ids) for ids in encoded]))
+        # The library spends as much on a string as on a word in it. So segments stay together wherever they meet at a
+        # safe boundary, and the bytes of the tokens tell where the ids of each begin.
+        data, bounds = flat_bytes(segments)
+        is_apart = ~_safe_boundaries(data)[bounds]
+        is_apart[::_SEGMENTS_PER_STRING] = True
+        ids = np.fromiter(chain(*self._encode(strings(binary_column(data, bounds[is_apart])))), ID_TYPE)
+        return binary_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _open_tokenizers(definition: bytes) -> Callable[[list[str]], list[list[int]]]:
@@ -109,13 +124,16 @@ def _open_sentencepiece(definition: bytes) -> Callable[[list[str]], list[list[in
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    """Whether text goes straight to the standard byte-level splitter, and no added token can span a cut."""
-    splitter = settings.get("pre_tokenizer") or {}
+    """Whether text goes straight to the standard byte-level splitter, and tokens are bytes that span no cut."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings.get("model", {})
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
+        and model.get("type") == "BPE"
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
             for token in settings.get("added_tokens", [])
@@ -123,6 +141,13 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
+def _token_bytes(settings: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary spells each byte as one character."""
+    lengths = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in settings.get("added_tokens", [])}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
 def _safe_boundaries(data: np.ndarray) -> np.ndarray:
     """Flags for the offsets at which the byte-level splitter ends a piece, whatever comes before and after.
 
