@@ -19,7 +19,7 @@ from blotter.llm.linking import PairTest, link_alike
 from blotter.llm.minhash import Resemblance, estimate_similarity, minima_of, pack_signatures
 from blotter.llm.tables import KEY_TYPE, keyed_rows, keyed_texts, read_corpus_table
 from blotter.operators.components import connected_components
-from blotter.operators.joins import hot_key_join
+from blotter.operators.joins import hot_key_join, sift
 from blotter.workspace import Scratch, checkpoint
 
 BLOCK_NODES = 1024
@@ -83,7 +83,7 @@ def _memberships(docs: DataFrame, resemblance: Resemblance, block_nodes: int) ->
 
         weight = (_TEXT_WEIGHT + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
         near = scratch.table(_with_groups(nodes, likely).select("group", "node", weight, "first.key", "signature"))
-        near_texts = texts.join(near, "key", "left_semi").dropDuplicates(["key"])
+        near_texts = sift(texts, near, ["key"]).join(near, "key", "left_semi").dropDuplicates(["key"])
         confirmed = link_alike(near, near_texts, partial(_compare_sets, resemblance), block_nodes, scratch)
 
         linked = scratch.table(_with_groups(nodes, confirmed).select("group", "digest", "first"))
