@@ -18,7 +18,7 @@ judged AS (
                 WHEN record IS NOT DISTINCT FROM first(record) OVER newest THEN 'repeat'
                 ELSE 'superseded' END AS outcome
     FROM (SELECT *, struct_pack({INCIDENT_COLUMNS}) AS record FROM records)
-    WINDOW newest AS (PARTITION BY id ORDER BY updated_on DESC NULLS LAST, place DESC)
+    WINDOW newest AS (PARTITION BY id, reason ORDER BY updated_on DESC NULLS LAST, place DESC)
 )
 SELECT source, outcome, count(*) AS n FROM judged GROUP BY ALL
 """
