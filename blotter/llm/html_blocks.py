@@ -1,7 +1,7 @@
 """Reading HTML, however broken, into blocks of text and the tree of the tag paths that lead to them."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -36,12 +36,16 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class TagPath:
-    """All elements that are reached from the root through the same tags and names."""
+    """All elements that are reached from the root through the same tags and names.
+
+    A division or cell without any name has a path of its own, since only its place tells it from its siblings.
+    """
 
     parent: "TagPath | None"
     tag: str
     names: frozenset[str]
-    elements: int = 0
+    # How many elements of each tag and names lie directly below.
+    elements: defaultdict = field(default_factory=lambda: defaultdict(int))
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
 
@@ -95,12 +99,13 @@ class _Page:
                 self.close(self._block_tags[-1])
         if tag in _VOID or (tag == "a" and "href" not in attributes.lower()):
             return
-        parent, step = self._stack[-1], (tag, frozenset() if tag == "a" else _names(attributes))
+        parent, names = self._stack[-1], frozenset() if tag == "a" else _names(attributes)
+        step = (tag, names, self._block if tag in ("div", "td") and not names else None)
         if step not in parent.children:
-            parent.children[step] = TagPath(parent, *step)
+            parent.children[step] = TagPath(parent, tag, names)
             self.paths.append(parent.children[step])
         self._stack.append(parent.children[step])
-        self._stack[-1].elements += 1
+        parent.elements[tag, names] += 1
         self._open_tags[tag] += 1
         if not is_inline(tag):
             self._block_tags.append(tag)

@@ -22,7 +22,7 @@ from blotter.llm.batches import columns_by_bytes, limit_transfers, strings
 from blotter.llm.html_blocks import TagPath, TextNode, is_inline, read_page
 from blotter.llm.tables import read_corpus_table
 
-THRESHOLD = 0.24
+THRESHOLD = 0.25
 
 # Marks that divide sentences, in Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = ".,;:!?،؟।、。，；：！？"
@@ -38,11 +38,15 @@ _FURNITURE_NAMES = set(
 _LAYOUT_TAGS = set("article div form header main section td".split())
 _LANDMARK_TAGS = {"h1", "main"}
 _HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
-# The share of a score that passes from one region of the layout to another, and into a region nested in the text.
+# Tags that articles often wrap in a division of their own.
+_EXHIBIT_TAGS = set("blockquote figure pre table".split())
+# The share of a score that passes into or out of a region of the layout, and the title's claim to what is near it.
 _ACROSS_REGIONS = 0.1
-_INTO_REGION = 0.5
+_TITLE_GAIN = 30
 # What text counts for at least, however many regions lie between it and the title.
 _FAR_FROM_TITLE = 0.01
+# A heading without this many characters of text near it is more likely the name of the site than a title.
+_TITLED_TEXT = 200
 
 
 @dataclass
@@ -88,9 +92,12 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     paths, nodes = read_page(html)
     tallies = _tally(paths, nodes)
     weights = _markup_weights(paths, tallies)
-    nearness = _smooth(paths, {path: weights[path] * (path.tag == "h1") for path in paths})
-    fused = {path: weights[path] * max(nearness[path], _FAR_FROM_TITLE) * _fuse(tallies[path]) for path in paths}
-    scores = _smooth(paths, fused)
+    shares = _conduction(paths)
+    nearness = _smooth({path: weights[path] * (path.tag == "h1") for path in paths}, shares)
+    has_title = any(nearness[path] >= _ACROSS_REGIONS and tallies[path].characters >= _TITLED_TEXT for path in paths)
+    least = _FAR_FROM_TITLE if has_title else 1
+    fused = {path: weights[path] * max(nearness[path], least) * _fuse(tallies[path]) for path in paths}
+    scores = _smooth(fused, shares)
     floor = threshold * max(scores.values())
     content: dict[TagPath, bool] = {}
     for path in paths:
@@ -150,24 +157,41 @@ def _markup_weights(paths: list[TagPath], tallies: dict[TagPath, _Tally]) -> dic
     return weights
 
 
-def _smooth(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Give each path the best score that reaches it along the tree, on which scores fade between regions.
-
-    A layout element that repeats is a part of the text, as are all those inside an article.
-    """
-    scores, best = dict(fused), max(fused.values())
-    in_article, is_region = {paths[0]: False}, {}
+def _conduction(paths: list[TagPath]) -> dict[TagPath, tuple[float, float]]:
+    """For each path but the root, the share of a score that passes up to its parent and down from it."""
+    root = paths[0]
+    shares, in_article = {}, {root: False}
     for path in paths[1:]:
         in_article[path] = in_article[path.parent] or path.tag == "article"
-        is_region[path] = path.tag in _LAYOUT_TAGS and not in_article[path.parent]
-    for path in reversed(paths[1:]):
-        share = _ACROSS_REGIONS if is_region[path] and path.elements == 1 else 1
-        scores[path.parent] = max(scores[path.parent], share * scores[path])
-    for path in paths[1:]:
-        share = 1 if not is_region[path] else _INTO_REGION if path.parent.parent else _ACROSS_REGIONS
-        # A title often stands just outside the region of its text.
-        share /= _ACROSS_REGIONS if path.tag == "h1" else 1
-        scores[path] = max(scores[path], min(share * scores[path.parent], best))
+        if path.tag not in _LAYOUT_TAGS or in_article[path.parent] or (path.parent is not root and _is_part(path)):
+            shares[path] = 1, _TITLE_GAIN if path.tag == "h1" else 1
+        elif path.tag == "td" or (path.elements and all(tag in _EXHIBIT_TAGS for tag, _ in path.elements)):
+            shares[path] = _ACROSS_REGIONS, 1
+        else:
+            shares[path] = _ACROSS_REGIONS, _ACROSS_REGIONS / (2 if path.parent is root else 1)
+    return shares
+
+
+def _is_part(path: TagPath) -> bool:
+    """Whether a layout element is one of several parts of a text: named alike, paragraphs, or under one title."""
+    siblings = path.parent.elements
+    if path.tag == "td" or siblings[path.tag, path.names] < 2:
+        return False
+    return (
+        bool(path.names)
+        or path.tag == "section"
+        or all(is_inline(tag) for tag, _ in path.elements)
+        or any(tag == "h1" for tag, _ in siblings)
+    )
+
+
+def _smooth(scores: dict[TagPath, float], shares: dict[TagPath, tuple[float, float]]) -> dict[TagPath, float]:
+    """Give each path the best score that reaches it along the tree."""
+    scores, best = dict(scores), max(scores.values())
+    for path, (up, _) in reversed(shares.items()):
+        scores[path.parent] = max(scores[path.parent], up * scores[path])
+    for path, (_, down) in shares.items():
+        scores[path] = max(scores[path], min(down * scores[path.parent], best))
     return scores
 
 

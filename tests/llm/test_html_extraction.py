@@ -34,6 +34,15 @@ LAYOUTS = {
     ),
     "unnamed comments": f'<div class="a">{BODY}</div><div class="b"><h3>Six views</h3>{COMMENTS}</div>',
     "site name as title": f'<div class="a"><h1>Site</h1><p>Motto</div><div class="b">{BODY.replace("h1", "h2")}</div>',
+    "no names": (
+        f"<div><div><ul>{LINKS}</ul></div><div><p>{OTHER}</p></div><div>{BODY}<div>{OTHER}</div></div>"
+        f"<div>{COMMENTS}</div><div>{OTHER}</div></div>"
+    ),
+    "divisions as paragraphs": (
+        f"<div><div><h1>Title</h1><div>{FIRST}</div><div>Part one</div><div class=c><pre>two</pre></div>"
+        f"<div>Yes.</div><div><p>{SECOND}</div></div><div><p>{OTHER}</div></div>"
+    ),
+    "bare table": f"<table><tr><td>{OTHER}<tr><td><ul>{LINKS}</ul><td>{BODY}<td><p>{OTHER}<tr><td>{OTHER}</table>",
     "table": f'<table><tr><td class="l"><ul>{LINKS}</ul><td class="m">{BODY}<td class="r">{OTHER}</table>',
     "all in a form": f'<form><div class="x">{BODY}</div><div class="y">{OTHER}</div></form>',
     "title apart": f'<div><h1>Title</h1><div class="t">{BODY.partition("</h1>")[2]}</div></div><div id=z>{OTHER}</div>',
