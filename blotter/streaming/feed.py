@@ -8,7 +8,7 @@ from blotter.plans.feed import incident_table, merge_deliveries
 from blotter.plans.populations import code_flags, unmatched
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.tables import read_table, read_tables
-from blotter.streaming.inputs import Replay
+from blotter.streaming.inputs import replaying
 from blotter.streaming.outputs import apply_batches, keep_current
 from blotter.streaming.repeats import drop_repeats
 from blotter.workspace import new_folder
@@ -40,9 +40,10 @@ def stream_missing_codes(spark: SparkSession, data_dir: str, output_dir: str | N
     """Watch the change feed for offence codes that the code table lacks, null among them."""
     folder = output_dir or new_folder(spark, "live-missing-codes")
     feed, codes = read_tables(spark, data_dir, "incident_updates", "offence_codes")
-    replay, table = Replay(feed.select("delivery_id", "received_at", "iucr"), folder), missing_code_table(spark, folder)
-    missing = missing_codes(replay.stream(), codes)
-    replay.run(lambda: keep_current(missing, table, large_state=True))
+    table = missing_code_table(spark, folder)
+    with replaying(feed.select("delivery_id", "received_at", "iucr"), output_dir) as replay:
+        missing = missing_codes(replay.stream(), codes)
+        replay.run(lambda: keep_current(missing, table, large_state=True))
     return table.read()
 
 
@@ -66,9 +67,10 @@ def stream_sliding_district_counts(spark: SparkSession, data_dir: str, output_di
     """Count deliveries per district over a week that slides by a day; late ones correct their own windows."""
     folder = output_dir or new_folder(spark, "live-district-counts")
     feed, codes = read_tables(spark, data_dir, "incident_updates", "offence_codes")
-    replay = Replay(feed.select("delivery_id", "received_at", "district", "iucr"), folder)
-    counts, table = sliding_district_counts(replay.stream(), codes), window_table(spark, folder)
-    replay.run(lambda: keep_current(counts, table, large_state=True))
+    table = window_table(spark, folder)
+    with replaying(feed.select("delivery_id", "received_at", "district", "iucr"), output_dir) as replay:
+        counts = sliding_district_counts(replay.stream(), codes)
+        replay.run(lambda: keep_current(counts, table, large_state=True))
     return table.read()
 
 
@@ -78,7 +80,8 @@ def stream_upsert_incidents(spark: SparkSession, data_dir: str, output_dir: str
     The table is its own state: each batch is compared with it, and only newer versions are written.
     """
     folder = output_dir or new_folder(spark, "live-incidents")
-    replay, table = Replay(read_table(spark, data_dir, "incident_updates"), folder), incident_table(spark, folder)
-    deliveries = replay.stream()
-    replay.run(lambda: apply_batches(deliveries, table, merge_deliveries))
+    table = incident_table(spark, folder)
+    with replaying(read_table(spark, data_dir, "incident_updates"), output_dir) as replay:
+        deliveries = replay.stream()
+        replay.run(lambda: apply_batches(deliveries, table, merge_deliveries))
     return table.read()

@@ -8,7 +8,7 @@ from blotter.operators.grouping import count_by
 from blotter.plans.density import index_density
 from blotter.sources.keyed_table import DELETED, KeyedTable
 from blotter.sources.tables import read_table, read_tables
-from blotter.streaming.inputs import Replay
+from blotter.streaming.inputs import replaying
 from blotter.streaming.outputs import apply_batches, keep_current
 from blotter.streaming.repeats import drop_repeats
 from blotter.workspace import checkpoint, new_folder
@@ -27,9 +27,10 @@ def stream_radial_density(
     """Keep the ring density of index offences around a known centre current as incidents arrive."""
     folder = output_dir or new_folder(spark, "live-density")
     incidents, codes = read_tables(spark, data_dir, "incidents", "offence_codes")
-    replay, table = Replay(incidents.select("iucr", *ROW_POINT), folder), density_table(spark, folder)
-    density = index_density(replay.stream(), codes, centre)
-    replay.run(lambda: keep_current(density, table))
+    table = density_table(spark, folder)
+    with replaying(incidents.select("iucr", *ROW_POINT), output_dir) as replay:
+        density = index_density(replay.stream(), codes, centre)
+        replay.run(lambda: keep_current(density, table))
     return table.read()
 
 
@@ -52,9 +53,10 @@ def stream_district_centroids(spark: SparkSession, data_dir: str, output_dir: st
     """Keep a running count and centroid of the incidents of every district."""
     folder = output_dir or new_folder(spark, "live-centroids")
     incidents = read_table(spark, data_dir, "incidents")
-    replay, table = Replay(incidents.select("district", *ROW_POINT), folder), centroid_table(spark, folder)
-    centroids = district_centroids(replay.stream())
-    replay.run(lambda: keep_current(centroids, table))
+    table = centroid_table(spark, folder)
+    with replaying(incidents.select("district", *ROW_POINT), output_dir) as replay:
+        centroids = district_centroids(replay.stream())
+        replay.run(lambda: keep_current(centroids, table))
     return table.read()
 
 
@@ -109,7 +111,8 @@ def stream_block_bursts(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     folder = output_dir or new_folder(spark, "live-bursts")
     incidents = read_table(spark, data_dir, "incidents")
-    replay, table = Replay(incidents.select("id", "block", "occurred_on"), folder), run_table(spark, folder)
-    reports = block_reports(replay.stream())
-    replay.run(lambda: apply_batches(reports, table, extend_runs, large_state=True))
+    table = run_table(spark, folder)
+    with replaying(incidents.select("id", "block", "occurred_on"), output_dir) as replay:
+        reports = block_reports(replay.stream())
+        replay.run(lambda: apply_batches(reports, table, extend_runs, large_state=True))
     return table.read().where(F.col("n") >= MIN_BURST_SIZE)

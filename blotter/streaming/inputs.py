@@ -1,6 +1,7 @@
 """Streams of files, and replaying a stored table as one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from blotter.sources import storage
 from blotter.sources.layout import fingerprint
 from blotter.sources.text_files import as_lines, write_exact_lines
+from blotter.workspace import Scratch
 
 # A backlog larger than this is worked off in several batches.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -81,3 +83,10 @@ class Replay:
         for wave in waves:
             storage.publish(self.spark, f"{self._waiting}/{wave}", f"{self.inbox}/{wave}")
             start().awaitTermination()
+
+
+@contextmanager
+def replaying(rows: DataFrame, folder: str | None, as_text: bool = False) -> Iterator[Replay]:
+    """A replay that can be resumed in ``folder``. Without a folder, its copy of the rows is removed afterwards."""
+    with Scratch(rows.sparkSession) as scratch:
+        yield Replay(rows, folder or scratch.new_path(), as_text)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.sources.loads import INCIDENT_LOAD, OUTCOME, Load
 from blotter.sources.records import is_valid, parse_incident_lines, record_text
 from blotter.sources.tables import read_table
-from blotter.streaming.inputs import Replay
+from blotter.streaming.inputs import replaying
 from blotter.streaming.outputs import start_query
 from blotter.streaming.repeats import drop_repeats
 from blotter.workspace import new_folder
@@ -37,7 +37,8 @@ def read_stream_load(spark: SparkSession, folder: str) -> Load:
 def stream_load_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw lines into the typed table as their files arrive, dropping records that are already loaded."""
     folder = output_dir or new_folder(spark, "live-load")
-    replay = Replay(read_table(spark, data_dir, "incident_lines").select("line_text"), folder, as_text=True)
-    records = new_records(replay.stream())
-    replay.run(lambda: append_records(records, folder))
+    lines = read_table(spark, data_dir, "incident_lines").select("line_text")
+    with replaying(lines, output_dir, as_text=True) as replay:
+        records = new_records(replay.stream())
+        replay.run(lambda: append_records(records, folder))
     return read_stream_load(spark, folder).table()
