@@ -54,11 +54,10 @@ def train_identifier(
 
     trial = LanguageIdentifier(order, estimate_models(counts.where("NOT calibrates"), order, model_size), {})
     scored = labelled.where("calibrates").select("lang", _prediction(docs.sparkSession, trial).alias("found"))
-    recognised = scored.where(F.col("found.lang_pred") == F.col("lang")).where("found.cross_entropy IS NOT NULL")
-    # Rounding leaves few different values, so the exact percentiles need little memory.
-    levels = F.percentile(F.round("found.cross_entropy", 2), [0.5, 1 - false_rejections])
-    calibrated = recognised.groupBy("lang").agg(levels).collect()
-    limits = {language: max(margin * median, high) for language, (median, high) in calibrated}
+    # A filter would make Spark score each text twice. Rounding keeps the memory of the exact percentiles small.
+    recognised = F.when(F.col("found.lang_pred") == F.col("lang"), F.round("found.cross_entropy", 2))
+    limit = F.greatest(margin * F.percentile(recognised, 0.5), F.percentile(recognised, 1 - false_rejections))
+    limits = dict(scored.groupBy("lang").agg(F.coalesce(limit, F.lit(math.inf))).collect())
     return LanguageIdentifier(order, estimate_models(counts, order, model_size), limits)
 
 
