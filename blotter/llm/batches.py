@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -23,7 +23,7 @@ def limit_transfers(spark: SparkSession) -> None:
     are lazy, so the setting stays.
     """
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, 4 * BATCH_BYTES)
+        spark.conf.set(_TRANSFER_SETTING, 8 * BATCH_BYTES)
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,8 +22,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Columns of ids are binary: little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-# What a task may spend on remembered segments, and what Python adds to the bytes of each.
-_MEMO_BYTES = 96 << 20
+# What a worker may spend on remembered segments, and what Python adds to the bytes of each.
+_MEMO_BYTES = 64 << 20
 _ENTRY_BYTES = 130
 _SEGMENTS_PER_STRING = 64
 
@@ -37,8 +37,15 @@ def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[],
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR.")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition, is_sentencepiece = spark.sparkContext.broadcast(file.read_bytes()), file.suffix == ".model"
-    return lambda: Encoder(definition.value, is_sentencepiece)
+    shipped = spark.sparkContext.broadcast({"arguments": (file.read_bytes(), file.suffix == ".model")})
+
+    def open_encoder() -> Encoder:
+        # A worker keeps its copy of a broadcast for as long as its tasks use it, and so keeps the encoder's memory.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(*shipped.value["arguments"])
+        return shipped.value["encoder"]
+
+    return open_encoder
 
 
 class Encoder:
@@ -87,14 +94,16 @@ class Encoder:
 
     def _look_up(self, segments: pa.Array) -> pa.Array:
         if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+            # The segments that came first are mostly the frequent ones, so the later ones are forgotten.
+            while self._memo_bytes > _MEMO_BYTES // 2:
+                self._memo_bytes -= _ENTRY_BYTES + sum(map(len, self._memo.popitem()))
         keys = segments.to_numpy(zero_copy_only=False)
         found = pa.array(list(map(self._memo.get, keys)), pa.binary())
         is_new = found.is_null().to_numpy(zero_copy_only=False)
         new = segments.filter(is_new)
         ids = self._encode_new(new)
         self._memo.update(zip(keys[is_new], ids.to_numpy(zero_copy_only=False)))
-        self._memo_bytes += _ENTRY_BYTES * len(new) + new.nbytes + ids.nbytes
+        self._memo_bytes += _ENTRY_BYTES * len(new) + new.total_values_length + ids.total_values_length
         return pc.replace_with_mask(found, pa.array(is_new), ids)
 
     def _encode_new(self, segments: pa.Array) -> pa.Array:
