@@ -20,6 +20,8 @@ _LOW, _HIGH, _PART = ([f"_{name}{axis}" for axis in AXES] for name in ("low", "h
 # What the members of one box share. A patch is a box without a parent.
 _ADDRESS = [*_PART, "_parent", "_box_day", "kind"]
 _NO_PARENT = -1
+# What it takes to divide a box.
+_BOUNDS = [*_ADDRESS, *_LOW, "_extent", "_box", "other_patch"]
 
 # A power of two, so that patches nest in search cells without rounding.
 _PATCHES_PER_CELL = 8
@@ -63,15 +65,16 @@ class NeighbourSearch:
         touched, wholly = _reach_tests(self._reach)
         while True:
             met = lookup_join(probes, boxes, keys).where(days_before.between(min_days, max_days) & touched)
-            details = [days_before.alias("days_before"), "n", F.when(~wholly, F.col("_box")).alias("_cut")]
+            details = [days_before.alias("days_before"), "n", F.when(~wholly, F.struct(*_BOUNDS)).alias("_cut")]
             met = self._scratch.table(met.select(*events.columns, "other_patch", *details))
-            found.append(met.where(F.isnull("_cut")).drop("_cut"))
+            found.append(met.where(F.isnull("_cut._box")).drop("_cut"))
 
-            probes = met.where(F.isnotnull("_cut")).select(*events.columns, F.col("_cut").alias("_parent"))
-            if probes.isEmpty():
+            cut = met.where(F.isnotnull("_cut._box"))
+            if cut.isEmpty():
                 return reduce(DataFrame.unionByName, found)
-            needed = probes.select(F.col("_parent").alias("_box")).distinct()
-            members = _divide(members, checkpoint(boxes.join(needed, "_box", "left_semi")))
+            probes = cut.select(*events.columns, F.col("_cut._box").alias("_parent"))
+            # The members of a level are kept only once a further level turns out to need them.
+            members = _divide(checkpoint(members) if len(found) > 1 else members, cut.select("_cut.*").distinct())
             boxes, keys = self._scratch.table(_summarise(members, "other_patch")), ["_parent", "kind"]
 
     def _in_search_cells(self, events: DataFrame, min_days: int, max_days: int) -> tuple[DataFrame, DataFrame]:
@@ -107,13 +110,12 @@ def _summarise(members: DataFrame, *shared: str) -> DataFrame:
     return boxes.withColumns({"_extent": extent, "_box": F.monotonically_increasing_id()})
 
 
-def _divide(members: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The members of the given boxes, each moved to one part of its box."""
-    bounds = boxes.select(*_ADDRESS, *_LOW, "_extent", "_box", "other_patch")
+def _divide(members: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The members of the boxes with the given ``_BOUNDS``, each moved to one part of its box."""
     parts = [
         F.floor((F.col(axis) - F.col(low)) / F.col("_extent") * _DIVISIONS).alias(part)
         for axis, low, part in zip(AXES, _LOW, _PART)
     ]
     placed = lookup_join(members.select(*_ADDRESS, *AXES, "weight"), bounds, _ADDRESS)
     inherited = ["_box_day", "kind", "other_patch", *AXES, "weight"]
-    return checkpoint(placed.select(*parts, F.col("_box").alias("_parent"), *inherited))
+    return placed.select(*parts, F.col("_box").alias("_parent"), *inherited)

@@ -39,6 +39,7 @@ class CommitLog:
         self.path = path
         self.data_path = f"{path}/data"
         self._known = 0
+        self._last_read: Commit | None = None
 
     def count(self) -> int:
         """The number of commits. Markers are probed in doubling steps from the last one seen, and never listed."""
@@ -78,8 +79,10 @@ class CommitLog:
         return f"{self.path}/commits/{number:010d}"
 
     def _read(self, number: int) -> Commit:
-        entry = json.loads(storage.read_text(self.spark, f"{self._marker(number)}/{_ENTRY}"))
-        return Commit(number, entry["label"], f"{self.data_path}/{entry['folder']}", entry["state"])
+        if self._last_read is None or self._last_read.number != number:
+            entry = json.loads(storage.read_text(self.spark, f"{self._marker(number)}/{_ENTRY}"))
+            self._last_read = Commit(number, entry["label"], f"{self.data_path}/{entry['folder']}", entry["state"])
+        return self._last_read
 
 
 def commit_number(folder: str) -> int:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from blotter.operators.joins import lookup_join
+from blotter.operators.ordering import top_rows_per_group
 from blotter.schemas import fields
+from blotter.session import scoped_settings, shuffle_width
 from blotter.sources import storage
 from blotter.sources.commits import Commit, CommitLog, commit_number
 
@@ -50,10 +52,13 @@ class KeyedTable:
         self.keys = list(keys)
 
     def replace(self, rows: DataFrame, expected_rows: float | None = None) -> None:
-        """Make ``rows`` the whole content. A rough ``expected_rows`` saves counting them."""
+        """Make one of the ``rows`` of each key the whole content. A rough ``expected_rows`` saves counting them."""
         folder = self.log.new_folder()
         n_parts = _parts_for(rows.count() if expected_rows is None else expected_rows)
-        self._write(rows, folder, SNAPSHOT, _Layout(n_parts, {}, self.last_label()))
+        # With as many partitions as parts, the shuffle that drops the copies also deals out the rows.
+        with scoped_settings(self.spark, {"spark.sql.shuffle.partitions": str(n_parts)}):
+            dealt = top_rows_per_group(rows, self.keys, self.keys, 1).repartition(n_parts, self.keys[0])
+            self._write(dealt, folder, SNAPSHOT, _Layout(n_parts, {}, self.last_label()), is_dealt=True)
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key; a row whose optional ``_deleted`` is true removes its key."""
@@ -80,7 +85,8 @@ class KeyedTable:
             return self._read_parts(layout, [])
         parts, low, high = wanted.agg(F.collect_set(self._part_of(layout)), F.min(key), F.max(key)).first()
         in_range = self._scan(self._folders(layout, map(str, parts))).where(F.col(key).between(low, high))
-        return self._latest(lookup_join(in_range, wanted, wanted.columns, "left_semi"))
+        matching = lookup_join(in_range, wanted, wanted.columns, "left_semi")
+        return self._latest(matching, max(map(len, layout.layers.values())))
 
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that a commit wrote."""
@@ -119,7 +125,7 @@ class KeyedTable:
 
     def _part_of(self, layout: _Layout) -> Column:
         key = self.schema[self.keys[0]]
-        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(layout.n_parts))
+        return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), F.lit(layout.n_parts))
 
     def _folders(self, layout: _Layout, parts: Iterable[str], layers: slice = slice(None)) -> list[str]:
         data = self.log.data_path
@@ -127,23 +133,25 @@ class KeyedTable:
 
     def _read_parts(self, layout: _Layout, parts: Collection[str]) -> DataFrame:
         bases, changes = (self._folders(layout, parts, layers) for layers in (slice(1), slice(1, None)))
-        standing = self._scan(bases).where(~F.col(DELETED)).select(*self.schema.names)
+        standing = self._latest(self._scan(bases), 1)
         if not changes:
             return standing
         changed = self._scan(changes)
         unchanged = lookup_join(standing, changed.select(*self.keys), self.keys, "left_anti", null_safe=True)
-        return unchanged.unionByName(self._latest(changed))
+        return unchanged.unionByName(self._latest(changed, max(len(layout.layers[part]) for part in parts) - 1))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        # A key has at most one row per layer, so these groups are small.
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
-        return rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(DELETED)).select(*self.schema.names)
+    def _latest(self, rows: DataFrame, layers: int) -> DataFrame:
+        if layers > 1:
+            # A key has at most one row per layer, so these groups are small.
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, *fields(**{DELETED: BooleanType(), _COMMIT: LongType()})])
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, folder: str, label: str, layout: _Layout) -> None:
+    def _write(self, rows: DataFrame, folder: str, label: str, layout: _Layout, is_dealt: bool = False) -> None:
         """Lay ``rows`` over ``layout``. The hash spreads them evenly, so each part is credited with an equal share."""
         stored = rows.select(
             *self.schema.names,
@@ -151,15 +159,15 @@ class KeyedTable:
             F.lit(commit_number(folder)).cast("long").alias(_COMMIT),
             self._part_of(layout).alias(_PART),
         )
-        if layout.n_parts > 1:
-            stored = stored.hint("rebalance", _PART)
+        if layout.n_parts > 1 and not is_dealt:
+            stored = stored.repartition(shuffle_width(self.spark), _PART)
         written = Observation()
         counted = stored.sortWithinPartitions(_PART, *self.keys).observe(written, F.count("*").alias("rows"))
         counted.write.partitionBy(_PART).parquet(folder)
         touched = [name.partition("=")[2] for name in storage.list_names(self.spark, folder)]
-        for part in touched:
-            layout.layers.setdefault(part, []).append((folder.rpartition("/")[2], written.get["rows"] / len(touched)))
-        self.log.commit(folder, label, layout)
+        layer = (folder.rpartition("/")[2], written.get["rows"] / len(touched)) if touched else None
+        layers = layout.layers | {part: [*layout.layers.get(part, []), layer] for part in touched}
+        self.log.commit(folder, label, layout._replace(layers=layers))
 
 
 def _parts_for(rows: float) -> int:

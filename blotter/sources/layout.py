@@ -34,7 +34,12 @@ def rebalance(rows: DataFrame, target: str, files: int) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> tuple[int, int]:
     """The row count and a checksum that ignores row order, but not a lost, doubled or changed row."""
-    return tuple(rows.agg(F.count("*"), total(_row_hash(rows.columns))).first())
+    return tuple(rows.agg(*fingerprint_parts(rows)).first())
+
+
+def fingerprint_parts(rows: DataFrame) -> list[Column]:
+    """The aggregates of ``fingerprint``, for observing rows on their way."""
+    return [F.count("*").alias("rows"), total(_row_hash(rows.columns)).alias("checksum")]
 
 
 def verified_files(written: DataFrame, expected: tuple[int, int]) -> DataFrame:

@@ -77,5 +77,5 @@ def task_filesystem(uri: str) -> tuple[FileSystem, str]:
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location, configured as Spark's own readers are."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,13 +4,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from blotter.sources import storage
-from blotter.sources.layout import fingerprint
+from blotter.sources.layout import fingerprint, fingerprint_parts
 from blotter.sources.text_files import as_lines, write_exact_lines
 from blotter.workspace import Scratch
 
@@ -57,17 +57,17 @@ class Replay:
         self._as_text = as_text
         self._waiting = f"{folder}/waiting"
         storage.make_folder(self.spark, self.inbox)
-        source = " ".join(map(str, fingerprint(rows)))
         if not storage.exists(self.spark, self._waiting):
-            staged = f"{folder}/staging-{uuid4().hex}"
-            dealt = rows.withColumn("wave", F.pmod(F.monotonically_increasing_id(), F.lit(waves)))
+            staged, source = f"{folder}/staging-{uuid4().hex}", Observation()
+            observed = rows.observe(source, *fingerprint_parts(rows))
+            dealt = observed.withColumn("wave", F.pmod(F.monotonically_increasing_id(), F.lit(waves)))
             if as_text:
                 write_exact_lines(dealt, "line_text", staged, ["wave"])
             else:
                 dealt.write.partitionBy("wave").parquet(staged)
-            storage.write_text(self.spark, f"{staged}/_source", source)
+            storage.write_text(self.spark, f"{staged}/_source", str(tuple(source.get.values())))
             storage.publish(self.spark, staged, self._waiting)
-        elif storage.read_text(self.spark, f"{self._waiting}/_source") != source:
+        elif storage.read_text(self.spark, f"{self._waiting}/_source") != str(fingerprint(rows)):
             raise ChangedSourceError(f"The source has changed since it was replayed into {folder}. Use a new folder.")
 
     def stream(self) -> DataFrame:
