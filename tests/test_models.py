@@ -306,8 +306,10 @@ def test_cluster_counts_match_a_recount(spark, data_dir):
                     occurred_on
              FROM incidents SEMI JOIN offence_codes ON code = iucr AND is_index
              WHERE x_coordinate <> 0 OR y_coordinate <> 0"""
-    everything = [row for row in query(data_dir, sql) if None not in row]
+    dated = [row for row in query(data_dir, sql) if None not in row]
     for cluster in emerging_cluster_scan(spark, data_dir).collect():
+        everything = [row for row in dated if row[3] <= cluster.last_day]
+        assert len(everything) > 0.99 * len(dated)
         inside = [row for row in everything if math.dist(row[1:3], cluster[1:3]) <= cluster.radius_ft]
         recent = [row for row in everything if row[3] >= cluster.first_day]
         assert cluster.n_observed == len(set(inside) & set(recent))
