@@ -1,6 +1,7 @@
 """Equi-joins of a large fact table to a lookup table that keep hot keys out of single tasks."""
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 _BYTES_PER_FIELD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 # Keys below this share are left to adaptive execution, which bounds the list of hot keys.
 _MIN_HOT_SHARE = 0.0005
 # A sieve has at most this many words of 64 bits, which bounds its broadcast at 24 MB of rows.
@@ -101,7 +103,8 @@ def hot_key_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     """Shuffle join that spreads only the hot keys, so a large lookup table is not multiplied.
 
     A key is hot if it would fill a shuffle partition on its own; null is a key like any other. Its rows are
-    dealt out by the partition they come from, which separates even exact copies and is stable under retries.
+    dealt out by the partition they come from, which separates even exact copies, and by their first other column,
+    typically an id, which separates those of a table that is laid out by the key. Both are stable under retries.
     """
     _check_join_type(how)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -112,7 +115,8 @@ def hot_key_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     if not hot:
         return facts.join(lookup.hint("merge"), list(on), how)
     salts = F.when(key_hash.isin([key["item"] for key in hot]), partitions).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    others = [facts[name] for name, kind in facts.dtypes if name not in on and not _UNHASHABLE.search(kind)]
+    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id() + F.pmod(F.hash(*on, *others[:1]), salts), salts))
     replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicas.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -61,6 +61,13 @@ def test_a_lookup_over_the_limit_is_shuffled_evenly(facts, lookup, as_if_large):
     assert max(sizes.values()) < sizes.total() / 3
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, lookup, as_if_large):
+    facts = spark.range(0, 2400, numPartitions=1).selectExpr("'hot' AS key", "map(id, id) AS unhashable", "id")
+    joined = hot_key_join(facts, lookup, ["key"])
+    sizes = Counter(partition for (partition,) in joined.select(F.spark_partition_id()).collect())
+    assert sizes.total() == 4800 and max(sizes.values()) < sizes.total() / 2
+
+
 def test_the_size_check_sees_through_compression(spark, tmp_path):
     padding = write_table(spark.range(100).select(F.repeat(F.lit("x"), 10_000).alias("text")), str(tmp_path / "t"))
     for limit, fits in (("900000", False), ("1100000", True)):
