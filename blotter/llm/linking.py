@@ -2,11 +2,14 @@
 
 A group is cut into blocks of bounded weight. First each block is linked within itself and with the group's pivot,
 which settles a crowd of near copies in one pass. Then only the strays, which did not reach the pivot, meet the other
-blocks. Two members that are connected already are never compared, and only a forest of links is returned.
+blocks. Two members that are connected already are never compared, and only a forest of links is returned. A group
+with many strays would cost the square of its size, so a caller that can divide it further has it handed back.
 """
 
+import math
 from collections.abc import Callable
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +27,26 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Comparison = Callable[[pa.RecordBatch], PairTest]
 
 
+class Linked(NamedTuple):
+    """``(source, target)`` links, and the ``node`` of every member of the groups left unfinished, if there are any."""
+
+    links: DataFrame
+    unfinished: DataFrame | None
+
+
 def link_alike(
-    members: DataFrame, payloads: DataFrame, comparison: Comparison, block_weight: int, scratch: Scratch
-) -> DataFrame:
-    """``(source, target)`` links that connect what links between all alike nodes of each group would connect.
+    members: DataFrame,
+    payloads: DataFrame,
+    comparison: Comparison,
+    block_weight: int,
+    scratch: Scratch,
+    max_stray_blocks: float = math.inf,
+) -> Linked:
+    """Links that connect what links between all alike nodes of each group would connect.
 
     ``members`` are rows of ``(group, node, weight)``. ``payloads`` has what ``comparison`` reads, and is joined on
     the columns that the two have in common, once the members that are alone in their group are gone. A task holds
-    about twice ``block_weight`` at a time.
+    about twice ``block_weight`` at a time. A group with over ``max_stray_blocks`` blocks of strays is left unfinished.
     """
     blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*"))
     sizes = members.groupBy("group").agg(F.min("node").alias("pivot"), blocks.alias("blocks"), F.count("*").alias("n"))
@@ -43,12 +58,19 @@ def link_alike(
     tiles = placed.withColumn("block", F.explode(visited)).withColumn("tile", F.xxhash64("group", "block"))
     links = scratch.table(_connect(tiles.withColumns({"side": F.col("node"), "root": F.col("node")}), comparison))
 
+    unfinished = None
     if not groups.where("blocks > 1").isEmpty():
         crowds = placed.where("blocks > 1").join(links, ["group", "node"], "left")
         crowds = scratch.table(crowds.withColumn("root", F.coalesce("root", "node")))
-        strays = crowds.where("root != pivot").groupBy("group").agg(blocks.alias("stray_blocks"))
-        links = links.union(_connect(_stray_tiles(hot_key_join(crowds, strays, ["group"])), comparison))
-    return links.select(F.col("node").alias("source"), F.col("root").alias("target"))
+        strays = scratch.table(crowds.where("root != pivot").groupBy("group").agg(blocks.alias("stray_blocks")))
+        has_many = F.col("stray_blocks") > max_stray_blocks
+        any_few, any_many = strays.agg(F.bool_or(~has_many), F.bool_or(has_many)).first()
+        if any_few:
+            tiles = _stray_tiles(hot_key_join(crowds, strays.where(~has_many), ["group"]))
+            links = links.union(_connect(tiles, comparison))
+        if any_many:
+            unfinished = hot_key_join(crowds.select("group", "node"), strays.where(has_many), ["group"]).select("node")
+    return Linked(links.select(F.col("node").alias("source"), F.col("root").alias("target")), unfinished)
 
 
 def _stray_tiles(crowds: DataFrame) -> DataFrame:

@@ -3,10 +3,14 @@
 1. Each text gets band keys and a packed signature. Texts with the same set of shingles become one node.
 2. Nodes that share a band key are compared by signature. Those that may resemble each other form neighbourhoods.
 3. Only those nodes' texts are fetched again, and within each neighbourhood links are confirmed on the full sets.
-4. The connected components of the confirmed links are the groups.
+4. A band or neighbourhood that is crowded with texts which do not resemble each other, as a shared template makes
+   them, is not searched in pairs. Its nodes take steps 2 and 3 again, in exact buckets of their rarest shingles.
+5. The connected components of the confirmed links are the groups.
 """
 
-from functools import partial
+import math
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from blotter.llm.batches import Batches, binary_column, by_bytes, columns_by_bytes, flat_bytes, limit_transfers
 from blotter.llm.linking import PairTest, link_alike
 from blotter.llm.minhash import Resemblance, estimate_similarity, minima_of, pack_signatures
+from blotter.llm.prefix_filter import rare_shingle_buckets
 from blotter.llm.tables import KEY_TYPE, keyed_rows, keyed_texts, read_corpus_table
 from blotter.operators.components import connected_components
 from blotter.operators.joins import hot_key_join, sift
@@ -27,6 +32,8 @@ BLOCK_NODES = 1024
 # When full sets are compared, a block holds fewer nodes: each counts as several, and as more if its text is long.
 _TEXT_WEIGHT = 4
 _SHINGLES_PER_WEIGHT = 1000
+# Beyond this many blocks of strays in a group, counting its shingles is cheaper than comparing its members.
+_STRAY_BLOCKS = 4
 
 
 def group_near_duplicates(
@@ -77,15 +84,7 @@ def _memberships(docs: DataFrame, resemblance: Resemblance, block_nodes: int) ->
         nodes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(rank).alias("first"), *of_the_set)
         nodes = scratch.table(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-        buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
-        by_signature = partial(_compare_signatures, resemblance)
-        likely = link_alike(buckets, nodes.select("node", "signature"), by_signature, block_nodes, scratch)
-
-        weight = (_TEXT_WEIGHT + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
-        near = scratch.table(_with_groups(nodes, likely).select("group", "node", weight, "first.key", "signature"))
-        near_texts = sift(texts, near, ["key"]).join(near, "key", "left_semi").dropDuplicates(["key"])
-        confirmed = link_alike(near, near_texts, partial(_compare_sets, resemblance), block_nodes, scratch)
-
+        confirmed = _LinkSearch(texts, resemblance, block_nodes, scratch).links(nodes)
         linked = scratch.table(_with_groups(nodes, confirmed).select("group", "digest", "first"))
         leaders = linked.groupBy("group").agg(F.min("first").alias("leader"))
         led = hot_key_join(linked.drop("first"), leaders, ["group"])
@@ -103,6 +102,55 @@ def _memberships(docs: DataFrame, resemblance: Resemblance, block_nodes: int) ->
         )
 
 
+@dataclass(frozen=True)
+class _LinkSearch:
+    """Finds the confirmed ``(source, target)`` links between nodes, whose texts are among the ``(key, text)``."""
+
+    texts: DataFrame
+    resemblance: Resemblance
+    block_nodes: int
+    scratch: Scratch
+
+    def links(self, nodes: DataFrame) -> DataFrame:
+        bands = nodes.select(F.explode("bands").alias("group"), "node")
+        links, unfinished = self._within(bands, nodes, _STRAY_BLOCKS)
+        if not unfinished:
+            return links
+        crowded = nodes.join(reduce(DataFrame.union, unfinished).distinct(), "node").drop("bands")
+        return links.union(self._by_rare_shingles(self.scratch.table(crowded)))
+
+    def _within(self, buckets: DataFrame, nodes: DataFrame, stray_blocks: float) -> tuple[DataFrame, list[DataFrame]]:
+        """The links within buckets of ``(group, node)``, and the nodes of the groups that had too many strays."""
+        link = partial(link_alike, block_weight=self.block_nodes, scratch=self.scratch, max_stray_blocks=stray_blocks)
+        members = buckets.select("group", "node", F.lit(1).alias("weight"))
+        likely = link(members, nodes.select("node", "signature"), partial(_compare_signatures, self.resemblance))
+
+        weight = (_TEXT_WEIGHT + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
+        near = _with_groups(nodes, likely.links).select("group", "node", weight, "first.key", "signature")
+        near = self.scratch.table(near)
+        confirmed = link(near, self._texts_of(near), partial(_compare_sets, self.resemblance))
+        return confirmed.links, [step.unfinished for step in (likely, confirmed) if step.unfinished is not None]
+
+    def _by_rare_shingles(self, nodes: DataFrame) -> DataFrame:
+        keys = nodes.select("first.key", "node")
+        texts = self.scratch.table(self._texts_of(keys).join(keys, "key").drop("key"))
+        buckets = self.scratch.table(rare_shingle_buckets(texts, self.resemblance, self.scratch))
+
+        # A group's pivot is its least node, so the nodes are numbered anew with the most typical texts first.
+        by_rarity = buckets.select(F.col("node").alias("source"), "rarity").distinct().orderBy("rarity", "source")
+        numbers = self.scratch.table(by_rarity.select("source", F.monotonically_increasing_id().alias("node")))
+        buckets, nodes = (
+            self.scratch.table(rows.withColumnRenamed("node", "source").join(numbers, "source"))
+            for rows in (buckets, nodes)
+        )
+        links, _ = self._within(buckets, nodes, math.inf)
+        # Each component is tied together at a negative number, which no node has.
+        return _with_groups(numbers, links).select("source", (-1 - F.col("group")).alias("target"))
+
+    def _texts_of(self, wanted: DataFrame) -> DataFrame:
+        return sift(self.texts, wanted, ["key"]).join(wanted, "key", "left_semi").dropDuplicates(["key"])
+
+
 def _sign(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     def sign(batches: Batches) -> Batches:
         for batch in by_bytes(batches):

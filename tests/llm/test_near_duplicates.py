@@ -99,6 +99,37 @@ def test_a_crowd_of_copies_takes_linear_work_in_bounded_tiles(spark):
 
     crowd = spark.range(20_000).selectExpr("7L AS group", "id AS node", "1 AS weight")
     with Scratch(spark) as scratch:
-        links = link_alike(crowd, crowd.select("node"), all_alike, 100, scratch).collect()
+        links = link_alike(crowd, crowd.select("node"), all_alike, 100, scratch).links.collect()
     assert groups_of(links) == {frozenset(range(20_000))}
     assert len(links) < 20_000 and comparisons.value < 21_000
+
+
+def templated_rows(count, own_words):
+    """Texts that fill one template with words of their own; every tenth has a near copy."""
+    template, rows = prose(3, 84), []
+    for number in range(count):
+        own = " ".join(f"w{number}x{place}" for place in range(own_words(number)))
+        rows.append((2 * number, f"{template} {own}"))
+        if number % 10 == 0:
+            rows.append((2 * number + 1, f"{template} {own} again"))
+    return rows
+
+
+def test_texts_that_share_only_a_template_are_not_compared_in_pairs(spark):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    class Counting(Resemblance):
+        def holds(self, one, other):
+            comparisons.add(1)
+            return Resemblance.holds(self, one, other)
+
+    rows = templated_rows(1000, lambda number: 20)
+    found = group_near_duplicates(documents(spark, rows), Counting(), block_nodes=64)
+    assert_same_rows(found.select("doc_id", "component_id"), [(doc_id, doc_id // 2 * 2) for doc_id, _ in rows])
+    assert comparisons.value < 20 * len(rows)
+
+
+def test_template_texts_on_both_sides_of_the_threshold_match_brute_force(spark):
+    rows = [(doc_id + 1000, text) for doc_id, text in templated_rows(300, lambda number: 9 + number % 41)]
+    rows += tangled_rows()
+    assert_same_rows(group_near_duplicates(documents(spark, rows), block_nodes=8), brute_force(rows))
