@@ -8,12 +8,17 @@ from typing import NamedTuple
 
 # Tags by their part in HTML: without content, holding no prose, and within a line of text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_OPAQUE = set("iframe noscript script select style svg template textarea title".split())
+_OPAQUE = set(
+    "audio canvas iframe noframes noscript object script select style svg template textarea title video".split()
+)
 _INLINE = set(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big button cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s "
+    "samp small span strike strong sub sup time tt u var wbr".split()
 )
 _FRAME = {"html", "head", "body"}
+HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+# The main element never lies within these, so any that is still open has lost its end tag.
+_OUTSIDE_MAIN = ("aside", "footer", "header", "nav")
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -29,6 +34,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-comments" or "tag-social" says what an element has or is about, and not what it is.
+_QUALIFIED_NAME = re.compile(r"(?<![A-Za-z])(?:category|has|no|overflow|tag|with|without)(?:[-_]|(?=[A-Z]))\S*")
+# A slash at the end of an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Python refuses to read a number of thousands of digits.
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -67,7 +76,7 @@ def read_page(html: str) -> tuple[list[TagPath], list[TextNode]]:
         if closing:
             page.close(tag)
         elif tag in _OPAQUE:
-            if not attributes.endswith("/"):
+            if not _SELF_CLOSING.search(attributes):
                 end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, position)
                 position = end.start() if end else len(html)
         elif tag and tag not in _FRAME:
@@ -97,9 +106,14 @@ class _Page:
             self._block += 1
             while tag not in _VOID and self._block_tags[-1] in ("p", *_ENDED_BY.get(tag, ())):
                 self.close(self._block_tags[-1])
-        if tag in _VOID or (tag == "a" and "href" not in attributes.lower()):
+        if tag == "main":
+            for left_open in _OUTSIDE_MAIN:
+                self.close(left_open)
+        if tag in _VOID or (tag == "a" and not self._leads_away(attributes)):
             return
-        parent, names = self._stack[-1], frozenset() if tag == "a" else _names(attributes)
+        # Within source code, a name such as "comment" only picks a colour.
+        is_code = is_inline(tag) and (self._open_tags["code"] or self._open_tags["pre"])
+        parent, names = self._stack[-1], frozenset() if tag == "a" or is_code else _names(attributes)
         step = (tag, names, self._block if tag in ("div", "td") and not names else None)
         if step not in parent.children:
             parent.children[step] = TagPath(parent, tag, names)
@@ -120,6 +134,11 @@ class _Page:
                 self._block_tags.pop()
                 self._block += 1
 
+    def _leads_away(self, attributes: str) -> bool:
+        """Whether an anchor is a link, and not a bare target or a heading's pointer to itself."""
+        targets = [value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes) if name.lower() == "href"]
+        return bool(targets) and not (targets[0].startswith("#") and self._block_tags[-1] in HEADING_TAGS)
+
 
 def is_inline(tag: str) -> bool:
     return tag in _INLINE
@@ -131,7 +150,9 @@ def _names(attributes: str) -> frozenset[str]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            names.update(part.lower() for part in _NAME_PART.findall(value))
+            names.update(part.lower() for part in _NAME_PART.findall(_QUALIFIED_NAME.sub("", value)))
         elif name == "hidden" or (name == "style" and _UNSEEN_STYLE.search(value)):
             names.add("hidden")
+        elif name == "aria-hidden" and "true" in value:
+            names.add("hidden")
     return frozenset(names)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import columns_by_bytes, limit_transfers, strings
-from blotter.llm.html_blocks import TagPath, TextNode, is_inline, read_page
+from blotter.llm.html_blocks import HEADING_TAGS, TagPath, TextNode, is_inline, read_page
 from blotter.llm.tables import read_corpus_table
 
 THRESHOLD = 0.25
@@ -34,10 +34,14 @@ _FURNITURE_NAMES = set(
     "navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that such names run together with, as in "adbox" or "commentlist".
+_CONTAINER_NAMES = "area bar block box container links list posts section slot unit wrap wrapper".split()
+_FURNITURE_NAMES |= {name + container for name in _FURNITURE_NAMES for container in _CONTAINER_NAMES}
+# Names by which a page declares its article where it has no tag for it.
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # Tags that divide a page into regions, and tags that announce its subject.
 _LAYOUT_TAGS = set("article div form header main section td".split())
 _LANDMARK_TAGS = {"h1", "main"}
-_HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
 # Tags that articles often wrap in a division of their own.
 _EXHIBIT_TAGS = set("blockquote figure pre table".split())
 # The share of a score that passes into or out of a region of the layout, and the title's claim to what is near it.
@@ -142,18 +146,24 @@ def _fuse(tally: _Tally) -> float:
 def _markup_weights(paths: list[TagPath], tallies: dict[TagPath, _Tally]) -> dict[TagPath, float]:
     """0 for the paths through declared furniture, and 1 for the others.
 
-    A form or a name such as "with-sidebar" around the title and most of the text is the page itself.
+    A form or a name such as "sidebar-left" around the title and most of the text is the page itself. An article
+    within one that has a text of its own is a response to it.
     """
     root = paths[0]
-    weights, in_article = {root: 1.0}, {root: False}
+    weights, in_article, article = {root: 1.0}, {root: False}, {root: None}
     for path in paths[1:]:
         tally = tallies[path]
-        in_article[path] = in_article[path.parent] or path.tag in ("article", "main")
+        is_article = path.tag in ("article", "main") or not path.names.isdisjoint(_ARTICLE_NAMES)
+        in_article[path] = in_article[path.parent] or is_article
+        outer = article[path.parent]
+        article[path] = path if path.tag == "article" else outer
+        text_around = tallies[outer].characters_below - tally.characters_below if outer else 0
+        is_response = path.tag == "article" and not tally.has_landmark and text_around >= _TITLED_TEXT
         is_page = tally.has_landmark and 2 * tally.characters_below > tallies[root].characters_below
         is_header = (path.tag == "header" or ("header" in path.names and not is_page)) and not in_article[path]
-        is_named = path.tag not in _HEADING_TAGS and not path.names.isdisjoint(_FURNITURE_NAMES)
+        is_named = path.tag not in HEADING_TAGS and not path.names.isdisjoint(_FURNITURE_NAMES)
         is_furniture = path.tag in _FURNITURE_TAGS or is_header or ((is_named or path.tag == "form") and not is_page)
-        weights[path] = 0.0 if is_furniture else weights[path.parent]
+        weights[path] = 0.0 if is_furniture or is_response else weights[path.parent]
     return weights
 
 

@@ -17,8 +17,22 @@ BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part</h2><ul><li>one<li>two</ul><p>Yes.
 ARTICLE = f"Title {FIRST} Part one two Yes. {SECOND}"
 LINKS = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(4, 30).split())
 COMMENTS = "".join(f"<div><b>Reader {number}</b><p>{prose(number, 120)}</p></div>" for number in range(10, 16))
+RESPONSES = "".join(f"<article><p>{prose(number, 80)}</p></article>" for number in range(20, 24))
+UNTITLED = BODY.partition("</h1>")[2]
 
 LAYOUTS = {
+    "state names": f'<article class="post has-comments tag-social">{BODY}</article><div id=comments>{COMMENTS}</div>',
+    "negated name": f'<div class="content no-sidebar">{BODY}</div><div id="comments">{COMMENTS}</div>',
+    "utility name": f'<div class="overflow-hidden hasSidebar">{BODY.replace("h1", "h2")}</div>',
+    "names run together": f'<article>{BODY}<div class="adbox">{OTHER}</div><div id=commentlist>{OTHER}</div></article>',
+    "responses as articles": f"<article>{BODY}<section>{RESPONSES}</section></article>",
+    "header of a post": f'<div class="post"><header><h1>Title</h1></header>{UNTITLED}</div>',
+    "named header": f'<div><div class="entry-header"><h1>Title</h1></div><div class="entry-text">{UNTITLED}</div></div>',
+    "fallbacks": f'<article>{BODY}<video>{OTHER}</video><div aria-hidden="true">{OTHER}</div></article>',
+    "slash in a value": f"<article>{BODY}<script src=/lib/>var a = 1;</script><svg/></article>",
+    "menu left open": f"<nav><ul>{LINKS}</ul><main><article>{BODY}</article></main>",
+    "highlighted code": BODY.replace("<li>two", '<li><code><span class="token comment">two</span></code>'),
+    "heading that links to itself": BODY.replace("Part", '<a href="#part">Part</a>'),
     "semantic tags": (
         f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{BODY}<footer>{OTHER}</footer>"
         f"</article><aside><p>{prose(5, 400)}</p></aside></main><footer><p>{OTHER}</p></footer>"
@@ -45,7 +59,7 @@ LAYOUTS = {
     "bare table": f"<table><tr><td>{OTHER}<tr><td><ul>{LINKS}</ul><td>{BODY}<td><p>{OTHER}<tr><td>{OTHER}</table>",
     "table": f'<table><tr><td class="l"><ul>{LINKS}</ul><td class="m">{BODY}<td class="r">{OTHER}</table>',
     "all in a form": f'<form><div class="x">{BODY}</div><div class="y">{OTHER}</div></form>',
-    "title apart": f'<div><h1>Title</h1><div class="t">{BODY.partition("</h1>")[2]}</div></div><div id=z>{OTHER}</div>',
+    "title apart": f'<div><h1>Title</h1><div class="t">{UNTITLED}</div></div><div id=z>{OTHER}</div>',
     "cut off": f'<title>Tab</title><SCRIPT>a = "</p><p>" < 1</SCRIPT ><!-- <p>no</p> --><article>{BODY}<img alt="cut',
 }
 
@@ -63,6 +77,11 @@ def test_references_white_space_and_inline_markup():
     assert main_text(html) == "café &lt; unbroken link! 1 < 2 next line last"
 
 
+def test_an_article_made_only_of_articles_keeps_them():
+    entries = " ".join(prose(number, 80) for number in range(20, 24))
+    assert main_text(f"<article><h1>Title</h1>{RESPONSES}</article>") == f"Title {entries}"
+
+
 def test_paths_that_tie_are_all_kept():
     assert main_text(f"<div class=a><p>{FIRST}</div><div class=b><p>{FIRST}</div>") == f"{FIRST} {FIRST}"
 
