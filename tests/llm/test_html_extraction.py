@@ -27,7 +27,7 @@ LAYOUTS = {
     "names run together": f'<article>{BODY}<div class="adbox">{OTHER}</div><div id=commentlist>{OTHER}</div></article>',
     "responses as articles": f"<article>{BODY}<section>{RESPONSES}</section></article>",
     "header of a post": f'<div class="post"><header><h1>Title</h1></header>{UNTITLED}</div>',
-    "named header": f'<div><div class="entry-header"><h1>Title</h1></div><div class="entry-text">{UNTITLED}</div></div>',
+    "named header": f'<div><div class=entry-header><h1>Title</h1></div><div class=entry-text>{UNTITLED}</div></div>',
     "fallbacks": f'<article>{BODY}<video>{OTHER}</video><div aria-hidden="true">{OTHER}</div></article>',
     "slash in a value": f"<article>{BODY}<script src=/lib/>var a = 1;</script><svg/></article>",
     "menu left open": f"<nav><ul>{LINKS}</ul><main><article>{BODY}</article></main>",
