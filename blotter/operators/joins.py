@@ -115,8 +115,9 @@ def hot_key_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     if not hot:
         return facts.join(lookup.hint("merge"), list(on), how)
     salts = F.when(key_hash.isin([key["item"] for key in hot]), partitions).otherwise(1)
-    others = [facts[name] for name, kind in facts.dtypes if name not in on and not _UNHASHABLE.search(kind)]
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id() + F.pmod(F.hash(*on, *others[:1]), salts), salts))
+    others = [f"`{name}`" for name, kind in facts.dtypes if name not in on and not _UNHASHABLE.search(kind)]
+    spread = F.hash(*on, *others[:1]).cast("long") + F.spark_partition_id()
+    salted = facts.withColumn("_salt", F.pmod(spread, salts))
     replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicas.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
