@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.grouping import count_by, total
 from blotter.sources.tables import read_table
-from blotter.workspace import checkpoint
+from blotter.workspace import Scratch, checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def arrest_probabilities(training: DataFrame, scored: DataFrame, max_iterations:
     model = regression.fit(hasher.transform(examples))
     if model.summary.totalIterations >= max_iterations:
         logger.warning("The arrest model had not converged after %d iterations", max_iterations)
-    predictions = model.transform(hasher.transform(scored))
+    predictions = _without_summary(training.sparkSession, model).transform(hasher.transform(scored))
     probability = F.get(vector_to_array("probability"), 1) * (1 - 2 * _LEAST_PROBABILITY) + _LEAST_PROBABILITY
     return predictions.select(*scored.columns, probability.alias("arrest_probability"))
 
@@ -58,3 +58,14 @@ def predict_arrest(
     training = incidents.where(is_early & F.isnotnull("arrest")).select(*columns).distinct()
     scored = incidents.where(~is_early).select(*columns).distinct()
     return arrest_probabilities(training, scored, max_iterations).select("id", "arrest", "arrest_probability")
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, and a session that has ever observed a metric cannot be sent to tasks.
+    """
+    with Scratch(spark) as scratch:
+        path = scratch.new_path()
+        model.write().session(spark).save(path)
+        return LogisticRegressionModel.read().session(spark).load(path)

@@ -8,6 +8,8 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from blotter.models.areas import impute_community_area
 from blotter.models.arrests import predict_arrest
@@ -57,6 +59,18 @@ def test_arrest_probabilities_ignore_the_scored_outcomes(spark, awkward_dir, tmp
     assert_same_rows(*(predict_arrest(spark, folder).drop("arrest") for folder in (awkward_dir, other_dir)))
 
 
+def test_arrests_are_predicted_in_a_session_that_has_observed_a_metric(spark, tmp_path):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    incidents = numbered(
+        {"primary_type": kind, "arrest": kind == "NARCOTICS", "occurred_on": date(year, 1, 1)}
+        for kind in ("NARCOTICS", "THEFT")
+        for year in range(2013, 2024)
+    )
+    result = predict_arrest(session, store_tables(tmp_path, incidents=incidents))
+    assert_same_rows(result.selectExpr("arrest", "arrest_probability > 0.5"), [(True, True), (False, False)])
+
+
 def test_suggested_codes_are_as_accurate_as_remembering_wordings(spark, data_dir):
     sql = """SELECT DISTINCT id, iucr, coalesce(iucr IN (SELECT code FROM offence_codes), false),
                     coalesce(occurred_on < '2024-01-01', false), coalesce(primary_type, ''), coalesce(description, '')
