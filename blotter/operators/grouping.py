@@ -1,8 +1,10 @@
 """Counting and gathering values per key, combining as much as possible before each shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,5 +55,18 @@ def cogroup(sides: Mapping[str, DataFrame], keys: Sequence[str], value: str) ->
     return counts.groupBy(*keys).agg(*(_expand_runs(runs[name], value).alias(name) for name in sides))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by the number ``key``, in batches that do not end within a key."""
+    held = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if last_key_start := int(np.searchsorted(keys, keys[-1])):
+            yield pa.concat_batches([*held, batch[:last_key_start]])
+            held = []
+        held.append(batch[last_key_start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _expand_runs(runs: Column, value: str) -> Column:
     return F.flatten(F.transform(F.sort_array(runs), lambda run: F.array_repeat(run[value], run["n"].cast("int"))))

@@ -4,9 +4,12 @@ Events of one kind and day are summarised into small boxes. An event is compared
 whose number is bounded by geometry and not by how busy the place is. A box wholly in reach is reported with
 its count, and a box wholly out of reach is dropped. Only a box that the edge of the circle cuts is divided
 and looked at again. Any number of events on one spot form a box without extent, which is never divided.
+
+As joins, those comparisons write more rows for each event the denser the events lie. So ``tally`` makes them inside
+tasks, and leaves to the joins only the few patches that hold a crowd.
 """
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +17,12 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import ROW_POINT, chord_km
 from blotter.operators.grid import AXES, CELL, squared_length, with_cell, with_cells_in_reach, with_position
 from blotter.operators.joins import lookup_join
+from blotter.operators.tiles import count_in_tiles
 from blotter.workspace import Scratch, checkpoint
 
+# A patch holds a crowd if a whole span of such days would have more rows than this.
+CROWD_ROWS = 8192
+
 _LOW, _HIGH, _PART = ([f"_{name}{axis}" for axis in AXES] for name in ("low", "high", "part"))
 # What the members of one box share. A patch is a box without a parent.
 _ADDRESS = [*_PART, "_parent", "_box_day", "kind"]
@@ -43,9 +50,7 @@ class NeighbourSearch:
         self._reach = chord_km(radius_km)
         self._patch_side = self._reach / 2
         self.events = scratch.table(with_position(events).drop(*ROW_POINT))
-        cube = {part: F.floor(F.col(axis) / self._patch_side) for part, axis in zip(_PART, AXES)}
-        self._members = self.events.withColumns({**cube, "_box_day": F.col("day"), "_parent": F.lit(_NO_PARENT)})
-        self._patches = scratch.table(_summarise(self._members)).withColumn("other_patch", F.col("_box"))
+        self._members = self._with_address(self.events)
 
     def events_by_patch(self) -> DataFrame:
         """The events with the number of their own ``patch``."""
@@ -53,13 +58,31 @@ class NeighbourSearch:
         placed = lookup_join(self._members, numbers, _ADDRESS).select(*self.events.columns, "patch")
         return self._scratch.table(placed)
 
-    def neighbours(self, events: DataFrame, min_days: int, max_days: int) -> DataFrame:
+    def tally(self, events: DataFrame, min_days: int, max_days: int, *, by_patch: bool = False) -> DataFrame:
+        """The ``neighbours`` of all of this search's ``events``, for a shuffle that does not grow with their density.
+
+        ``by_patch`` takes the ``events_by_patch``. Without it, rows have no ``other_patch`` and add up across patches.
+        """
+        members = self._with_address(events).withColumn("_address", F.xxhash64(*_ADDRESS))
+        sizes = members.groupBy("_address").agg(F.count("*").alias("_rows"))
+        crowds = self._scratch.table(sizes.where(F.col("_rows") > max(CROWD_ROWS // (max_days - min_days + 1), 1)))
+        members = lookup_join(members, crowds, ["_address"], "left")
+        label = F.when(F.isnull("_rows"), F.col("patch") if by_patch else F.lit(0)).alias("_label")
+        found = count_in_tiles(members.select(*events.columns, label), self._reach, min_days, max_days, self._scratch)
+        found = found.withColumnRenamed("_label", "other_patch")
+        if not crowds.isEmpty():
+            crowded = members.where("_rows > 0").withColumn("other_patch", F.col("patch") if by_patch else F.lit(0))
+            patches = self._scratch.table(_summarise(crowded, "other_patch"))
+            found = found.unionByName(self.neighbours(events, min_days, max_days, patches))
+        return found if by_patch else found.drop("other_patch")
+
+    def neighbours(self, events: DataFrame, min_days: int, max_days: int, among: DataFrame | None = None) -> DataFrame:
         """Rows saying that one of this search's ``events`` has ``n`` neighbours in ``other_patch``, ``days_before``.
 
         Every neighbour between ``min_days`` and ``max_days`` earlier is in exactly one of the event's rows. With
-        ``min_days`` 0, an event is its own neighbour.
+        ``min_days`` 0, an event is its own neighbour. All patches are searched, unless ``among`` has some of them.
         """
-        probes, boxes = self._in_search_cells(events, min_days, max_days)
+        probes, boxes = self._in_search_cells(events, self._patches if among is None else among, min_days, max_days)
         members, keys, found = self._members, ["_search_cell", "kind"], []
         days_before = F.col("day") - F.col("_box_day")
         touched, wholly = _reach_tests(self._reach)
@@ -77,12 +100,22 @@ class NeighbourSearch:
             members = _divide(checkpoint(members) if len(found) > 1 else members, cut.select("_cut.*").distinct())
             boxes, keys = self._scratch.table(_summarise(members, "other_patch")), ["_parent", "kind"]
 
-    def _in_search_cells(self, events: DataFrame, min_days: int, max_days: int) -> tuple[DataFrame, DataFrame]:
+    @cached_property
+    def _patches(self) -> DataFrame:
+        return self._scratch.table(_summarise(self._members)).withColumn("other_patch", F.col("_box"))
+
+    def _with_address(self, events: DataFrame) -> DataFrame:
+        cube = {part: F.floor(F.col(axis) / self._patch_side) for part, axis in zip(_PART, AXES)}
+        return events.withColumns({**cube, "_box_day": F.col("day"), "_parent": F.lit(_NO_PARENT)})
+
+    def _in_search_cells(
+        self, events: DataFrame, patches: DataFrame, min_days: int, max_days: int
+    ) -> tuple[DataFrame, DataFrame]:
         """Each event in every cell of place and time that it reaches into, and each patch in its one cell."""
         side, period = self._patch_side * _PATCHES_PER_CELL, 2 * (max_days - min_days + 1)
         periods = F.sequence(*(F.floor((F.col("day") - days) / period) for days in (max_days, min_days)))
         probes = with_cells_in_reach(events, side, self._reach).withColumn("_period", F.explode(periods))
-        patches = with_cell(self._patches, side, _LOW).withColumn("_period", F.floor(F.col("_box_day") / period))
+        patches = with_cell(patches, side, _LOW).withColumn("_period", F.floor(F.col("_box_day") / period))
         # One number sorts much faster than five. A collision only adds candidates that the exact tests reject.
         search_cell = F.xxhash64("kind", "_period", *CELL)
         return probes.withColumn("_search_cell", search_cell), patches.withColumn("_search_cell", search_cell)

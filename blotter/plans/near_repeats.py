@@ -31,7 +31,7 @@ def near_repeat_counts(
     """
     with Scratch(spark) as scratch:
         search = NeighbourSearch(offence_events(read_table(spark, data_dir, "incidents")), radius_km, scratch)
-        forerunners = search.neighbours(search.events, 1, days).select("id", "n", "days_before")
+        forerunners = search.tally(search.events, 1, days).select("id", "n", "days_before")
         everyone = forerunners.unionByName(search.events.select("id"), allowMissingColumns=True)
         counts = total("n").alias("n_forerunners"), F.min("days_before").alias("days_since_last")
         return checkpoint(everyone.groupBy("id").agg(*counts))
@@ -48,7 +48,7 @@ def near_repeat_series(
     with Scratch(spark) as scratch:
         search = NeighbourSearch(offence_events(read_table(spark, data_dir, "incidents")), radius_km, scratch)
         events = search.events_by_patch()
-        links = search.neighbours(events, 0, days).selectExpr("patch AS source", "other_patch AS target")
+        links = search.tally(events, 0, days, by_patch=True).selectExpr("patch AS source", "other_patch AS target")
         components = connected_components(links.where("source != target")).withColumnRenamed("vertex", "patch")
         labelled = lookup_join(events.select("id", "day", "patch"), components, ["patch"], "left")
         members = checkpoint(labelled.select("id", "day", F.coalesce("component", "patch").alias("series")))
@@ -132,13 +132,13 @@ def _neighbours_in_time(events: DataFrame, days: int) -> DataFrame:
 
 def _neighbours_in_space(events: DataFrame, radius_km: float, scratch: Scratch) -> DataFrame:
     search = _search_sites(events.withColumn("day", F.lit(0)), radius_km, scratch)
-    met = search.neighbours(search.events, 0, 0)
+    met = search.tally(search.events, 0, 0)
     return met.groupBy(*search.events.columns).agg((F.sum("n") - 1).alias("neighbours"))
 
 
 def _close_pairs(events: DataFrame, radius_km: float, days: int, scratch: Scratch) -> DataFrame:
     search = _search_sites(events, radius_km, scratch)
-    met = search.neighbours(search.events, 0, days).selectExpr(
+    met = search.tally(search.events, 0, days).selectExpr(
         "kind", "weight * if(days_before = 0, 0.5D, 1D) * n AS pairs"
     )
     # Within a day each pair is met from both ends, and each event meets itself.

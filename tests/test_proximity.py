@@ -59,6 +59,38 @@ def test_near_repeat_significance_in_crowds(spark, crowded_dir):
     assert_matches_sql(near_repeat_significance(spark, crowded_dir), crowded_dir, NEAR_REPEAT_SIGNIFICANCE)
 
 
+@pytest.mark.parametrize(
+    "job, sql",
+    [(near_repeat_series, NEAR_REPEAT_SERIES), (near_repeat_counts, NEAR_REPEAT_COUNTS)],
+    ids=["series", "counts"],
+)
+def test_split_tiles_and_crowded_patches_add_up(spark, crowded_dir, job, sql):
+    with (
+        mock.patch("blotter.operators.tiles.BLOCK_ROWS", 90),
+        mock.patch("blotter.operators.neighbours.CROWD_ROWS", 50),
+    ):
+        assert_matches_sql(job(spark, crowded_dir), crowded_dir, sql)
+
+
+def test_dense_incidents_write_only_a_few_rows_each(spark, tmp_path):
+    rng, written, write = random.Random(3), [], Scratch.table
+    spots = [scatter(rng, PLACES[0], 0.002) for _ in range(2000)]
+    incidents = numbered(
+        {"iucr": "0110", "occurred_on": date(2020, 1, rng.randint(1, 31)), "latitude": y, "longitude": x}
+        for y, x in spots
+    )
+
+    def write_and_count(scratch, rows):
+        table = write(scratch, rows)
+        written.append(table.count())
+        return table
+
+    data_dir = store_tables(tmp_path, incidents=incidents)
+    with mock.patch.object(Scratch, "table", write_and_count):
+        assert_matches_sql(near_repeat_significance(spark, data_dir), data_dir, NEAR_REPEAT_SIGNIFICANCE)
+    assert sum(written) < 4 * len(spots)
+
+
 def test_a_busy_spot_is_counted_without_listing_its_pairs(spark):
     events = spark.range(200_000).selectExpr(
         "id", "'0110' AS kind", "CAST(id % 2 AS INT) AS day", "41.86 + id / 1e10 AS latitude", "-87.71D AS longitude"
