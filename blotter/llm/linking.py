@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import Batches
 from blotter.operators.components import merge_roots
-from blotter.operators.joins import hot_key_join
+from blotter.operators.grouping import whole_groups
+from blotter.operators.joins import broadcast_if_small, lookup_join
 from blotter.session import shuffle_width
 from blotter.workspace import Scratch
 
@@ -26,6 +27,9 @@ from blotter.workspace import Scratch
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Comparison = Callable[[pa.RecordBatch], PairTest]
 
+# The count of a crowd's strays is one short row, so a file holds those of many crowds.
+_CROWDS_PER_FILE = 10_000
+
 
 class Linked(NamedTuple):
     """``(source, target)`` links, and the ``node`` of every member of the groups left unfinished, if there are any."""
@@ -52,24 +56,25 @@ def link_alike(
     sizes = members.groupBy("group").agg(F.min("node").alias("pivot"), blocks.alias("blocks"), F.count("*").alias("n"))
     groups = scratch.table(sizes.where("n > 1").drop("n"))
     shared_columns = [name for name in payloads.columns if name in members.columns]
-    placed = scratch.table(hot_key_join(members, groups, ["group"]).join(payloads, shared_columns))
+    placed = scratch.table(lookup_join(members, groups, ["group"]).join(payloads, shared_columns))
 
     visited = F.when(F.col("node") == F.col("pivot"), _all_below("blocks")).otherwise(F.array(_one_below("blocks")))
     tiles = placed.withColumn("block", F.explode(visited)).withColumn("tile", F.xxhash64("group", "block"))
     links = scratch.table(_connect(tiles.withColumns({"side": F.col("node"), "root": F.col("node")}), comparison))
 
     unfinished = None
-    if not groups.where("blocks > 1").isEmpty():
-        crowds = placed.where("blocks > 1").join(links, ["group", "node"], "left")
+    if n_crowds := groups.where("blocks > 1").count():
+        crowds = placed.where("blocks > 1").join(broadcast_if_small(links), ["group", "node"], "left")
         crowds = scratch.table(crowds.withColumn("root", F.coalesce("root", "node")))
-        strays = scratch.table(crowds.where("root != pivot").groupBy("group").agg(blocks.alias("stray_blocks")))
+        strays = crowds.where("root != pivot").groupBy("group").agg(blocks.alias("stray_blocks"))
+        strays = scratch.table(strays.coalesce(math.ceil(n_crowds / _CROWDS_PER_FILE)))
         has_many = F.col("stray_blocks") > max_stray_blocks
         any_few, any_many = strays.agg(F.bool_or(~has_many), F.bool_or(has_many)).first()
         if any_few:
-            tiles = _stray_tiles(hot_key_join(crowds, strays.where(~has_many), ["group"]))
+            tiles = _stray_tiles(lookup_join(crowds, strays.where(~has_many), ["group"]))
             links = links.union(_connect(tiles, comparison))
         if any_many:
-            unfinished = hot_key_join(crowds.select("group", "node"), strays.where(has_many), ["group"]).select("node")
+            unfinished = lookup_join(crowds.select("group", "node"), strays.where(has_many), ["group"]).select("node")
     return Linked(links.select(F.col("node").alias("source"), F.col("root").alias("target")), unfinished)
 
 
@@ -97,7 +102,7 @@ def _connect(tiles: DataFrame, comparison: Comparison) -> DataFrame:
     """``(group, node, root)`` for the members that their tile connects to a lower root than the one they came with."""
 
     def connect(batches: Batches) -> Batches:
-        for batch in _whole_tiles(batches):
+        for batch in whole_groups(batches, "tile"):
             roots = batch["root"].to_numpy()
             lowest = roots[_first_connected(batch, comparison(batch))]
             linked = pa.record_batch({"group": batch["group"], "node": batch["node"], "root": lowest})
@@ -108,19 +113,6 @@ def _connect(tiles: DataFrame, comparison: Comparison) -> DataFrame:
     return ordered.mapInArrow(connect, "group long, node long, root long")
 
 
-def _whole_tiles(batches: Batches) -> Batches:
-    """The same sorted rows in batches that do not end within a tile."""
-    held = []
-    for batch in batches:
-        tiles = batch["tile"].to_numpy()
-        if last_tile_start := int(np.searchsorted(tiles, tiles[-1])):
-            yield pa.concat_batches([*held, batch[:last_tile_start]])
-            held = []
-        held.append(batch[last_tile_start:])
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _first_connected(batch: pa.RecordBatch, alike: PairTest) -> np.ndarray:
     """For each row, the first row of its tile that it is connected to. All tiles compare rows a gap apart at once."""
     tiles, sides, roots = (batch[name].to_numpy() for name in ("tile", "side", "root"))

@@ -24,7 +24,7 @@ from blotter.llm.minhash import Resemblance, estimate_similarity, minima_of, pac
 from blotter.llm.prefix_filter import rare_shingle_buckets
 from blotter.llm.tables import KEY_TYPE, keyed_rows, keyed_texts, read_corpus_table
 from blotter.operators.components import connected_components
-from blotter.operators.joins import hot_key_join, sift
+from blotter.operators.joins import broadcast_if_small, lookup_join, sift
 from blotter.workspace import Scratch, checkpoint
 
 BLOCK_NODES = 1024
@@ -80,16 +80,18 @@ def _memberships(docs: DataFrame, resemblance: Resemblance, block_nodes: int) ->
     rank = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.table(_sign(texts, resemblance))
+        of_the_rows = F.min(rank).alias("first"), F.count("*").alias("copies")
         of_the_set = (F.first(name).alias(name) for name in ("n_shingles", "bands", "signature"))
-        nodes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(rank).alias("first"), *of_the_set)
+        nodes = signed.where("n_shingles > 0").groupBy("digest").agg(*of_the_rows, *of_the_set)
         nodes = scratch.table(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         confirmed = _LinkSearch(texts, resemblance, block_nodes, scratch).links(nodes)
-        linked = scratch.table(_with_groups(nodes, confirmed).select("group", "digest", "first"))
-        leaders = linked.groupBy("group").agg(F.min("first").alias("leader"))
-        led = hot_key_join(linked.drop("first"), leaders, ["group"])
-        sets = nodes.join(led, "digest", "left").select("digest", F.coalesce("leader.key", "first.key").alias("leader"))
-        rows = hot_key_join(signed.select("key", "n_shingles", "digest"), sets, ["digest"], "left")
+        # A row without a copy or a link leads itself, so it needs no entry.
+        shared = _with_groups(nodes, confirmed, "left").where("group IS NOT NULL OR copies > 1")
+        shared = scratch.table(shared.select(F.coalesce("group", "node").alias("group"), "digest", "first"))
+        leaders = shared.groupBy("group").agg(F.min("first")["key"].alias("leader"))
+        sets = scratch.table(lookup_join(shared.drop("first"), leaders, ["group"]).drop("group"))
+        rows = lookup_join(signed.select("key", "n_shingles", "digest"), sets, ["digest"], "left")
         leader = F.coalesce("leader", "key")
         return checkpoint(
             rows.select(
@@ -123,7 +125,8 @@ class _LinkSearch:
         """The links within buckets of ``(group, node)``, and the nodes of the groups that had too many strays."""
         link = partial(link_alike, block_weight=self.block_nodes, scratch=self.scratch, max_stray_blocks=stray_blocks)
         members = buckets.select("group", "node", F.lit(1).alias("weight"))
-        likely = link(members, nodes.select("node", "signature"), partial(_compare_signatures, self.resemblance))
+        signatures = broadcast_if_small(nodes.select("node", "signature"))
+        likely = link(members, signatures, partial(_compare_signatures, self.resemblance))
 
         weight = (_TEXT_WEIGHT + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
         near = _with_groups(nodes, likely.links).select("group", "node", weight, "first.key", "signature")
@@ -172,9 +175,9 @@ def _sign(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     return texts.mapInArrow(sign, schema)
 
 
-def _with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The nodes that have links, with their component as ``group``."""
-    return nodes.join(connected_components(links).toDF("node", "group"), "node")
+def _with_groups(nodes: DataFrame, links: DataFrame, how: str = "inner") -> DataFrame:
+    """The nodes that have links, with their component as ``group``. A left join keeps the others too."""
+    return nodes.join(broadcast_if_small(connected_components(links).toDF("node", "group")), "node", how)
 
 
 def _compare_signatures(resemblance: Resemblance, members: pa.RecordBatch) -> PairTest:

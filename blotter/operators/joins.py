@@ -49,6 +49,11 @@ def lookup_join(
     return hot_key_join(facts, lookup, on, how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join that has no hot keys for broadcast, if it passes the size check of ``lookup_join``."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows take fewer bytes than ``spark.blotter.broadcastLimitBytes``.
 

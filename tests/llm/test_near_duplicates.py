@@ -66,6 +66,26 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), list(set(odd_rows())))
 
 
+def test_small_groups_take_few_wide_shuffles(spark):
+    context, width = spark.sparkContext, 41
+    settings = {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    rows = [(number, f"{prose(1, 80)} end{number % 5}") for number in range(10)]
+    context.setLocalProperty("spark.jobGroup.id", "small groups")
+    try:
+        with scoped_settings(spark, settings):
+            assert_same_rows(group_near_duplicates(documents(spark, rows)), brute_force(rows))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small groups"))
+    stages = filter(None, map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}))
+    assert 0 < sum(stage.numCompletedTasks >= width for stage in stages) <= 20
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
