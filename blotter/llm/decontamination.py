@@ -6,21 +6,28 @@ each hit is extended word by word in both directions. No window is missed, and n
 """
 
 from functools import reduce
+from itertools import pairwise
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.expressions import ascii_lower, common_prefix, covered, hash_grams, merge_spans, positions, span
+from blotter.llm.expressions import ascii_lower, common_prefix, covered, merge_spans, span
 from blotter.llm.tables import keyed_rows, keyed_texts, read_corpus_table
 from blotter.operators.joins import lookup_join
 from blotter.workspace import checkpoint
 
 WINDOW_WORDS = 10
 
-# Digits, ASCII letters and everything outside ASCII.
-_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-# A k-gram is ranked by its hash with these low bits replaced by its position. Spark's longest text has fewer words.
-_POSITION_MASK = (1 << 30) - 1
+# Digits, ASCII letters and everything outside ASCII. Java looks listed characters up at once, but tries ranges in turn.
+_WORD = rf"[{digits}{ascii_letters}\x{{80}}-\x{{10FFFF}}]+"
+# The windows that are winnowed in one row, where they share the hashes of their words and k-grams. With many more,
+# the generated code gets slower again.
+_STRIDE = 5
+# A longer window is found through any part of this many words, which bounds the size of the expressions.
+_MAX_WIDTH = 16
+# A k-gram is ranked by its hash with these low bits replaced by its place in the row.
+_PLACE_MASK = (1 << (_STRIDE + _MAX_WIDTH).bit_length()) - 1
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -43,7 +50,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns and repeats."""
-    return keyed_rows(docs).join(_hits(docs, items, window), "key", "left_anti").select("row.*")
+    contaminated = _hits(docs, items, window).select("key")
+    return lookup_join(keyed_rows(docs), contaminated, ["key"], "left_anti").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +74,7 @@ def _hits(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     item_words = items.select(F.col("item_id").cast("string"), _words().alias("words")).where(F.size("words") > 0)
     # A short item is winnowed with the next lower power of two, so that few widths serve all lengths.
     short_width = F.pow(2, F.length(F.bin(F.size("words"))) - 1).cast("int")
-    width = F.when(F.size("words") >= window, window).otherwise(short_width)
+    width = F.least(F.when(F.size("words") >= window, window).otherwise(short_width), F.lit(_MAX_WIDTH))
     item_words = checkpoint(item_words.withColumns({"needed": F.least(F.size("words"), F.lit(window)), "width": width}))
     widths = sorted(row["width"] for row in item_words.select("width").distinct().collect()) or [window]
 
@@ -100,26 +108,38 @@ def _winnow(texts: DataFrame, width: int, window: int) -> DataFrame:
     """
     gram = width // 2 + 1
     choices = width - gram + 1
-    ranks = F.transform("grams", lambda value, position: value.bitwiseAND(~_POSITION_MASK) + position)
-    minima = F.transform(
-        positions(F.size("ranks") - choices + 1),
-        lambda first: F.array_min(F.array(*(F.get("ranks", first + offset) for offset in range(choices)))),
-    )
-    # Only a bare column is exploded in generated code, where ``words`` is not copied for each row. An inner explode
-    # would add a filter that computes all these arrays again, element by element.
+    # A row begins one window early, to tell whether its first window chooses anew.
+    first, last_window = F.col("first"), F.size("words") - width
+    firsts = F.when(last_window >= 0, F.sequence(F.lit(-1), last_window - 1, F.lit(_STRIDE)))
+    hashes = {f"hash{place}": F.xxhash64(F.get("words", first + place)) for place in range(_STRIDE + width)}
+    ranks = {
+        f"rank{place}": F.xxhash64(*list(hashes)[place : place + gram]).bitwiseAND(~_PLACE_MASK).bitwiseOR(place)
+        for place in range(_STRIDE + choices)
+    }
+    minima = {
+        f"least{place}": F.least(*list(ranks)[place : place + choices]) if choices > 1 else F.col(f"rank{place}")
+        for place in range(_STRIDE + 1)
+    }
+    new_minima = [
+        F.when((first + place <= last_window) & ((F.col(least) != F.col(before)) | (first == -place)), F.col(least))
+        for place, (before, least) in enumerate(pairwise(minima), start=1)
+    ]
+    # Spark interprets functions that take a lambda. Without them, all of this runs as generated code, where
+    # ``words`` is not copied for each row. An inner explode could add a filter that splits the text again.
     chosen = (
-        texts.withColumn("grams", hash_grams("words", gram))
-        .withColumn("ranks", ranks)
-        .withColumn("minima", F.array_distinct(minima))
-        .withColumn("least", F.explode_outer("minima"))
+        texts.withColumn("first", F.explode_outer(firsts))
+        .withColumns(hashes)
+        .withColumns(ranks)
+        .withColumns(minima)
+        .withColumn("least", F.explode_outer(F.array(*new_minima)))
         .where(F.isnotnull("least"))
-        .withColumn("position", F.col("least").bitwiseAND(_POSITION_MASK).cast("int"))
+        .withColumn("position", first + F.col("least").bitwiseAND(_PLACE_MASK).cast("int"))
     )
-    position, longest_window = F.col("position"), min(2 * width - 1, window)
+    position, longest_window = F.col("position"), window if width == _MAX_WIDTH else min(2 * width - 1, window)
     behind = F.least(position, F.lit(longest_window - gram))
     return chosen.select(
         *(name for name in texts.columns if name != "words"),
-        F.xxhash64(F.lit(width), F.get("grams", position)).alias("fingerprint"),
+        F.xxhash64(F.lit(width), F.col("least").bitwiseAND(~_PLACE_MASK)).alias("fingerprint"),
         "position",
         F.reverse(F.slice("words", position - behind + 1, behind)).alias("before"),
         F.slice("words", position + 1, longest_window).alias("onward"),

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # ``translate`` makes a string of every character, so it is kept for the texts that ``lower`` could get wrong.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def positions(count: Column) -> Column:

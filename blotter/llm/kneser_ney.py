@@ -26,6 +26,9 @@ _ALPHABET = 1 << 16
 # The 64-bit golden ratio, by which hashes of n-grams are rolled.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Sorted, different hashes, and for each of some rows the place of its own among them.
+_Hashes = tuple[np.ndarray, np.ndarray]
+
 
 class NGrams(NamedTuple):
     """The n-grams of some texts, each lower-cased and set between line feeds.
@@ -74,15 +77,21 @@ class CharacterModel:
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each row of code points, the probability of the last after the others."""
-        probabilities = np.full(len(grams), 1 / _ALPHABET)
-        for first in reversed(range(grams.shape[1])):
-            probabilities *= _find(self.context_hashes, self.leftovers, _hash_rows(grams[:, first:-1]), 1)
-            probabilities += _find(self.gram_hashes, self.shares, _hash_rows(grams[:, first:]), 0)
+        return self._interpolate(len(grams), _endings(grams))
+
+    def _interpolate(self, count: int, endings: list[tuple[_Hashes, _Hashes]]) -> np.ndarray:
+        probabilities = np.full(count, 1 / _ALPHABET)
+        for contexts, grams in endings:
+            probabilities *= _find(self.context_hashes, self.leftovers, contexts, 1)
+            probabilities += _find(self.gram_hashes, self.shares, grams, 0)
         return probabilities
 
-    def bits(self, grams: NGrams) -> np.ndarray:
-        """The code length of each text."""
-        return np.add.reduceat((-np.log2(self.probabilities(grams.different))).take(grams.sequence), grams.bounds[:-1])
+
+def code_lengths(models: Sequence[CharacterModel], grams: NGrams) -> np.ndarray:
+    """For each model, the bits that each text takes. The n-grams are hashed and sorted once for all models."""
+    endings = _endings(grams.different)
+    bits = (-np.log2(model._interpolate(len(grams.different), endings)) for model in models)
+    return np.array([np.add.reduceat(each.take(grams.sequence), grams.bounds[:-1]) for each in bits])
 
 
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
@@ -144,8 +153,16 @@ def _hash_rows(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _endings(grams: np.ndarray) -> list[tuple[_Hashes, _Hashes]]:
+    """The hashes of the context and of the whole of each ending of the n-grams, shortest first."""
     # Searching in order is kinder to the cache, and short n-grams are wanted many times over.
-    different, order = np.unique(wanted, return_inverse=True)
+    return [
+        tuple(np.unique(_hash_rows(rows), return_inverse=True) for rows in (grams[:, first:-1], grams[:, first:]))
+        for first in reversed(range(grams.shape[1]))
+    ]
+
+
+def _find(keys: np.ndarray, values: np.ndarray, wanted: _Hashes, default: float) -> np.ndarray:
+    different, order = wanted
     places = np.minimum(np.searchsorted(keys, different), len(keys) - 1)
     return np.where(keys[places] == different, values[places], default)[order]

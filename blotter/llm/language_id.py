@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import columns_by_bytes, limit_transfers, strings
-from blotter.llm.kneser_ney import CharacterModel, NGrams, count_ngrams, estimate_models
+from blotter.llm.kneser_ney import CharacterModel, NGrams, code_lengths, count_ngrams, estimate_models
 from blotter.llm.tables import read_corpus_table, texts_of
 from blotter.workspace import checkpoint
 
@@ -120,7 +120,7 @@ def _prediction(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
 def _choose(models: list[CharacterModel], limits: np.ndarray, grams: NGrams) -> tuple[np.ndarray, ...]:
     """Per text the best model, its probability, its cross-entropy, and whether that is beyond the model's limit."""
     lengths = np.diff(grams.bounds)
-    entropies = np.array([model.bits(grams) for model in models]) / lengths
+    entropies = code_lengths(models, grams) / lengths
     best, least = entropies.argmin(axis=0), entropies.min(axis=0)
     none_of_them = limits[best] + _ALLOWANCE_BITS / lengths
     # The characters of a text are far from independent, so evidence is taken to grow with the root of their number.

@@ -2,15 +2,17 @@
 
 import random
 import re
+from unittest import mock
 
 import pytest
 
 from blotter.llm.decontamination import benchmark_contamination, drop_contaminated, find_contamination
 from blotter.llm.decontamination_sql import BENCHMARK_CONTAMINATION
+from blotter.operators.joins import lookup_join
 from blotter.session import scoped_settings
 from blotter.sources.tables import table_from_rows
 from tests.llm.corpus import assert_matches_corpus_sql, documents, odd_rows, prose, store_corpus, with_clashes
-from tests.support import AS_IF_LARGE, assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan
 
 
 def benchmark(spark, items):
@@ -51,6 +53,31 @@ def test_texts_of_few_different_words_match_brute_force(spark, window, lengths,
     )
 
 
+def test_a_long_window_is_found_at_every_offset(spark):
+    words = prose(1, 60).split()
+    items = [(1, " ".join(words)), (2, prose(2, 35))]
+    passages = [" ".join(words[3:42]), " ".join(words[3:43]), " ".join(words[5:]), prose(2, 35)]
+    rows = list(enumerate("x " * offset + passage for offset in range(8) for passage in passages))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), 40).collect()
+    assert_same_rows(
+        [(*row[:2], [word for span in row.spans for word in range(*span)], row.item_ids) for row in found],
+        [(doc_id, *brute_force(text, items, 40)) for doc_id, text in rows],
+    )
+
+
+def test_clean_texts_pass_through_no_lambda_and_no_shuffle(spark, tmp_path):
+    data_dir = store_corpus(tmp_path, [(1, prose(1, 50)), (2, prose(2, 50))])
+    with (
+        scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch("blotter.llm.decontamination.lookup_join", wraps=lookup_join) as join,
+    ):
+        docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+        clean = drop_contaminated(docs, benchmark(spark, [(1, prose(1, 50))]))
+        assert "lambdafunction" not in physical_plan(join.call_args_list[0].args[0])
+        assert "hashpartitioning" not in physical_plan(clean)
+    assert [row.doc_id for row in clean.collect()] == [2]
+
+
 def odd_items():
     very_end = " ".join(prose(5, 60_000).split()[-10:]).upper()
     shared = prose(9, 50)
