@@ -36,9 +36,10 @@ def pack_documents(
     """One row per piece: ``(doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids)``.
 
     A document is its ids followed by ``end_id``. It is cut only if it is longer than a sequence, into full
-    sequences and a rest. A hash deals the pieces into groups of about ``group_bytes`` of text, which bounds a task's
-    memory and mixes the sources, and each group is packed on its own. Sequence ids are unique but not consecutive.
-    Without ``with_ids`` the result is only the plan, and no token is shuffled.
+    sequences and a rest. A hash deals the pieces into groups of about ``group_bytes`` of text, which spreads the work
+    and mixes the sources. Spark sorts each group, and it is packed on its own as it streams by, a batch at a time.
+    Sequence ids are unique but not consecutive. Without ``with_ids`` the result is only the plan, and no token is
+    shuffled.
 
     A null or empty text is one piece that holds ``end_id``. A very long text is spread over many groups. Rows with
     a null or repeated id are all packed, and ties are broken by id and content, so a rerun gives the same result.
@@ -55,14 +56,21 @@ def pack_documents(
     described, payload = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] if with_ids else []
     dealt = pieces.select(group.alias("group"), *described, *payload)
 
-    def pack_group(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("length", "descending"), *((name, "ascending") for name in described)])
-        bins, offsets = first_fit(members["length"].to_pylist(), capacity)
-        sequence_ids = np.array(bins) + (members["group"][0].as_py() << _SEQUENCE_BITS)
-        return members.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
-
+    def place(batches: Batches) -> Batches:
+        current, bins = None, None
+        for batch in batches:
+            sequence_ids, offsets = np.empty((2, len(batch)), np.int64)
+            for row, (number, length) in enumerate(zip(batch["group"].to_pylist(), batch["length"].to_pylist())):
+                if number != current:
+                    current, bins = number, _Bins(capacity)
+                sequence, offsets[row] = bins.add(length)
+                sequence_ids[row] = (number << _SEQUENCE_BITS) + sequence
+            yield batch.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+
+    longest_first = F.desc("length"), *(F.asc_nulls_last(name) for name in described)
+    ordered = dealt.repartition("group").sortWithinPartitions("group", *longest_first)
     schema = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return dealt.groupBy("group").applyInArrow(pack_group, schema).select(*described, "sequence_id", "offset", *payload)
+    return ordered.mapInArrow(place, schema).select(*described, "sequence_id", "offset", *payload)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
@@ -76,28 +84,42 @@ def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Put each length in turn into the first bin with room; returns the bins and the offsets in them.
+    """Put each length in turn into the first bin with room; returns the bins and the offsets in them."""
+    places = list(map(_Bins(capacity).add, lengths))
+    return [number for number, _ in places], [offset for _, offset in places]
 
-    The bins are the leaves of a tournament tree, in which a node holds the most room that any bin below it has.
-    """
-    leaves = 1 << (len(lengths) - 1).bit_length()
-    room = [capacity] * (2 * leaves)
-    bins, offsets = [], []
-    for length in lengths:
-        node = 1
+
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of every document lies among sequences of 2,048 tokens."""
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_path, with_ids=False)
+
+
+class _Bins:
+    """The leaves of a tournament tree, in which a node holds the most room that any bin below it has."""
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        self._room = [capacity] * 2
+
+    def add(self, length: int) -> tuple[int, int]:
+        """Put a length into the first bin with room; returns that bin and the offset in it."""
+        if self._room[1] < length:
+            self._double()
+        room, leaves, node = self._room, len(self._room) // 2, 1
         while node < leaves:
             node = 2 * node + (room[2 * node] < length)
-        bins.append(node - leaves)
-        offsets.append(capacity - room[node])
+        place = node - leaves, self._capacity - room[node]
         room[node] -= length
         while node := node // 2:
             room[node] = max(room[2 * node], room[2 * node + 1])
-    return bins, offsets
+        return place
 
-
-def packing_plan(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of every document lies among sequences of 2,048 tokens."""
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_path, with_ids=False)
+    def _double(self) -> None:
+        leaves = len(self._room) // 2
+        room = [0] * (2 * leaves) + self._room[leaves:] + [self._capacity] * leaves
+        for node in reversed(range(1, 2 * leaves)):
+            room[node] = max(room[2 * node], room[2 * node + 1])
+        self._room = room
 
 
 def _cut_into_pieces(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: int) -> DataFrame:

@@ -22,9 +22,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Columns of ids are binary: little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-# What a worker may spend on remembered segments, and what Python adds to the bytes of each.
-_MEMO_BYTES = 64 << 20
-_ENTRY_BYTES = 130
+# What a worker may spend on remembered segments, enough for some 400,000 words, and the slots by which it finds them.
+_MEMO_BYTES = 12 << 20
+_MEMO_SLOTS = 1 << 20
 _SEGMENTS_PER_STRING = 64
 
 
@@ -61,8 +61,7 @@ class Encoder:
         settings = {} if is_sentencepiece else json.loads(definition)
         self._may_cut = _is_plain_byte_level(settings)
         self._token_bytes = _token_bytes(settings) if self._may_cut else None
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _Memo()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text, without ever putting its ids together."""
@@ -90,21 +89,7 @@ class Encoder:
         """Per ``BATCH_BYTES`` of segments, the ids of the different ones and the order in which they occur."""
         for run in runs(cuts, BATCH_BYTES):
             segments = binary_column(data, cuts[run.start : run.stop + 1]).dictionary_encode()
-            yield self._look_up(segments.dictionary), segments.indices.to_numpy()
-
-    def _look_up(self, segments: pa.Array) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            # The segments that came first are mostly the frequent ones, so the later ones are forgotten.
-            while self._memo_bytes > _MEMO_BYTES // 2:
-                self._memo_bytes -= _ENTRY_BYTES + sum(map(len, self._memo.popitem()))
-        keys = segments.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._memo.get, keys)), pa.binary())
-        is_new = found.is_null().to_numpy(zero_copy_only=False)
-        new = segments.filter(is_new)
-        ids = self._encode_new(new)
-        self._memo.update(zip(keys[is_new], ids.to_numpy(zero_copy_only=False)))
-        self._memo_bytes += _ENTRY_BYTES * len(new) + new.total_values_length + ids.total_values_length
-        return pc.replace_with_mask(found, pa.array(is_new), ids)
+            yield self._memo.look_up(segments.dictionary, self._encode_new), segments.indices.to_numpy()
 
     def _encode_new(self, segments: pa.Array) -> pa.Array:
         if not self._may_cut:
@@ -119,6 +104,47 @@ class Encoder:
         return binary_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
+class _Memo:
+    """The ids of segments met before, end to end in one buffer. A dict would take several times the memory.
+
+    Each entry is a segment followed by its ids. A hash of the segment picks a slot, which holds the number of the
+    entry that took it. Entry 0 is the empty segment, and marks a free slot.
+    """
+
+    def __init__(self):
+        self._data = np.empty(_MEMO_BYTES, np.uint8)
+        self._bounds = np.zeros(3, np.int32)
+        self._slots = np.zeros(_MEMO_SLOTS, np.int32)
+
+    def look_up(self, segments: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each segment. Only those that are not remembered go to ``encode``."""
+        hashes = np.fromiter(map(hash, segments.to_numpy(zero_copy_only=False)), np.int64, len(segments))
+        slots = hashes % len(self._slots)
+        entries = self._slots[slots]
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        stored = pa.Array.from_buffers(pa.binary(), len(self._bounds) - 1, buffers)
+        is_new = pc.not_equal(stored.take(2 * entries), segments)
+        ids = pc.replace_with_mask(stored.take(2 * entries + 1), is_new, encode(segments.filter(is_new)))
+        is_free = entries == 0
+        self._remember(slots[is_free], segments.filter(is_free), ids.filter(is_free))
+        return ids
+
+    def _remember(self, slots: np.ndarray, segments: pa.Array, ids: pa.Array) -> None:
+        in_turn = np.arange(2 * len(slots)).reshape(2, -1).T.ravel()
+        data, bounds = flat_bytes(pa.concat_arrays([segments, ids]).take(in_turn))
+        if len(data) > len(self._data) - self._bounds[-1]:
+            # The segments that came first are mostly the frequent ones, so the later ones are forgotten.
+            kept = np.searchsorted(self._bounds[2::2], len(self._data) // 2, "right")
+            self._bounds = self._bounds[: 2 * kept + 1]
+            self._slots[self._slots >= kept] = 0
+        used = self._bounds[-1]
+        fitting = np.searchsorted(bounds[2::2], len(self._data) - used, "right")
+        bounds = bounds[: 2 * fitting + 1]
+        self._data[used : used + bounds[-1]] = data[: bounds[-1]]
+        self._slots[slots[:fitting]] = len(self._bounds) // 2 + np.arange(fitting)
+        self._bounds = np.concatenate([self._bounds, used + bounds[1:]], dtype=np.int32)
+
+
 def _open_tokenizers(definition: bytes) -> Callable[[list[str]], list[list[int]]]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -1,6 +1,7 @@
 """Counts, packed pieces and token files hold exactly the ids that the tokenizer libraries give whole texts."""
 
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -50,6 +51,30 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters():
     assert encoder().ids(column, 7)[0].tolist() == [*library_ids("one \ufffd\ufffd two three"), 7]
 
 
+def test_remembered_segments_take_little_memory():
+    fresh, count = Encoder(Path(tokenizer_file()).read_bytes()), 50_000
+    column = pa.array([" ".join(f"w{number}" for number in range(count))])
+    fresh.lengths(pa.array(["first use"]))
+    arrow_before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        fresh.lengths(column)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow_before
+    finally:
+        tracemalloc.stop()
+    assert held < 50 * count
+    with mock.patch.object(fresh, "_encode_new", wraps=fresh._encode_new) as encode_new:
+        fresh.lengths(column)
+    assert sum(len(call.args[0]) for call in encode_new.call_args_list) < count / 10
+
+
+def test_segments_that_share_a_slot_keep_their_own_ids():
+    with mock.patch("blotter.llm.tokenizer._MEMO_SLOTS", 3):
+        crowded = Encoder(Path(tokenizer_file()).read_bytes())
+        for text in (prose(1, 200), prose(2, 200), prose(1, 200)):
+            assert crowded.ids(pa.array([text]), 7)[0].tolist() == [*library_ids(text), 7]
+
+
 def test_batches_are_balanced_by_bytes():
     sizes = [BATCH_BYTES // 2] * 3 + [2 * BATCH_BYTES, 0, 1]
     assert [len(batch) for batch in by_bytes([pa.record_batch({"text": ["x" * n for n in sizes]})])] == [2, 1, 1, 2]
@@ -113,6 +138,23 @@ def test_the_sample_needs_little_padding(spark, sample_dir):
     assert sum(sizes) > 0.99 * 2048 * len(sizes)
 
 
+def test_groups_are_packed_batch_by_batch_as_if_whole(spark):
+    rows = [(doc_id if doc_id % 9 else None, prose(doc_id, doc_id % 40)) for doc_id in range(300)]
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        packed = pack_documents(documents(spark, rows), capacity=50, group_bytes=5000)
+        pieces, some = packed.collect(), packed.where("doc_id < 20").collect()
+    assert "FlatMapGroups" not in physical_plan(packed)
+    assert_packed(pieces, rows, 50)
+    assert_same_rows(some, [piece for piece in pieces if piece.doc_id in range(20)])
+    groups = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (-piece.length, piece.doc_id is None, *piece[:5])):
+        groups[piece.sequence_id >> 32].append(piece)
+    assert len(groups) > 10
+    for members in groups.values():
+        places = [piece.sequence_id % (1 << 32) for piece in members], [piece.offset for piece in members]
+        assert places == first_fit([piece.length for piece in members], 50)
+
+
 def test_copies_of_one_row_are_spread_over_the_groups(spark):
     pieces = pack_documents(documents(spark, [(1, "the same")] * 2000), group_bytes=30_000)
     groups = pieces.groupBy(pieces.sequence_id.bitwiseAND(-(1 << 32))).count().collect()
