reconcile_incident_sources: sum up outcomes before joining

Symptom: The intake read 12.5 million rows to account for 1.7 million records.
Evidence: The account stored a row per record variant and another per id, then scanned them four times to pick winners, look for hot keys and join: 6.6 million rows read and 230 MB shuffled.
Fix: Equal records are counted per source and the newest carries its counts along, so the account takes one pass and stores and joins at most four rows of totals.
Effect: at 1 GB of input CPU 1223 -> 1013 s, shuffle 6.70 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.53 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4580 -> 3839 s, shuffle 40.86 -> 28.46 GB, spill 0.00 -> 0.00 GB, read 28.22 -> 14.96 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1213 -> 999 s, shuffle 6.68 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.51 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -69,12 +69,29 @@ def _stack(*tables: DataFrame) -> DataFrame:
 
 def _outcomes(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Rows of ``(source, outcome, n)``, worked out from digests and so apart from the written table."""
+    totals = scratch.table(_totals(records))
+    sums = [column for source in SOURCES for column in (F.lit(source), F.sum(source), F.sum(f"same_{source}"))]
+    received = totals.select(F.stack(F.lit(len(SOURCES)), *sums).alias("source", "n", "n_same"))
+    sources = lookup_join(received, totals.select("source", "n_kept"), ["source"], "left").fillna(0)
+    counts = "stack(3, 'kept', n_kept, 'repeat', n_same - n_kept, 'superseded', n - n_same) AS (outcome, n)"
+    return sources.selectExpr("source", counts)
+
+
+def _totals(records: DataFrame) -> DataFrame:
+    """Per ``source``, the ``n_kept`` ids that it won, and how many records each of the sources sent for them.
+
+    ``feed`` counts all that the feed sent and ``same_feed`` those that equal the kept one, and so on. Equal records
+    are counted first and the newest takes its counts along, so only totals are stored and joined.
+    """
     digest = F.unhex(F.sha2(record_text(), 256)).alias("digest")
-    variants = records.groupBy("id", "source", digest).agg(F.count("*").alias("n"), F.max("version").alias("version"))
-    variants = scratch.table(variants)
-    winners = scratch.table(variants.groupBy("id").agg(F.max_by(F.struct("source", "digest"), "version").alias("kept")))
-    is_same = F.col("digest") == F.col("kept.digest")
-    n_kept = (is_same & (F.col("source") == F.col("kept.source"))).cast("long")
-    others = F.when(is_same, "repeat").otherwise("superseded")
-    counts = F.stack(F.lit(2), F.lit("kept"), n_kept, others, F.col("n") - n_kept).alias("outcome", "n")
-    return lookup_join(variants, winners, ["id"]).select("source", counts)
+    # count_if would add a flag for each source to every row that is sorted.
+    copies = [F.count(F.when(F.col("source") == source, True)).alias(source) for source in SOURCES]
+    # A stored row or a delivery without an id is not accounted for, so the check of the written table exposes it.
+    variants = records.where(F.isnotnull("id")).groupBy("id", digest).agg(F.max("version").alias("version"), *copies)
+    newest = F.max_by(F.struct("version.rank", *SOURCES), "version").alias("kept")
+    ids = variants.groupBy("id").agg(newest, *(F.sum(source).alias(source) for source in SOURCES))
+    return ids.groupBy(F.get(F.lit(list(SOURCES)), "kept.rank").alias("source")).agg(
+        F.count("*").alias("n_kept"),
+        *(F.sum(source).alias(source) for source in SOURCES),
+        *(F.sum(f"kept.{source}").alias(f"same_{source}") for source in SOURCES),
+    )

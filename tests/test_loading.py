@@ -2,13 +2,15 @@
 
 import gzip
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from blotter.plans.deliveries import DeliveryLoader, strict_file_load
 from blotter.plans.deliveries_sql import RESUMABLE_FILE_LOAD, STRICT_FILE_LOAD
 from blotter.plans.exports import export_incidents_csv
-from blotter.plans.intake import reconcile_incident_sources
+from blotter.plans.intake import SOURCES, ReconciliationError, reconcile_incident_sources
+from blotter.plans.intake_sql import RECONCILE_INCIDENT_SOURCES
 from blotter.plans.loading import load_codes, load_incidents, validate_incident_lines
 from blotter.plans.report import full_incident_report
 from blotter.session import scoped_settings
@@ -18,7 +20,7 @@ from blotter.sources.loads import InvalidLineError, load_code_csv, load_incident
 from blotter.sources.records import parse_incident_lines
 from blotter.sources.tables import read_table, table_from_rows
 from blotter.sources.text_files import read_lines
-from blotter.workspace import shared_folder
+from blotter.workspace import Scratch, shared_folder
 from tests.awkward import MALFORMED_FIELDS, MISSHAPEN_LINES, VALID_FIELDS
 from tests.support import assert_matches_sql, assert_same_rows, csv_line, query, store_tables
 
@@ -151,3 +153,37 @@ def test_the_intake_accounts_for_every_record_by_hand(spark, tmp_path):
     kept = [("a", None, "export"), ("b", "second", "files"), ("c", None, "feed")]
     assert_same_rows(table.select("id", "iucr", "source"), kept)
     assert_same_rows(quarantine.select("export_id", "line_id", "line_text"), [(9, n, exported[n]) for n in (2, 3)])
+
+
+def test_the_intake_sets_aside_only_the_parsed_lines_and_a_few_totals(spark, tmp_path):
+    lines = [{"line_id": n, "export_id": 1, "line_text": csv_line(id=str(n))} for n in range(20)]
+    data_dir = store_tables(tmp_path, incidents=[{"id": str(n)} for n in range(100)], incident_lines=lines)
+    sizes, store = [], Scratch.table
+
+    def store_and_count(scratch, rows):
+        table = store(scratch, rows)
+        sizes.append(table.count())
+        return table
+
+    with mock.patch.object(Scratch, "table", store_and_count):
+        account = reconcile_incident_sources(spark, data_dir)
+    assert_same_rows(account, [("stored", "kept", 80), ("stored", "repeat", 20), ("export", "kept", 20)])
+    assert sum(sizes) <= len(lines) + len(SOURCES)
+
+
+def test_the_intake_counts_copies_of_a_much_revised_incident_in_every_source(spark, tmp_path, as_if_large):
+    odd = {"id": "", "latitude": float("nan"), "longitude": 0.0}
+    revisions = [{"delivery_id": n, "id": "hot", "ward": n % 7 or None} for n in range(50)]
+    data_dir = store_tables(
+        tmp_path,
+        incidents=[{"id": "hot"}, odd] * 3,
+        incident_lines=[{"line_id": n, "line_text": csv_line(id="hot", ward="1" * (n % 2))} for n in range(5)],
+        incident_files=[{"file_id": n, "file_text": csv_line(id="hot", ward="2" * n)} for n in range(3)],
+        incident_updates=[*revisions, *revisions, {**odd, "delivery_id": 99, "longitude": -0.0}],
+    )
+    assert_matches_sql(reconcile_incident_sources(spark, data_dir), data_dir, RECONCILE_INCIDENT_SOURCES)
+
+
+def test_the_intake_refuses_a_stored_row_without_an_id(spark, tmp_path):
+    with pytest.raises(ReconciliationError):
+        reconcile_incident_sources(spark, store_tables(tmp_path, incidents=[{"id": "a"}, {"id": None}]))
