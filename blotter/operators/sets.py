upsert_incidents: shuffle the stored incidents only once

Symptom: Creating the table and merging the feed shuffled 398 MB for 63 MB of input.
Evidence: All 22 columns were shuffled by distinct() (168 MB) and again by id (164 MB), although the table keeps one row per id anyway.
Fix: The incidents go straight to their parts and lose their copies there; only the copies of hot ids, found with a sketch of the id column, are dropped beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 778 -> 686 s, shuffle 5.79 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.72 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 219 MB; at 6 GB of input CPU 2814 -> 2190 s, shuffle 36.40 -> 25.58 GB, spill 0.00 -> 0.00 GB, read 10.38 -> 10.58 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1309 -> 638 MB; with hot keys, at 1 GB of input CPU 808 -> 660 s, shuffle 5.72 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.69 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 219 MB.

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import sift
+from blotter.operators.sketches import frequent_values
 
 COPIES_PER_PIECE = 100_000
+# A key is hot from this share of a partition, but not below this share of all rows, which bounds the list of them.
+_HOT_PARTITION_SHARE = 0.1
+_MIN_HOT_SHARE = 0.0005
 
 
 def intersect_rows(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -32,6 +36,19 @@ def subtract_rows(left: DataFrame, right: DataFrame, copies_per_piece: int = COP
     return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*left.columns)
 
 
+def thin_out_copies(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Drop the exact copies of each ``key`` that would weigh on one of so many partitions; other copies stay.
+
+    Unlike ``distinct``, this neither shuffles the other rows nor holds them in memory. It reads the key once more.
+    """
+    share, key_hash = max(_HOT_PARTITION_SHARE / partitions, _MIN_HOT_SHARE), F.xxhash64(key)
+    hot = frequent_values(rows.select(key_hash.alias("key")), share, share / 2).select(F.inline("key")).collect()
+    if not hot:
+        return rows
+    is_hot = key_hash.isin([found["item"] for found in hot])
+    return rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+
+
 def _tally(left: DataFrame, right: DataFrame) -> DataFrame:
     columns = left.columns
     # Equal values hash alike only if they have the same type.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.grouping import cogroup, count_by, total
 from blotter.operators.joins import lookup_join
-from blotter.operators.sets import intersect_rows, subtract_rows
+from blotter.operators.sets import intersect_rows, subtract_rows, thin_out_copies
 from blotter.operators.versions import VERSION_ORDER, newer_versions, newest_versions
 from blotter.plans.populations import code_flags
 from blotter.schemas import INCIDENT_VERSIONS, INCIDENTS
@@ -73,7 +73,11 @@ def upsert_incidents(spark: SparkSession, data_dir: str, output_dir: str | None
     incidents, feed = read_tables(spark, data_dir, "incidents", "incident_updates")
     table = incident_table(spark, output_dir or new_folder(spark, "incident-table"))
     if not table.log.count():
-        table.replace(as_versions(incidents.distinct()), incidents.count())
+        n_rows = incidents.count()
+        partitions = table.partitions_for(n_rows)
+        # Rows that come dealt out like the table's parts lose their remaining copies there, without another shuffle.
+        dealt = thin_out_copies(incidents, "id", partitions).repartition(partitions, "id")
+        table.replace(as_versions(dealt), n_rows)
     merge_deliveries(table, feed, "feed")
     return table.read()
 

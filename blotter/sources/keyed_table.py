@@ -51,6 +51,14 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
 
+    def partitions_for(self, n_rows: int) -> int:
+        """Into how many partitions to hash new rows by the first key, so that each holds rows of only one part.
+
+        Rows that far outnumber those of the table get several partitions for each part.
+        """
+        n_parts = self._layout().n_parts
+        return n_parts * max(1, _parts_for(n_rows) // n_parts)
+
     def replace(self, rows: DataFrame, expected_rows: float | None = None) -> None:
         """Make one of the ``rows`` of each key the whole content. A rough ``expected_rows`` saves counting them."""
         folder = self.log.new_folder()

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.operators.joins import BROADCAST_LIMIT_SETTING
@@ -126,6 +126,19 @@ def shuffled_rows(result: DataFrame) -> list[tuple[int, int]]:
     return shuffles
 
 
+@contextmanager
+def parquet_writes():
+    """Gather the DataFrames that are written as Parquet inside the block."""
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df)
+        parquet(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recorded):
+        yield written
+
+
 def great_circle_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     """By the chord between two unit vectors, which shares no step with the haversine formula under test."""
     vectors = [

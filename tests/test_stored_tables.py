@@ -15,7 +15,15 @@ from blotter.sources import storage
 from blotter.sources.commits import CommitLog, OverlappingWriteError
 from blotter.sources.keyed_table import DELETED, KeyedTable
 from blotter.sources.tables import read_table, read_tables, table_from_rows
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, stop_at_commit
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    parquet_writes,
+    shuffled_rows,
+    stop_at_commit,
+    store_tables,
+)
 
 
 def test_upserts_deletions_and_compaction(spark, tmp_path):
@@ -110,6 +118,24 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, awkward_dir, tmp_path
         assert_matches_sql(upsert_incidents(spark, awkward_dir, str(tmp_path)), awkward_dir, UPSERT_INCIDENTS)
 
 
+@pytest.mark.parametrize("copies", [0, 2000])
+def test_stored_incidents_are_shuffled_once_and_without_a_crowd_of_copies(spark, tmp_path, copies):
+    data_dir = store_tables(tmp_path, incidents=[{"id": str(n)} for n in range(5000)] + [{"id": "7"}] * copies)
+    with parquet_writes() as written:
+        assert upsert_incidents(spark, data_dir).count() == 5000
+    assert sum(rows for _, rows in shuffled_rows(written[0])) < 5010
+
+
+def test_a_merge_keeps_one_copy_of_rare_and_hot_incidents_and_takes_null_as_an_id(spark, tmp_path, as_if_large):
+    rare = [{"id": str(n), "ward": n} for n in range(40)]
+    data_dir = store_tables(
+        tmp_path,
+        incidents=rare * 2 + [{"id": None, "ward": 1}, {"id": "", "latitude": float("nan")}] * 50,
+        incident_updates=[{"delivery_id": 1, "id": "3"}] * 2,
+    )
+    assert_matches_sql(upsert_incidents(spark, data_dir), data_dir, UPSERT_INCIDENTS)
+
+
 def test_repairing_the_code_table_twice_adds_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         repaired = repair_code_table(spark, awkward_dir, str(tmp_path))
