stream_block_bursts: shuffle runs once, as the table is laid out

Symptom: Detecting bursts shuffled 147 MB for 52 MB of input.
Evidence: Runs were shuffled to resolve the table's layers (14 MB), to merge them with new days (41 MB), to write the changes (10 MB) and to deal out the first batch anew (7 MB); compacting all parts shuffled them several times too.
Fix: New days and stored runs are hashed by block into partitions that match the table's parts and grow with the batch, and are merged and written there; compacting all parts takes one such shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1133 -> 947 s, shuffle 2.10 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 218 -> 134 MB; at 6 GB of input CPU 3258 -> 2612 s, shuffle 12.53 -> 6.83 GB, spill 1.00 -> 0.00 GB, read 3.84 -> 3.26 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 1052 -> 875 s, shuffle 1.81 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.45 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -68,12 +68,21 @@ class KeyedTable:
             dealt = top_rows_per_group(rows, self.keys, self.keys, 1).repartition(n_parts, self.keys[0])
             self._write(dealt, folder, SNAPSHOT, _Layout(n_parts, {}, self.last_label()), is_dealt=True)
 
-    def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace one row per key; a row whose optional ``_deleted`` is true removes its key."""
+    def upsert(self, changes: DataFrame, label: str, partitions: int | None = None) -> None:
+        """Insert or replace one row per key; a row whose optional ``_deleted`` is true removes its key.
+
+        Changes that were worked out in the ``partitions`` that ``partitions_for`` gave are written where they are.
+        An empty table then begins with that many parts.
+        """
         if label == SNAPSHOT:
             raise ValueError(f"The label {SNAPSHOT!r} is reserved for snapshots.")
-        folder = self.log.new_folder()
-        self._write(changes, folder, label, self._layout()._replace(label=label))
+        folder, layout = self.log.new_folder(), self._layout()._replace(label=label)
+        if partitions:
+            # Spark leaves this shuffle out if the changes already lie that way.
+            changes = changes.repartition(partitions, self.keys[0])
+            if not layout.layers:
+                layout = layout._replace(n_parts=partitions)
+        self._write(changes, folder, label, layout, is_dealt=bool(partitions))
 
     def last_label(self) -> str | None:
         """The label of the last upsert, by which a writer that was stopped can tell whether it got through."""
@@ -83,10 +92,11 @@ class KeyedTable:
         layout = self._layout()
         return self._read_parts(layout, layout.layers)
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
+    def read_matching(self, wanted: DataFrame, partitions: int | None = None) -> DataFrame:
         """The current rows that equal a row of ``wanted``, which has the first keys and no nulls.
 
         Only the parts that ``wanted`` falls in are opened, and in those only the pages in its range of keys.
+        With ``partitions``, the shuffle that lays the layers over each other hashes the first key into that many.
         """
         layout, key = self._layout(), self.keys[0]
         if not layout.layers:
@@ -94,6 +104,8 @@ class KeyedTable:
         parts, low, high = wanted.agg(F.collect_set(self._part_of(layout)), F.min(key), F.max(key)).first()
         in_range = self._scan(self._folders(layout, map(str, parts))).where(F.col(key).between(low, high))
         matching = lookup_join(in_range, wanted, wanted.columns, "left_semi")
+        if partitions:
+            matching = matching.repartition(partitions, key)
         return self._latest(matching, max(map(len, layout.layers.values())))
 
     def rows_of(self, commit: Commit) -> DataFrame:
@@ -117,7 +129,12 @@ class KeyedTable:
                 for part, (base, *changes) in sizes.items()
                 if len(changes) >= min_changes or sum(changes) > max(_CHANGED_SHARE * base, _NEGLIGIBLE_ROWS)
             }
-        if due:
+        if len(due) == len(sizes) > 1:
+            # Every row moves anyway, so the shuffle that deals them out also brings the layers together.
+            dealt = self._scan(self._folders(layout, due)).repartition(n_parts, self.keys[0])
+            latest = self._latest(dealt, max(map(len, sizes.values())))
+            self._write(latest, folder, SNAPSHOT, _Layout(n_parts, {}, layout.label), is_dealt=True)
+        elif due:
             others = {part: layers for part, layers in layout.layers.items() if part not in due}
             self._write(self._read_parts(layout, due), folder, SNAPSHOT, _Layout(n_parts, others, layout.label))
 

@@ -73,16 +73,19 @@ def block_reports(incidents: DataFrame) -> DataFrame:
 def extend_runs(table: KeyedTable, reports: DataFrame, label: str) -> None:
     """Add a batch of ``block_reports`` to the runs, replacing those that they extend or join.
 
-    Reports are counted per day first, so the calendar bounds the work on a block however busy it is.
+    Reports are counted per day first, so the calendar bounds the work on a block however busy it is. The days
+    and the stored runs are then dealt out by block as the table is, and stay there until the changes are written.
     """
     # Done even for a repeated batch, since the deduplication upstream commits its state only when it is read.
     days = checkpoint(count_by(reports, "block", F.col("occurred_on").alias("first_day")))
     if label == table.last_label():
         return
-    stored = table.read_matching(days.select("block").distinct())
-    pieces = stored.withColumn("is_new", F.lit(False)).unionByName(
-        days.withColumns({"last_day": F.col("first_day"), "is_new": F.lit(True)})
-    )
+    partitions = table.partitions_for(days.count())
+    days = days.repartition(partitions, "block")
+    pieces = days.withColumns({"last_day": F.col("first_day"), "is_new": F.lit(True)})
+    if table.log.count():
+        stored = table.read_matching(checkpoint(days.select("block").distinct()), partitions)
+        pieces = stored.withColumn("is_new", F.lit(False)).unionByName(pieces)
     timeline = Window.partitionBy("block").orderBy("first_day", "is_new")
     reached = F.max("last_day").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.isnull(reached) | (F.datediff("first_day", reached) > BURST_GAP_DAYS)
@@ -101,7 +104,7 @@ def extend_runs(table: KeyedTable, reports: DataFrame, label: str) -> None:
         .where("changed")
     )
     changes = changed_runs.withColumn("first_day", F.explode(F.array_append("absorbed", F.col("run_start"))))
-    table.upsert(changes.withColumn(DELETED, F.col("first_day") != F.col("run_start")), label)
+    table.upsert(changes.withColumn(DELETED, F.col("first_day") != F.col("run_start")), label, partitions)
 
 
 def stream_block_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

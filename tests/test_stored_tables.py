@@ -3,6 +3,7 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.plans.code_audit import repair_code_table
 from blotter.plans.code_audit_sql import REPAIR_CODE_TABLE
@@ -81,6 +82,17 @@ def test_a_table_is_dealt_anew_as_it_grows_and_compacted_as_it_changes(spark, tm
     assert_same_rows(table.read().groupBy("value").count(), [(1, 900_000), (2, 100_000), (3, 1_000_000)])
 
 
+def test_compacting_all_parts_shuffles_each_row_once(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.replace(numbers(spark, 0, 5000, 0))
+    table.upsert(numbers(spark, 0, 3000, 1).withColumn("id", F.nullif("id", F.lit(0))), "changed")
+    table.upsert(numbers(spark, 2000, 4000, 2).withColumn(DELETED, F.lit(True)), "removed")
+    with parquet_writes() as written:
+        table.compact()
+    assert [rows for _, rows in shuffled_rows(written[0])] == [10_000]
+    assert_same_rows(table.read(), [(n, 0) for n in (0, *range(4000, 5000))] + [(n or None, 1) for n in range(2000)])
+
+
 def test_a_commit_costs_the_same_however_long_the_history(spark, tmp_path):
     log, probes = CommitLog(spark, str(tmp_path)), []
     with mock.patch.object(storage, "exists", wraps=storage.exists) as exists, mock.patch.object(storage, "list_names"):

@@ -14,7 +14,15 @@ from blotter.streaming import feed, feed_sql, incidents, incidents_sql
 from blotter.streaming.inputs import ChangedSourceError, line_stream, table_stream
 from blotter.streaming.loading import append_records, new_records, read_stream_load, stream_load_incidents
 from blotter.streaming.outputs import apply_batches, keep_current
-from tests.support import assert_matches_sql, assert_same_rows, csv_line, stop_at_commit, store_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_line,
+    parquet_writes,
+    shuffled_rows,
+    stop_at_commit,
+    store_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -56,6 +64,27 @@ def test_a_late_report_joins_two_bursts(spark, tmp_path):
     assert runs_after(1, 5) == [(1, 20, 9), (28, 28, 1)]
 
 
+def test_new_days_and_stored_runs_are_shuffled_once_on_their_way_into_the_table(spark, tmp_path):
+    table, blocks = incidents.run_table(spark, str(tmp_path)), 5000
+    with parquet_writes() as written:
+        for day in (1, 15, 8):
+            reports = spark.range(blocks).selectExpr("string(id) AS block", f"make_date(2020, 1, {day}) AS occurred_on")
+            incidents.extend_runs(table, reports, f"day-{day}")
+    assert sorted(rows for _, rows in shuffled_rows(written[-1])) == [blocks, 2 * blocks]
+    assert_same_rows(table.read(), [(str(block), date(2020, 1, 1), date(2020, 1, 15), 3) for block in range(blocks)])
+
+
+def test_bursts_in_a_table_of_several_parts_ignore_nulls_and_repeats(spark, tmp_path, as_if_large):
+    blocks = [None, "", *["BUSY"] * 200, *map(str, range(801))]
+    days = [None, *(date(2020, month, day) for month in range(1, 13) for day in (1, 8, 15, 23))]
+    reports = [
+        {"id": str(n), "block": blocks[n // 20 % len(blocks)], "occurred_on": days[n % len(days)]}
+        for n in range(20_000)
+    ]
+    data_dir = store_tables(tmp_path, incidents=reports + reports[::5])
+    assert_matches_sql(incidents.stream_block_bursts(spark, data_dir), data_dir, incidents_sql.STREAM_BLOCK_BURSTS)
+
+
 def test_a_running_query_keeps_its_table_current(spark, tmp_path):
     inbox, schema = tmp_path / "inbox", "district string, latitude double, longitude double"
     table = incidents.centroid_table(spark, f"{tmp_path}/centroids")
